@@ -79,10 +79,11 @@ def raw_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> Data
 
 
 def add_file(data_dir: Path, name: str, rows: Sequence[Mapping[str, object]]) -> None:
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file to an input table. A running stream never sees it half written."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):04}.parquet")
 
 
 def write_data_dir(data_dir: Path, **tables: Sequence[Mapping[str, object]]) -> str:

@@ -67,6 +67,9 @@ def vectorizer(terms: DataFrame) -> tuple[CountVectorizerModel, int]:
     jvm = terms.sparkSession._jvm.org.apache.spark
     in_order = terms.orderBy("term_index").select("term")
     java_terms = getattr(in_order._jdf, "as")(jvm.sql.Encoders.STRING()).collect()
+    if len(java_terms) == 0:
+        # MLlib insists on at least one term. No word is a lone space.
+        return CountVectorizerModel.from_vocabulary([" "], "words", "features", binary=True), 0
     model = CountVectorizerModel(jvm.ml.feature.CountVectorizerModel(java_terms))
     return model.setInputCol("words").setOutputCol("features").setBinary(True), len(java_terms)
 

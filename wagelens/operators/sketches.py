@@ -67,11 +67,12 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("total"),
             F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"),
         )
+        # A constant key keeps empty partitions out of the merge, which cannot handle no sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("total").alias("total"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * most})")))
         .where(F.col("count") >= share * F.col("total"))
         .select(F.col("item").alias(column), F.col("count").alias("postings"))

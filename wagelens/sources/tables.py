@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.schema import CURATED_POSTINGS, INPUT_TABLES
+from wagelens.schema import INPUT_TABLES, RAW_POSTINGS
 from wagelens.sources.filesystem import StoragePath
 
 
@@ -23,9 +23,9 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated table."""
-    return spark.read.schema(CURATED_POSTINGS).parquet(path)
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw postings from any Parquet table, whether or not this library's loader wrote it."""
+    return spark.read.schema(RAW_POSTINGS).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
