@@ -132,7 +132,7 @@ def test_with_nothing_to_learn_every_model_predicts_the_mean(spark, rows):
     split = curate(raw_frame(spark, rows)).withColumn("is_test", F.lit(False))
     training = TrainingSet.of(split)
     for learner in LEARNERS.values():
-        evaluation = evaluate(training.model(learner), split)
+        evaluation = evaluate(training, learner, split)
         assert evaluation.test_rmse is None
         mean = sum(row["min_amount"] for row in rows) / max(len(rows), 1)
         assert tuples(evaluation.predictions, "prediction") == [(mean,)] * len(rows)
@@ -160,13 +160,19 @@ def test_models_beat_the_training_mean(spark, query, size, training_ratio, held_
     assert scored["test_rmse"].unique() == pytest.approx([root_mean_square(errors[held_out])])
 
 
-def test_the_comparison_ranks_all_models_on_odd_rows(spark, odd_dir, tmp_path):
-    models.compare_salary_models(spark, odd_dir, str(tmp_path))
+def test_the_comparison_ranks_all_models_even_on_few_postings(spark, tmp_path):
+    models.compare_salary_models(spark, sample_dir("sf0.001"), str(tmp_path))
     metrics = spark.read.parquet(str(tmp_path / "model_metrics"))
     test_errors = [error for _, error in tuples(metrics, "error_rank", "test_rmse")]
     training_errors = dict(tuples(metrics, "model_name", "train_rmse"))
     assert test_errors == sorted(test_errors)
     assert training_errors.keys() == {*LEARNERS, "mean"}
+    assert all(training_errors[name] < 0.95 * training_errors["mean"] for name in LEARNERS)
+
+
+def test_every_model_gives_finite_errors_on_odd_rows(spark, odd_dir):
+    errors = tuples(models.compare_salary_models(spark, odd_dir), "train_rmse", "test_rmse")
+    assert len(errors) == 5 and np.isfinite(errors).all()
 
 
 def test_tuning_saves_a_model_that_loads(spark, odd_dir, tmp_path):

@@ -1,6 +1,9 @@
 """Recommending postings for resumes, by shared wording or by learned meaning."""
 
-from pyspark.ml.feature import StandardScaler, Word2Vec
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +11,16 @@ from pyspark.sql import functions as F
 from wagelens.functions.text import terms
 from wagelens.ml import features
 from wagelens.ml.nearest import nearest
-from wagelens.operators.distribution import GroupFacts
+from wagelens.operators.distribution import GroupFacts, task_count
 from wagelens.workspace import checkpoint
 
+# A term that this share of all descriptions uses says next to nothing about any one job.
+_BOILERPLATE_SHARE = 0.4
+_MOST_BOILERPLATE_TERMS = 1_000
+# Each task trains vectors of its own before they are averaged, and needs this many words to do so.
+_WORDS_PER_TASK = 100_000
+_MOST_EPOCHS = 20
+
 
 def _candidates(curated: DataFrame) -> DataFrame:
     """Each distinct description once, under its smallest id, so that repeats do not fill a list."""
@@ -27,6 +37,20 @@ def _as_matches(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"query_id": "resume_id", "candidate_id": "posting_id"})
 
 
+def _tf_idf(texts: DataFrame, rarities: GroupFacts) -> DataFrame:
+    """Sparse vectors of terms. One shuffle of the texts by id serves both aggregations."""
+    by_id = texts.repartition(task_count(texts), "id")
+    uses = by_id.select("id", F.explode(terms("text")).alias("term")).groupBy("id", "term").count()
+    return (
+        rarities.join_to(uses, spread_by="id")
+        .groupBy("id")
+        .agg(
+            F.collect_list("term").alias("axes"),
+            F.collect_list(F.col("count") * F.col("rarity")).alias("values"),
+        )
+    )
+
+
 def match_by_wording(curated: DataFrame, resumes: DataFrame, count: int = 10) -> DataFrame:
     """The descriptions most like each resume, by the cosine of their TF-IDF vectors."""
     candidates = _candidates(curated)
@@ -34,15 +58,38 @@ def match_by_wording(curated: DataFrame, resumes: DataFrame, count: int = 10) ->
     term_use = candidates.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
     counts = term_use.groupBy("term").agg(F.count("*").alias("texts"))
     rarities = GroupFacts(checkpoint(counts.withColumn("rarity", rarity)), ["term"], "texts")
+    seekers = _tf_idf(_seekers(resumes), rarities)
+    return _as_matches(nearest(seekers, _tf_idf(candidates, rarities), count))
 
-    def vectors(texts: DataFrame) -> DataFrame:
-        # Shuffling texts by id first serves both aggregations, so single terms need not move.
-        words = texts.repartition("id").select("id", F.explode(terms("text")).alias("term"))
-        weighted = rarities.join_to(words.groupBy("id", "term").count(), spread_by="id")
-        entries = F.collect_list(F.struct("term", (F.col("count") * F.col("rarity")).alias("value")))
-        return weighted.groupBy("id").agg(entries["term"].alias("axes"), entries["value"].alias("values"))
 
-    return _as_matches(nearest(vectors(_seekers(resumes)), vectors(candidates), count))
+def _fit_word_vectors(texts: DataFrame, dimensions: int, seed: int) -> PipelineModel | None:
+    """The stages that turn ``words`` into the ``mean`` of their vectors, if any can be learned."""
+    counts = checkpoint(features.count_terms(texts))
+    is_boilerplate = F.col("postings") > _BOILERPLATE_SHARE * texts.count()
+    boilerplate = features.vocabulary(counts.where(is_boilerplate), _MOST_BOILERPLATE_TERMS)
+    stop_words = [row.term for row in boilerplate.collect()]
+
+    # Word2Vec has no limit on its vocabulary, so find the least count that keeps it within ours.
+    telling = features.vocabulary(counts.where(~F.col("term").isin(stop_words)))
+    figures = (measure("occurrences") for measure in (F.count, F.sum, F.min, F.max))
+    size, words, rarest, commonest = telling.agg(*figures).first()
+    min_count = rarest + 1 if size == features.MAX_TERMS else 2
+    if size == 0 or commonest < min_count:
+        return None
+
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="telling", stopWords=stop_words, caseSensitive=True
+    )
+    word_vectors = Word2Vec(
+        inputCol="telling",
+        outputCol="mean",
+        vectorSize=dimensions,
+        minCount=min_count,
+        numPartitions=min(task_count(texts), math.ceil(words / _WORDS_PER_TASK)),
+        maxIter=min(_MOST_EPOCHS, math.ceil(_WORDS_PER_TASK / words)),
+        seed=seed,
+    )
+    return PipelineModel([remover, word_vectors.fit(remover.transform(texts))])
 
 
 def match_by_embedding(
@@ -51,39 +98,25 @@ def match_by_embedding(
     """The descriptions nearest to each resume in a Word2Vec space learned from the descriptions.
 
     Words that are used alike lie close together, so a match needs no shared wording. A text is the
-    mean of its words' vectors. That mean is mostly the boilerplate that all postings share, so each
-    dimension is standardized over the descriptions first. Texts with no known word match nothing.
+    mean of its words' vectors, standardized over all descriptions so that only what sets it apart
+    remains. A text with no known word matches nothing. If there is too little text to learn from,
+    the matches go by wording.
     """
     candidates = _candidates(curated).withColumn("words", terms("text"))
-    seekers = _seekers(resumes).withColumn("words", terms("text"))
-
-    # Word2Vec has no limit on its vocabulary, so find the least count that keeps it within ours.
-    frequent = features.vocabulary(features.count_terms(candidates), features.MAX_TERMS + 1)
-    size, rarest, commonest = frequent.agg(
-        F.count("*"), F.min("occurrences"), F.max("occurrences")
-    ).first()
-    min_count = rarest + 1 if size > features.MAX_TERMS else 2
-    if size == 0 or commonest < min_count:
+    embedding = _fit_word_vectors(candidates, dimensions, seed)
+    if embedding is None:
         return match_by_wording(curated, resumes, count)
 
-    word_vectors = Word2Vec(
-        inputCol="words",
-        outputCol="mean",
-        vectorSize=dimensions,
-        minCount=min_count,
-        numPartitions=candidates.rdd.getNumPartitions(),
-        seed=seed,
-    ).fit(candidates)
-
     def means(texts: DataFrame) -> DataFrame:
         is_known = F.exists(vector_to_array(F.col("mean")), lambda value: value != 0)
-        return checkpoint(word_vectors.transform(texts).select("id", "mean")).where(is_known)
+        return checkpoint(embedding.transform(texts).select("id", "mean")).where(is_known)
 
-    candidate_means = means(candidates)
-    scaler = StandardScaler(withMean=True, inputCol="mean", outputCol="point").fit(candidate_means)
+    described = means(candidates)
+    scaler = StandardScaler(withMean=True, inputCol="mean", outputCol="point").fit(described)
 
     def vectors(texts: DataFrame) -> DataFrame:
-        axes = F.sequence(F.lit(1), F.lit(dimensions)).alias("axes")
-        return scaler.transform(texts).select("id", axes, vector_to_array(F.col("point")).alias("values"))
+        axes, values = F.sequence(F.lit(1), F.lit(dimensions)), vector_to_array(F.col("point"))
+        return scaler.transform(texts).select("id", axes.alias("axes"), values.alias("values"))
 
-    return _as_matches(nearest(vectors(means(seekers)), vectors(candidate_means), count))
+    seekers = means(_seekers(resumes).withColumn("words", terms("text")))
+    return _as_matches(nearest(vectors(seekers), vectors(described), count))

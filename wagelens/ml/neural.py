@@ -14,17 +14,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagelens.ml.features import term_indexes
-from wagelens.ml.sparse import TermBatch
+from wagelens.ml.sparse import TermBatch, unpack
 from wagelens.ml.training import TrainingSet
 
 # The weight matrix has a column per hidden unit and a row per term, followed by these two rows.
 _BIAS, _OUTPUT = -2, -1
 _MINIBATCH = 64
 _LOCAL_EPOCHS = 2
+# A unit passes on this share of a negative input, so that it can never fall silent for good.
+_LEAK = 0.1
+_LARGEST_ERROR = 3
+
+
+def _activation(drive: np.ndarray) -> np.ndarray:
+    return np.maximum(drive, _LEAK * drive)
 
 
 def _inputs(batch: TermBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -37,27 +44,30 @@ def _inputs(batch: TermBatch) -> tuple[np.ndarray, np.ndarray]:
 def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The rows of ``weights`` that a minibatch affects, and the gradient of its loss in them.
 
-    The loss is Huber's: an error counts as one deviation at most, so absurd salaries do not drown
-    out the ordinary ones.
+    The loss is Huber's: an error counts as a few deviations at most, so absurd salaries do not
+    drown out the ordinary ones.
     """
     used, inputs = _inputs(TermBatch(examples["terms"]))
-    hidden = np.maximum(inputs @ weights[used] + weights[_BIAS], 0)
-    errors = (hidden @ weights[_OUTPUT] - examples["label"].to_numpy()).clip(-1, 1)
+    hidden = _activation(inputs @ weights[used] + weights[_BIAS])
+    errors = hidden @ weights[_OUTPUT] - examples["target"].to_numpy()
     copies = examples["weight"].to_numpy()
-    pull = (errors * copies / copies.sum()).astype(np.float32)
-    pull_on_hidden = np.outer(pull, weights[_OUTPUT]) * (hidden > 0)
+    pull = errors.clip(-_LARGEST_ERROR, _LARGEST_ERROR) * copies / copies.sum()
+    slopes = np.where(hidden > 0, 1, _LEAK)
+    pull_on_hidden = (np.outer(pull, weights[_OUTPUT]) * slopes).astype(np.float32)
     gradient = np.vstack([inputs.T @ pull_on_hidden, pull_on_hidden.sum(0), pull @ hidden])
     return np.append(used, [_BIAS, _OUTPUT]), gradient
 
 
 def _train_partition(
-    start: Broadcast, step_size: float, seeds: list[int], batches: Iterator[pa.RecordBatch]
+    start: Broadcast, labels: Row, step_size: float, seeds: list[int], blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Run AdaGrad over a partition. Yields each changed row and how many steps touched it."""
     random = np.random.default_rng(seeds)
     weights = start.value.copy()
     squares, steps = np.full_like(weights, 1e-4), np.zeros(len(weights))
-    for examples in batches:
+    for block in unpack(blocks):
+        target = (block["label"].to_numpy() - labels.mean) / labels.deviation
+        examples = block.append_column("target", pa.array(target))
         by_key = np.argsort(examples["key"].to_numpy())
         for _ in range(_LOCAL_EPOCHS):
             order = random.permutation(by_key)
@@ -88,7 +98,7 @@ class NeuralModel(Transformer):
             output, lengths = np.zeros(batch.size), np.sqrt(batch.lengths.clip(min=1))
             for unit in units:
                 drive = np.bincount(batch.rows, unit[batch.terms], batch.size) / lengths
-                output += unit[_OUTPUT] * np.maximum(drive + unit[_BIAS], 0)
+                output += unit[_OUTPUT] * _activation(drive + unit[_BIAS])
             return pa.array(mean + deviation * output)
 
         return dataset.withColumn("prediction", predict(term_indexes()))
@@ -96,28 +106,27 @@ class NeuralModel(Transformer):
 
 @dataclass(frozen=True)
 class NeuralNetwork:
-    """One hidden layer of rectified linear units over term presence."""
+    """One hidden layer of leaky rectified linear units over term presence."""
 
     hidden_units: int = 16
     passes: int = 8
-    step_size: float = 0.1
+    step_size: float = 0.05
     seed: int = 0
 
     def fit(self, training: TrainingSet) -> NeuralModel:
-        mean, deviation = training.labels.mean, training.labels.deviation
-        examples = training.term_lists().withColumn("label", (F.col("label") - mean) / deviation)
+        labels, blocks = training.labels, training.blocks
         weights = self._initial_weights(training.width)
 
         units = [f"unit_{n}" for n in range(self.hidden_units)]
         schema = ", ".join(["row long", "steps double", *(f"{unit} float" for unit in units)])
         averages = [F.expr(f"sum({unit} * steps) / sum(steps) AS {unit}") for unit in units]
         for pass_no in range(self.passes):
-            start = examples.sparkSession.sparkContext.broadcast(weights)
-            train = partial(_train_partition, start, self.step_size, [self.seed, pass_no])
-            changes = examples.mapInArrow(train, schema).groupBy("row").agg(*averages).toArrow()
+            start = blocks.sparkSession.sparkContext.broadcast(weights)
+            train = partial(_train_partition, start, labels, self.step_size, [self.seed, pass_no])
+            changes = blocks.mapInArrow(train, schema).groupBy("row").agg(*averages).toArrow()
             start.destroy()
             weights[changes["row"].to_numpy()] += np.column_stack([changes[unit] for unit in units])
-        return NeuralModel(weights, mean, deviation)
+        return NeuralModel(weights, labels.mean, labels.deviation)
 
     def _initial_weights(self, width: int) -> np.ndarray:
         """Small random weights. Units push up and down in turn, so training starts at the mean."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wagelens.ml.splits import is_held_out
 from wagelens.ml.training import TrainingSet
-from wagelens.operators.distribution import spread
 
 
 class _Probability(Transformer):
@@ -58,7 +57,7 @@ def remote_probabilities(raw: DataFrame) -> DataFrame:
         flag,
         F.when(flag.isNotNull(), is_held_out("description")).alias("is_test"),
     )
-    training = TrainingSet.of(described.where(~F.col("is_test")), flag.cast("double"))
-    scored = training.model(Logistic()).transform(spread(described))
-    probability = F.col("prediction").alias("remote_probability")
-    return scored.select("posting_id", "is_remote", "is_test", probability)
+    label = F.when(~F.col("is_test"), flag.cast("double"))
+    training = TrainingSet.of(described, label, labelled_terms_only=True)
+    scored = training.score(described, {"remote_probability": training.fit(Logistic())})
+    return scored.drop("description")

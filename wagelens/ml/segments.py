@@ -1,7 +1,7 @@
 """Market segments discovered from the wording of descriptions."""
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -10,39 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.ml.training import TrainingSet, constant
-from wagelens.operators.distribution import join_summary, spread
+from wagelens.operators.distribution import join_summary
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
 
-def fit_segments(
-    postings: DataFrame, segments: int = 12, seed: int = 0, max_iterations: int = 30
-) -> PipelineModel:
+def _fit_segments(training: TrainingSet, segments: int, seed: int) -> Transformer:
     """Cluster descriptions by k-means on unit-length vectors of terms weighted by their rarity."""
-    training = TrainingSet.of(postings, label=F.lit(0.0))
     if training.width == 0:
-        return PipelineModel([constant(0.0)])
-    weight = F.col("weight")
-    totals = training.examples.agg(F.sum(weight), Summarizer.sum(F.col("features"), weight))
-    all_postings, postings_per_term = totals.first()
-    rarity = np.log((all_postings + 1) / (postings_per_term.toArray().round() + 1))
+        return constant(0.0)
+    postings = training.examples.agg(Summarizer.sum(F.col("features"), F.col("weight"))).first()[0]
+    rarity = np.log((training.labels.weight + 1) / (postings.toArray().round() + 1))
     weighting = [
         ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="features", outputCol="rare"),
         Normalizer(inputCol="rare", outputCol="direction"),
     ]
-    points = PipelineModel(weighting).transform(training.examples).sortWithinPartitions("key")
-    k_means = KMeans(
-        featuresCol="direction", weightCol="weight", k=segments, seed=seed, maxIter=max_iterations
-    )
+    points = PipelineModel(weighting).transform(training.examples).sortWithinPartitions("digest")
+    k_means = KMeans(featuresCol="direction", weightCol="weight", k=segments, seed=seed, maxIter=30)
     clusters = k_means.fit(checkpoint(points.select("direction", "weight")))
-    return PipelineModel([*training.encoder.stages, *weighting, clusters])
+    return PipelineModel([*weighting, clusters])
 
 
 def segment_market(curated: DataFrame, segments: int = 12, seed: int = 0) -> DataFrame:
     """Each posting's ``segment``, with that segment's size and mean salary."""
-    placed = fit_segments(curated, segments, seed).transform(spread(curated))
-    segment = F.col("prediction").cast("int").alias("segment")
-    members = checkpoint(placed.select("posting_id", segment, SALARY))
+    training = TrainingSet.of(curated, label=F.lit(0.0))
+    placed = training.score(curated, {"segment": _fit_segments(training, segments, seed)})
+    members = checkpoint(placed.select("posting_id", F.col("segment").cast("int"), SALARY))
     totals = members.groupBy("segment").agg(
         F.count("*").alias("segment_postings"), F.avg(SALARY).alias("segment_salary")
     )

@@ -1,7 +1,28 @@
-"""A batch of sparse rows as flat NumPy arrays, for use inside tasks."""
+"""Sparse examples as flat NumPy arrays, for use inside tasks."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def pack(rows: DataFrame) -> DataFrame:
+    """One row per Arrow batch, so that repeated passes need not convert every row again."""
+
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+            yield pa.record_batch({"block": [stream]})
+
+    return rows.mapInArrow(serialize, "block binary")
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that :func:`pack` stored in a partition."""
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 class TermBatch:
@@ -13,11 +34,16 @@ class TermBatch:
         self.terms = lists.flatten().to_numpy()
         self.rows = np.repeat(np.arange(self.size), self.lengths)
 
+    def columns(self, wanted: np.ndarray) -> np.ndarray:
+        """Each entry's place among the distinct terms ``wanted``, or -1."""
+        place = np.full(max(self.terms.max(initial=0), wanted.max(initial=0)) + 1, -1, np.int32)
+        place[wanted] = np.arange(len(wanted))
+        return place[self.terms]
+
     def presence(self, wanted: np.ndarray) -> np.ndarray:
         """A dense 0/1 matrix with one column for each of the distinct terms ``wanted``."""
-        column_of = np.full(max(self.terms.max(initial=0), wanted.max(initial=0)) + 1, -1, np.int32)
-        column_of[wanted] = np.arange(len(wanted))
-        columns = column_of[self.terms]
+        columns = self.columns(wanted)
+        found = np.flatnonzero(columns >= 0)
         matrix = np.zeros((self.size, len(wanted)), bool)
-        matrix[self.rows[columns >= 0], columns[columns >= 0]] = True
+        matrix[self.rows[found], columns[found]] = True
         return matrix

@@ -1,17 +1,17 @@
 """The prepared input that all description models are fitted on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagelens.ml import features
+from wagelens.ml.sparse import pack
+from wagelens.operators.distribution import join_summary
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
@@ -28,37 +28,43 @@ def constant(value: float) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, double('{value!r}') AS prediction FROM __THIS__")
 
 
+def _digest(attributes: Sequence[str]) -> Column:
+    """A short stand-in for a posting's model inputs, to join on without moving the text."""
+    return F.unhex(F.sha2(F.concat(F.to_json(F.struct(*attributes)), "description"), 256))
+
+
 def distinct_texts(
     postings: DataFrame, label: Column | str = SALARY, attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per distinct input, with its ``copies`` and the count and mean of their labels.
+    """One row per distinct input: its ``copies``, and the ``weight`` and mean of their labels.
 
     Under squared error, equal inputs act exactly like one weighted row with their mean label. The
     store is full of repeats, so this saves much tokenizing and a large part of every training pass.
+    Null labels, such as held-out ones, have no weight.
     """
-    inputs = ["description", *attributes]
     return checkpoint(
-        postings.groupBy(*inputs).agg(
+        postings.groupBy("description", *attributes).agg(
             F.count("*").alias("copies"),
             F.count(label).cast("double").alias("weight"),
             F.avg(label).alias("label"),
-            F.xxhash64(*inputs).alias("key"),
         )
     )
 
 
 class TrainingSet:
-    """Weighted feature vectors, and the stages that encode further postings in the same way.
+    """:func:`distinct_texts` as feature vectors over a vocabulary.
 
-    Several learners can share one, so the text is tokenized and encoded only once.
+    Any number of learners can be fitted on it and then score the same postings, while each
+    distinct text is encoded only once.
     """
 
     def __init__(self, texts: DataFrame, terms: DataFrame, attributes: Sequence[str] = ()) -> None:
-        """Encode :func:`distinct_texts` over the vocabulary ``terms``."""
         vectorizer, self.width = features.vectorizer(terms)
-        self.encoder = PipelineModel([features.tokenizer(attributes), vectorizer])
-        encoded = self.encoder.transform(texts.where(F.col("weight") > 0))
-        self.examples = checkpoint(encoded.select("key", "features", "label", "weight"))
+        self._encoder = [features.tokenizer(attributes), vectorizer]
+        self._digest = _digest(attributes)
+        encoded = PipelineModel(self._encoder).transform(texts.withColumn("digest", self._digest))
+        self._encoded = checkpoint(encoded.select("digest", "copies", "features", "label", "weight"))
+        self.examples = self._encoded.where(F.col("weight") > 0)
 
     @classmethod
     def of(
@@ -66,37 +72,57 @@ class TrainingSet:
         postings: DataFrame,
         label: Column | str = SALARY,
         attributes: Sequence[str] = (),
+        labelled_terms_only: bool = False,
         max_terms: int = features.MAX_TERMS,
     ) -> "TrainingSet":
-        """Fit a vocabulary on all ``postings``, and train on those whose ``label`` is not null."""
+        """Prepare to train on the postings whose ``label`` is not null.
+
+        The vocabulary comes from all postings, or with ``labelled_terms_only`` from just those.
+        """
         texts = distinct_texts(postings, label, attributes)
-        counts = features.count_terms(features.tokenizer(attributes).transform(texts), "copies")
-        return cls(texts, features.vocabulary(counts, max_terms), attributes)
+        counted = "weight" if labelled_terms_only else "copies"
+        words = features.tokenizer(attributes).transform(texts.where(F.col(counted) > 0))
+        terms = features.vocabulary(features.count_terms(words, counted), max_terms)
+        return cls(texts, terms, attributes)
 
     @cached_property
     def labels(self) -> Row:
-        """The weighted ``mean`` and ``deviation`` and the ``least`` and ``greatest`` label."""
+        """The labels' total ``weight``, ``mean``, ``deviation``, ``least`` and ``greatest``."""
         label, weight = F.col("label"), F.col("weight")
-        totals = self.examples.groupBy(F.lit("all")).agg(
-            (F.sum(label * weight) / F.sum(weight)).alias("mean"),
-            vector_to_array(Summarizer.std(array_to_vector(F.array(label)), weight))[0].alias(
-                "deviation"
-            ),
-            F.min(label).alias("least"),
-            F.max(label).alias("greatest"),
+        return (
+            self.examples.agg(
+                F.sum(weight).alias("weight"),
+                (F.sum(label * weight) / F.sum(weight)).alias("mean"),
+                F.stddev_pop(label).alias("deviation"),
+                F.min(label).alias("least"),
+                F.max(label).alias("greatest"),
+            )
+            .fillna(0)
+            .first()
         )
-        return totals.first() or Row(mean=0.0, deviation=0.0, least=0.0, greatest=0.0)
 
-    def term_lists(self) -> DataFrame:
-        """The examples with ``terms``, a list of indexes, which Arrow can carry into NumPy."""
-        return self.examples.select("key", features.term_indexes().alias("terms"), "label", "weight")
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The examples packed for NumPy, as ``key``, ``terms``, ``label`` and ``weight``."""
+        key, terms = F.xxhash64("digest").alias("key"), features.term_indexes().alias("terms")
+        return checkpoint(pack(self.examples.select(key, terms, "label", "weight")))
 
-    def predictor(self, learner: Learner) -> Transformer:
-        """Fit ``learner``. With no terms or no variation to explain, the mean label is predicted."""
+    def fit(self, learner: Learner) -> Transformer:
+        """Fit ``learner``. With no terms, or no variation to explain, the mean is predicted."""
         if self.width == 0 or self.labels.least == self.labels.greatest:
             return constant(self.labels.mean)
         return learner.fit(self)
 
     def model(self, learner: Learner) -> PipelineModel:
-        """Fit ``learner`` and return the whole way from a posting to its ``prediction``."""
-        return PipelineModel([*self.encoder.stages, self.predictor(learner)])
+        """Fit ``learner`` and return the whole way from any new posting to its ``prediction``."""
+        return PipelineModel([*self._encoder, self.fit(learner)])
+
+    def score(self, postings: DataFrame, predictors: Mapping[str, Transformer]) -> DataFrame:
+        """Add each predictor's output, under its name, to postings that this set was made from."""
+        scored = self._encoded
+        for name, predictor in predictors.items():
+            scored = predictor.transform(scored).withColumnRenamed("prediction", name)
+        outputs = scored.select("digest", "copies", *predictors)
+        keyed = postings.withColumn("digest", self._digest)
+        joined = join_summary(keyed, outputs, ["digest"], "copies", spread_by="posting_id")
+        return joined.select(*postings.columns, *predictors)

@@ -14,17 +14,45 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.ml.features import term_indexes
-from wagelens.ml.sparse import TermBatch
+from wagelens.ml.sparse import TermBatch, unpack
 from wagelens.ml.training import TrainingSet
 
 _NO_TERM = -1
 _SUMS = "tree long, node long, term long, weight double, total double"
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
+# Each open node's mean, and the term that lowers its variance most, if any does. The vocabulary
+# bounds the rows of one node.
+_BEST_SPLITS = f"""
+    WITH terms AS (
+        SELECT tree, node, term, sum(weight) AS weight, sum(total) AS total
+        FROM {{sums}}
+        GROUP BY tree, node, term
+    ), nodes AS (
+        SELECT *, max_by(struct(weight, total), term = {_NO_TERM}) OVER in_node AS whole
+        FROM terms
+        WINDOW in_node AS (PARTITION BY tree, node)
+    ), splits AS (
+        SELECT
+            *,
+            total / weight AS with_term,
+            try_divide(whole.total - total, whole.weight - weight) AS without_term,
+            weight * (whole.weight - weight) * pow(with_term - without_term, 2) AS gain
+        FROM nodes
+    )
+    SELECT
+        tree,
+        node,
+        first(whole.total / whole.weight) AS mean,
+        max(struct(gain, term, with_term, without_term)) FILTER (WHERE gain > 0) AS split
+    FROM splits
+    GROUP BY tree, node
+"""
+
 
 class Trees:
     """Trees as arrays. Node 1 is the root; rows with node n's term go on to 2n + 1, others to 2n."""
@@ -75,57 +103,54 @@ class _Growth:
     bootstrap: bool
 
 
+def _add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+    """The cells that have any weight, and the sums of ``weights`` and ``totals`` in each."""
+    weight, total = (np.bincount(cells, values).astype(float) for values in (weights, totals))
+    filled = np.flatnonzero(weight)
+    return [filled, weight[filled], total[filled]]
+
+
+def _as_batch(tree: int, *sums: np.ndarray) -> pa.RecordBatch:
+    names = ["tree", "node", "term", "weight", "total"]
+    return pa.record_batch([np.full(len(sums[0]), tree), *sums], names=names)
+
+
 def _sum_level(
-    trees: Trees, growth: _Growth, level: int, batches: Iterator[pa.RecordBatch]
+    trees: Trees, growth: _Growth, level: int, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Weight and residual sums per open node and term. ``_NO_TERM`` stands for the whole node."""
-    for examples in batches:
+    for examples in unpack(blocks):
         batch = TermBatch(examples["terms"])
         leaves = trees.leaves(batch)
         residuals = examples["label"].to_numpy() - trees.predict(leaves[: growth.growing[0]])
-        rows = np.concatenate([batch.rows, np.arange(batch.size)])
-        entries = np.concatenate([batch.terms, np.full(batch.size, _NO_TERM)])
-        present, columns = np.unique(entries, return_inverse=True)
+        present = np.flatnonzero(np.bincount(batch.terms))
+        columns = batch.columns(present)
         for tree in growth.growing:
             weights = examples["weight"].to_numpy() * (leaves[tree] >= 2**level)
             if growth.bootstrap:
                 draws = _uniform(examples["key"].to_numpy(), growth.seed, tree)
                 weights *= np.searchsorted(_POISSON_CDF, draws)
-            cells = leaves[tree][rows] * len(present) + columns
-            weight = np.bincount(cells, weights[rows])
-            total = np.bincount(cells, (weights * np.rint(residuals / growth.unit))[rows])
-
-            filled = np.flatnonzero(weight)
-            node, term = filled // len(present), present[filled % len(present)]
-            is_offered = _uniform((node << 32) + term, growth.seed, tree) < growth.term_share
-            sums = [np.full(len(filled), tree), node, term, weight[filled], total[filled]]
-            kept = [column[is_offered | (term == _NO_TERM)] for column in sums]
-            yield pa.record_batch(kept, names=["tree", "node", "term", "weight", "total"])
-
-
-def _best_splits(sums: DataFrame) -> list[Row]:
-    """Each open node's mean, and the term that lowers its variance most, if any does."""
-    weight, total = F.col("weight"), F.col("total")
-    whole = F.max(F.when(F.col("term") == _NO_TERM, F.struct(weight, total)))
-    node = F.col("whole")
-    mean_with = total / weight
-    mean_without = F.try_divide(node["total"] - total, node["weight"] - weight)
-    gain = weight * (node["weight"] - weight) * (mean_with - mean_without) ** 2
-    split = F.struct(gain, "term", mean_with.alias("with_term"), mean_without.alias("without_term"))
-    return (
-        sums.groupBy("tree", "node", "term")
-        .agg(F.sum(weight).alias("weight"), F.sum(total).alias("total"))
-        .withColumn("whole", whole.over(Window.partitionBy("tree", "node")))
-        .groupBy("tree", "node")
-        .agg(F.first(node["total"] / node["weight"]), F.max(F.when(gain > 0, split)))
-        .collect()
-    )
+            totals = weights * np.rint(residuals / growth.unit)
+
+            node, weight, total = _add_up(leaves[tree], weights, totals)
+            yield _as_batch(tree, node, np.full(len(node), _NO_TERM), weight, total)
 
+            first_cells = (leaves[tree] % 2**level) * len(present)
+            cell, weight, total = _add_up(
+                np.repeat(first_cells, batch.lengths) + columns,
+                np.repeat(weights, batch.lengths),
+                np.repeat(totals, batch.lengths),
+            )
+            node, term = 2**level + cell // len(present), present[cell % len(present)]
+            offered = _uniform((node << 32) + term, growth.seed, tree) < growth.term_share
+            yield _as_batch(tree, node[offered], term[offered], weight[offered], total[offered])
 
-def _grow(trees: Trees, growth: _Growth, examples: DataFrame) -> None:
+
+def _grow(trees: Trees, growth: _Growth, blocks: DataFrame) -> None:
     """Grow some of the trees to their full depth, with one pass over the examples per level."""
     for level in range(trees.depth):
-        nodes = _best_splits(examples.mapInArrow(partial(_sum_level, trees, growth, level), _SUMS))
+        sums = blocks.mapInArrow(partial(_sum_level, trees, growth, level), _SUMS)
+        nodes = blocks.sparkSession.sql(_BEST_SPLITS, sums=sums).collect()
         for tree, node, mean, split in nodes:
             trees.values[tree, node] = mean * growth.unit
             if split:
@@ -174,7 +199,7 @@ class RandomForest:
         labels, unit = training.labels, _residual_unit(training)
         trees = Trees(self.trees, self.depth, labels.mean, 1 / self.trees)
         growth = _Growth(range(self.trees), unit, self.seed, self.term_share, bootstrap=True)
-        _grow(trees, growth, training.term_lists())
+        _grow(trees, growth, training.blocks)
         return TreeModel(trees, labels.least, labels.greatest)
 
 
@@ -192,8 +217,9 @@ class BoostedTrees:
     seed: int = 0
 
     def fit(self, training: TrainingSet) -> TreeModel:
-        labels, unit, examples = training.labels, _residual_unit(training), training.term_lists()
+        labels, unit = training.labels, _residual_unit(training)
         trees = Trees(self.trees, self.depth, labels.mean, self.step_size)
         for tree in range(self.trees):
-            _grow(trees, _Growth([tree], unit, self.seed, self.term_share, bootstrap=False), examples)
+            growth = _Growth([tree], unit, self.seed, self.term_share, bootstrap=False)
+            _grow(trees, growth, training.blocks)
         return TreeModel(trees, labels.least, labels.greatest)

@@ -52,8 +52,8 @@ class GroupFacts:
         self._keys = list(keys)
         size, joined_rows = self.summary.agg(_size_in_bytes(), F.sum(count)).first()
         self._is_small = size <= _broadcast_limit(spark)
-        fair_share = math.ceil((joined_rows or 1) / shuffle_partitions(spark))
-        self._pieces = F.ceil(F.col(count) / fair_share)
+        self._partitions = shuffle_partitions(spark)
+        self._pieces = F.ceil(F.col(count) / math.ceil((joined_rows or 1) / self._partitions))
 
     def join_to(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Inner-join the facts to ``rows``, which ``spread_by`` tells apart within a group."""
@@ -61,8 +61,9 @@ class GroupFacts:
         if self._is_small:
             return rows.join(F.broadcast(self.summary), keys)
         hot_keys = self.summary.where(pieces > 1).select(*keys, pieces.alias("_pieces")).distinct()
-        salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_pieces", F.lit(1)))
-        salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt)
+        # The limit removes nothing. It tells the planner the bound.
+        marked = rows.join(F.broadcast(hot_keys.limit(self._partitions)), keys, "left")
+        salted = marked.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.nvl("_pieces", F.lit(1))))
         copies = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copies, [*keys, "_salt"]).drop("_pieces", "_salt")
 
@@ -74,7 +75,12 @@ def join_summary(
     return GroupFacts(checkpoint(summary), keys, count).join_to(rows, spread_by)
 
 
-def spread(scan: DataFrame, key: str = "posting_id") -> DataFrame:
+def task_count(scan: DataFrame) -> int:
+    """As many tasks as a scan has splits, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, key: Sequence[str] = ("posting_id",)) -> DataFrame:
     """Give every core a share of a scan ahead of heavy work on each row.
 
     This only shuffles an input that is too small to have a split per core, so it is free at scale.
@@ -82,4 +88,4 @@ def spread(scan: DataFrame, key: str = "posting_id") -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores, *key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagelens.functions import csv_records, json_lines
 from wagelens.functions.json_lines import LOADED
 from wagelens.functions.text import is_blank
-from wagelens.operators.distribution import join_summary
+from wagelens.operators.distribution import join_summary, spread
 from wagelens.schema import FILE_KEYS, POSTING
 
 
@@ -17,13 +17,16 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``status``: ``loaded`` for exactly one JSON object, else what is wrong."""
-    return (
-        lines.withColumn("json", json_lines.nan_as_null(F.col("line_text")))
-        .withColumn("status", _once(json_lines.line_status(F.col("json"))))
-        .drop("json")
-    )
+def judge_lines(lines: DataFrame, known_good: Column | None = None) -> DataFrame:
+    """Add each line's ``status``: ``loaded`` for exactly one JSON object, else what is wrong.
+
+    Lines for which ``known_good`` is true are not parsed again.
+    """
+    status = json_lines.line_status(F.col("json"))
+    if known_good is not None:
+        status = F.when(known_good, LOADED).otherwise(status)
+    with_json = lines.withColumn("json", json_lines.nan_as_null(F.col("line_text")))
+    return with_json.withColumn("status", _once(status)).drop("json")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -31,15 +34,6 @@ def good_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines).where(F.col("status") == LOADED).drop("status")
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with the reason and their unchanged text."""
-    return (
-        judge_lines(lines)
-        .where(F.col("status") != LOADED)
-        .select("file_id", "line_no", "status", F.col("line_text").alias("rejected_text"))
-    )
-
-
 def judge_files(lines: DataFrame) -> DataFrame:
     """One row per file: its extent, its ``first_bad_line`` if any, and its path if known."""
     path = F.min("path") if "path" in lines.columns else F.lit(None).cast("string")
@@ -134,7 +128,7 @@ def scrape_yield(requests: DataFrame, files: DataFrame, raw: DataFrame) -> DataF
     """Per search: its files, their good records, their listings, and those new to the store."""
     files = files.where(F.col("request_id").isNotNull())
     scraped = (
-        scrape_records(files, keep=["request_id"])
+        scrape_records(spread(files, ["scrape_id"]), keep=["request_id"])
         .where(F.col("problem").isNull())
         .groupBy("request_id", "job_url")
         .agg(F.count("*").alias("records"))

@@ -18,22 +18,33 @@ _START, _STOP, _ITEM = 0, 1, 2
 
 
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, which never decreases along ``order`` and divides the rows evenly.
+    """Sort the rows and add ``slice_no``, which never decreases and divides them evenly.
 
     The cuts come from a sample, so the result is checkpointed to give all readers the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(in_order.withColumn("slice_no", F.spark_partition_id()))
+
+
+def _carried(slices: DataFrame, weight: Column) -> Column:
+    """The sum of a whole-number ``weight`` over all slices before a row's own."""
+    totals = dict(slices.groupBy("slice_no").agg(F.sum(weight)).collect())
+    in_order = (totals.get(slice_no, 0) for slice_no in range(max(totals, default=0)))
+    offsets = F.from_json(F.lit(json.dumps([0, *accumulate(in_order)])), "array<bigint>")
+    return F.get(offsets, F.col("slice_no"))
+
+
+def _rows_so_far() -> Column:
+    """How many rows of its slice a task has passed on before this one: the id's low 33 bits."""
+    return F.monotonically_increasing_id() % 2**33
 
 
 def total_before(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of a whole-number ``weight`` over all rows earlier in ``order``."""
-    rows = sliced(rows, order)
-    slice_totals = dict(rows.groupBy("slice_no").agg(F.sum(weight)).collect())
-    in_order = (slice_totals.get(slice_no, 0) for slice_no in range(max(slice_totals, default=0)))
-    carried = F.from_json(F.lit(json.dumps([0, *accumulate(in_order)])), "array<bigint>")
-    so_far = Window.partitionBy("slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.get(carried, F.col("slice_no")) + F.sum(weight).over(so_far) - weight
-    return rows.withColumn(name, before).drop("slice_no")
+    slices = sliced(rows, order)
+    in_slice = Window.partitionBy("slice_no").orderBy(*order)
+    through_row = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return slices.withColumn(name, _carried(slices, weight) + through_row - weight).drop("slice_no")
 
 
 def locate_ranges(
@@ -52,17 +63,21 @@ def locate_ranges(
     bounds = ranges.select(*keys, *range_id, ends.alias("point", "kind"))
     points = items.select(*keys, item_id, "point", F.lit(_ITEM).alias("kind"))
     events = points.unionByName(bounds, allowMissingColumns=True)
+    events = sliced(events, [*keys, "point", "kind", item_id, *range_id])
 
-    kind, position = F.col("kind"), F.col("position")
-    order = [*keys, "point", "kind", item_id, *range_id]
-    placed = total_before(events, order, (kind == _ITEM).cast("long"), "position")
+    kind = F.col("kind")
+    earlier_slices = _carried(events, (kind == _ITEM).cast("long"))
+    placed = events.where(kind == _ITEM).withColumn("position", earlier_slices + _rows_so_far())
+    items_before = earlier_slices + F.col("events_before") - F.col("bounds_before")
     runs = (
-        placed.where(kind != _ITEM)
+        events.withColumn("events_before", _rows_so_far())
+        .where(kind != _ITEM)
+        .withColumn("bounds_before", _rows_so_far())
         .groupBy(*keys, *range_id)
         .agg(
-            F.max(F.when(kind == _START, position)).alias("first_position"),
-            F.max(F.when(kind == _STOP, position - 1)).alias("last_position"),
+            F.max(F.when(kind == _START, items_before)).alias("first_position"),
+            F.max(F.when(kind == _STOP, items_before - 1)).alias("last_position"),
         )
         .where(F.col("first_position") <= F.col("last_position"))
     )
-    return placed.where(kind == _ITEM).select(*keys, item_id, "point", "position"), runs
+    return placed.select(*keys, item_id, "point", "position"), runs

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.functions.json_lines import posting_line
+from wagelens.functions.json_lines import LOADED, posting_line
 from wagelens.operators import ingest
 from wagelens.operators.ordering import total_before
 from wagelens.sources.landing import read_landing, write_landing
@@ -37,14 +37,18 @@ def convert_scrapes(spark: SparkSession, scrape_dir: str, landing_dir: str, reje
     logger.info("set %d bad records aside in %s", rejected, rejects_path)
 
 
-def _as_raw_rows(lines: DataFrame, files: DataFrame, first_id: int) -> DataFrame:
-    """Type the lines of ``files`` and give them ids that a retried task would give again."""
+def _with_posting_ids(lines: DataFrame, files: DataFrame, first_id: int) -> DataFrame:
+    """The lines of ``files``, with unused ids that a retried task would give them again."""
     span = F.col("last_line") - F.col("first_line") + 1
     placed = total_before(files, ["file_id"], span, "offset")
     posting_id = first_id + F.col("offset") + (F.col("line_no") - F.col("first_line"))
-    added = [posting_id.alias("posting_id"), F.current_timestamp().alias("loaded_at")]
-    placed_lines = ingest.lines_of(lines, placed, "offset", "first_line")
-    return ingest.parse_lines(placed_lines, [*added, "file_id", "line_no"])
+    placed_lines = ingest.lines_of(lines, placed, "offset", "first_line", "first_bad_line")
+    return placed_lines.withColumn("posting_id", posting_id)
+
+
+def _raw_rows(good_lines: DataFrame) -> DataFrame:
+    loaded_at = F.current_timestamp().alias("loaded_at")
+    return ingest.parse_lines(good_lines, ["posting_id", loaded_at, "file_id", "line_no"])
 
 
 def _log_flawed_files(files: DataFrame) -> None:
@@ -78,11 +82,14 @@ def load_lines(
         return
 
     if quarantine:
-        rows = _as_raw_rows(ingest.good_lines(lines), files, raw.next_posting_id())
-        raw.publish(rows, batch_no, files=files, quarantine=ingest.bad_lines(lines))
+        judged = ingest.judge_lines(_with_posting_ids(lines, files, raw.next_posting_id()), is_clean)
+        is_good = F.col("status") == LOADED
+        rejected_text = F.col("line_text").alias("rejected_text")
+        rejected = judged.where(~is_good).select("file_id", "line_no", "status", rejected_text)
+        raw.publish(_raw_rows(judged.where(is_good)), batch_no, files=files, quarantine=rejected)
     else:
-        rows = _as_raw_rows(lines, files.where(is_clean), raw.next_posting_id())
-        raw.publish(rows, batch_no, files=files)
+        accepted = _with_posting_ids(lines, files.where(is_clean), raw.next_posting_id())
+        raw.publish(_raw_rows(accepted), batch_no, files=files)
     logger.info("published batch %d of %s", batch_no, raw.path)
     _log_flawed_files(files)
 

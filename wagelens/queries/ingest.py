@@ -7,7 +7,7 @@ from wagelens.functions.json_lines import LOADED
 from wagelens.operators import ingest, quality
 from wagelens.plans.loading import load_lines
 from wagelens.plans.reporting import publish_violations
-from wagelens.queries.inputs import raw_postings
+from wagelens.queries.inputs import landing_lines, raw_postings
 from wagelens.sources.raw_table import RawTable
 from wagelens.sources.tables import read_table
 from wagelens.workspace import output_folder
@@ -18,14 +18,14 @@ def quarantine_landing_lines(
 ) -> DataFrame:
     """Load every good landing line, set the bad ones aside, and tell where each line ended."""
     raw = RawTable(spark, f"{output_folder(spark, output_dir)}/raw")
-    load_lines(read_table(spark, data_dir, "landing_lines"), raw, quarantine=True)
+    load_lines(landing_lines(spark, data_dir), raw, quarantine=True)
     loaded = raw.read().select("file_id", "line_no", F.lit(LOADED).alias("status"))
     return loaded.unionByName(raw.quarantine(), allowMissingColumns=True)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that landing files really contain, and since when."""
-    return ingest.schema_drift(read_table(spark, data_dir, "landing_lines"))
+    return ingest.schema_drift(landing_lines(spark, data_dir))
 
 
 def scrape_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The two inputs that nearly every query starts from."""
+"""The inputs that most queries start from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wagelens.operators.curation import curate
+from wagelens.operators.distribution import spread
 from wagelens.plans.curating import rebuild_curated
 from wagelens.sources.tables import read_table
 
@@ -11,6 +12,10 @@ def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_postings")
 
 
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "landing_lines"), ["file_id", "line_no"])
+
+
 def curated_postings(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
     """The curated postings as a view, so that only the columns in use are ever read."""
     return curate(raw_postings(spark, data_dir), keep=keep)

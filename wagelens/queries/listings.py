@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.operators import boards, listings
 from wagelens.operators.ingest import postings_of_clean_files
 from wagelens.plans.merging import CurrentListings
-from wagelens.queries.inputs import raw_postings
-from wagelens.sources.tables import read_table, replace_table
+from wagelens.queries.inputs import landing_lines, raw_postings
+from wagelens.sources.tables import replace_table
 from wagelens.workspace import output_folder
 
 
@@ -20,7 +20,7 @@ def upsert_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the current listings, then merge the newly landed postings into them by URL."""
     table = CurrentListings(spark, f"{output_folder(spark, output_dir)}/current_listings")
     table.replace(listings.newest_per_url(raw_postings(spark, data_dir), "loaded_at", "posting_id"))
-    landed = postings_of_clean_files(read_table(spark, data_dir, "landing_lines"))
+    landed = postings_of_clean_files(landing_lines(spark, data_dir))
     table.merge(listings.newest_per_url(landed, "arrived_at", "file_id", "line_no"))
     return table.read()
 

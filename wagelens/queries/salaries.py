@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.operators import currency, mentions, pay_factors, reports, salary_bands, sketches
+from wagelens.operators.pay_effects import adjusted_effects
 from wagelens.queries.inputs import curated_postings, raw_postings
 from wagelens.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def salary_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of role, seniority, location and company on pay."""
-    return pay_factors.adjusted_effects(curated_postings(spark, data_dir))
+    return adjusted_effects(curated_postings(spark, data_dir))
 
 
 def term_salary_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagelens.operators.distribution import join_summary
+from wagelens.operators.distribution import join_summary, shuffle_partitions
 from wagelens.workspace import checkpoint
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -83,8 +83,9 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def write_landing(lines: DataFrame, folder: str) -> None:
     """Write ``line_text`` as one landing file per ``file_id``, replacing files of the same id."""
+    # The cost is per file, not per byte, so adaptive execution must not merge these partitions.
     (
-        lines.repartitionByRange("file_id", "line_no")
+        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "line_no")
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line_text")
         .write.mode("overwrite")
