@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import raw_frame, settings, tuples
+from wagelens.operators.boards import board_sizes
 from wagelens.plans.loading import convert_scrapes, load_folder
 from wagelens.sources.filesystem import StoragePath
 from wagelens.sources.landing import read_landing
@@ -28,7 +29,7 @@ def raw(spark, tmp_path: Path) -> RawTable:
 
 
 def titled(*titles: str) -> str:
-    return "".join(json.dumps({"title": title}) + "\n" for title in titles)
+    return "".join(json.dumps({"title": title, "job_url": title}) + "\n" for title in titles)
 
 
 def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark, landing, at_scale):
@@ -49,10 +50,8 @@ def test_one_bad_line_fails_its_whole_file_and_is_reported(landing, raw, caplog)
     load_folder(str(landing), raw)
 
     assert tuples(raw.read(), "file_id", "line_no", "title") == [(1, 1, "a"), (1, 2, "a")]
-    assert tuples(raw.handled_files(), "file_id", "status", "line_count", "first_bad_line") == [
-        (1, "loaded", 2, None),
-        (2, "failed", 3, 2),
-    ]
+    shown = ("file_id", "status", "line_count", "first_bad_line", "raw_rows")
+    assert tuples(raw.audit(), *shown) == [(1, "loaded", 2, None, 2), (2, "failed", 3, 2, 0)]
     assert "file_id=2.json failed: line 2 is bad" in caplog.text
 
 
@@ -67,6 +66,7 @@ def test_reruns_load_only_new_files_unless_told_to_load_again(landing, raw):
 
     load_folder(str(landing / "monday.json"), raw, again=True)
     assert tuples(raw.read(), "posting_id", "title")[3:] == [(3, "a"), (4, "b")]
+    assert tuples(board_sizes(raw.read())) == [("unknown", 5, 2)]
 
 
 def test_handled_files_are_not_opened_again(landing, raw):

@@ -9,14 +9,14 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import paying, raw_frame, sample_dir, tuples
+from tests.support import assert_same_rows, paying, raw_frame, sample_dir, tuples
 from wagelens.functions.text import tokens
-from wagelens.ml.evaluation import cross_validate_penalty, evaluate, training_salary
-from wagelens.ml.linear import LeastSquares
+from wagelens.ml.evaluation import cross_validate_penalty, errors_by_role, evaluate, training_salary
+from wagelens.ml.linear import LeastSquares, Mean
 from wagelens.ml.splits import fold_of, with_test_flag
 from wagelens.ml.term_weights import term_weights
 from wagelens.ml.training import TrainingSet
-from wagelens.ml.trees import BoostedTrees
+from wagelens.ml.trees import BoostedTrees, RandomForest, term_importance
 from wagelens.operators.curation import curate
 from wagelens.plans.modeling import LEARNERS
 from wagelens.queries import features, models
@@ -83,6 +83,28 @@ def test_boosting_equals_brute_force_trees(curated, at_scale):
     assert predictions(model, curated) == pytest.approx(expected, rel=1e-6)
 
 
+def test_the_forest_relies_on_the_one_term_that_sets_pay(spark):
+    rows = [paying(9e4, description=f"rust {text}") for text in TEXTS[:50]]
+    rows += [paying(5e4, description=text) for text in TEXTS[-50:]]
+    training = TrainingSet.of(curate(raw_frame(spark, rows)))
+    assert_same_rows(
+        tuples(term_importance(training, RandomForest(term_share=1))), [("rust", 50, 20, 1.0)]
+    )
+    shares = dict(tuples(term_importance(training, RandomForest()), "term", "importance"))
+    assert len(shares) > 1 and shares["rust"] > 0.5 and sum(shares.values()) == pytest.approx(1)
+    assert term_importance(TrainingSet.of(curate(raw_frame(spark, []))), RandomForest()).isEmpty()
+
+
+def test_errors_by_role_count_only_held_out_postings(spark):
+    rows = [paying(5000), paying(7000), paying(3000), paying(10_000), paying(5000, title=None)]
+    split = curate(raw_frame(spark, rows)).withColumn("is_test", F.col("posting_id") >= 2)
+    errors = errors_by_role(TrainingSet.of(split, training_salary()), Mean(), split)
+    assert_same_rows(
+        tuples(errors),
+        [("Analyst", 0, 2, -500.0, 3500.0, 12.5e6**0.5), ("Other", 0, 1, 1000.0, 1000.0, 1000.0)],
+    )
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_held_out_salaries_do_not_reach_the_model(curated, name):
     split = with_test_flag(curated)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.text import tokens, tokens_sql
 from wagelens.operators.distribution import spread
+from wagelens.workspace import checkpoint
 
 # The vocabulary's size limit. It also bounds every model, and so everything that a fit broadcasts.
 MAX_TERMS = 262_144
+# Every task sends its best terms to the one that makes the final choice, so they must be few.
+_SHORTLISTS = 32
 
 
 def tokenizer(attributes: Sequence[str] = ()) -> SQLTransformer:
@@ -40,7 +43,7 @@ def count_terms(texts: DataFrame, copies: str | None = None) -> DataFrame:
     weight = F.col(copies) if copies else F.lit(1)
     is_occurrence = F.col("place") < F.col("length")
     listed = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "term")
-    return (
+    return checkpoint(
         texts.select(weight.alias("weight"), F.size("words").alias("length"), "words")
         .select("weight", "length", listed)
         .groupBy("term")
@@ -55,7 +58,7 @@ def vocabulary(term_counts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """The most frequent terms with their ``term_index``. Ties go by term, so indexes are stable."""
     order = [F.desc("occurrences"), F.col("term")]
     term_index = (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_index")
-    kept = term_counts.orderBy(*order).limit(max_terms)
+    kept = term_counts.coalesce(_SHORTLISTS).orderBy(*order).limit(max_terms)
     return kept.select("term", term_index, "occurrences", "postings")
 
 

@@ -64,7 +64,7 @@ def match_by_wording(curated: DataFrame, resumes: DataFrame, count: int = 10) ->
 
 def _fit_word_vectors(texts: DataFrame, dimensions: int, seed: int) -> PipelineModel | None:
     """The stages that turn ``words`` into the ``mean`` of their vectors, if any can be learned."""
-    counts = checkpoint(features.count_terms(texts))
+    counts = features.count_terms(texts)
     is_boilerplate = F.col("postings") > _BOILERPLATE_SHARE * texts.count()
     boilerplate = features.vocabulary(counts.where(is_boilerplate), _MOST_BOILERPLATE_TERMS)
     stop_words = [row.term for row in boilerplate.collect()]

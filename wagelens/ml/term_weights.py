@@ -17,7 +17,7 @@ from wagelens.ml.training import TrainingSet, distinct_texts
 from wagelens.operators.ordering import total_before
 from wagelens.workspace import checkpoint, scratch_table
 
-# Sweeps stop once one of them lowers the objective by less than this share.
+# Fits and sweeps stop once they lower the objective by less than this share.
 _TOLERANCE = 1e-5
 
 
@@ -78,8 +78,8 @@ def term_weights(
     """
     texts = distinct_texts(curated)
     counts = features.count_terms(features.tokenizer().transform(texts), "copies")
-    used = checkpoint(counts.where((F.col("term") != "") & (F.col("postings") >= min_postings)))
-    learner = LeastSquares(penalty, max_iterations=300)
+    used = counts.where((F.col("term") != "") & (F.col("postings") >= min_postings))
+    learner = LeastSquares(penalty, max_iterations=300, tolerance=_TOLERANCE)
 
     block_count = math.ceil(used.count() / terms_per_fit)
     if block_count <= 1:

@@ -59,6 +59,7 @@ class TrainingSet:
     """
 
     def __init__(self, texts: DataFrame, terms: DataFrame, attributes: Sequence[str] = ()) -> None:
+        self.terms = terms
         vectorizer, self.width = features.vectorizer(terms)
         self._encoder = [features.tokenizer(attributes), vectorizer]
         self._digest = _digest(attributes)

@@ -41,7 +41,8 @@ _BEST_SPLITS = f"""
             *,
             total / weight AS with_term,
             try_divide(whole.total - total, whole.weight - weight) AS without_term,
-            weight * (whole.weight - weight) * pow(with_term - without_term, 2) AS gain
+            weight * (whole.weight - weight) / whole.weight * pow(with_term - without_term, 2)
+                AS gain
         FROM nodes
     )
     SELECT
@@ -61,6 +62,7 @@ class Trees:
         self.depth, self.base, self.scale = depth, base, scale
         self.terms = np.full((count, 2 ** (depth + 1)), _NO_TERM)
         self.values = np.zeros(self.terms.shape)
+        self.gains = np.zeros(self.terms.shape)
 
     def leaves(self, batch: TermBatch) -> np.ndarray:
         """The node at which each row ends, per tree."""
@@ -154,7 +156,7 @@ def _grow(trees: Trees, growth: _Growth, blocks: DataFrame) -> None:
         for tree, node, mean, split in nodes:
             trees.values[tree, node] = mean * growth.unit
             if split:
-                trees.terms[tree, node] = split.term
+                trees.terms[tree, node], trees.gains[tree, node] = split.term, split.gain
                 trees.values[tree, 2 * node] = split.without_term * growth.unit
                 trees.values[tree, 2 * node + 1] = split.with_term * growth.unit
         if not any(split for *_, split in nodes):
@@ -223,3 +225,17 @@ class BoostedTrees:
             growth = _Growth([tree], unit, self.seed, self.term_share, bootstrap=False)
             _grow(trees, growth, training.blocks)
         return TreeModel(trees, labels.least, labels.greatest)
+
+
+def term_importance(training: TrainingSet, learner: RandomForest | BoostedTrees) -> DataFrame:
+    """The terms that fitted trees split on, with each one's share of the variance they remove."""
+    model = training.fit(learner)
+    trees = model.trees if isinstance(model, TreeModel) else Trees(0, 0, 0, 0)
+    is_split = trees.terms != _NO_TERM
+    shares = trees.gains[is_split] / trees.gains.sum()
+    splits = pa.table({"term_index": trees.terms[is_split], "share": shares})
+    return (
+        training.terms.join(training.terms.sparkSession.createDataFrame(splits), "term_index")
+        .groupBy("term", "postings")
+        .agg(F.count("*").alias("splits"), F.sum("share").alias("importance"))
+    )

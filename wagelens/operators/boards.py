@@ -20,6 +20,13 @@ def _by_vacancy(raw: DataFrame, *keep: Column | str) -> DataFrame:
     return named.dropna(subset=list(VACANCY_KEY))
 
 
+def board_sizes(raw: DataFrame) -> DataFrame:
+    """Each board's postings and distinct listings. A gap between the two shows repeated loads."""
+    return raw.groupBy(site_or_unknown()).agg(
+        F.count("*").alias("postings"), F.count_distinct("job_url").alias("listings")
+    )
+
+
 def compare_boards(raw: DataFrame) -> DataFrame:
     """Per board: volume, pay disclosure, remote work, relevance and the median days to loading."""
 

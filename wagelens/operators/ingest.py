@@ -10,6 +10,7 @@ from wagelens.functions.json_lines import LOADED
 from wagelens.functions.text import is_blank
 from wagelens.operators.distribution import join_summary, spread
 from wagelens.schema import FILE_KEYS, POSTING
+from wagelens.workspace import checkpoint
 
 
 def _once(value: Column) -> Column:
@@ -127,26 +128,26 @@ def scrape_records(files: DataFrame, keep: Sequence[str] = ("scrape_id",)) -> Da
 def scrape_yield(requests: DataFrame, files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per search: its files, their good records, their listings, and those new to the store."""
     files = files.where(F.col("request_id").isNotNull())
-    scraped = (
+    scraped = checkpoint(
         scrape_records(spread(files, ["scrape_id"]), keep=["request_id"])
         .where(F.col("problem").isNull())
         .groupBy("request_id", "job_url")
         .agg(F.count("*").alias("records"))
     )
-    stored = raw.select("job_url").distinct().withColumn("is_stored", F.lit(True))
-    is_new = F.col("job_url").isNotNull() & F.col("is_stored").isNull()
-    per_listing = scraped.join(stored, "job_url", "left").select(
-        "request_id",
-        "records",
-        F.col("job_url").isNotNull().cast("int").alias("listings"),
-        is_new.cast("int").alias("new_listings"),
-    )
-    counts = ["file_count", "records", "listings", "new_listings"]
-    totals = (
-        files.select("request_id", F.lit(1).alias("file_count"))
-        .unionByName(per_listing, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+    listed = scraped.where(F.col("job_url").isNotNull())
+    urls = checkpoint(listed.groupBy("job_url").agg(F.count("*").alias("requests")))
+    new_urls = urls.join(raw.select("job_url").distinct(), "job_url", "left_anti")
+    new = join_summary(listed, new_urls, ["job_url"], "requests", spread_by="request_id")
+
+    def per_request(rows: DataFrame, total: Column) -> DataFrame:
+        return rows.groupBy("request_id").agg(total)
+
+    return (
+        requests.select("request_id")
+        .distinct()
+        .join(per_request(files, F.count("*").alias("file_count")), "request_id", "left")
+        .join(per_request(scraped, F.sum("records").alias("records")), "request_id", "left")
+        .join(per_request(listed, F.count("*").alias("listings")), "request_id", "left")
+        .join(per_request(new, F.count("*").alias("new_listings")), "request_id", "left")
+        .fillna(0)
     )
-    searches = requests.select("request_id").distinct()
-    return searches.join(totals, "request_id", "left").fillna(0, counts)

@@ -91,7 +91,8 @@ def skill_mentions(curated: DataFrame, skill_terms: DataFrame, *keep: str) -> Da
     else:
         met = offered.select("posting_id", "word").join(phrases, "word")
         candidates = met.join(texts, "posting_id")
-    is_mention = (F.col("phrase") == F.col("word")) | F.regexp_like("text", "pattern")
+    stands_alone = F.contains("text", "phrase") & F.regexp_like("text", "pattern")
+    is_mention = (F.col("phrase") == F.col("word")) | stands_alone
     mentions = candidates.where(is_mention).groupBy("posting_id", *keep)
     return mentions.agg(F.collect_set("skill").alias("skills"))
 

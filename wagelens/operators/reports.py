@@ -79,6 +79,13 @@ def employer_counts(raw: DataFrame, employers: Employers = LARGE_EMPLOYERS) -> D
     )
 
 
+def employer_postings(raw: DataFrame, employers: Employers = LARGE_EMPLOYERS) -> DataFrame:
+    """The postings that the employer report counts, once for each employer that they count for."""
+    matched = F.array(*(F.when(names_employer(parts), name) for name, parts in employers.items()))
+    shown = ["posting_id", "company", "title", "location", is_remote().alias("is_remote")]
+    return raw.select(F.explode(matched).alias("employer"), *shown).dropna(subset=["employer"])
+
+
 def relevant_postings(raw: DataFrame) -> DataFrame:
     """The postings that the relevance report counts."""
     shown = ["posting_id", "job_url", "title", "company", "location", "pay_interval", "min_amount"]

@@ -47,8 +47,10 @@ def rank_among_peers(curated: DataFrame) -> DataFrame:
     peer_key = [*ROLE, "location"]
     postings = checkpoint(curated.select("posting_id", *peer_key, to_cents(SALARY).alias("pay")))
     pay = Distribution(postings, peer_key, "pay")
-    standings = pay.ranks().join(pay.percentiles({"peer_median": 0.5}), [*peer_key, "group_size"])
-    return join_summary(postings, standings, [*peer_key, "pay"], "ties", "posting_id").select(
+    medians = pay.percentiles({"peer_median": 0.5})
+    ranks = pay.ranks().drop("group_size")
+    ranked = join_summary(postings, ranks, [*peer_key, "pay"], "ties", spread_by="posting_id")
+    return join_summary(ranked, medians, peer_key, "group_size", spread_by="posting_id").select(
         "posting_id",
         F.col("group_size").alias("peers"),
         (F.col("below") / F.col("group_size")).alias("share_paid_less"),

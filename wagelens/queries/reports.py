@@ -1,4 +1,4 @@
-"""The five standing reports, and the postings behind one of them."""
+"""The five standing reports, and the postings behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ def top_companies_report(
     return publish_report("top_companies", curated_table(spark, data_dir, output), output)
 
 
+def large_employer_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that the employer report counts, which shows up its look-alike companies."""
+    return reports.employer_postings(raw_postings(spark, data_dir))
+
+
 def relevant_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-paid full-time postings that the relevance report counts."""
     return reports.relevant_postings(raw_postings(spark, data_dir))

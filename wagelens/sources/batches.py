@@ -58,8 +58,8 @@ class BatchTable:
 
     def read_side_table(self, name: str, schema: StructType | str) -> DataFrame:
         """One side table, over all batches that brought it."""
-        folders = [f"{self._folder(batch_no)}/_side/{name}" for batch_no in self.batches()]
-        return self._scan([f for f in folders if StoragePath(self.spark, f).exists()], schema)
+        pattern = f"{self.path}/{_BATCH_PREFIX}*/_side/{name}"
+        return self._scan([pattern] if StoragePath(self.spark, pattern).has_match() else [], schema)
 
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch_no}"

@@ -14,6 +14,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_match(self) -> bool:
+        """Whether anything matches this path, read as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 

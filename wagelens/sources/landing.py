@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelens.operators.distribution import join_summary, shuffle_partitions
+from wagelens.sources.tables import ACCEPT_LATE_FILES
 from wagelens.workspace import checkpoint
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -74,11 +75,10 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None
 
     Leave ``files_per_batch`` unset where landing files come in parts, which must share a batch.
     """
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **ACCEPT_LATE_FILES)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file stream ignores files that are a week older than the newest one.
-    return _with_origin(reader.option("maxFileAge", "36500d").text(folder))
+    return _with_origin(reader.text(folder))
 
 
 def write_landing(lines: DataFrame, folder: str) -> None:

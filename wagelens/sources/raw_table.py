@@ -34,6 +34,11 @@ class RawTable(BatchTable):
         """The bad lines that loads have set aside."""
         return self.read_side_table("quarantine", _QUARANTINE)
 
+    def audit(self) -> DataFrame:
+        """The record of handled files, with the ``raw_rows`` that the table really holds of each."""
+        stored = self.read().groupBy("file_id").agg(F.count("*").alias("raw_rows"))
+        return self.handled_files().join(stored, "file_id", "left").fillna(0, ["raw_rows"])
+
     def next_posting_id(self) -> int:
         """The first id above all that are in use. Ids grow with every load, so one batch tells."""
         for batch_no in reversed(self.batches()):

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.schema import INPUT_TABLES, RAW_POSTINGS
+from wagelens.operators.curation import conform
+from wagelens.schema import INPUT_TABLES
 from wagelens.sources.filesystem import StoragePath
 
+# By default a file stream ignores files that are a week older than the newest one.
+ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -19,13 +23,13 @@ def stream_table(
     if StoragePath(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ACCEPT_LATE_FILES)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw postings from any Parquet table, whether or not this library's loader wrote it."""
-    return spark.read.schema(RAW_POSTINGS).parquet(path)
+    """Read raw postings from any Parquet table that has ``posting_id`` and ``loaded_at``."""
+    return conform(spark.read.parquet(path), keep=["posting_id", "loaded_at"])
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,12 @@ from wagelens.sources.filesystem import StoragePath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/wagelens-{uuid.uuid4().hex}"
+    StoragePath(spark, folder).create_temporary_folder()
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="wagelens-")
+        folder = _temporary_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,9 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty shared folder that lasts until the application exits."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    StoragePath(spark, folder).create_temporary_folder()
-    return folder
+    return _temporary_folder(spark, shared_folder(spark))
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
