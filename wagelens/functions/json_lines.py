@@ -83,36 +83,40 @@ def document_fields(document: Column) -> list[Column]:
     return [_typed(document[FILE_KEYS[f.name]], f.dataType).alias(f.name) for f in POSTING]
 
 
-def top_level_entries(line: Column) -> Column:
-    """The ``(key, value)`` pairs of a good line, in order, for :func:`key_types`.
+def tagged_entries(line: Column) -> Column:
+    """The top-level ``(key, value)`` pairs of a good line, in order.
 
-    Every string gains a leading ``s``, so a value's first character tells its JSON type.
+    Every string, keys included, gains a leading ``s``, so a value's first character tells its type.
     """
     tagged = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
     return F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT))
 
 
-def key_types(entries: Column) -> Column:
-    """``(field_name, json_type)`` for each distinct key, typed by the key's last value."""
+def last_entry_per_key(entries: Column) -> Column:
+    """The entries without those that a later use of the same key overrides."""
+    keys = entries["key"]
 
     def is_last_use(entry: Column, index: Column) -> Column:
-        later_keys = F.slice(entries["key"], index + 2, F.size(entries))
-        return ~F.array_contains(later_keys, entry["key"])
-
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        field_name = F.substr(entry["key"], F.lit(2))
-        return F.struct(field_name.alias("field_name"), json_type.alias("json_type"))
-
-    return F.transform(F.filter(entries, is_last_use), describe)
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last_use)).otherwise(entries)
+
+
+def untagged(key: Column) -> Column:
+    return F.substr(key, F.lit(2))
+
+
+def json_type(tagged_value: Column) -> Column:
+    first = F.substring(tagged_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def posting_line() -> Column:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 
 def tokens_sql(column: str) -> str:
     """The SQL form of :func:`tokens`, which a saved model carries as its first stage."""
-    body = rf"trim(TRAILING ' \t\n\u000B\u000C\r' FROM `{column}`)"
-    return (
-        f"CASE WHEN `{column}` != '' AND {body} = '' THEN CAST(array() AS array<string>) "
-        rf"ELSE split(lower({body}), '\\s') END"
-    )
+    return rf"""
+        CASE WHEN `{column}` RLIKE r'\A\s++\z' THEN CAST(array() AS array<string>)
+        ELSE split(lower(trim(TRAILING ' \t\n\u000B\u000C\r' FROM `{column}`)), r'\s') END
+    """
 
 
 def tokens(column: str = "description") -> Column:
@@ -24,7 +23,7 @@ def tokens(column: str = "description") -> Column:
 
 def terms(column: str = "description") -> Column:
     """The non-empty :func:`tokens`, in order and with repeats."""
-    return F.array_remove(tokens(column), "")
+    return F.array_remove(F.split(F.lower(column), r"\s"), "")
 
 
 def is_blank(text: Column) -> Column:

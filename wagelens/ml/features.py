@@ -80,12 +80,3 @@ def vectorizer(terms: DataFrame) -> tuple[CountVectorizerModel, int]:
 def term_indexes(features: str = "features") -> Column:
     """The ascending positions that hold a 1."""
     return F.unwrap_udt(features)["indices"]
-
-
-def encode(postings: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Each posting as the indexes of its terms, in a vocabulary fitted on the same postings."""
-    texts = tokenize(postings)
-    stage, width = vectorizer(vocabulary(count_terms(texts), max_terms))
-    return stage.transform(texts).select(
-        "posting_id", F.lit(width).alias("vector_size"), term_indexes().alias("term_indexes")
-    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wagelens.workspace import checkpoint
 
-_ENTRIES_PER_BLOCK = 100_000
+_ENTRIES_PER_BLOCK = 30_000
 _CELLS_PER_STEP = 4_000_000
 # Similarities that agree to this many decimals are ties, which the smaller id wins.
 _TIE_DECIMALS = 9

@@ -51,6 +51,18 @@ def distinct_texts(
     )
 
 
+def fit_vocabulary(
+    texts: DataFrame,
+    attributes: Sequence[str] = (),
+    labelled_terms_only: bool = False,
+    max_terms: int = features.MAX_TERMS,
+) -> DataFrame:
+    """The vocabulary of all postings behind :func:`distinct_texts`, or of just the labelled ones."""
+    counted = "weight" if labelled_terms_only else "copies"
+    words = features.tokenizer(attributes).transform(texts.where(F.col(counted) > 0))
+    return features.vocabulary(features.count_terms(words, counted), max_terms)
+
+
 class TrainingSet:
     """:func:`distinct_texts` as feature vectors over a vocabulary.
 
@@ -76,14 +88,9 @@ class TrainingSet:
         labelled_terms_only: bool = False,
         max_terms: int = features.MAX_TERMS,
     ) -> "TrainingSet":
-        """Prepare to train on the postings whose ``label`` is not null.
-
-        The vocabulary comes from all postings, or with ``labelled_terms_only`` from just those.
-        """
+        """Fit a vocabulary, and prepare to train on the postings whose ``label`` is not null."""
         texts = distinct_texts(postings, label, attributes)
-        counted = "weight" if labelled_terms_only else "copies"
-        words = features.tokenizer(attributes).transform(texts.where(F.col(counted) > 0))
-        terms = features.vocabulary(features.count_terms(words, counted), max_terms)
+        terms = fit_vocabulary(texts, attributes, labelled_terms_only, max_terms)
         return cls(texts, terms, attributes)
 
     @cached_property
@@ -123,7 +130,15 @@ class TrainingSet:
         scored = self._encoded
         for name, predictor in predictors.items():
             scored = predictor.transform(scored).withColumnRenamed("prediction", name)
-        outputs = scored.select("digest", "copies", *predictors)
+        return self._join_back(postings, scored, *predictors)
+
+    def encode(self, postings: DataFrame) -> DataFrame:
+        """Add ``term_indexes`` to postings that this set was made from."""
+        indexed = self._encoded.withColumn("term_indexes", features.term_indexes())
+        return self._join_back(postings, indexed, "term_indexes")
+
+    def _join_back(self, postings: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
         keyed = postings.withColumn("digest", self._digest)
-        joined = join_summary(keyed, outputs, ["digest"], "copies", spread_by="posting_id")
-        return joined.select(*postings.columns, *predictors)
+        facts = texts.select("digest", "copies", *columns)
+        joined = join_summary(keyed, facts, ["digest"], "copies", spread_by="posting_id")
+        return joined.select(*postings.columns, *columns)

@@ -72,19 +72,22 @@ def postings_of_clean_files(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Which top-level keys the good lines hold, with which JSON types, how often and since when."""
-    entries = json_lines.top_level_entries(json_lines.nan_as_null(F.col("line_text")))
+    entries = json_lines.tagged_entries(json_lines.nan_as_null(F.col("line_text")))
     return (
         good_lines(lines)
-        .select("file_id", "arrived_at", entries.alias("entries"))
-        .select("file_id", "arrived_at", F.inline(json_lines.key_types(F.col("entries"))))
-        .groupBy("field_name", "json_type")
+        .select("file_id", "arrived_at", _once(entries).alias("entries"))
+        .select("file_id", "arrived_at", F.inline(json_lines.last_entry_per_key(F.col("entries"))))
+        .groupBy(
+            json_lines.untagged(F.col("key")).alias("field_name"),
+            json_lines.json_type(F.col("value")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("file_id").alias("file_count"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
-            F.col("field_name").isin(*FILE_KEYS.values()).alias("in_schema"),
         )
+        .withColumn("in_schema", F.col("field_name").isin(*FILE_KEYS.values()))
     )
 
 

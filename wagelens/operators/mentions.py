@@ -1,46 +1,60 @@
-"""What postings mention, and what those postings pay: benefits, skills and plain words."""
+"""What postings mention, and what those postings pay: benefits, skills and plain words.
+
+Taking a text apart costs far more than shuffling it, and the store is full of repeats. So postings
+are first reduced to distinct texts with their counts, and each text is read only once.
+"""
 
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import list_items, terms
 from wagelens.operators.distribution import is_small, spread
-from wagelens.operators.reports import count_and_mean
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
-# No benefit or term is empty, so the empty item can stand for "any posting".
-_EVERY_POSTING = ""
 _WORD_CHARACTER = "[a-z0-9]"
+_COPIES_PER_PIECE = 100_000
+
+
+def _distinct(curated: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of ``keys``, under its least ``posting_id``, with its salary figures."""
+    return checkpoint(
+        curated.groupBy(*keys).agg(
+            F.min("posting_id").alias("posting_id"),
+            F.count("*").alias("copies"),
+            F.avg(SALARY).alias("mean"),
+            F.var_pop(SALARY).alias("variance"),
+            F.min(SALARY).alias("least"),
+            F.max(SALARY).alias("greatest"),
+        )
+    )
 
 
-def _pay_by_item(curated: DataFrame, items: Column) -> tuple[DataFrame, Row]:
-    """Postings and mean salary per item, and the same for the whole market, from a single scan."""
-    with_market = F.array_append(F.coalesce(items, F.array()), _EVERY_POSTING)
-    totals = checkpoint(
-        curated.select(F.explode(with_market).alias("item"), SALARY)
-        .groupBy("item")
-        .agg(*count_and_mean(), F.stddev_pop(SALARY).alias("deviation"))
-    )
-    is_market = F.col("item") == _EVERY_POSTING
-    market = totals.where(is_market).first() or Row(postings=0, average_salary=0.0, deviation=0.0)
-    return totals.where(~is_market), market
+def _count_and_mean() -> list[Column]:
+    """The postings and mean salary behind a group of :func:`_distinct` rows."""
+    postings, payroll = F.sum("copies"), F.sum(F.col("copies") * F.col("mean"))
+    return [postings.alias("postings"), (payroll / postings).alias("average_salary")]
+
+
+def _pay_by_item(texts: DataFrame, items: Column, name: str) -> DataFrame:
+    return texts.withColumn(name, F.explode(items)).groupBy(name).agg(*_count_and_mean())
 
 
 def benefit_pay(curated: DataFrame) -> DataFrame:
     """How common each benefit is, and the mean salary with it and without it."""
-    benefits, market = _pay_by_item(curated, list_items("benefits"))
+    lists = _distinct(curated, "benefits")
+    market_size, market_mean = map(F.lit, lists.agg(*_count_and_mean()).first())
     postings, mean = F.col("postings"), F.col("average_salary")
-    payroll_without = market.postings * market.average_salary - postings * mean
-    return benefits.select(
-        F.col("item").alias("benefit"),
+    payroll_without = market_size * market_mean - postings * mean
+    return _pay_by_item(lists, list_items("benefits"), "benefit").select(
+        "benefit",
         "postings",
-        (postings / market.postings).alias("posting_share"),
+        (postings / market_size).alias("posting_share"),
         mean.alias("salary_with"),
-        F.try_divide(payroll_without, market.postings - postings).alias("salary_without"),
+        F.try_divide(payroll_without, market_size - postings).alias("salary_without"),
     )
 
 
@@ -50,13 +64,18 @@ def term_correlations(curated: DataFrame, min_postings: int = 5) -> DataFrame:
     For a 0/1 variable it follows from the count and mean salary of the postings that use the term,
     so those that do not use it are never enumerated.
     """
-    texts = spread(curated.select("posting_id", "description", SALARY))
-    used, market = _pay_by_item(texts, F.array_distinct(terms()))
+    texts = _distinct(curated, "description")
+    market_size, market_mean = map(F.lit, texts.agg(*_count_and_mean()).first())
+    squares = F.sum(F.col("copies") * (F.col("variance") + (F.col("mean") - market_mean) ** 2))
+    deviation = F.when(F.min("least") < F.max("greatest"), F.sqrt(squares / market_size))
+    market_deviation = F.lit(texts.agg(deviation).first()[0])
+
     postings = F.col("postings")
-    lift = F.try_divide(F.col("average_salary") - market.average_salary, F.lit(market.deviation))
-    correlation = lift * F.sqrt(F.try_divide(postings, market.postings - postings))
-    return used.where(postings >= min_postings).select(
-        F.col("item").alias("term"), "postings", "average_salary", correlation.alias("correlation")
+    lift = F.try_divide(F.col("average_salary") - market_mean, market_deviation)
+    return (
+        _pay_by_item(spread(texts), F.array_distinct(terms()), "term")
+        .where(postings >= min_postings)
+        .withColumn("correlation", lift * F.sqrt(F.try_divide(postings, market_size - postings)))
     )
 
 
@@ -73,7 +92,7 @@ def _phrase_index(skill_terms: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def skill_mentions(curated: DataFrame, skill_terms: DataFrame, *keep: str) -> DataFrame:
+def skill_mentions(postings: DataFrame, skill_terms: DataFrame, *keep: str) -> DataFrame:
     """One row per posting that mentions any skill, with the set of its ``skills``.
 
     A phrase must not touch a letter or digit on either side, so each of its words is a whole word
@@ -81,44 +100,53 @@ def skill_mentions(curated: DataFrame, skill_terms: DataFrame, *keep: str) -> Da
     that are more than that one word are then looked for in the text.
     """
     phrases = checkpoint(_phrase_index(skill_terms))
-    postings = spread(curated.select("posting_id", "description", *keep))
-    texts = postings.select("posting_id", F.lower("description").alias("text"), *keep)
-    # Phrases without any word are filed under the empty one, which every description offers.
-    words = F.array_union(F.split("text", "[^a-z0-9]++"), F.array(F.lit("")))
-    offered = texts.withColumn("word", F.explode(words))
+    described = spread(postings.select("posting_id", "description", *keep))
+    texts = described.select("posting_id", F.lower("description").alias("text"), *keep)
+    # Phrases without any word are filed under the empty one, which the leading space provides.
+    words = F.split(F.concat(F.lit(" "), "text"), "[^a-z0-9]+")
+    offered = texts.withColumn("word", F.explode(F.array_distinct(words)))
     if is_small(phrases):
         candidates = offered.join(F.broadcast(phrases), "word")
     else:
         met = offered.select("posting_id", "word").join(phrases, "word")
         candidates = met.join(texts, "posting_id")
     stands_alone = F.contains("text", "phrase") & F.regexp_like("text", "pattern")
-    is_mention = (F.col("phrase") == F.col("word")) | stands_alone
-    mentions = candidates.where(is_mention).groupBy("posting_id", *keep)
-    return mentions.agg(F.collect_set("skill").alias("skills"))
+    mentions = candidates.where((F.col("phrase") == F.col("word")) | stands_alone)
+    return mentions.groupBy("posting_id", *keep).agg(F.collect_set("skill").alias("skills"))
 
 
 def skill_demand(curated: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """Per skill and role: the postings that ask for it, their share of the role, and their pay."""
-    role_sizes = curated.groupBy("title_category").agg(F.count("*").alias("role_size"))
+    texts = _distinct(curated, "description", "title_category")
+    role_sizes = texts.groupBy("title_category").agg(F.sum("copies").alias("role_size"))
     share = (F.col("postings") / F.col("role_size")).alias("category_share")
     return (
-        skill_mentions(curated, skill_terms, "title_category", SALARY)
+        skill_mentions(texts, skill_terms, "title_category", "copies", "mean")
         .withColumn("skill", F.explode("skills"))
         .groupBy("skill", "title_category")
-        .agg(*count_and_mean())
+        .agg(*_count_and_mean())
         .join(role_sizes, "title_category")
         .select("skill", "title_category", "postings", share, "average_salary")
     )
 
 
+def _one_basket_per_posting(mentions: DataFrame) -> DataFrame:
+    """Undo the counting of copies, as FPGrowth takes no weights. Big counts go to many tasks."""
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_PIECE))
+    pieces = mentions.withColumn("start", F.explode(starts)).repartition("posting_id", "start")
+    in_piece = F.least(F.col("copies") - F.col("start"), F.lit(_COPIES_PER_PIECE)).cast("int")
+    return checkpoint(pieces).select(F.explode(F.array_repeat("skills", in_piece)).alias("skills"))
+
+
 def frequent_skill_sets(
     curated: DataFrame, skill_terms: DataFrame, min_percent: float = 1, min_postings: int = 5
 ) -> DataFrame:
     """Every set of two or more skills that enough of all postings mention together."""
-    total = curated.count()
+    texts = _distinct(curated, "description")
+    total = texts.agg(F.zeroifnull(F.sum("copies"))).first()[0]
     needed = max(min_postings, math.ceil(total * min_percent / 100))
-    mentions = skill_mentions(curated, skill_terms)
-    baskets = checkpoint(mentions.select("skills").where(F.size("skills") >= 2))
+    mentions = skill_mentions(texts, skill_terms, "copies")
+    baskets = _one_basket_per_posting(mentions.where(F.size("skills") >= 2))
     # FPGrowth takes a share of the baskets and raises it to a whole count; aim half a basket low.
     support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
     itemsets = FPGrowth(itemsCol="skills", minSupport=support).fit(baskets).freqItemsets

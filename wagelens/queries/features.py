@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.ml import features
+from wagelens.ml import features, training
 from wagelens.ml.splits import with_test_flag
 from wagelens.queries.inputs import curated_postings
 
@@ -16,13 +16,15 @@ def tokenize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' vocabulary: the most frequent description terms, with their indexes."""
-    texts = features.tokenize(curated_postings(spark, data_dir))
-    return features.vocabulary(features.count_terms(texts))
+    return training.fit_vocabulary(training.distinct_texts(curated_postings(spark, data_dir)))
 
 
 def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curated description as the set of vocabulary terms that it contains."""
-    return features.encode(curated_postings(spark, data_dir))
+    curated = curated_postings(spark, data_dir)
+    encoder = training.TrainingSet.of(curated)
+    vector_size = F.lit(encoder.width).alias("vector_size")
+    return encoder.encode(curated).select("posting_id", vector_size, "term_indexes")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
