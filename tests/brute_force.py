@@ -68,8 +68,9 @@ def scraped_postings(csv_text: str) -> list[tuple]:
     if csv_text.count('"') % 2 or not csv_text.endswith("\n"):
         records = records[:-1]
     header, *body = records or [[]]
-    mapped = (dict(zip(header, record, strict=True)) for record in body if len(record) == len(header))
-    return [tuple(typed(name, row.get(key, "")) for name, key in FILE_KEYS.items()) for row in mapped]
+    rows = (dict(zip(header, cells, strict=True)) for cells in body if len(cells) == len(header))
+    keys = FILE_KEYS.items()
+    return [tuple(typed(name, row.get(key, "")) for name, key in keys) for row in rows]
 
 
 def words_of(text: str) -> list[str]:
@@ -86,7 +87,7 @@ def presence_matrix(texts: Sequence[str], terms: Sequence[str] | None = None) ->
 
 
 def ridge(presence: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and intercept that minimize mean squared error plus the penalty, in closed form."""
+    """The weights and intercept that minimize mean squared error plus the penalty."""
     centered = presence - presence.mean(0)
     gram = centered.T @ centered / len(labels) + penalty * np.eye(presence.shape[1])
     weights = np.linalg.solve(gram, centered.T @ labels / len(labels))

@@ -83,8 +83,9 @@ VALUES = {
     "benefits": [None, "", " , ", "Gym, gym ,dental", "dental,,pension", "\tgym"],
     "emails": [None, "", "\\N", "\\\\N", "desk@example.com"],
 }
-WORDS = ["SQL", "sql,", "nosql", "C++", "c++11", "R", "r&d", "machine learning", "machine  learning"]
-WORDS += ["東京", "x++", "++", "Éclair", '"quoted"', "back\\slash\\", "a b", "pay", "team", "😀"]
+WORDS = ["SQL", "sql,", "nosql", "C++", "c++11", "R", "r&d"]
+WORDS += ["machine learning", "machine  learning"]
+WORDS += ["東京", "x++", "++", "Éclair", '"quoted"', "back\\slash\\", "a\xa0b", "pay", "team", "😀"]
 SEPARATORS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x0c"]
 BROKEN_LINES = ["", " \t", "{'title': 'x'}", '{"title": "cut', "{} {}", "[{}]", "null", '{"a": 1,}']
 
@@ -116,7 +117,8 @@ def _line(chance: random.Random) -> str:
     if chance.random() < 0.08:
         return chance.choice(BROKEN_LINES)
     document = {FILE_KEYS[name]: v for name, v in _posting(chance).items() if v != math.inf}
-    extra = [{}, {}, {"Title": "x"}, {"min_amount": "5"}, {"is_remote": 1}, {"emails": ["a", {"b": 1}]}]
+    mistyped = [{"min_amount": "5"}, {"is_remote": 1}, {"emails": ["a", {"b": 1}]}]
+    extra = [{}, {}, {"Title": "x"}, *mistyped]
     return json.dumps(document | chance.choice(extra), ensure_ascii=chance.random() < 0.5)
 
 
@@ -144,12 +146,14 @@ def tables(seed: int = 0, size: int = 900) -> dict[str, list[dict]]:
     ]
     files = {file_id: [_line(chance) for _ in range(8)] for file_id in range(20)}
     requests = [_request(chance, request_id) for request_id in range(120)]
-    phrases = [("sql", "SQL"), ("sql", "sql"), ("c++", "C++"), ("r", "r"), ("ml", "machine learning")]
-    phrases += [("stats", "R"), ("tokyo", "東京"), ("plus", "++"), ("", "pay"), ("x", ""), (None, "pay")]
+    phrases = [("sql", "SQL"), ("sql", "sql"), ("c++", "C++"), ("r", "r")]
+    phrases += [("ml", "machine learning"), ("stats", "R"), ("tokyo", "東京"), ("plus", "++")]
+    phrases += [("", "pay"), ("x", ""), (None, "pay")]
     phrases += [("slash", "back\\slash\\"), ("nothing", None)]
     aliases = [("Acme", "acme"), ("Acme", "ACM"), ("Acme", "acme"), ("Cafés", "café"), ("Any", "e")]
     aliases += [("Meta", "(meta"), ("Dots", "a.m"), ("Empty", ""), ("Null", None), (None, "firm")]
-    rates = [("EUR", 3, 1.1), ("EUR", 4, None), ("EUR", 5, math.nan), ("EUR", 6, 0.0), ("EUR", 8, 1.2)]
+    rates = [("EUR", 3, 1.1), ("EUR", 4, None), ("EUR", 5, math.nan), ("EUR", 6, 0.0)]
+    rates += [("EUR", 8, 1.2)]
     rates += [("GBP", 30, 1.3), ("eur", 1, 9.0), ("USD", 1, 2.0), ("XXX", 1, -1.0)]
     texts = [None, "", " ", "unheard of", "SQL sql C++ team", "SQL sql C++ team", "pay 東京 Éclair"]
     return {
@@ -162,5 +166,5 @@ def tables(seed: int = 0, size: int = 900) -> dict[str, list[dict]]:
             {"currency": currency, "rate_date": dt.date(2024, 3, day), "usd_rate": rate}
             for currency, day, rate in rates
         ],
-        "resumes": [{"resume_id": number, "resume_text": text} for number, text in enumerate(texts)],
+        "resumes": [{"resume_id": n, "resume_text": text} for n, text in enumerate(texts)],
     }

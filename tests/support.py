@@ -98,7 +98,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return pa.table(database.sql(sql))
 
 

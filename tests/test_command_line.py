@@ -32,7 +32,8 @@ def _posting(number: int) -> dict:
 @pytest.fixture
 def paths(tmp_path: Path) -> list[str]:
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/good.json").write_text("".join(json.dumps(_posting(n)) + "\n" for n in range(40)))
+    lines = (json.dumps(_posting(number)) + "\n" for number in range(40))
+    (tmp_path / "landing/good.json").write_text("".join(lines))
     (tmp_path / "landing/bad.json").write_text(json.dumps(_posting(0)) + "\nnot json\n")
     return [str(tmp_path / name) for name in ("landing", "raw_postings.parquet", "output")]
 

@@ -75,7 +75,8 @@ def test_rules_can_be_changed(spark):
         defaults={"location": "Anywhere"},
         excluded_companies=["Acme"],
     )
-    rows = [paying(50, title="LEAD nurse", location=None, company="A"), paying(500, company="B"), {}]
+    nurse = paying(50, title="LEAD nurse", location=None, company="A")
+    rows = [nurse, paying(500, company="B"), {}]
     shown = (SALARY, "is_senior", "title_category", "location")
     assert tuples(curate(raw_frame(spark, rows), rules), *shown) == [
         (500, 0, "Other", "San Francisco, CA"),
@@ -86,11 +87,11 @@ def test_rules_can_be_changed(spark):
 def test_conform_types_renames_and_completes_fields(spark):
     documents = spark.createDataFrame(
         [("a1", "hourly", "12.5", math.nan, "many")],
-        "_id string, interval string, min_amount string, max_amount double, num_urgent_words string",
+        ["_id", "interval", "min_amount", "max_amount", "num_urgent_words"],
     )
     conformed = conform(documents)
     assert conformed.schema == POSTING
-    stated = {name: value for name, value in conformed.first().asDict().items() if value is not None}
+    stated = {name: cell for name, cell in conformed.first().asDict().items() if cell is not None}
     assert stated == {"pay_interval": "hourly", "min_amount": 12.5}
 
 
@@ -108,7 +109,8 @@ def test_one_posting_can_count_for_several_employers(spark):
 
 def test_percentages_go_up_at_a_half(spark):
     raw = raw_frame(spark, [{"is_remote": True}, {"is_remote": False}, *[{}] * 14])
-    assert tuples(reports.remote_share(raw)) == [("Non-Remote Jobs", 15, 93.8), ("Remote Jobs", 1, 6.3)]
+    shares = tuples(reports.remote_share(raw))
+    assert shares == [("Non-Remote Jobs", 15, 93.8), ("Remote Jobs", 1, 6.3)]
 
 
 def test_means_within_a_cent_tie_and_go_by_name(spark):

@@ -29,7 +29,10 @@ def test_nearest_neighbours_equal_brute_force(spark, at_scale):
     queries[0] = candidates[0] = 0
 
     def vectors(matrix):
-        rows = [(n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(matrix)]
+        rows = [
+            (number, np.flatnonzero(row).tolist(), row[row != 0].tolist())
+            for number, row in enumerate(matrix)
+        ]
         return spark.createDataFrame(rows, "id long, axes array<long>, values array<double>")
 
     lengths = np.outer(*(np.linalg.norm(matrix, axis=1) for matrix in (queries, candidates)))
@@ -46,10 +49,11 @@ def test_nearest_neighbours_equal_brute_force(spark, at_scale):
 
 def test_embeddings_match_resumes_to_their_own_trade(spark):
     chance, trades = random.Random(0), list(TRADES)
-    texts = [" ".join(chance.choices(TRADES[trades[n % 3]] + ["we", "hire"], k=30)) for n in range(300)]
+    texts = [" ".join(chance.choices([*TRADES[t], "we", "hire"], k=30)) for t in trades * 100]
     curated = curate(raw_frame(spark, ({"description": text} for text in [*texts, "", " "])))
     written = ["Dough and OVEN", "runway radar", "ledger audit", "nothing known", "", None]
-    resumes = frame(spark, "resumes", [{"resume_id": n, "resume_text": t} for n, t in enumerate(written)])
+    rows = [{"resume_id": number, "resume_text": text} for number, text in enumerate(written)]
+    resumes = frame(spark, "resumes", rows)
     matches = tuples(match_by_embedding(curated, resumes), "resume_id", "posting_id")
     assert len(matches) == 30
     assert all(posting_id % 3 == resume_id for resume_id, posting_id in matches)
@@ -82,12 +86,14 @@ def test_remote_work_is_recognized_in_held_out_postings(spark):
     assert 0.15 < known["is_test"].mean() < 0.25
     held_out = known[known["is_test"]]
     chances = held_out["remote_probability"].to_numpy()
-    assert np.greater.outer(chances[held_out["is_remote"]], chances[~held_out["is_remote"]]).mean() > 0.85
+    remote, other = chances[held_out["is_remote"]], chances[~held_out["is_remote"]]
+    assert np.greater.outer(remote, other).mean() > 0.85
 
 
 def test_postings_lie_nearest_to_the_mean_of_their_own_segment(spark):
     data_dir = sample_dir("sf0.01")
-    placed = discovery.market_segments(spark, data_dir).join(curated_postings(spark, data_dir), "posting_id")
+    curated = curated_postings(spark, data_dir)
+    placed = discovery.market_segments(spark, data_dir).join(curated, "posting_id")
     postings = placed.toArrow().to_pandas()
     presence = brute_force.presence_matrix(postings["description"])
     points = presence * np.log((len(presence) + 1) / (presence.sum(0) + 1))

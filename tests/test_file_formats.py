@@ -1,8 +1,9 @@
-"""JSON lines and CSV, against Python's own parsers. All broken input here is made up for the test."""
+"""JSON lines and CSV, against Python's own parsers. All broken input is made up for the test."""
 
 import csv
 import io
 import json
+import math
 import random
 
 import pyarrow.parquet as pq
@@ -64,7 +65,7 @@ def test_lines_are_judged_and_typed_as_by_a_strict_parser(spark):
     long_line = json.dumps({"description": '\\"NaN' * 100_000, "min_amount": float("nan")})
     texts = [*TRICKY_LINES, long_line, *_mutations(random.Random(0), 3000)]
     lines = frame(spark, "landing_lines", landing_lines({1: texts}))
-    expected = [(number, *brute_force.read_line(text)) for number, text in enumerate(texts, start=1)]
+    expected = [(n, *brute_force.read_line(text)) for n, text in enumerate(texts, start=1)]
 
     assert tuples(ingest.judge_lines(lines), "line_no", "status") == [row[:2] for row in expected]
     assert tuples(ingest.parse_lines(ingest.good_lines(lines), ["line_no"])) == [
@@ -75,7 +76,10 @@ def test_lines_are_judged_and_typed_as_by_a_strict_parser(spark):
 
 
 def test_a_repeated_key_drifts_by_its_last_value(spark):
-    files = {1: ['{"a": 1, "b": {"c": 1, "c": 2}, "a": "1"}', '{"a": NaN, "": []}'], 2: ['{"a": "x"}']}
+    files = {
+        1: ['{"a": 1, "b": {"c": 1, "c": 2}, "a": "1"}', '{"a": NaN, "": []}'],
+        2: ['{"a": "x"}'],
+    }
     drift = ingest.schema_drift(frame(spark, "landing_lines", landing_lines(files)))
     assert tuples(drift, "field_name", "json_type", "line_count", "file_count") == [
         ("", "array", 1, 1),
@@ -102,7 +106,8 @@ def test_scraper_files_are_read_as_by_the_csv_module(spark):
     chance = random.Random(0)
     long_file = '"title","site"\n"' + 'a""\n' * 100_000 + '","x"\n'
     texts = ["", "\n", long_file, *(_scraper_file(chance) for _ in range(400))]
-    files = frame(spark, "scrape_files", [{"scrape_id": n, "csv_text": t} for n, t in enumerate(texts)])
+    rows = [{"scrape_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    files = frame(spark, "scrape_files", rows)
     good = ingest.scrape_records(files).where(F.col("problem").isNull())
     actual = tuples(good, "scrape_id", "record_no", *POSTING_COLUMNS)
     assert [(row[0], *row[2:]) for row in actual] == [
@@ -129,10 +134,10 @@ def test_scrape_yield_matches_a_plain_count(spark):
 
 def test_csv_export_reads_back_exactly(spark, tmp_path):
     chance = random.Random(0)
-    texts = [None, "", "\\N", "\\\\N", "\x00", "﻿", "long " * 300_000]
+    texts = [None, "", "\\N", "\\\\N", "\x00", "\ufeff", "long " * 300_000]
     texts += [_text(chance) for _ in range(3000)]
     rows = [
-        (number, text, chance.choice([None, 1e-7, -float("inf"), 0.1 + 0.2]), chance.choice(texts[:6]))
+        (number, text, chance.choice([None, 1e-7, -math.inf, 0.1 + 0.2]), chance.choice(texts[:6]))
         for number, text in enumerate(texts)
     ]
     written = spark.createDataFrame(rows, "id long, first string, amount double, last string")

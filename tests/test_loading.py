@@ -78,7 +78,7 @@ def test_handled_files_are_not_opened_again(landing, raw):
     assert tuples(raw.read(), "title") == [("a",), ("b",)]
 
 
-def test_a_stopped_load_leaves_no_trace_and_its_restart_loads_once(spark, landing, raw, monkeypatch):
+def test_a_stopped_load_changes_nothing_and_restarts_cleanly(spark, landing, raw, monkeypatch):
     def stop(*_):
         raise InterruptedError
 

@@ -28,7 +28,8 @@ def _market(size: int = 400) -> tuple[list[str], np.ndarray]:
     """Descriptions, many repeated, whose words set the salary, and a few odd ones."""
     chance = random.Random(0)
     worth = {f"w{number}": chance.gauss(0, 15_000) for number in range(24)}
-    pool = [" ".join(chance.choices(list(worth), k=6)) for _ in range(size // 2)] + ["", " \n", "W1  w1"]
+    pool = [" ".join(chance.choices(list(worth), k=6)) for _ in range(size // 2)]
+    pool += ["", " \n", "W1  w1"]
     texts = chance.choices(pool, k=size - 3) + pool[-3:]
     pay = [2e5 + sum(worth.get(word, 0) for word in set(text.lower().split())) for text in texts]
     return texts, np.array([amount + chance.gauss(0, 3_000) for amount in pay])
@@ -52,7 +53,7 @@ def root_mean_square(errors) -> float:
 
 
 def test_tokens_are_those_of_the_mllib_tokenizer(spark):
-    texts = ["", " ", " A  b,\nC  ", "\x0b\x0ca\r\n", "a b ", "ÉΣ İ", "\x1ca\x85"]
+    texts = ["", " ", " A  b,\nC  ", "\x0b\x0ca\r\n", "a\xa0b\xa0", "ÉΣ İ", "\x1ca\x85"]
     rows = spark.createDataFrame(enumerate(texts), "id long, description string")
     compared = Tokenizer(inputCol="description", outputCol="words").transform(rows)
     for number, ours, theirs in tuples(compared.select("id", tokens(), "words")):
@@ -63,7 +64,8 @@ def test_the_split_holds_out_a_fifth_however_rows_are_divided(spark):
     curated = curated_postings(spark, sample_dir("sf0.01"))
     split = tuples(features.train_test_split(spark, sample_dir("sf0.01")))
     assert tuples(with_test_flag(curated.repartition(5)).select("posting_id", "is_test")) == split
-    sizes = with_test_flag(curated).rollup("title_category").agg(F.count("*"), F.count_if("is_test"))
+    by_role = with_test_flag(curated).rollup("title_category")
+    sizes = by_role.agg(F.count("*"), F.count_if("is_test"))
     assert all(abs(held_out - 0.2 * size) <= 2 * size**0.5 for _, size, held_out in sizes.collect())
 
 
@@ -138,7 +140,8 @@ def test_cross_validation_equals_closed_form_fits(curated):
     assert len(rows) == 12
     for exponent, fold, total, size, error, baseline, is_best in rows:
         held_out, salaries = folds == fold, SALARIES[folds == fold]
-        weights, intercept = brute_force.ridge(presence[~held_out], SALARIES[~held_out], 10.0**exponent)
+        seen = presence[~held_out], SALARIES[~held_out]
+        weights, intercept = brute_force.ridge(*seen, penalty=10.0**exponent)
         exact = root_mean_square(presence[held_out] @ weights + intercept - salaries)
         assert (total, size, is_best) == (len(TEXTS), held_out.sum(), exponent == -3)
         assert error == pytest.approx(exact, rel=5e-3)

@@ -41,8 +41,10 @@ def test_a_raw_report_reads_only_its_columns_once(spark, plan_of, report, column
 
 def test_rankings_are_cut_before_the_shuffle(spark, plan_of):
     data_dir = sample_dir("sf0.001")
-    assert "TakeOrderedAndProject" in plan_of(reports.top_companies(curated_postings(spark, data_dir)))
-    assert "row_number(), 5, Partial" in plan_of(companies.top_companies_per_market(spark, data_dir))
+    overall = reports.top_companies(curated_postings(spark, data_dir))
+    per_market = companies.top_companies_per_market(spark, data_dir)
+    assert "TakeOrderedAndProject" in plan_of(overall)
+    assert "row_number(), 5, Partial" in plan_of(per_market)
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,7 @@ pytestmark = pytest.mark.usefixtures("at_scale")
 
 
 def test_a_hot_key_is_joined_whole_and_in_several_tasks(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id")))
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, -1, id) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"], "count", spread_by="id")
     placed = tuples(joined.select("id", "count", F.spark_partition_id()))
     assert [row[:2] for row in placed] == [(n, 2000 if n < 2000 else 1) for n in range(3000)]
@@ -37,7 +37,7 @@ def test_running_totals_cross_slices(spark):
 def test_ranges_cover_exactly_their_items(spark):
     chance = random.Random(0)
     items = [(chance.choice("ab"), chance.randrange(20), number) for number in range(200)]
-    ranges = [(chance.choice("abc"), chance.randrange(22), chance.randrange(22), n) for n in range(60)]
+    ranges = [(chance.choice("abc"), *chance.choices(range(22), k=2), name) for name in range(60)]
     placed, runs = locate_ranges(
         spark.createDataFrame(items, "key string, point long, item long"),
         "item",

@@ -64,7 +64,10 @@ def test_a_single_posting_has_no_baseline_error(spark):
 def test_adjusted_effects(spark, data_dir):
     factors = ["title_category", "is_senior", "location", "company"]
     paid = curated_postings(spark, data_dir).where(f"{SALARY} > 0").select(*factors, SALARY)
-    rows = [(list(zip(factors, map(str, row), strict=False)), math.log(row[-1])) for row in tuples(paid)]
+    rows = [
+        (list(zip(factors, map(str, levels), strict=True)), math.log(salary))
+        for *levels, salary in tuples(paid)
+    ]
     mean = sum(pay for _, pay in rows) / max(len(rows), 1)
     counts, effects = Counter(level for levels, _ in rows for level in levels), defaultdict(float)
     for index in list(range(len(factors))) * 10:
@@ -83,7 +86,10 @@ def test_market_size_is_within_five_percent(spark, data_dir):
         """
         SELECT board, month, count(*), count(DISTINCT job_url), count(DISTINCT company)
         FROM (
-            SELECT *, coalesce(site, 'unknown') AS board, date_trunc('month', loaded_at)::DATE AS month
+            SELECT
+                *,
+                coalesce(site, 'unknown') AS board,
+                date_trunc('month', loaded_at)::DATE AS month
             FROM raw_postings
         )
         GROUP BY CUBE (board, month)
@@ -111,7 +117,8 @@ def test_quantiles_are_salaries_within_one_percent_of_their_rank(spark, data_dir
 
 
 def test_top_hirers_are_all_found_and_closely_counted(spark, data_dir):
-    counts = Counter(name for (name,) in tuples(raw_postings(spark, data_dir).select("company").dropna()))
+    names = raw_postings(spark, data_dir).select("company").dropna()
+    counts = Counter(name for (name,) in tuples(names))
     reported, total = dict(tuples(companies.approx_top_hirers(spark, data_dir))), counts.total()
     assert {name for name, count in counts.items() if count >= 0.005 * total} <= reported.keys()
     for name, estimate in reported.items():

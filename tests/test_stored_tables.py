@@ -43,7 +43,7 @@ def test_a_folder_of_other_data_is_refused(spark, tmp_path):
 
 def test_merging_listings(spark, tmp_path):
     def listings(*rows):
-        fields = ({"job_url": url, "title": title, "loaded_at": at(day)} for url, title, day in rows)
+        fields = ({"job_url": url, "title": text, "loaded_at": at(day)} for url, text, day in rows)
         return newest_per_url(raw_frame(spark, fields), "loaded_at", "posting_id")
 
     table = CurrentListings(spark, str(tmp_path))
@@ -77,4 +77,5 @@ def test_only_days_that_gained_postings_are_curated_again(spark, tmp_path):
     assert curate_changed_days(raw, str(tmp_path)) == [dt.date(2024, 3, 1), dt.date(2024, 3, 6)]
     assert curate_changed_days(raw, str(tmp_path)) == []
     assert set((tmp_path / "load_date=2024-03-02").iterdir()) == untouched
-    assert tuples(read_curated_by_day(spark, str(tmp_path)).drop("load_date")) == tuples(curate(raw))
+    stored = read_curated_by_day(spark, str(tmp_path))
+    assert tuples(stored.drop("load_date")) == tuples(curate(raw))

@@ -38,7 +38,8 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the landing files that are not loaded yet to the raw table."""
-    load_folder(args.landing, RawTable(spark, args.raw), quarantine=args.quarantine, again=args.again)
+    raw = RawTable(spark, args.raw)
+    load_folder(args.landing, raw, quarantine=args.quarantine, again=args.again)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

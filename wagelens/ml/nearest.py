@@ -87,4 +87,4 @@ def nearest(
             local_best = candidates.mapInArrow(partial(_best_in_partition, block, count), schema)
             results.append(checkpoint(ranked(local_best)))
             block.destroy()
-    return reduce(DataFrame.union, results) if results else ranked(spark.createDataFrame([], schema))
+    return reduce(DataFrame.union, results or [ranked(spark.createDataFrame([], schema))])

@@ -59,7 +59,11 @@ def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray
 
 
 def _train_partition(
-    start: Broadcast, labels: Row, step_size: float, seeds: list[int], blocks: Iterator[pa.RecordBatch]
+    start: Broadcast,
+    labels: Row,
+    step_size: float,
+    seeds: list[int],
+    blocks: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Run AdaGrad over a partition. Yields each changed row and how many steps touched it."""
     random = np.random.default_rng(seeds)
@@ -72,7 +76,8 @@ def _train_partition(
         for _ in range(_LOCAL_EPOCHS):
             order = random.permutation(by_key)
             for first in range(0, len(order), _MINIBATCH):
-                rows, gradient = _gradient(weights, examples.take(order[first : first + _MINIBATCH]))
+                minibatch = examples.take(order[first : first + _MINIBATCH])
+                rows, gradient = _gradient(weights, minibatch)
                 squares[rows] += gradient**2
                 weights[rows] -= step_size * gradient / np.sqrt(squares[rows])
                 steps[rows] += 1

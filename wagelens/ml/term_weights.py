@@ -49,7 +49,7 @@ def _backfit(texts: DataFrame, blocks: list[DataFrame], learner: LeastSquares) -
     """Fit each block in turn to what the others leave over, until the objective stops falling."""
     fits: dict[int, _BlockFit] = {}
     # `parts` holds each block's current contribution to a text's prediction.
-    state = texts.withColumnRenamed("label", "salary").withColumn("parts", F.lit([0.0] * len(blocks)))
+    state = texts.withColumns({"salary": F.col("label"), "parts": F.lit([0.0] * len(blocks))})
     residual = F.col("salary") - F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
     objective = math.inf
     while True:

@@ -52,8 +52,9 @@ def _label_by_wording(cores: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _fit_classifier(labelled: DataFrame) -> PipelineModel:
-    """Learn from the postings with a recognized title what each standard title's work sounds like."""
-    examples = checkpoint(labelled.groupBy("description", "label").agg(F.count("*").alias("copies")))
+    """Learn from postings with a recognized title what each standard title's work sounds like."""
+    copies = F.count("*").alias("copies")
+    examples = checkpoint(labelled.groupBy("description", "label").agg(copies))
     texts = features.tokenizer().transform(examples)
     terms = features.vocabulary(features.count_terms(texts, "copies"), _CLASSIFIER_TERMS)
     vectorizer, width = features.vectorizer(terms)
@@ -63,7 +64,9 @@ def _fit_classifier(labelled: DataFrame) -> PipelineModel:
     return PipelineModel([features.tokenizer(), vectorizer, classifier])
 
 
-def canonical_titles(curated: DataFrame, min_companies: int = 3, max_titles: int = 500) -> DataFrame:
+def canonical_titles(
+    curated: DataFrame, min_companies: int = 3, max_titles: int = 500
+) -> DataFrame:
     """Give each posting a standard title, with that title's postings and mean salary.
 
     ``matched_by`` is ``title`` where the posting's own title contains a standard one. All others

@@ -57,7 +57,7 @@ def fit_vocabulary(
     labelled_terms_only: bool = False,
     max_terms: int = features.MAX_TERMS,
 ) -> DataFrame:
-    """The vocabulary of all postings behind :func:`distinct_texts`, or of just the labelled ones."""
+    """The vocabulary of all postings behind :func:`distinct_texts`, or of the labelled ones."""
     counted = "weight" if labelled_terms_only else "copies"
     words = features.tokenizer(attributes).transform(texts.where(F.col(counted) > 0))
     return features.vocabulary(features.count_terms(words, counted), max_terms)
@@ -76,7 +76,7 @@ class TrainingSet:
         self._encoder = [features.tokenizer(attributes), vectorizer]
         self._digest = _digest(attributes)
         encoded = PipelineModel(self._encoder).transform(texts.withColumn("digest", self._digest))
-        self._encoded = checkpoint(encoded.select("digest", "copies", "features", "label", "weight"))
+        self._encoded = checkpoint(encoded.drop("description", "words", *attributes))
         self.examples = self._encoded.where(F.col("weight") > 0)
 
     @classmethod

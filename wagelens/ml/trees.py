@@ -56,7 +56,7 @@ _BEST_SPLITS = f"""
 
 
 class Trees:
-    """Trees as arrays. Node 1 is the root; rows with node n's term go on to 2n + 1, others to 2n."""
+    """Trees as arrays. The root is node 1; rows with node n's term go to 2n + 1, others to 2n."""
 
     def __init__(self, count: int, depth: int, base: float, scale: float) -> None:
         self.depth, self.base, self.scale = depth, base, scale

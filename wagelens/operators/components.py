@@ -37,7 +37,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """True once no node that points at another is part of any further edge."""
     ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, points)")
-    roles = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("edges"))
+    roles = ends.groupBy("node").agg(
+        F.bool_or("points").alias("points"), F.count("*").alias("edges")
+    )
     return roles.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
 
 

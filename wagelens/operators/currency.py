@@ -51,7 +51,7 @@ def yearly_usd(raw: DataFrame, rates: DataFrame) -> DataFrame:
         postings.join(broadcast_if_small(last_quotes), "currency", "left")
         .withColumn("day", F.least("load_date", "last_quoted"))
         .join(broadcast_if_small(daily), ["currency", "day"], "left")
-        .withColumn("usd_rate", F.when(F.col("currency") == DOLLARS, 1.0).otherwise(F.col("usd_rate")))
+        .withColumn("usd_rate", F.coalesce(F.when(F.col("currency") == DOLLARS, 1.0), "usd_rate"))
         .withColumn("yearly_usd", F.col("yearly_local") * F.col("usd_rate"))
         .select("posting_id", "currency", "yearly_local", "usd_rate", "yearly_usd")
     )

@@ -63,7 +63,7 @@ class GroupFacts:
         hot_keys = self.summary.where(pieces > 1).select(*keys, pieces.alias("_pieces")).distinct()
         # The limit removes nothing. It tells the planner the bound.
         marked = rows.join(F.broadcast(hot_keys.limit(self._partitions)), keys, "left")
-        salted = marked.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.nvl("_pieces", F.lit(1))))
+        salted = marked.withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(spread_by), "_pieces")))
         copies = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copies, [*keys, "_salt"]).drop("_pieces", "_salt")
 

@@ -93,6 +93,7 @@ def _join_slices(versions: DataFrame) -> DataFrame:
     versions = checkpoint(versions)
     in_order = Window.partitionBy("job_url").orderBy("slice_no")
     continues = F.col("first_offer").eqNullSafe(F.lag("last_offer").over(in_order)).cast("int")
+    last_version_no = F.sum(F.col("versions") - continues).over(in_order)
     # One row per listing and slice: fewer than the crowded listings plus the shuffle partitions.
     seams = (
         versions.groupBy("job_url", "slice_no")
@@ -105,7 +106,7 @@ def _join_slices(versions: DataFrame) -> DataFrame:
         .select(
             "job_url",
             "slice_no",
-            (F.sum(F.col("versions") - continues).over(in_order) - F.col("versions")).alias("shift"),
+            (last_version_no - F.col("versions")).alias("shift"),
             F.lead("begins_at").over(in_order).alias("next_begins_at"),
         )
     )
@@ -160,7 +161,7 @@ def open_by_day(raw: DataFrame) -> DataFrame:
         )
     )
     events = (
-        spans.selectExpr("title_category", "stack(2, opened, 1, 0, closed, 0, 1) AS (day, new, gone)")
+        spans.selectExpr("*", "stack(2, opened, 1, 0, closed, 0, 1) AS (day, new, gone)")
         .groupBy("title_category", "day")
         .agg(F.sum("new").alias("new"), F.sum("gone").alias("gone"))
     )

@@ -18,7 +18,9 @@ _CITY_AND_STATE = r"(?s)\A(.+), ([A-Z]{2})\z"
 
 def _subtotals(curated: DataFrame, *keys: str) -> DataFrame:
     """Count and salary sum per key, so that subtotals multiply groups and not postings."""
-    return curated.groupBy(*keys).agg(F.count("*").alias("postings"), F.sum(SALARY).alias("payroll"))
+    return curated.groupBy(*keys).agg(
+        F.count("*").alias("postings"), F.sum(SALARY).alias("payroll")
+    )
 
 
 def salary_by_location(curated: DataFrame, raw_location: str) -> DataFrame:
@@ -38,7 +40,8 @@ def salary_by_state(curated: DataFrame, raw_location: str) -> DataFrame:
     place = F.regexp_replace(F.upper(F.trim(raw_location)), r", US\z", "")
     city, state = (
         F.coalesce(
-            F.nullif(F.regexp_extract(place, _CITY_AND_STATE, group), F.lit("")), F.lit(UNKNOWN_AREA)
+            F.nullif(F.regexp_extract(place, _CITY_AND_STATE, group), F.lit("")),
+            F.lit(UNKNOWN_AREA),
         )
         for group in (1, 2)
     )
@@ -75,13 +78,14 @@ def weekly_trend(curated: DataFrame, date: str) -> DataFrame:
     calendar = Window.partitionBy("title_category").orderBy(F.unix_date("week_start"))
     week_before, four_weeks = calendar.rangeBetween(-7, -7), calendar.rangeBetween(-21, 0)
     postings, payroll = F.col("postings"), F.col("payroll")
+    recent_salary = F.sum(payroll).over(four_weeks) / F.sum(postings).over(four_weeks)
     return _subtotals(weeks, "title_category", "week_start").select(
         "title_category",
         "week_start",
         "postings",
         (payroll / postings).alias("average_salary"),
         (postings - F.zeroifnull(F.sum(postings).over(week_before))).alias("postings_change"),
-        (F.sum(payroll).over(four_weeks) / F.sum(postings).over(four_weeks)).alias("salary_4_weeks"),
+        recent_salary.alias("salary_4_weeks"),
     )
 
 

@@ -44,7 +44,8 @@ class _Backfit:
         for factor in NARROW_FACTORS:
             others = sum(roles[f].map(effects) for f, effects in self.narrow.items() if f != factor)
             unexplained = (roles["excess"] - roles["size"] * others).groupby(roles[factor]).sum()
-            self.narrow[factor] = unexplained / (roles.groupby(factor)["size"].sum() + self.shrinkage)
+            postings = roles.groupby(factor)["size"].sum()
+            self.narrow[factor] = unexplained / (postings + self.shrinkage)
 
     def refit_wide(self, factor: str) -> None:
         narrow = sum(_looked_up(name, effects) for name, effects in self.narrow.items())

@@ -75,7 +75,8 @@ def employer_counts(raw: DataFrame, employers: Employers = LARGE_EMPLOYERS) -> D
     """The number of postings at each of a few named employers."""
     counters = enumerate(employer_counters(employers).items(), start=1)
     return tally(
-        raw, [{"employer": name, "list_order": place, "postings": n} for place, (name, n) in counters]
+        raw,
+        [{"employer": name, "list_order": place, "postings": n} for place, (name, n) in counters],
     )
 
 
@@ -109,7 +110,8 @@ def _with_pay_rank(means: DataFrame, name: str) -> DataFrame:
 
 def category_salaries(curated: DataFrame) -> DataFrame:
     """The kinds of role, ranked by mean salary."""
-    return _with_pay_rank(curated.groupBy("title_category").agg(*count_and_mean()), "title_category")
+    means = curated.groupBy("title_category").agg(*count_and_mean())
+    return _with_pay_rank(means, "title_category")
 
 
 def top_companies(curated: DataFrame, limit: int = 20) -> DataFrame:

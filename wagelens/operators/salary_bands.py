@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.pay import to_cents
@@ -26,7 +26,7 @@ def role_percentiles(curated: DataFrame) -> DataFrame:
 
 
 def histogram(curated: DataFrame, width: int = 10_000, top: int = 500_000) -> DataFrame:
-    """Each role's postings per salary band, empty bands included. The outer bands are open-ended."""
+    """Each role's postings per salary band, empty ones included. The outer bands are open-ended."""
     clamped = F.least(F.greatest(to_cents(SALARY), F.lit(0)), F.lit(top))
     band_start = (F.floor(clamped / width) * width).cast("int").alias("band_start")
     role = Window.partitionBy("title_category")
@@ -66,12 +66,15 @@ class _Trim:
     high: float = math.inf
     passes: int = 0
 
+    def keeps(self, salary: Column) -> Column:
+        return salary.between(self.low, self.high)
+
 
 def trimmed_means(curated: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """Each role's mean salary after repeatedly dropping those too many deviations from the mean.
 
     What remains of a role is always one range of salaries. So a pass is a single aggregation over
-    a two-column copy, and all that is carried between passes is one range for each of the few roles.
+    a two-column copy, and only one range for each of the few roles is carried between passes.
     """
     salaries = checkpoint(curated.select("title_category", SALARY))
     category, salary = F.col("title_category"), F.col(SALARY)
@@ -92,8 +95,8 @@ def trimmed_means(curated: DataFrame, deviations: float = 3, max_passes: int = 1
         for name, low, high, _ in unsettled:
             before = trims.get(name, _Trim())
             trims[name] = _Trim(max(before.low, low), min(before.high, high), before.passes + 1)
-        ranges = (F.when(category == name, salary.between(t.low, t.high)) for name, t in trims.items())
-        is_kept = F.coalesce(*ranges, F.lit(True))
+        in_range = (F.when(category == role, trim.keeps(salary)) for role, trim in trims.items())
+        is_kept = F.coalesce(*in_range, F.lit(True))
 
     passes = (F.when(category == name, trim.passes) for name, trim in trims.items())
     return salaries.groupBy(category).agg(

@@ -41,11 +41,12 @@ def search_postings(raw: DataFrame, day: dt.date, search: Search = STANDARD_SEAR
     """
     age = F.datediff(F.lit(day), posted_on())
     newest_first = Window.partitionBy("site").orderBy(F.desc("date_posted"), "posting_id")
+    site_rank = F.row_number().over(newest_first).alias("site_rank")
     return (
         raw.where(F.col("site").isin(*search.sites) & (F.col("location") == search.location))
         .where(F.lower("title").contains(search.term.lower()))
         .where(age.between(0, math.ceil(search.hours_old / 24)))
-        .select("posting_id", F.row_number().over(newest_first).alias("site_rank"), *posting_fields())
+        .select("posting_id", site_rank, *posting_fields())
         .where(F.col("site_rank") <= search.results_wanted)
     )
 

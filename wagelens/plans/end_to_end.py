@@ -51,7 +51,8 @@ def _train(curated: DataFrame, output_dir: str) -> list[DataFrame]:
     experiment = SalaryExperiment(curated, output_dir)
     run_together(curated.sparkSession, [partial(experiment.run, name) for name in MODELS])
     return [
-        _section(experiment.recorded_error(name), "model", name, rmse=F.col("rmse")) for name in MODELS
+        _section(experiment.recorded_error(name), "model", name, rmse=F.col("rmse"))
+        for name in MODELS
     ]
 
 

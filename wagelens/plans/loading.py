@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 _FILES_TO_LOG = 20
 
 
-def convert_scrapes(spark: SparkSession, scrape_dir: str, landing_dir: str, rejects_path: str) -> None:
+def convert_scrapes(
+    spark: SparkSession, scrape_dir: str, landing_dir: str, rejects_path: str
+) -> None:
     """Turn each scraper CSV file into a landing file of the same id, and set bad records aside.
 
     Converting a file again replaces its landing file, so a rerun does no harm.
@@ -82,7 +84,8 @@ def load_lines(
         return
 
     if quarantine:
-        judged = ingest.judge_lines(_with_posting_ids(lines, files, raw.next_posting_id()), is_clean)
+        numbered = _with_posting_ids(lines, files, raw.next_posting_id())
+        judged = ingest.judge_lines(numbered, known_good=is_clean)
         is_good = F.col("status") == LOADED
         rejected_text = F.col("line_text").alias("rejected_text")
         rejected = judged.where(~is_good).select("file_id", "line_no", "status", rejected_text)

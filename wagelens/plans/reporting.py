@@ -28,10 +28,12 @@ def publish_report(name: str, postings: DataFrame, output_dir: str) -> DataFrame
     return replace_table(report(postings), f"{output_dir}/reports/{name}")
 
 
-def publish_all_reports(raw: DataFrame, curated: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def publish_all_reports(
+    raw: DataFrame, curated: DataFrame, output_dir: str
+) -> dict[str, DataFrame]:
     """Publish the five standing reports and return them by name."""
     inputs = dict.fromkeys(RAW_REPORTS, raw) | dict.fromkeys(CURATED_REPORTS, curated)
-    jobs = [partial(publish_report, name, postings, output_dir) for name, postings in inputs.items()]
+    jobs = [partial(publish_report, name, rows, output_dir) for name, rows in inputs.items()]
     return dict(zip(inputs, run_together(raw.sparkSession, jobs), strict=True))
 
 

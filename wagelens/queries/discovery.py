@@ -30,5 +30,5 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learned standard title for each posting, so pay can be reported more finely than by role."""
+    """A learned standard title for each posting, to report pay more finely than by role."""
     return titles.canonical_titles(curated_postings(spark, data_dir))

@@ -20,7 +20,8 @@ SELECT
     factor,
     count(DISTINCT level_name) AS level_count,
     CASE
-        WHEN min(salary) < max(salary) THEN sum((level_mean - mean) ** 2) / sum((salary - mean) ** 2)
+        WHEN min(salary) < max(salary)
+        THEN sum((level_mean - mean) ** 2) / sum((salary - mean) ** 2)
     END AS explained_share
 FROM factors LEFT JOIN means USING (factor)
 GROUP BY factor

@@ -136,7 +136,8 @@ class KeyedTable(BatchTable):
         if len(live) < 2:
             return snapshot
         marks = [StructField("changed_in", LongType()), StructField("is_removed", BooleanType())]
-        changes = self._scan([self._folder(n) for n in live[1:]], StructType([*self.schema, *marks]))
+        folders = [self._folder(batch_no) for batch_no in live[1:]]
+        changes = self._scan(folders, StructType([*self.schema, *marks]))
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "changed_in").alias("row"))
         return self._apply(snapshot, latest.select("row.*"))
 

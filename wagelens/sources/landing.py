@@ -70,7 +70,9 @@ def read_landing(spark: SparkSession, folder: str, skip: DataFrame | None = None
     return number_lines(scanned)
 
 
-def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow a landing folder. Pass each micro-batch to :func:`number_lines`.
 
     Leave ``files_per_batch`` unset where landing files come in parts, which must share a batch.

@@ -35,7 +35,7 @@ class RawTable(BatchTable):
         return self.read_side_table("quarantine", _QUARANTINE)
 
     def audit(self) -> DataFrame:
-        """The record of handled files, with the ``raw_rows`` that the table really holds of each."""
+        """The record of handled files, with the ``raw_rows`` that the table holds of each."""
         stored = self.read().groupBy("file_id").agg(F.count("*").alias("raw_rows"))
         return self.handled_files().join(stored, "file_id", "left").fillna(0, ["raw_rows"])
 

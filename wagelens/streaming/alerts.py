@@ -34,7 +34,8 @@ def _add_batch(table: KeyedTable, arrivals: DataFrame, batch_no: int) -> None:
     postings = arrivals.where(F.col("posting").isNotNull()).select("posting.*")
     searches = board_searches(arrivals.where(F.col("request").isNotNull()).select("request.*"))
     if not table.batches():
-        table.replace(count_alerts(searches, postings), batch_no, searches=searches, postings=postings)
+        first_totals = count_alerts(searches, postings)
+        table.replace(first_totals, batch_no, searches=searches, postings=postings)
         return
 
     old_searches = table.read_side_table("searches", searches.schema)
@@ -63,7 +64,8 @@ def _add_batch(table: KeyedTable, arrivals: DataFrame, batch_no: int) -> None:
 def search_alerts(requests: DataFrame, raw: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep, per request, the number and time span of fitting postings in the week after it."""
     arrivals = requests.select(F.struct("*").alias("request")).unionByName(
-        searchable(raw, "loaded_at").select(F.struct("*").alias("posting")), allowMissingColumns=True
+        searchable(raw, "loaded_at").select(F.struct("*").alias("posting")),
+        allowMissingColumns=True,
     )
     schema = StructType.fromDDL(_ALERTS)
     table = KeyedTable(raw.sparkSession, target.table_path, schema, ["request_id"])

@@ -29,7 +29,8 @@ class StreamTarget:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        resumable = writer.option("checkpointLocation", f"{self.folder}/progress")
+        return resumable.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

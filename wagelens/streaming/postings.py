@@ -50,7 +50,9 @@ def raw_reports(raw: DataFrame, target: StreamTarget) -> LiveTable:
     table = KeyedTable(spark, target.table_path, counts.schema, ["report", "label"])
 
     def read() -> DataFrame:
-        return table.read() if table.batches() else _report_counts(spark.createDataFrame([], raw.schema))
+        if table.batches():
+            return table.read()
+        return _report_counts(spark.createDataFrame([], raw.schema))
 
     return LiveTable(write_batches(counts, table, table.replace, target, "complete").query, read)
 
