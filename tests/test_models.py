@@ -108,9 +108,9 @@ def test_errors_by_role_count_only_held_out_postings(spark):
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_held_out_salaries_do_not_reach_the_model(curated, name):
+def test_neither_held_out_salaries_nor_partitioning_reach_the_model(curated, name):
     split = with_test_flag(curated)
-    tampered = split.withColumn(SALARY, F.coalesce(training_salary(), F.lit(9e9)))
+    tampered = split.withColumn(SALARY, F.coalesce(training_salary(), F.lit(9e9))).repartition(3)
     honest, other = (
         predictions(TrainingSet.of(rows, training_salary()).model(LEARNERS[name]), split)
         for rows in (split, tampered)

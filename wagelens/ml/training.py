@@ -1,5 +1,6 @@
 """The prepared input that all description models are fitted on."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Protocol
@@ -15,6 +16,10 @@ from wagelens.operators.distribution import join_summary
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
+_LEAST_TEXTS_PER_SHARD = 4_000
+_MOST_TEXTS_PER_SHARD = 250_000
+_SHARDS_FOR_SMALL_INPUT = 16
+
 
 class Learner(Protocol):
     """A kind of model together with its settings."""
@@ -33,6 +38,18 @@ def _digest(attributes: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(F.to_json(F.struct(*attributes)), "description"), 256))
 
 
+def _in_fixed_shards(texts: DataFrame) -> DataFrame:
+    """Lay texts out in a way that follows from the texts alone, not from files or cluster size.
+
+    Seeded starts, local training and long floating-point sums all depend on how rows are divided
+    and ordered. With this layout the same postings give the same model.
+    """
+    count = texts.count()
+    for_small_input = min(math.ceil(count / _LEAST_TEXTS_PER_SHARD), _SHARDS_FOR_SMALL_INPUT)
+    shards = max(math.ceil(count / _MOST_TEXTS_PER_SHARD), for_small_input, 1)
+    return texts.repartition(shards, "digest").sortWithinPartitions("digest")
+
+
 def distinct_texts(
     postings: DataFrame, label: Column | str = SALARY, attributes: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,7 +92,8 @@ class TrainingSet:
         vectorizer, self.width = features.vectorizer(terms)
         self._encoder = [features.tokenizer(attributes), vectorizer]
         self._digest = _digest(attributes)
-        encoded = PipelineModel(self._encoder).transform(texts.withColumn("digest", self._digest))
+        shards = _in_fixed_shards(texts.withColumn("digest", self._digest))
+        encoded = PipelineModel(self._encoder).transform(shards)
         self._encoded = checkpoint(encoded.drop("description", "words", *attributes))
         self.examples = self._encoded.where(F.col("weight") > 0)
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 
 from wagelens.functions.postings import posting_fields
 from wagelens.operators.search import STANDARD_SEARCH, Search, search_postings
+from wagelens.schema import FILE_KEYS
 from wagelens.sources.csv_export import read_csv, write_csv
 
 _HITS_TO_SHOW = 5
 
 
 def _export(rows: DataFrame, folder: str) -> DataFrame:
-    write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    as_filed = rows.withColumnsRenamed(FILE_KEYS)
+    write_csv(as_filed, folder)
+    return read_csv(rows.sparkSession, folder, as_filed.schema).toDF(*rows.columns)
 
 
 def export_postings(raw: DataFrame, folder: str) -> DataFrame:
