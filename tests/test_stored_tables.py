@@ -12,7 +12,10 @@ from wagelens.operators.curation import curate
 from wagelens.operators.listings import newest_per_url
 from wagelens.plans.curating import curate_changed_days, read_curated_by_day
 from wagelens.plans.merging import CurrentListings
+from wagelens.plans.modeling import save_salary_model
 from wagelens.sources.batches import BatchTable, KeyedTable
+from wagelens.sources.csv_export import write_csv
+from wagelens.sources.tables import replace_table
 
 
 def test_upserts_and_removals_agree_with_a_dictionary(spark, tmp_path):
@@ -35,10 +38,20 @@ def test_a_batch_number_cannot_be_published_twice(spark, tmp_path):
     assert tuples(table.read()) == [(0,)]
 
 
-def test_a_folder_of_other_data_is_refused(spark, tmp_path):
-    (tmp_path / "part-0.parquet").touch()
+def test_a_table_replaces_its_last_edition(spark, tmp_path):
+    replace_table(spark.range(5), str(tmp_path))
+    assert tuples(replace_table(spark.range(1), str(tmp_path))) == [(0,)]
+
+
+def test_no_writer_touches_a_folder_of_other_data(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    rows = spark.range(1)
+    for write in (replace_table, write_csv, save_salary_model):
+        with pytest.raises(ValueError, match="holds other data, such as notes.txt"):
+            write(rows, str(tmp_path))
     with pytest.raises(ValueError, match="holds other data"):
-        BatchTable(spark, str(tmp_path), spark.range(1).schema).next_batch()
+        BatchTable(spark, str(tmp_path), rows.schema).next_batch()
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_merging_listings(spark, tmp_path):

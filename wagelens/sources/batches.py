@@ -32,11 +32,8 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The published batch numbers, ascending."""
-        names = StoragePath(self.spark, self.path).child_names()
-        visible = [name for name in names if not name.startswith(("_", "."))]
-        if not all(name.startswith(_BATCH_PREFIX) for name in visible):
-            raise ValueError(f"{self.path} holds other data than {_BATCH_PREFIX}<n> folders")
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in visible)
+        names = StoragePath(self.spark, self.path).expect_only(rf"{_BATCH_PREFIX}\d+")
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
     def has_batch(self, batch_no: int) -> bool:
         return StoragePath(self.spark, self._folder(batch_no)).exists()

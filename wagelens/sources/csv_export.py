@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from wagelens.sources.filesystem import StoragePath
+
 _DIALECT = {
     "header": "true",
     "escape": "\\",
@@ -35,6 +37,7 @@ def _replace_in_text(rows: DataFrame, pattern: str, replacement: str) -> DataFra
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder`` with ``rows``."""
+    StoragePath(rows.sparkSession, folder).expect_only(r"part-.*\.csv")
     escaped = _replace_in_text(rows, r"\A(\\++N)\z", r"\\$1")
     writer = escaped.write.mode("overwrite").options(**_DIALECT)
     writer.options(quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrame readers and writers do not offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,18 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
-    def child_names(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def expect_only(self, pattern: str) -> list[str]:
+        """Fail unless all visible names in this folder fit ``pattern``, and return them.
+
+        Writers call this first, so that a mistyped path cannot cost anyone their other data.
+        """
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        visible = [name for name in names if not name.startswith(("_", "."))]
+        for name in visible:
+            if not re.fullmatch(pattern, name):
+                raise ValueError(f"{self.uri} holds other data, such as {name}")
+        return visible
 
     def write_text(self, text: str) -> None:
         """Create or replace a small text file."""

@@ -25,6 +25,7 @@ def id_from_path(uri: Column, label: str) -> Column:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
+        id_from_path(F.col("_metadata.file_path"), "file_id").alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -33,32 +34,37 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their ``file_id`` and ``line_no``, without shuffling them.
+    """Give freshly scanned lines their ``line_no``, without shuffling them.
 
     A large file is read in blocks by many tasks. A line's number is its place in its block plus
     the lines of all earlier blocks. The checkpoint fixes those places, and also makes sure that
     the lines which are judged are the lines which are loaded.
     """
     lines = checkpoint(scanned.withColumn("scan_no", F.monotonically_increasing_id()))
+    block = ["file_id", "path", "block_start"]
     so_far = Window.partitionBy("file_id").orderBy("path", "block_start")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     blocks = (
-        lines.groupBy("path", "block_start")
+        lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.min("scan_no").alias("first_scan_no"))
-        .withColumn("file_id", id_from_path(F.col("path"), "file_id"))
         .withColumn("shift", lines_before + 1 - F.col("first_scan_no"))
     )
-    located = join_summary(lines, blocks, ["path", "block_start"], "lines", spread_by="scan_no")
+    located = join_summary(lines, blocks, block, "lines", spread_by="scan_no")
     line_no = (F.col("scan_no") + F.col("shift")).alias("line_no")
     return located.select("file_id", line_no, "arrived_at", "line_text", "path")
 
 
+def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a landing folder, or of a single file, with their origin but no number."""
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder))
+
+
 def read_landing(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """Read a landing folder, or a single file, as numbered lines.
 
     Files whose ``file_id`` is in ``skip`` are not opened, so a rerun costs only a listing.
     """
-    scanned = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder))
+    scanned = scan_landing(spark, folder)
     if skip is not None:
         file_id = id_from_path(F.col("path"), "file_id")
         paths = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
@@ -66,7 +72,7 @@ def read_landing(spark: SparkSession, folder: str, skip: DataFrame | None = None
         # At most one id per listed file, and Spark already holds that listing in memory.
         new_ids = listed.join(skip, "file_id", "left_anti").toArrow()["file_id"].to_pylist()
         is_new = f"file_id IN ({', '.join(map(str, new_ids))})" if new_ids else "false"
-        scanned = scanned.withColumn("file_id", file_id).where(is_new).drop("file_id")
+        scanned = scanned.where(is_new)
     return number_lines(scanned)
 
 

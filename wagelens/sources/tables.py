@@ -34,5 +34,6 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read back."""
+    StoragePath(rows.sparkSession, path).expect_only(r"part-.*\.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
