@@ -1,8 +1,8 @@
 """The prepared input that all description models are fitted on."""
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
@@ -80,11 +80,24 @@ def fit_vocabulary(
     return features.vocabulary(features.count_terms(words, counted), max_terms)
 
 
+def _describe_labels(examples: DataFrame) -> Row:
+    label, weight = F.col("label"), F.col("weight")
+    figures = examples.agg(
+        F.sum(weight).alias("weight"),
+        (F.sum(label * weight) / F.sum(weight)).alias("mean"),
+        F.stddev_pop(label).alias("deviation"),
+        F.min(label).alias("least"),
+        F.max(label).alias("greatest"),
+    )
+    return figures.fillna(0).first()
+
+
 class TrainingSet:
     """:func:`distinct_texts` as feature vectors over a vocabulary.
 
     Any number of learners can be fitted on it and then score the same postings, while each
-    distinct text is encoded only once.
+    distinct text is encoded only once. ``examples`` are the texts that have a label, ``labels``
+    sums those labels up, and ``width`` is the number of ``terms``.
     """
 
     def __init__(self, texts: DataFrame, terms: DataFrame, attributes: Sequence[str] = ()) -> None:
@@ -96,6 +109,9 @@ class TrainingSet:
         encoded = PipelineModel(self._encoder).transform(shards)
         self._encoded = checkpoint(encoded.drop("description", "words", *attributes))
         self.examples = self._encoded.where(F.col("weight") > 0)
+        self.labels = _describe_labels(self.examples)
+        self._blocks: DataFrame | None = None
+        self._packing = threading.Lock()
 
     @classmethod
     def of(
@@ -111,27 +127,18 @@ class TrainingSet:
         terms = fit_vocabulary(texts, attributes, labelled_terms_only, max_terms)
         return cls(texts, terms, attributes)
 
-    @cached_property
-    def labels(self) -> Row:
-        """The labels' total ``weight``, ``mean``, ``deviation``, ``least`` and ``greatest``."""
-        label, weight = F.col("label"), F.col("weight")
-        return (
-            self.examples.agg(
-                F.sum(weight).alias("weight"),
-                (F.sum(label * weight) / F.sum(weight)).alias("mean"),
-                F.stddev_pop(label).alias("deviation"),
-                F.min(label).alias("least"),
-                F.max(label).alias("greatest"),
-            )
-            .fillna(0)
-            .first()
-        )
-
-    @cached_property
+    @property
     def blocks(self) -> DataFrame:
-        """The examples packed for NumPy, as ``key``, ``terms``, ``label`` and ``weight``."""
-        key, terms = F.xxhash64("digest").alias("key"), features.term_indexes().alias("terms")
-        return checkpoint(pack(self.examples.select(key, terms, "label", "weight")))
+        """The examples packed for NumPy, as ``key``, ``terms``, ``label`` and ``weight``.
+
+        They are packed on first use, and once, also when several learners start at the same time.
+        """
+        with self._packing:
+            if self._blocks is None:
+                key = F.xxhash64("digest").alias("key")
+                terms = features.term_indexes().alias("terms")
+                self._blocks = checkpoint(pack(self.examples.select(key, terms, "label", "weight")))
+            return self._blocks
 
     def fit(self, learner: Learner) -> Transformer:
         """Fit ``learner``. With no terms, or no variation to explain, the mean is predicted."""

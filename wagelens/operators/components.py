@@ -1,46 +1,42 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
-grows with the logarithm of the longest chain, and the number of edges never grows.
+grows with the logarithm of the longest chain, and the number of edges never grows. An edge always
+leads from a ``node`` to a smaller ``neighbour``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.distribution import join_summary
+from wagelens.operators.distribution import GroupFacts
 from wagelens.workspace import checkpoint, scratch_table
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """Add to each ``(node, neighbour)`` the ``least`` of that node and all its neighbours."""
+def _neighbourhoods(links: DataFrame) -> GroupFacts:
+    """Each node's ``degree``, and the ``least`` of itself and its neighbours."""
     summary = links.groupBy("node").agg(
         F.least("node", F.min("neighbour")).alias("least"), F.count("*").alias("degree")
     )
-    return join_summary(links, summary, ["node"], "degree", spread_by="neighbour")
+    return GroupFacts(checkpoint(summary), ["node"], "degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame, around: GroupFacts) -> DataFrame:
     """Reattach every node's larger neighbours to its least one."""
-    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    larger = _with_least_neighbour(both_ways).where(F.col("neighbour") > F.col("node"))
-    return larger.select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour"))
+    larger = both_ways.where(F.col("neighbour") > F.col("node"))
+    moved = around.join_to(larger, spread_by="neighbour")
+    return moved.select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Reattach every node and its smaller neighbours to the least of them."""
-    moved = _with_least_neighbour(edges).select(
-        F.explode(F.array("node", "neighbour")).alias("node"), F.col("least").alias("neighbour")
-    )
-    return moved.where(F.col("node") != F.col("neighbour")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """True once no node that points at another is part of any further edge."""
-    ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, points)")
-    roles = ends.groupBy("node").agg(
-        F.bool_or("points").alias("points"), F.count("*").alias("edges")
+    either_end = F.explode(F.array("node", "neighbour")).alias("node")
+    return (
+        _neighbourhoods(edges)
+        .join_to(edges, spread_by="neighbour")
+        .select(either_end, F.col("least").alias("neighbour"))
+        .where(F.col("node") != F.col("neighbour"))
+        .distinct()
     )
-    return roles.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -50,6 +46,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = scratch_table(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("neighbour", "component")
+    # All components are stars once no node that has a smaller neighbour has any other.
+    is_unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
+    while True:
+        both_ways = edges.union(edges.select("neighbour", "node"))
+        around = _neighbourhoods(both_ways)
+        if around.summary.where(is_unsettled).isEmpty():
+            return edges.withColumnRenamed("neighbour", "component")
+        edges = scratch_table(_small_star(_large_star(both_ways, around)))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wagelens.functions import pay
 from wagelens.functions.dates import utc_date
-from wagelens.operators.distribution import broadcast_if_small
-from wagelens.workspace import checkpoint
+from wagelens.operators.distribution import join_summary
 
 # How many times a year each pay interval is paid.
 PERIODS_PER_YEAR = {
@@ -24,34 +23,35 @@ def _periods_per_year() -> Column:
     return F.coalesce(*stated, F.when(pay.has_small_amount(), pay.HOURS_PER_YEAR).otherwise(1))
 
 
-def _daily_rates(rates: DataFrame) -> DataFrame:
-    """Each currency's rate in force on every day from its first usable quote to its last."""
+def _with_rate_in_force(days: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add to each ``currency`` and ``day`` the latest usable rate on or before it, however old."""
     usable = rates.where((F.col("usd_rate") > 0) & ~F.isnan("usd_rate"))
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    return usable.withColumn("until", F.coalesce(F.date_sub(next_quote, 1), "rate_date")).select(
-        "currency", F.explode(F.sequence("rate_date", "until")).alias("day"), "usd_rate"
+    quotes = usable.withColumnRenamed("rate_date", "day")
+    calendar = Window.partitionBy("currency").orderBy("day")
+    latest = F.last("usd_rate", ignorenulls=True).over(calendar)
+    return (
+        days.unionByName(quotes, allowMissingColumns=True)
+        .withColumn("usd_rate", F.when(F.col("currency") == DOLLARS, 1.0).otherwise(latest))
+        .where(F.col("postings").isNotNull())
     )
 
 
 def yearly_usd(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Each posting's yearly pay in its own currency and in dollars, at the rate of its load date.
 
-    Filling the gaps between quotes turns the as-of lookup into an equi-join with a table that the
-    calendar bounds, so the postings, nearly all of one currency, need not be shuffled at all.
+    Nearly all postings share one currency, so they are never sorted by it. The as-of lookup is done
+    for the distinct currencies and days, which the calendar bounds, and joined back on equality.
     """
-    daily = checkpoint(_daily_rates(rates))
-    last_quotes = daily.groupBy("currency").agg(F.max("day").alias("last_quoted"))
     postings = raw.where(pay.has_pay_range()).select(
         "posting_id",
         F.coalesce(F.upper("currency"), F.lit(DOLLARS)).alias("currency"),
         (pay.midpoint() * _periods_per_year()).alias("yearly_local"),
-        utc_date("loaded_at").alias("load_date"),
+        utc_date("loaded_at").alias("day"),
     )
+    days = postings.groupBy("currency", "day").agg(F.count("*").alias("postings"))
+    rated = _with_rate_in_force(days, rates)
     return (
-        postings.join(broadcast_if_small(last_quotes), "currency", "left")
-        .withColumn("day", F.least("load_date", "last_quoted"))
-        .join(broadcast_if_small(daily), ["currency", "day"], "left")
-        .withColumn("usd_rate", F.coalesce(F.when(F.col("currency") == DOLLARS, 1.0), "usd_rate"))
+        join_summary(postings, rated, ["currency", "day"], "postings", spread_by="posting_id")
         .withColumn("yearly_usd", F.col("yearly_local") * F.col("usd_rate"))
         .select("posting_id", "currency", "yearly_local", "usd_rate", "yearly_usd")
     )
