@@ -69,6 +69,23 @@ def test_the_split_holds_out_a_fifth_however_rows_are_divided(spark):
     assert all(abs(held_out - 0.2 * size) <= 2 * size**0.5 for _, size, held_out in sizes.collect())
 
 
+def test_a_full_vocabulary_keeps_the_most_frequent_terms_and_ignores_the_rest(spark):
+    texts = ["c c c", "b a", "b a", "z"]
+    curated = curate(raw_frame(spark, ({"description": text} for text in texts)))
+    training = TrainingSet.of(curated, max_terms=2)
+    assert tuples(training.terms) == [("a", 1, 2, 2), ("c", 0, 3, 1)]
+    encoded = tuples(training.encode(curated), "posting_id", "term_indexes")
+    assert encoded == [(0, [0]), (1, [1]), (2, [1]), (3, [])]
+
+
+def test_a_strict_vocabulary_sees_no_held_out_term_or_attribute(spark):
+    rows = [{"description": "old", "location": "Reno"}, {"description": "new", "location": "Oslo"}]
+    split = curate(raw_frame(spark, rows)).withColumn("is_test", F.col("posting_id") == 1)
+    training = TrainingSet.of(split, training_salary(), ["location"], labelled_terms_only=True)
+    assert tuples(training.terms, "term") == [("location Reno",), ("old",)]
+    assert evaluate(training, LeastSquares(), split).predictions.count() == 2
+
+
 @pytest.mark.parametrize("penalty", [0.0, 0.01, 1.0])
 def test_least_squares_reaches_the_closed_form(curated, penalty):
     presence = brute_force.presence_matrix(TEXTS)

@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import START, assert_same_rows, frame, raw_frame, tuples
+from wagelens.operators import mentions
 from wagelens.operators.components import connected_components
+from wagelens.operators.curation import curate
 from wagelens.operators.distribution import join_summary
 from wagelens.operators.ordering import locate_ranges, total_before
 from wagelens.operators.quantiles import Distribution
+from wagelens.operators.search import Search, answer_requests, search_postings
 from wagelens.operators.substrings import join_contained
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -102,3 +105,29 @@ def test_components_of_a_long_chain_and_a_hub(spark):
         *((node, 0) for node in range(1, 200)),
         *((node, 1000) for node in [*range(1001, 1100), 1500]),
     ]
+
+
+def test_copies_of_a_description_all_count_when_dealt_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(mentions, "_COPIES_PER_PIECE", 3)
+    texts = ["a b c"] * 7 + ["a b"] * 3 + ["c d"] * 4 + ["none"] * 6
+    curated = curate(raw_frame(spark, ({"description": text} for text in texts)))
+    skills = frame(spark, "skill_terms", [{"skill": name, "phrase": name} for name in "abcd"])
+    assert tuples(mentions.frequent_skill_sets(curated, skills), "skills", "postings") == [
+        ("a|b", 10),
+        ("a|b|c", 7),
+        ("a|c", 7),
+        ("b|c", 7),
+    ]
+
+
+def test_one_popular_search_is_answered_in_full_for_every_request(spark):
+    days = [f"2024-02-{day}" for day in range(20, 30)]
+    raw = raw_frame(spark, ({"date_posted": day} for day in days * 60))
+    rows = [{"request_id": n, "requested_at": START, "results_wanted": 300} for n in range(50)]
+    hits = answer_requests(frame(spark, "search_requests", rows), raw)
+    single = search_postings(raw, START.date(), Search(results_wanted=300))
+    expected = tuples(single, "site_rank", "posting_id")
+    assert len(expected) == 300
+    assert tuples(hits, "request_id", "site_rank", "posting_id") == [
+        (request_id, *hit) for request_id in range(50) for hit in expected
+    ]

@@ -25,8 +25,16 @@ def _fit_segments(training: TrainingSet, segments: int, seed: int) -> Transforme
         ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="features", outputCol="rare"),
         Normalizer(inputCol="rare", outputCol="direction"),
     ]
-    points = PipelineModel(weighting).transform(training.examples).sortWithinPartitions("digest")
-    k_means = KMeans(featuresCol="direction", weightCol="weight", k=segments, seed=seed, maxIter=30)
+    points = PipelineModel(weighting).transform(training.examples)
+    # The default start seeks out far-off points, and among texts those are lone oddities.
+    k_means = KMeans(
+        featuresCol="direction",
+        weightCol="weight",
+        k=segments,
+        initMode="random",
+        maxIter=30,
+        seed=seed,
+    )
     clusters = k_means.fit(checkpoint(points.select("direction", "weight")))
     return PipelineModel([*weighting, clusters])
 

@@ -5,12 +5,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.dates import posted_on, utc_date
 from wagelens.functions.postings import posting_fields
-from wagelens.operators.distribution import join_summary
+from wagelens.operators.distribution import join_lookup, join_summary
 from wagelens.operators.ordering import locate_ranges
 from wagelens.operators.substrings import join_contained
 
@@ -81,6 +81,26 @@ def _under_search_terms(postings: DataFrame, searches: DataFrame) -> DataFrame:
     return join_summary(postings, fits, ["location", "title"], "postings", "posting_id")
 
 
+def _hits_in(runs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The postings at each run's positions, fetched a fixed-size page at a time."""
+
+    def page_of(position: str) -> Column:
+        return F.floor(F.col(position) / _POSITIONS_PER_PAGE)
+
+    pages = ranked.groupBy(page_of("position").alias("page")).agg(
+        F.collect_list(F.struct("position", "posting_id")).alias("postings")
+    )
+    touched = F.explode(F.sequence(page_of("first_position"), page_of("last_position")))
+    position, first = F.col("position"), F.col("first_position")
+    site_rank = (position - first + 1).cast("int").alias("site_rank")
+    return (
+        join_lookup(runs.withColumn("page", touched), pages, "page", spread_by="request_id")
+        .select("request_id", "site", "first_position", "last_position", F.inline("postings"))
+        .where(position.between(first, F.col("last_position")))
+        .select("request_id", "posting_id", "site", site_rank)
+    )
+
+
 def answer_requests(
     requests: DataFrame, raw: DataFrame, defaults: Search = STANDARD_SEARCH
 ) -> DataFrame:
@@ -105,17 +125,8 @@ def answer_requests(
         postings, "posting_id", windows, ["request_id", "results_wanted"], _SEARCH_KEY
     )
 
-    first, position = F.col("first_position"), F.col("position")
-    last = F.least("last_position", first + F.col("results_wanted") - 1)
-    pages = F.sequence(F.floor(first / _POSITIONS_PER_PAGE), F.floor(last / _POSITIONS_PER_PAGE))
-    page = F.floor(position / _POSITIONS_PER_PAGE).alias("page")
-    site_rank = (position - first + 1).cast("int").alias("site_rank")
-    return (
-        runs.withColumn("page", F.explode(pages))
-        .join(ranked.select("posting_id", "position", page), "page")
-        .where(position.between(first, last))
-        .select("request_id", "posting_id", "site", site_rank)
-    )
+    cap = F.col("first_position") + F.col("results_wanted") - 1
+    return _hits_in(runs.withColumn("last_position", F.least("last_position", cap)), ranked)
 
 
 def count_alerts(searches: DataFrame, postings: DataFrame, hours: int = ALERT_HOURS) -> DataFrame:
@@ -133,10 +144,10 @@ def count_alerts(searches: DataFrame, postings: DataFrame, hours: int = ALERT_HO
     ranked, runs = locate_ranges(arrivals, "posting_id", windows, ["request_id"], _SEARCH_KEY)
 
     length = F.col("last_position") - F.col("first_position") + 1
-    ends = F.stack(F.lit(2), "first_position", length, "last_position", F.lit(0).cast("long"))
+    both = F.stack(F.lit(2), "first_position", length, "last_position", F.lit(0).cast("long"))
+    ends = runs.select("request_id", both.alias("position", "alerts"))
     return (
-        runs.select("request_id", ends.alias("position", "alerts"))
-        .join(ranked.select("position", "point"), "position")
+        join_lookup(ends, ranked.select("position", "point"), "position", spread_by="request_id")
         .groupBy("request_id")
         .agg(
             F.sum("alerts").alias("alerts"),
