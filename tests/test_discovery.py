@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.support import frame, raw_frame, sample_dir, tuples
 from wagelens.ml.matching import match_by_embedding
 from wagelens.ml.nearest import nearest
+from wagelens.ml.segments import segment_market
 from wagelens.ml.titles import canonical_titles
 from wagelens.operators.curation import curate
 from wagelens.queries import discovery
@@ -108,6 +109,11 @@ def test_postings_lie_nearest_to_the_mean_of_their_own_segment(spark):
     assert np.allclose(salaries.transform("mean"), postings["segment_salary"])
 
 
+def test_identical_postings_form_one_segment(spark):
+    placed = segment_market(curate(raw_frame(spark, [{}] * 3)))
+    assert tuples(placed) == [(number, 0, 3, 120_000) for number in range(3)]
+
+
 @pytest.mark.parametrize("query", queries_in(discovery).values())
 def test_odd_and_empty_tables(spark, query, odd_dir, empty_dir):
     assert not query(spark, odd_dir).isEmpty()

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import tokens, tokens_sql
 from wagelens.operators.distribution import spread
+from wagelens.operators.ordering import top
 from wagelens.workspace import checkpoint
 
 # The vocabulary's size limit. It also bounds every model, and so everything that a fit broadcasts.
@@ -56,10 +57,9 @@ def count_terms(texts: DataFrame, copies: str | None = None) -> DataFrame:
 
 def vocabulary(term_counts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """The most frequent terms with their ``term_index``. Ties go by term, so indexes are stable."""
-    order = [F.desc("occurrences"), F.col("term")]
-    term_index = (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_index")
-    kept = term_counts.coalesce(_SHORTLISTS).orderBy(*order).limit(max_terms)
-    return kept.select("term", term_index, "occurrences", "postings")
+    order = [F.desc("occurrences"), "term"]
+    kept = top(term_counts.coalesce(_SHORTLISTS), order, max_terms, "place")
+    return kept.select("term", (F.col("place") - 1).alias("term_index"), "occurrences", "postings")
 
 
 def vectorizer(terms: DataFrame) -> tuple[CountVectorizerModel, int]:

@@ -27,11 +27,13 @@ def _fit_segments(training: TrainingSet, segments: int, seed: int) -> Transforme
     ]
     points = PipelineModel(weighting).transform(training.examples)
     # The default start seeks out far-off points, and among texts those are lone oddities.
+    # Only the row solver copes with fewer distinct points than segments.
     k_means = KMeans(
         featuresCol="direction",
         weightCol="weight",
         k=segments,
         initMode="random",
+        solver="row",
         maxIter=30,
         seed=seed,
     )

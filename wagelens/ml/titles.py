@@ -2,12 +2,13 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.ml import features
 from wagelens.ml.training import constant
 from wagelens.operators.distribution import join_summary
+from wagelens.operators.ordering import top
 from wagelens.operators.substrings import join_contained
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
@@ -31,11 +32,9 @@ def core_title(title: Column | str) -> Column:
 
 def _catalogue(cores: DataFrame, min_companies: int, max_titles: int) -> DataFrame:
     """The core titles that most companies use. One prolific poster cannot set a standard."""
-    order = [F.desc("companies"), F.col("core")]
     common = cores.where((F.col("core") != "") & (F.col("companies") >= min_companies))
-    label = (F.row_number().over(Window.orderBy(*order)) - 1).cast("double").alias("label")
-    best = common.orderBy(*order).limit(max_titles)
-    return checkpoint(best.select(F.col("core").alias("canonical_title"), label))
+    best = top(common, [F.desc("companies"), "core"], max_titles, "place")
+    return checkpoint(best.selectExpr("core AS canonical_title", "double(place - 1) AS label"))
 
 
 def _label_by_wording(cores: DataFrame, catalogue: DataFrame) -> DataFrame:

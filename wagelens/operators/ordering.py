@@ -17,6 +17,15 @@ from wagelens.workspace import checkpoint
 _START, _STOP, _ITEM = 0, 1, 2
 
 
+def top(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
+
+    Each task passes on only its own first ``limit``, so the single window here stays that small.
+    """
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(limit).withColumn(rank, place)
+
+
 def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort the rows and add ``slice_no``, which never decreases and divides them evenly.
 

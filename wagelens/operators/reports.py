@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.pay import to_cents
 from wagelens.functions.postings import is_relevant, is_remote, names_employer
+from wagelens.operators.ordering import top
 from wagelens.schema import SALARY
 
 # The employers of the standing report, in report order, with the text that identifies each.
@@ -103,21 +104,19 @@ def best_paid_first(name: str) -> list[Column]:
     return [to_cents("average_salary").desc(), F.col(name)]
 
 
-def _with_pay_rank(means: DataFrame, name: str) -> DataFrame:
-    pay_rank = F.row_number().over(Window.orderBy(*best_paid_first(name)))
-    return means.select(name, "average_salary", pay_rank.alias("pay_rank"))
+def _mean_salaries(curated: DataFrame, name: str) -> DataFrame:
+    return curated.groupBy(name).agg(F.avg(SALARY).alias("average_salary"))
 
 
 def category_salaries(curated: DataFrame) -> DataFrame:
-    """The kinds of role, ranked by mean salary."""
-    means = curated.groupBy("title_category").agg(*count_and_mean())
-    return _with_pay_rank(means, "title_category")
+    """The kinds of role, of which the title rules give only a handful, ranked by mean salary."""
+    pay_rank = F.row_number().over(Window.orderBy(*best_paid_first("title_category")))
+    return _mean_salaries(curated, "title_category").withColumn("pay_rank", pay_rank)
 
 
 def top_companies(curated: DataFrame, limit: int = 20) -> DataFrame:
-    """The best-paying companies. Each task passes on only its own best ``limit``."""
-    best = salary_by_company(curated).orderBy(*best_paid_first("company")).limit(limit)
-    return _with_pay_rank(best, "company")
+    """The companies with the highest mean salary. A single posting is enough to be ranked."""
+    return top(_mean_salaries(curated, "company"), best_paid_first("company"), limit, "pay_rank")
 
 
 def salary_by_company(curated: DataFrame) -> DataFrame:

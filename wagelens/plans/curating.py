@@ -11,6 +11,7 @@ from wagelens.functions.dates import utc_date
 from wagelens.operators.curation import STANDARD_RULES, CurationRules, curate
 from wagelens.schema import CURATED_POSTINGS
 from wagelens.sources.batches import KeyedTable
+from wagelens.sources.filesystem import StoragePath
 from wagelens.sources.tables import replace_table
 from wagelens.workspace import checkpoint
 
@@ -32,7 +33,9 @@ def curate_changed_days(
     A day's fingerprint is the count and a checksum of its raw posting ids, which needs only two
     narrow columns and also notices rows that arrive late for an old day. Fingerprints are recorded
     after the days are written, so a run that stops half way just replaces the same days again.
+    New ``rules`` reach only the days that are replaced; to apply them throughout, use a new path.
     """
+    StoragePath(raw.sparkSession, path).expect_only("load_date=.*")
     days = checkpoint(
         raw.groupBy(utc_date("loaded_at").alias("load_date")).agg(
             F.count("*").alias("postings"), F.bit_xor(F.xxhash64("posting_id")).alias("checksum")
