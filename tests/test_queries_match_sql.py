@@ -1,5 +1,6 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -18,21 +19,26 @@ STATEMENTS = {name: name for name in QUERIES if files(sql).joinpath(f"{name}.sql
     "stream_search_alerts": "search_alerts",
 }
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
-
-def check(spark, name, data_dir):
+def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), sql.statement(STATEMENTS[name]), data_dir)
 
 
-def test_on_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
-
+@pytest.fixture(scope="module", params=["sample tables", "odd rows", "empty tables"])
+def checks(request, spark, odd_dir, empty_dir) -> dict[str, Future]:
+    """All comparisons on one set of tables. They run side by side, as each leaves most cores idle.
 
-def test_on_odd_rows_without_broadcasts_and_away_from_utc(spark, name, odd_dir):
-    with settings(spark, AT_SCALE | {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, name, odd_dir)
+    The odd rows also go without broadcasts, and in a session whose time zone is not UTC.
+    """
+    data_dir, changed_settings = {
+        "sample tables": (sample_dir("sf0.01"), {}),
+        "odd rows": (odd_dir, AT_SCALE | {"spark.sql.session.timeZone": "America/Los_Angeles"}),
+        "empty tables": (empty_dir, {}),
+    }[request.param]
+    with settings(spark, changed_settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in STATEMENTS}
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()

@@ -113,6 +113,7 @@ def test_a_running_stream_drops_a_listing_whose_pay_returns(spark, data, tmp_pat
             add_file(data, "raw_postings", [sighting])
             live.query.processAllAvailable()
             seen.append(tuples(live.read(), "first_salary", "last_salary"))
+        assert "rocksdbGetCount" in live.query.lastProgress["stateOperators"][0]["customMetrics"]
     finally:
         live.query.stop()
     assert seen == [[], [(5000, 7000)], [], [(4000, 5000)]]

@@ -1,5 +1,6 @@
 """A running stream together with the table that it maintains."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from wagelens.sources.batches import BatchTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGING_STATE_STORE = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,15 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     State with one entry per listing outgrows the heap, which is where the default store keeps it.
     """
-    is_unset = spark.conf.get(_STATE_STORE, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
+    with _CHANGING_STATE_STORE:
+        is_unset = spark.conf.get(_STATE_STORE, None) is None
         if is_unset:
-            spark.conf.unset(_STATE_STORE)
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_STATE_STORE)
 
 
 def append_rows(rows: DataFrame, target: StreamTarget) -> LiveTable:
