@@ -4,7 +4,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -76,11 +76,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=40)
 
 
-def _print_catalog() -> None:
+def _catalog_lines() -> Iterator[str]:
     for topic in catalog.TOPICS:
-        print(f"\n{topic.__doc__.splitlines()[0]}")
+        yield f"\n{topic.__doc__.splitlines()[0]}"
         for name, query in catalog.queries_in(topic).items():
-            print(f"  {name:<29}{query.__doc__.splitlines()[0]}")
+            yield f"  {name:<29}{query.__doc__.splitlines()[0]}"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
-        _print_catalog()
+        print("\n".join(_catalog_lines()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wagelens").setLevel(logging.INFO)

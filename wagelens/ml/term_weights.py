@@ -51,8 +51,8 @@ def _backfit(texts: DataFrame, blocks: list[DataFrame], learner: LeastSquares) -
     # `parts` holds each block's current contribution to a text's prediction.
     state = texts.withColumns({"salary": F.col("label"), "parts": F.lit([0.0] * len(blocks))})
     residual = F.col("salary") - F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
-    objective = math.inf
-    while True:
+    objective, is_falling = math.inf, True
+    while is_falling:
         for index, terms in enumerate(blocks):
             left_over = state.withColumn("label", residual + F.col("parts")[index])
             fits[index], model = _fit_block(left_over, terms, learner)
@@ -61,8 +61,8 @@ def _backfit(texts: DataFrame, blocks: list[DataFrame], learner: LeastSquares) -
         error = state.agg(F.sum(F.col("weight") * residual**2) / F.sum("weight")).first()[0]
         before = objective
         objective = error + learner.penalty * sum(fit.squared_weights for fit in fits.values())
-        if before - objective <= _TOLERANCE * objective:
-            return list(fits.values())
+        is_falling = before - objective > _TOLERANCE * objective
+    return list(fits.values())
 
 
 def term_weights(

@@ -137,6 +137,7 @@ def _sum_level(
             node, weight, total = _add_up(leaves[tree], weights, totals)
             yield _as_batch(tree, node, np.full(len(node), _NO_TERM), weight, total)
 
+            # A cell is one open node and one term. Rows that ended higher up have no weight.
             first_cells = (leaves[tree] % 2**level) * len(present)
             cell, weight, total = _add_up(
                 np.repeat(first_cells, batch.lengths) + columns,
