@@ -114,6 +114,13 @@ def test_the_forest_relies_on_the_one_term_that_sets_pay(spark):
     assert term_importance(TrainingSet.of(curate(raw_frame(spark, []))), RandomForest()).isEmpty()
 
 
+@pytest.mark.parametrize("name", LEARNERS)
+def test_a_much_repeated_description_counts_for_all_its_postings(spark, curated, name):
+    crowd = curate(raw_frame(spark, [paying(300_000, description="w1 w2 w3")] * 300))
+    model = TrainingSet.of(curated.union(crowd)).model(LEARNERS[name])
+    assert predictions(model, crowd) == pytest.approx(300_000, rel=0.1)
+
+
 def test_errors_by_role_count_only_held_out_postings(spark):
     rows = [paying(5000), paying(7000), paying(3000), paying(10_000), paying(5000, title=None)]
     split = curate(raw_frame(spark, rows)).withColumn("is_test", F.col("posting_id") >= 2)

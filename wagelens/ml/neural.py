@@ -58,6 +58,19 @@ def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray
     return np.append(used, [_BIAS, _OUTPUT]), gradient
 
 
+def _evenly_weighted(block: pa.RecordBatch, labels: Row) -> pa.RecordBatch:
+    """A block with standardized targets, its much-copied texts split into lighter examples.
+
+    A text would otherwise reach one minibatch however many postings it stands for. Splitting at
+    twice the mean weight adds at most half as many examples again.
+    """
+    copies = block["weight"].to_numpy()
+    pieces = np.ceil(copies / (2 * copies.mean())).astype(int)
+    target = (block["label"].to_numpy() - labels.mean) / labels.deviation
+    columns = {"terms": block["terms"], "target": target, "weight": copies / pieces}
+    return pa.record_batch(columns).take(np.repeat(np.arange(len(block)), pieces))
+
+
 def _train_partition(
     start: Broadcast,
     labels: Row,
@@ -65,25 +78,23 @@ def _train_partition(
     seeds: list[int],
     blocks: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Run AdaGrad over a partition. Yields each changed row and how many steps touched it."""
+    """Run AdaGrad over a partition. Yields each changed row and how many postings it has seen."""
     random = np.random.default_rng(seeds)
     weights = start.value.copy()
-    squares, steps = np.full_like(weights, 1e-4), np.zeros(len(weights))
+    squares, seen = np.full_like(weights, 1e-4), np.zeros(len(weights))
     for block in unpack(blocks):
-        target = (block["label"].to_numpy() - labels.mean) / labels.deviation
-        examples = block.append_column("target", pa.array(target))
-        by_key = np.argsort(examples["key"].to_numpy())
+        examples = _evenly_weighted(block, labels)
         for _ in range(_LOCAL_EPOCHS):
-            order = random.permutation(by_key)
+            order = random.permutation(len(examples))
             for first in range(0, len(order), _MINIBATCH):
                 minibatch = examples.take(order[first : first + _MINIBATCH])
                 rows, gradient = _gradient(weights, minibatch)
                 squares[rows] += gradient**2
                 weights[rows] -= step_size * gradient / np.sqrt(squares[rows])
-                steps[rows] += 1
-    rows = np.flatnonzero(steps)
+                seen[rows] += minibatch["weight"].to_numpy().sum()
+    rows = np.flatnonzero(seen)
     changes = {f"unit_{n}": change for n, change in enumerate((weights - start.value)[rows].T)}
-    yield pa.record_batch({"row": rows, "steps": steps[rows], **changes})
+    yield pa.record_batch({"row": rows, "seen": seen[rows], **changes})
 
 
 class NeuralModel(Transformer):
@@ -123,8 +134,8 @@ class NeuralNetwork:
         weights = self._initial_weights(training.width)
 
         units = [f"unit_{n}" for n in range(self.hidden_units)]
-        schema = ", ".join(["row long", "steps double", *(f"{unit} float" for unit in units)])
-        averages = [F.expr(f"sum({unit} * steps) / sum(steps) AS {unit}") for unit in units]
+        schema = ", ".join(["row long", "seen double", *(f"{unit} float" for unit in units)])
+        averages = [F.expr(f"sum({unit} * seen) / sum(seen) AS {unit}") for unit in units]
         for pass_no in range(self.passes):
             start = blocks.sparkSession.sparkContext.broadcast(weights)
             train = partial(_train_partition, start, labels, self.step_size, [self.seed, pass_no])

@@ -23,7 +23,6 @@ from wagelens.ml.training import TrainingSet
 
 _NO_TERM = -1
 _SUMS = "tree long, node long, term long, weight double, total double"
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 # Each open node's mean, and the term that lowers its variance most, if any does. The vocabulary
 # bounds the rows of one node.
@@ -128,10 +127,12 @@ def _sum_level(
         present = np.flatnonzero(np.bincount(batch.terms))
         columns = batch.columns(present)
         for tree in growth.growing:
-            weights = examples["weight"].to_numpy() * (leaves[tree] >= 2**level)
+            weights = examples["weight"].to_numpy()
             if growth.bootstrap:
-                draws = _uniform(examples["key"].to_numpy(), growth.seed, tree)
-                weights *= np.searchsorted(_POISSON_CDF, draws)
+                # Seeded by the block, so that every level and every retry sees the same sample.
+                seeds = [growth.seed, tree, abs(examples["key"][0].as_py())]
+                weights = np.random.default_rng(seeds).poisson(weights)
+            weights = weights * (leaves[tree] >= 2**level)
             totals = weights * np.rint(residuals / growth.unit)
 
             node, weight, total = _add_up(leaves[tree], weights, totals)
@@ -190,7 +191,8 @@ class TreeModel(Transformer):
 class RandomForest:
     """The mean of trees on bootstrap samples, each split among a random share of the terms.
 
-    All trees grow at once, so a fit takes ``depth`` passes. Copies of a text are drawn together.
+    All trees grow at once, so a fit takes ``depth`` passes. A text with n copies is drawn
+    Poisson(n) times, just as if each of its postings were drawn on its own.
     """
 
     trees: int = 20
