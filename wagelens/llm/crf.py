@@ -37,6 +37,8 @@ _TEMPLATES, _BEFORE, _AFTER = 4, 2, 3
 # The first three weights. A feature that the model lacks points at one that stays zero.
 _UNKNOWN, _BIAS, _COUPLING, _FIRST_FEATURE = range(4)
 _MAX_SCORE = 40.0
+# The log odds of a tag before any example is seen.
+_PRIOR_BIAS = -8.0
 
 
 def read_words(texts: pa.Array) -> Words:
@@ -222,15 +224,17 @@ def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-
     encode = partial(_encode, known=keys)
     blocks = checkpoint(examples.mapInArrow(encode, "places binary, tags binary, breaks binary"))
 
+    tagged = counts.sum() / _TEMPLATES + 1
+    curvature = np.concatenate([np.full(_FIRST_FEATURE, tagged), counts])
+    prior = np.zeros(len(curvature))
+    prior[_BIAS] = _PRIOR_BIAS
+
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         sums = blocks.mapInArrow(partial(_sum_losses, weights=weights), "loss double, gradient binary")
-        loss, gradient = penalty * weights @ weights / 2, penalty * weights
+        moved = weights - prior
+        loss, gradient = penalty * moved @ moved / 2, penalty * moved
         for task in sums.collect():
             loss, gradient = loss + task.loss, gradient + np.frombuffer(task.gradient)
         return loss, gradient
 
-    tagged = counts.sum() / _TEMPLATES + 1
-    start = np.zeros(_FIRST_FEATURE + len(keys))
-    start[_BIAS] = math.log(tagged / (size + 10**4))
-    curvature = np.concatenate([np.full(_FIRST_FEATURE, tagged), counts])
-    return SpanTagger(keys, _minimise(objective, start, curvature, tolerance))
+    return SpanTagger(keys, _minimise(objective, prior, curvature, tolerance))

@@ -25,6 +25,8 @@ from wagelens.workspace import scratch_table
 _MIN_HASHES, _SHINGLE_WORDS = 4, 5
 # A cue is this many times as common in toxic documents, with at least this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 10.0, 7.0
+# Smaller marginals are background, which would add up to a toxic word in any text that is long enough.
+_LEAST_MARGINAL = 0.005
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
@@ -93,7 +95,8 @@ def derive_spans(examples: DataFrame) -> DataFrame:
 def _assess(texts: pa.Array, tagger: SpanTagger) -> pa.Array:
     words = read_words(texts)
     marginals = tagger.marginals(words)
-    expected = np.bincount(words.text_numbers(), marginals, len(texts)).astype(float)
+    counted = marginals * (marginals >= _LEAST_MARGINAL)
+    expected = np.bincount(words.text_numbers(), counted, len(texts)).astype(float)
     fields = [np.diff(words.bounds), expected, spans_of(words, marginals >= 0.5)]
     return pa.StructArray.from_arrays(fields, ["words", "toxic_words", "spans"])
 
