@@ -122,8 +122,10 @@ class _MultiIndex:
         # A code counts only under the first of its nearest segments, so it is reported once.
         turns = [part * len(parts) + number for number, part in enumerate(parts)]
         turn = radius * len(parts) + F.shiftright("bucket", _MAX_SEGMENT_BITS)
+        # The planner takes the probes to be as few as the queries, and would broadcast them.
         return (
-            probes.join(self.entries, ["bucket", "piece"])
+            probes.hint("merge")
+            .join(self.entries, ["bucket", "piece"])
             .where((distance <= F.col("bound")) & (reduce(F.least, turns) == turn))
             .select("query", distance.alias("distance"), F.explode("id").alias("id"))
             .select("query", F.struct("distance", "id").alias("hit"))
