@@ -8,19 +8,36 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wagelens.llm.words import Words
+from wagelens.llm.words import Words, utf8_bytes
 
 _IDS = pa.list_(pa.int32())
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL, _WORDS_PER_STRING = 256, 64
 # The most that one Python worker remembers of the words that it has encoded.
 _MEMO_BYTES = 80 * 2**20
 
 
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a-z and a full stop or comma, so that the word need not be learned thrice."""
+    data, bounds = utf8_bytes(texts)
+    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+    stops = np.flatnonzero(is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))) + 1
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
+def _in_order(ids: list[pa.ListArray], places: list[np.ndarray]) -> pa.ListArray:
+    places = np.concatenate(places)
+    order = np.empty_like(places)
+    order[places] = np.arange(len(places))
+    return pa.concat_arrays(ids).take(order)
+
+
 class Encoder:
     """Encodes whole texts without added special tokens. Only the driver needs the file.
 
     With ``by_word``, every distinct word is encoded once per worker, which is several times faster.
-    Set it only for a tokenizer that drops white space and never merges across it.
+    Set it only for a tokenizer that drops white space, and whose tokens never span white space or
+    join a letter to the punctuation after it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, by_word: bool = False) -> None:
@@ -30,6 +47,9 @@ class Encoder:
         # A worker keeps its copy of a broadcast from task to task, and with it the memo it fills.
         self._tokenizer_and_memo = spark.sparkContext.broadcast((tokenizer, []))
         self._by_word = by_word
+        tokens, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[n for token, n in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         # Spark already runs a task per core.
@@ -41,24 +61,39 @@ class Encoder:
             ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return pa.array(ids, _IDS)
 
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words per string, if the tokens show where each of them ends."""
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+        strings = pc.binary_join(pa.ListArray.from_arrays(cuts, words.cast(pa.string())), " ")
+        ids = self._encode_each(strings).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_letters = np.asarray(pc.utf8_is_alpha(words))
+        letters, others = np.flatnonzero(is_letters), np.flatnonzero(~is_letters)
+        ids = [self._encode_letters(words.take(letters)), self._encode_each(words.take(others))]
+        return _in_order(ids, [letters, others])
+
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.ListArray:
         _, memo = self._tokenizer_and_memo.value
-        places = pc.index_in(pa.chunked_array([part["word"] for part in memo], vocabulary.type), vocabulary)
-        known_ids = pa.chunked_array([part["ids"] for part in memo], _IDS).filter(places.is_valid())
-        known = places.drop_null().to_numpy()
+        remembered = pa.Table.from_batches(memo, pa.schema({"word": vocabulary.type, "ids": _IDS}))
+        places = pc.index_in(remembered["word"], vocabulary)
+        known, known_ids = places.drop_null().to_numpy(), remembered["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(vocabulary)), known)
         new_words = vocabulary.take(new)
-        new_ids = self._encode_each(new_words)
-        if sum(part.nbytes for part in memo) < _MEMO_BYTES:
+        new_ids = self._encode_new(new_words)
+        if remembered.nbytes < _MEMO_BYTES:
             memo.append(pa.record_batch({"word": new_words, "ids": new_ids}))
-        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+        return _in_order([*known_ids.chunks, new_ids], [known, new])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and each text's bounds in it. Nulls are empty."""
         if not self._by_word:
             ids = self._encode_each(texts.fill_null(""))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = Words(texts)
+        words = Words(_detach_stops(texts))
         ids = self._encode_vocabulary(words.vocabulary).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
