@@ -25,6 +25,8 @@ AT_SCALE = {
 
 
 def sample_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 

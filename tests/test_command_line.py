@@ -98,6 +98,36 @@ def test_load_curate_query_and_search(spark, paths, capsys):
         assert [row["site_rank"] for row in csv.DictReader(export)] == list("1234567")
 
 
+@pytest.mark.parametrize("layout", [[], ["--by-day"]])
+def test_reports_and_models_leave_the_curated_table_as_it_is(spark, paths, capsys, layout):
+    landing, raw, output = paths
+    curated = Path(output, "curated")
+    main(["load", "--landing", landing, "--raw", raw])
+    main(["curate", "--raw", raw, "--curated", str(curated), *layout])
+    before = {(path, path.stat().st_mtime_ns) for path in curated.rglob("*")}
+
+    main(["report", "--raw", raw, "--curated", str(curated), "--output", output])
+    main(["train", "--curated", str(curated), "--output", output, "--models", "linear"])
+    best = tuples(spark.read.parquet(f"{output}/reports/top_companies"), "company")
+    assert best == [("Acme",), ("Apple Farms",)]
+    assert "linear: held-out RMSE" in capsys.readouterr().out
+    assert {(path, path.stat().st_mtime_ns) for path in curated.rglob("*")} == before
+
+
+def test_a_replaced_file_is_reported_and_loaded_on_request(spark, paths, caplog):
+    landing, raw, output = paths
+    where = ["--landing", landing, "--raw", raw]
+    main(["load", *where])
+    Path(landing, "good.json").write_text(json.dumps(_posting(1)) + "\n")
+    main(["load", *where])
+    assert "good.json has changed" in caplog.text and "bad.json has changed" not in caplog.text
+    assert spark.read.parquet(raw).count() == 40
+
+    main(["run", *where, "--output", output, "--reload", "changed"])
+    main(["load", *where, "--reload", "changed"])
+    assert spark.read.parquet(raw).count() == spark.read.parquet(f"{output}/curated").count() == 41
+
+
 def test_every_query_is_listed(capsys):
     main(["list"])
     listing = capsys.readouterr().out

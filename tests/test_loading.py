@@ -11,7 +11,7 @@ from tests.support import raw_frame, settings, tuples
 from wagelens.operators.boards import board_sizes
 from wagelens.plans.loading import convert_scrapes, load_folder
 from wagelens.sources.filesystem import StoragePath
-from wagelens.sources.landing import read_landing
+from wagelens.sources.landing import read_landing, write_landing
 from wagelens.sources.raw_table import RawTable
 from wagelens.streaming.landing import load_continuously
 from wagelens.streaming.live_table import StreamTarget
@@ -64,7 +64,7 @@ def test_reruns_load_only_new_files_unless_told_to_load_again(landing, raw):
     assert raw.batches() == [0, 1]
     assert tuples(raw.read(), "posting_id", "title") == [(0, "a"), (1, "b"), (2, "a")]
 
-    load_folder(str(landing / "monday.json"), raw, again=True)
+    load_folder(str(landing / "monday.json"), raw, reload="all")
     assert tuples(raw.read(), "posting_id", "title")[3:] == [(3, "a"), (4, "b")]
     assert tuples(board_sizes(raw.read())) == [("unknown", 5, 2)]
 
@@ -109,7 +109,7 @@ def test_scrapes_become_landing_files_and_bad_records_are_set_aside(spark, tmp_p
 
     shown = ("file_id", "pay_interval", "title", "min_amount")
     assert tuples(raw.read(), *shown) == [(7, "hourly", 'two\nlines "x" \\', 5.0)]
-    assert tuples(spark.read.parquet(str(tmp_path / "bad"))) == [
+    assert tuples(spark.read.parquet(str(tmp_path / "bad")).drop("batch_no")) == [
         (7, 2, "wrong_width", '"short"\n'),
         (7, 3, "cut_short", '"a","cut'),
     ]
@@ -134,3 +134,52 @@ def test_the_stream_loads_each_line_once_across_restarts(spark, tmp_path, landin
     ]
     assert len(set(tuples(loaded, "posting_id"))) == 4
     assert tuples(RawTable(spark, target.table_path).quarantine()) == [(1, 2, "not_object", "[]")]
+
+
+@pytest.mark.parametrize("batching", [{"files_per_batch": 1}, {"files_per_batch": 2}, {}])
+def test_a_file_in_sections_streams_alike_in_any_batches(spark, tmp_path, landing, batching):
+    expected = [(-4, number, f"job {number}") for number in range(1, 9)]
+    texts = [(*place, json.dumps({"title": title})) for *place, title in expected]
+    lines = spark.createDataFrame(texts, "file_id long, line_no long, line_text string")
+    write_landing(lines, str(landing), lines_per_section=3)
+    assert len(list(landing.glob("*/part-*"))) == 3
+    live = load_continuously(spark, str(landing), StreamTarget(str(tmp_path / "raw")), **batching)
+    assert tuples(live.result(), "file_id", "line_no", "title") == expected
+
+
+def test_converting_again_rewrites_nothing_and_streams_nothing_twice(spark, tmp_path, landing):
+    def convert_and_stream():
+        convert_scrapes(spark, str(tmp_path / "scrapes"), str(landing), str(tmp_path / "bad"))
+        live = load_continuously(spark, str(landing), StreamTarget(str(tmp_path / "raw")))
+        files = {(path, path.stat().st_mtime_ns) for path in landing.rglob("part-*")}
+        return tuples(live.result(), "title"), files
+
+    (tmp_path / "scrapes").mkdir()
+    (tmp_path / "scrapes/monday.csv").write_text('"title"\n"a"\n"b"\n')
+    (tmp_path / "scrapes/blank.csv").write_text("\n")
+    titles, files = convert_and_stream()
+    assert titles == [("a",), ("b",)] and convert_and_stream() == (titles, files)
+
+    (tmp_path / "scrapes/tuesday.csv").write_text('"title"\n"c"\n')
+    more_titles, more_files = convert_and_stream()
+    assert more_titles == [*titles, ("c",)] and more_files > files
+
+
+def test_a_backlog_is_loaded_in_bounded_groups(landing, raw):
+    (landing / "first.json").write_text(titled("first"))
+    load_folder(str(landing), raw)
+    for number in range(9):
+        (landing / f"file_id={number}.json").write_text(titled(str(number)))
+    load_folder(str(landing), raw, files_per_batch=5)
+    assert raw.batches() == [0, 1, 2]
+    assert tuples(raw.read(), "posting_id") == [(number,) for number in range(10)]
+    assert tuples(raw.read(), "title") == [(title,) for title in [*"012345678", "first"]]
+
+
+def test_the_greatest_id_does_not_stop_appends(spark, landing, raw):
+    used = [-(2**63), 0, 2**63 - 1]
+    raw.publish(raw_frame(spark, [{"posting_id": posting_id} for posting_id in used]), 0)
+    (landing / "jobs.json").write_text(titled("a", "b"))
+    for _ in range(2):
+        load_folder(str(landing), raw, reload="all")
+    assert len(set(tuples(raw.read(), "posting_id"))) == 7

@@ -15,6 +15,7 @@ from wagelens.plans.merging import CurrentListings
 from wagelens.plans.modeling import save_salary_model
 from wagelens.sources.batches import BatchTable, KeyedTable
 from wagelens.sources.csv_export import write_csv
+from wagelens.sources.days import DayStore
 from wagelens.sources.tables import replace_table
 
 
@@ -43,6 +44,35 @@ def test_a_table_replaces_its_last_edition(spark, tmp_path):
     assert tuples(replace_table(spark.range(1), str(tmp_path))) == [(0,)]
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(2), path)
+    with pytest.raises(Exception, match="executor lost"):
+        replace_table(spark.range(1).select(F.raise_error(F.lit("executor lost")).cast("long")), path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,)]
+
+
+def test_a_writer_retires_its_own_superseded_snapshots_and_no_others(spark, tmp_path):
+    rows = spark.range(1)
+    KeyedTable(spark, str(tmp_path), rows.schema, ["id"]).replace(rows, 0)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], max_upserts=1)
+    for batch_no in range(1, 8):
+        table.upsert(spark.range(batch_no, batch_no + 1), batch_no)
+    assert table.batches() == [0, 4, 5, 6, 7]
+    assert tuples(table.read()) == [(number,) for number in range(8)]
+
+
+def test_only_the_days_asked_for_are_read_back(spark, tmp_path):
+    rows = raw_frame(spark, [{"loaded_at": at(day)} for day in (0, 1, 90)])
+    store = DayStore(spark, str(tmp_path), rows.schema, "loaded_at")
+    for batch_no in (0, 0, 1):
+        store.add(rows, batch_no)
+    first_day = (at(0).date() - dt.date(1970, 1, 1)).days
+    found = store.read([first_day, first_day + 2], before_batch=1)
+    assert tuples(found, "posting_id") == [(0,)]
+    assert all(f"day={first_day}/" in path for path in found.inputFiles())
+
+
 def test_no_writer_touches_a_folder_of_other_data(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
     rows = spark.range(1)

@@ -5,13 +5,25 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, at, paying, postings, tuples, write_data_dir
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    paying,
+    postings,
+    sample_dir,
+    tuples,
+    write_data_dir,
+)
+from wagelens.ml.evaluation import rmse
 from wagelens.plans.modeling import score_postings
 from wagelens.queries import streams
-from wagelens.queries.inputs import raw_postings
+from wagelens.queries.inputs import curated_postings, raw_postings
 from wagelens.queries.sql import statement
+from wagelens.schema import SALARY
 from wagelens.sources.filesystem import StoragePath
 from wagelens.sources.tables import stream_table
 from wagelens.streaming.live_table import StreamTarget
@@ -98,6 +110,32 @@ def test_predictions_come_from_one_saved_model(spark, data, tmp_path):
     assert tuples(scored) == tuples(score_postings(raw_postings(spark, str(data)), model_path))
 
 
+def test_streamed_predictions_beat_the_mean_salary(spark):
+    data_dir = sample_dir("sf0.001")
+    scored = streams.stream_score_postings(spark, data_dir)
+    known = scored.join(curated_postings(spark, data_dir), "posting_id")
+    error, deviation = known.agg(rmse("prediction"), F.stddev_pop(SALARY)).first()
+    assert error < 0.85 * deviation
+
+
+@pytest.mark.parametrize("query", [streams.stream_curate_postings, streams.stream_score_postings])
+def test_a_batch_that_fails_half_way_adds_its_rows_once(spark, data, tmp_path, query):
+    rows = postings(paying(5000 + number, description=f"job {number}") for number in range(6))
+    add_file(data, "raw_postings", rows[:2])
+    query(spark, str(data), str(tmp_path))
+    add_file(data, "raw_postings", rows[2:4])
+    add_file(data, "raw_postings", rows[4:])
+
+    # One of the batch's two files is made unreadable for the test.
+    last = max((data / "raw_postings.parquet").iterdir())
+    content = last.read_bytes()
+    last.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        query(spark, str(data), str(tmp_path))
+    last.write_bytes(content)
+    assert tuples(query(spark, str(data), str(tmp_path)), "posting_id") == [(n,) for n in range(6)]
+
+
 def test_reports_are_all_zero_before_the_first_file(spark, tmp_path):
     (tmp_path / "raw_postings.parquet").mkdir()
     assert tuples(streams.stream_raw_reports(spark, str(tmp_path)), "postings") == [(0,)] * 9

@@ -5,14 +5,17 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from wagelens.operators.search import STANDARD_SEARCH, Search
-from wagelens.plans.curating import curate_changed_days, rebuild_curated
-from wagelens.plans.end_to_end import run_all
+from wagelens.plans.curating import curate_changed_days, read_curated, rebuild_curated
+from wagelens.plans.end_to_end import MODELS, run_all
 from wagelens.plans.exporting import export_search
-from wagelens.plans.loading import convert_scrapes, load_folder
+from wagelens.plans.loading import Reload, convert_scrapes, load_folder
+from wagelens.plans.modeling import LEARNERS, SalaryExperiment
+from wagelens.plans.reporting import publish_all_reports
 from wagelens.queries import catalog
 from wagelens.session import build_session
 from wagelens.sources.raw_table import RawTable
@@ -39,7 +42,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the landing files that are not loaded yet to the raw table."""
     raw = RawTable(spark, args.raw)
-    load_folder(args.landing, raw, quarantine=args.quarantine, again=args.again)
+    load_folder(args.landing, raw, quarantine=args.quarantine, reload=args.reload)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,9 +56,23 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     job(read_raw(spark, args.raw), args.curated)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the five reports from the raw and curated tables as they are."""
+    raw, curated = read_raw(spark, args.raw), read_curated(spark, args.curated)
+    for report in publish_all_reports(raw, curated, args.output).values():
+        report.show(truncate=False)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and evaluate salary models on the curated table as it is."""
+    experiment = SalaryExperiment(read_curated(spark, args.curated), args.output)
+    for name in args.models:
+        print(f"{name}: held-out RMSE {experiment.run(name).test_rmse}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, curate, publish the five reports and evaluate two salary models."""
-    run_all(spark, args.landing, args.raw, args.output).show(100, truncate=False)
+    run_all(spark, args.landing, args.raw, args.output, args.reload).show(100, truncate=False)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,12 +112,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         return added
 
-    command(_run, "landing", "raw", "output")
+    run = command(_run, "landing", "raw", "output")
     command(_convert, "scrapes", "landing", "rejects")
 
     load = command(_load, "landing", "raw")
     load.add_argument("--quarantine", action="store_true", help="lose only the bad lines of a file")
-    load.add_argument("--again", action="store_true", help="also append files loaded before")
+    for loader in (run, load):
+        which = "which files to append again although they were loaded before"
+        loader.add_argument("--reload", choices=get_args(Reload), default="none", help=which)
 
     watch = command(_watch, "landing", "output")
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
@@ -108,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     curate = command(_curate, "raw", "curated")
     curate.add_argument("--by-day", action="store_true", help="replace only days with new postings")
 
+    command(_report, "raw", "curated", "output")
+
+    train = command(_train, "curated", "output")
+    train.add_argument("--models", nargs="+", choices=LEARNERS, default=MODELS)
+
     search = command(_search, "raw", "output")
     search.add_argument("--sites", nargs="+", default=STANDARD_SEARCH.sites)
     search.add_argument("--term", default=STANDARD_SEARCH.term)

@@ -55,11 +55,12 @@ class CurationRules:
 STANDARD_RULES = CurationRules()
 
 
-def conform(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def typed_fields(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fit postings from any other store to the 17 posting fields.
 
-    Missing fields, NaN amounts and values that cannot be cast become null. Other columns are
-    dropped unless they are named in ``keep``.
+    Missing fields and values that cannot be cast become null. Other columns are dropped unless they
+    are named in ``keep``. A field that has its type already stays a plain column, so filters on it
+    still reach the scan.
     """
 
     def source(name: str) -> Column:
@@ -67,7 +68,12 @@ def conform(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return F.col(present[0]) if present else F.lit(None)
 
     typed = [source(f.name).try_cast(f.dataType).alias(f.name) for f in POSTING]
-    return documents.select(*keep, *typed).select(*keep, *posting_fields())
+    return documents.select(*keep, *typed)
+
+
+def conform(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`typed_fields`, with NaN amounts as null."""
+    return typed_fields(documents, keep).select(*keep, *posting_fields())
 
 
 def curate(

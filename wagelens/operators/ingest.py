@@ -36,8 +36,11 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 
 def judge_files(lines: DataFrame) -> DataFrame:
-    """One row per file: its extent, its ``first_bad_line`` if any, and its path if known."""
-    path = F.min("path") if "path" in lines.columns else F.lit(None).cast("string")
+    """One row per file: its extent, its ``first_bad_line`` if any, and its origin if known."""
+
+    def if_known(name: str, data_type: str) -> Column:
+        return (F.min(name) if name in lines.columns else F.lit(None)).cast(data_type).alias(name)
+
     return (
         judge_lines(lines)
         .groupBy("file_id")
@@ -46,7 +49,9 @@ def judge_files(lines: DataFrame) -> DataFrame:
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
             F.min(F.when(F.col("status") != LOADED, F.col("line_no"))).alias("first_bad_line"),
-            path.alias("path"),
+            F.max("arrived_at").alias("modified_at"),
+            if_known("path", "string"),
+            if_known("file_bytes", "long"),
         )
     )
 

@@ -65,3 +65,8 @@ def curate_changed_days(
 def read_curated_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that :func:`curate_changed_days` maintains."""
     return spark.read.schema(_BY_DAY).parquet(path)
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """Read an existing curated table, whether it is stored whole or by day."""
+    return spark.read.schema(CURATED_POSTINGS).parquet(path).select(*CURATED_POSTINGS.names)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.plans.curating import rebuild_curated
-from wagelens.plans.loading import load_folder
+from wagelens.plans.loading import Reload, load_folder
 from wagelens.plans.modeling import SalaryExperiment
 from wagelens.plans.reporting import publish_all_reports
 from wagelens.session import run_together
@@ -56,7 +56,9 @@ def _train(curated: DataFrame, output_dir: str) -> list[DataFrame]:
     ]
 
 
-def run_all(spark: SparkSession, landing_dir: str, raw_path: str, output_dir: str) -> DataFrame:
+def run_all(
+    spark: SparkSession, landing_dir: str, raw_path: str, output_dir: str, reload: Reload = "none"
+) -> DataFrame:
     """Load new landing files, rebuild the curated table, publish the reports, evaluate the models.
 
     Returns a summary read back from what was written. A stage that fails raises, so nothing that
@@ -64,7 +66,7 @@ def run_all(spark: SparkSession, landing_dir: str, raw_path: str, output_dir: st
     its output, so after a stop at any point the same call finishes the job.
     """
     raw_table = RawTable(spark, raw_path)
-    load_folder(landing_dir, raw_table)
+    load_folder(landing_dir, raw_table, reload=reload)
     raw = raw_table.read()
     curated = rebuild_curated(raw, f"{output_dir}/curated")
     reports, models = run_together(

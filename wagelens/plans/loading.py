@@ -1,48 +1,74 @@
 """Getting postings into the raw table: scraper CSV to landing files, landing files to rows."""
 
 import logging
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagelens.functions.json_lines import LOADED, posting_line
 from wagelens.operators import ingest
 from wagelens.operators.ordering import total_before
-from wagelens.sources.landing import read_landing, write_landing
+from wagelens.sources.arrivals import FILES_PER_BATCH, in_groups, list_files
+from wagelens.sources.batches import BatchTable
+from wagelens.sources.landing import number_lines, scan_landing
 from wagelens.sources.raw_table import RawTable
-from wagelens.sources.scrapes import read_scrapes
-from wagelens.sources.tables import replace_table
+from wagelens.sources.scrapes import REJECTS, ConvertedScrapes, read_scrapes
 from wagelens.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-_FILES_TO_LOG = 20
+# Which of the files that were handled before are loaded again.
+Reload = Literal["none", "changed", "all"]
 
+_FILES_TO_LOG = 20
+_LINE_SPAN = "last_line - first_line + 1"
 
-def convert_scrapes(
-    spark: SparkSession, scrape_dir: str, landing_dir: str, rejects_path: str
-) -> None:
-    """Turn each scraper CSV file into a landing file of the same id, and set bad records aside.
 
-    Converting a file again replaces its landing file, so a rerun does no harm.
-    """
-    records = checkpoint(ingest.scrape_records(read_scrapes(spark, scrape_dir)))
+def _convert_batch(files: DataFrame, converted: ConvertedScrapes) -> None:
+    records = checkpoint(ingest.scrape_records(files))
     is_good = F.col("problem").isNull()
     lines = records.where(is_good).select(
         F.col("scrape_id").alias("file_id"),
         F.col("record_no").alias("line_no"),
         posting_line().alias("line_text"),
     )
-    write_landing(lines, landing_dir)
     rejects = records.where(~is_good).select("scrape_id", "record_no", "problem", "rejected_text")
-    rejected = replace_table(rejects, rejects_path).count()
-    logger.info("set %d bad records aside in %s", rejected, rejects_path)
+    scrapes = files.select("scrape_id")
+    converted.publish(lines, converted.next_batch(), scrapes=scrapes, rejects=rejects)
+
+
+def convert_scrapes(
+    spark: SparkSession,
+    scrape_dir: str,
+    landing_dir: str,
+    rejects_path: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Turn each new scraper CSV file into a landing file of the same id; set bad records aside.
+
+    Files that were converted before are not opened, so a rerun or restart adds nothing twice.
+    """
+    converted, files = ConvertedScrapes(spark, landing_dir), read_scrapes(spark, scrape_dir)
+    groups = [files]
+    if converted.batches():
+        done = converted.read_side_table("scrapes", "scrape_id long")
+        new = list_files(spark, scrape_dir, "scrape_id").join(done, "scrape_id", "left_anti")
+        groups = in_groups(files, new, "scrape_id", files_per_batch)
+    for group in groups:
+        _convert_batch(group, converted)
+
+    rejects = BatchTable(spark, rejects_path, StructType.fromDDL(REJECTS))
+    for batch_no in sorted(set(converted.batches()) - set(rejects.batches())):
+        rejects.publish(converted.read_side_table("rejects", REJECTS, batch_no), batch_no)
+        count = rejects.read_batches([batch_no]).count()
+        logger.info("set %d bad records aside in %s", count, rejects_path)
 
 
 def _with_posting_ids(lines: DataFrame, files: DataFrame, first_id: int) -> DataFrame:
     """The lines of ``files``, with unused ids that a retried task would give them again."""
-    span = F.col("last_line") - F.col("first_line") + 1
-    placed = total_before(files, ["file_id"], span, "offset")
+    placed = total_before(files, ["file_id"], F.expr(_LINE_SPAN), "offset")
     posting_id = first_id + F.col("offset") + (F.col("line_no") - F.col("first_line"))
     placed_lines = ingest.lines_of(lines, placed, "offset", "first_line", "first_bad_line")
     return placed_lines.withColumn("posting_id", posting_id)
@@ -79,35 +105,55 @@ def load_lines(
             {"status": status, "batch_no": F.lit(batch_no).cast("long")}
         )
     )
-    if files.isEmpty():
+    is_read = is_clean | F.lit(quarantine)
+    id_count = files.agg(F.sum(F.when(is_read, F.expr(_LINE_SPAN)).otherwise(0))).first()[0]
+    if id_count is None:
         logger.info("no landing files to load")
         return
 
+    first_id, free_ids = raw.reserve_ids(id_count)
+    accepted = _with_posting_ids(lines, files.where(is_read), first_id)
+    side_tables = {"files": files, "free_ids": free_ids}
     if quarantine:
-        numbered = _with_posting_ids(lines, files, raw.next_posting_id())
-        judged = ingest.judge_lines(numbered, known_good=is_clean)
+        judged = ingest.judge_lines(accepted, known_good=is_clean)
         is_good = F.col("status") == LOADED
-        rejected_text = F.col("line_text").alias("rejected_text")
-        rejected = judged.where(~is_good).select("file_id", "line_no", "status", rejected_text)
-        raw.publish(_raw_rows(judged.where(is_good)), batch_no, files=files, quarantine=rejected)
-    else:
-        accepted = _with_posting_ids(lines, files.where(is_clean), raw.next_posting_id())
-        raw.publish(_raw_rows(accepted), batch_no, files=files)
+        shown = ["file_id", "line_no", "status", F.col("line_text").alias("rejected_text")]
+        accepted, side_tables["quarantine"] = judged.where(is_good), judged.where(~is_good)[shown]
+    raw.publish(_raw_rows(accepted), batch_no, **side_tables)
     logger.info("published batch %d of %s", batch_no, raw.path)
     _log_flawed_files(files)
 
 
+def _files_due(landing_dir: str, raw: RawTable, reload: Reload) -> DataFrame:
+    """The files that were never handled and, if wanted, those that have been replaced since."""
+    handled = raw.handled_files()
+    listed = list_files(raw.spark, landing_dir, "file_id")
+    unseen = checkpoint(listed.join(handled, ["file_id", "file_bytes", "modified_at"], "left_anti"))
+    new = unseen.join(handled, "file_id", "left_anti")
+    changed = unseen.join(handled.dropna(subset=["file_bytes"]), "file_id", "left_semi")
+    if reload == "changed":
+        return new.union(changed)
+    for file in changed.orderBy("path").take(_FILES_TO_LOG):
+        logger.warning("%s has changed since it was handled; --reload changed loads it", file.path)
+    return new
+
+
 def load_folder(
     landing_dir: str,
     raw: RawTable,
-    batch_no: int | None = None,
     quarantine: bool = False,
-    again: bool = False,
+    reload: Reload = "none",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Load the files of a landing folder that no earlier load has handled.
+    """Load the files of a landing folder that no earlier load has handled. No other is opened.
 
-    A run may be stopped at any point and started over without losing or doubling a file. With
-    ``again``, files that were handled before are deliberately appended once more.
+    A run may be stopped at any point and started over without losing or doubling a file. A file
+    whose size or time has changed under the same name is reported, and ``reload`` says whether its
+    new content, or even every file, is deliberately appended once more.
     """
-    handled = None if again or not raw.batches() else raw.handled_files()
-    load_lines(read_landing(raw.spark, landing_dir, skip=handled), raw, batch_no, quarantine)
+    groups = [scan_landing(raw.spark, landing_dir)]
+    if reload != "all" and raw.batches():
+        due = _files_due(landing_dir, raw, reload)
+        groups = in_groups(groups[0], due, "file_id", files_per_batch)
+    for group in groups:
+        load_lines(number_lines(group), raw, quarantine=quarantine)

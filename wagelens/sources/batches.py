@@ -53,12 +53,14 @@ class BatchTable:
         """The rows that the given batches added."""
         return self._scan([self._folder(batch_no) for batch_no in batches], self.schema)
 
-    def read_side_table(self, name: str, schema: StructType | str) -> DataFrame:
-        """One side table, over all batches that brought it."""
-        pattern = f"{self.path}/{_BATCH_PREFIX}*/_side/{name}"
+    def read_side_table(
+        self, name: str, schema: StructType | str, batch_no: int | str = "*"
+    ) -> DataFrame:
+        """One side table, of one batch or over all batches that brought it."""
+        pattern = f"{self._folder(batch_no)}/_side/{name}"
         return self._scan([pattern] if StoragePath(self.spark, pattern).has_match() else [], schema)
 
-    def _folder(self, batch_no: int) -> str:
+    def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch_no}"
 
     def _scan(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -66,9 +68,12 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _stage(self, rows: DataFrame, side_tables: dict[str, DataFrame]) -> str:
         staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
+        self._write(rows, staged)
         for name, side_rows in side_tables.items():
             side_rows.write.parquet(f"{staged}/_side/{name}")
         return staged
@@ -82,7 +87,9 @@ class KeyedTable(BatchTable):
 
     An upsert writes only the changed rows, so its cost follows the change and not the table. After
     ``max_upserts`` of them the next one is folded into a new snapshot, which keeps reads short.
-    Main rows older than the newest snapshot are never read again.
+
+    Batches before the newest snapshot are never read again. Those that this object wrote itself are
+    removed once ``kept_snapshots`` later ones exist, which leaves readers time to finish.
     """
 
     _SNAPSHOT_MARK = "_SNAPSHOT"
@@ -94,24 +101,26 @@ class KeyedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         max_upserts: int = 16,
+        kept_snapshots: int = 2,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.max_upserts = max_upserts
+        self.kept_snapshots = max(kept_snapshots, 1)
+        # The batches written by this object, in one list per snapshot.
+        self._written: list[list[int]] = [[]]
 
-    def replace(self, rows: DataFrame, batch_no: int, **side_tables: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        staged = self._stage(rows.select(*self.schema.names), side_tables)
+        staged = self._stage(rows.select(*self.schema.names), {})
         StoragePath(self.spark, f"{staged}/{self._SNAPSHOT_MARK}").write_text("")
         self._commit(staged, batch_no)
+        self._written.append([batch_no])
+        while len(self._written) > self.kept_snapshots:
+            for superseded in self._written.pop(0):
+                StoragePath(self.spark, self._folder(superseded)).remove_folder()
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        batch_no: int,
-        remove_where: Column | None = None,
-        **side_tables: DataFrame,
-    ) -> None:
+    def upsert(self, rows: DataFrame, batch_no: int, remove_where: Column | None = None) -> None:
         """Insert or replace one row per key. Rows matching ``remove_where`` drop their key."""
         changes = rows.select(
             *self.schema.names,
@@ -120,11 +129,12 @@ class KeyedTable(BatchTable):
         )
         live = self._live_batches()
         if not live:
-            self.replace(changes.where(~F.col("is_removed")), batch_no, **side_tables)
+            self.replace(changes.where(~F.col("is_removed")), batch_no)
         elif len(live) > self.max_upserts:
-            self.replace(self._apply(self.read(), changes), batch_no, **side_tables)
+            self.replace(self._apply(self.read(), changes), batch_no)
         else:
-            self.publish(changes, batch_no, **side_tables)
+            self.publish(changes, batch_no)
+            self._written[-1].append(batch_no)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -51,6 +51,10 @@ class StoragePath:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove_folder(self) -> None:
+        """Remove a folder with all that it holds. Only for folders that the caller has just made."""
+        self._files.delete(self._path, True)
+
     def rename_to(self, target: "StoragePath") -> None:
         """Give this folder a name that is not taken yet."""
         if target.exists():

@@ -1,33 +1,32 @@
 """Landing folders: JSON-lines files that wait to be loaded.
 
-A file's id is the number in a ``file_id=<n>`` part of its path, or else a hash of the path. All
-part files under one ``file_id=<n>`` folder, in name order, form one landing file; that is how Spark
-writes a large file with many tasks.
+A file's id is the number in a ``file_id=<n>`` part of its path, or else a hash of the path. A large
+file may come in sections called ``file_id=<n>-from-<line>``, each of which can be numbered on its
+own. Several part files in one such folder follow each other in name order, and so have to be read
+together; a stream, which may part any two files, needs one per folder.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelens.operators.distribution import join_summary, shuffle_partitions
+from wagelens.sources.arrivals import FILES_PER_BATCH, id_from_path
 from wagelens.sources.tables import ACCEPT_LATE_FILES
 from wagelens.workspace import checkpoint
 
+LINES_PER_SECTION = 100_000
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def id_from_path(uri: Column, label: str) -> Column:
-    """The number in the path's last ``<label>=<n>`` part, or else a hash of the path."""
-    path = F.regexp_replace(uri, r"\A[^:/]++:/*+", "")
-    stated = F.regexp_extract(path, rf"\A.*/{label}=(-?\d+)", 1).try_cast("long")
-    return F.coalesce(stated, F.xxhash64(path))
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    stated_start = F.regexp_extract(path, r"\A.*/file_id=-?\d+(?:-from-(-?\d+))?", 1)
     return text.select(
-        id_from_path(F.col("_metadata.file_path"), "file_id").alias("file_id"),
-        F.col("_metadata.file_path").alias("path"),
+        id_from_path("file_id"),
+        F.coalesce(stated_start.try_cast("long"), F.lit(1)).alias("section_start"),
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_size").alias("part_bytes"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line_text"),
     )
@@ -41,17 +40,19 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     the lines which are judged are the lines which are loaded.
     """
     lines = checkpoint(scanned.withColumn("scan_no", F.monotonically_increasing_id()))
-    block = ["file_id", "path", "block_start"]
-    so_far = Window.partitionBy("file_id").orderBy("path", "block_start")
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    block = ["file_id", "section_start", "path", "part_bytes", "block_start"]
+    so_far = Window.partitionBy("file_id", "section_start").orderBy("path", "block_start")
+    first_line = F.col("section_start") + (F.sum("lines").over(so_far) - F.col("lines"))
+    part_bytes = F.when(F.col("block_start") == 0, F.col("part_bytes"))
     blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.min("scan_no").alias("first_scan_no"))
-        .withColumn("shift", lines_before + 1 - F.col("first_scan_no"))
+        .withColumn("file_bytes", F.sum(part_bytes).over(Window.partitionBy("file_id")))
+        .withColumn("first_line", first_line)
     )
     located = join_summary(lines, blocks, block, "lines", spread_by="scan_no")
-    line_no = (F.col("scan_no") + F.col("shift")).alias("line_no")
-    return located.select("file_id", line_no, "arrived_at", "line_text", "path")
+    line_no = (F.col("first_line") + (F.col("scan_no") - F.col("first_scan_no"))).alias("line_no")
+    return located.select("file_id", line_no, "arrived_at", "line_text", "path", "file_bytes")
 
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,45 +60,37 @@ def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder))
 
 
-def read_landing(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Read a landing folder, or a single file, as numbered lines.
-
-    Files whose ``file_id`` is in ``skip`` are not opened, so a rerun costs only a listing.
-    """
-    scanned = scan_landing(spark, folder)
-    if skip is not None:
-        file_id = id_from_path(F.col("path"), "file_id")
-        paths = pa.table({"path": pa.array(scanned.inputFiles(), pa.string())})
-        listed = spark.createDataFrame(paths).select(file_id.alias("file_id"))
-        # At most one id per listed file, and Spark already holds that listing in memory.
-        new_ids = listed.join(skip, "file_id", "left_anti").toArrow()["file_id"].to_pylist()
-        is_new = f"file_id IN ({', '.join(map(str, new_ids))})" if new_ids else "false"
-        scanned = scanned.where(is_new)
-    return number_lines(scanned)
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a landing folder, or a single file, as numbered lines."""
+    return number_lines(scan_landing(spark, folder))
 
 
 def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a landing folder. Pass each micro-batch to :func:`number_lines`.
-
-    Leave ``files_per_batch`` unset where landing files come in parts, which must share a batch.
-    """
+    """Follow a landing folder. Pass each micro-batch to :func:`number_lines`."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **ACCEPT_LATE_FILES)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(reader.option("maxFilesPerTrigger", files_per_batch).text(folder))
+
+
+def section_start(lines_per_section: int = LINES_PER_SECTION) -> Column:
+    """The first line of the section that holds ``line_no``."""
+    return F.col("line_no") - F.pmod(F.col("line_no") - 1, F.lit(lines_per_section))
 
 
-def write_landing(lines: DataFrame, folder: str) -> None:
-    """Write ``line_text`` as one landing file per ``file_id``, replacing files of the same id."""
+def write_landing(
+    lines: DataFrame, folder: str, lines_per_section: int = LINES_PER_SECTION
+) -> None:
+    """Add ``line_text`` to a landing folder, in order of ``line_no``, under new ``file_id`` values."""
+    start = section_start(lines_per_section)
+    section = F.concat_ws("-from-", "file_id", F.when(start != 1, start))
     # The cost is per file, not per byte, so adaptive execution must not merge these partitions.
     (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "line_no")
+        lines.withColumn("file_id", section)
+        .repartition(shuffle_partitions(lines.sparkSession), "file_id")
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line_text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("file_id")
         .text(folder)
     )

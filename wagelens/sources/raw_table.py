@@ -11,9 +11,12 @@ _ROWS = StructType(
     [*RAW_POSTINGS, StructField("file_id", LongType()), StructField("line_no", LongType())]
 )
 _FILES = (
-    "file_id long, batch_no long, status string, line_count long, first_bad_line long, path string"
+    "file_id long, batch_no long, status string, line_count long, first_bad_line long, "
+    "path string, file_bytes long, modified_at timestamp"
 )
 _QUARANTINE = "file_id long, line_no long, status string, rejected_text string"
+_ID_RANGE = "first long, last long"
+_GREATEST_ID = 2**63 - 1
 
 
 class RawTable(BatchTable):
@@ -39,10 +42,27 @@ class RawTable(BatchTable):
         stored = self.read().groupBy("file_id").agg(F.count("*").alias("raw_rows"))
         return self.handled_files().join(stored, "file_id", "left").fillna(0, ["raw_rows"])
 
-    def next_posting_id(self) -> int:
-        """The first id above all that are in use. Ids grow with every load, so one batch tells."""
-        for batch_no in reversed(self.batches()):
-            greatest = self.read_batches([batch_no]).agg(F.max("posting_id")).first()[0]
-            if greatest is not None:
-                return greatest + 1
-        return 0
+    def reserve_ids(self, count: int) -> tuple[int, DataFrame]:
+        """The first of ``count`` unused ids in a row, and what is left of the range that holds them.
+
+        Publishing the rest as the side table ``free_ids`` saves the next load from searching.
+        """
+        batches = self.batches()
+        left = batches and self.read_side_table("free_ids", _ID_RANGE, batches[-1]).first()
+        first, last = left if left and left.last - left.first >= count else self._find_ids(count)
+        rest = self.spark.range(0, 1, 1, 1).select(F.lit(first + count), F.lit(last))
+        return first, rest.toDF("first", "last").to(StructType.fromDDL(_ID_RANGE))
+
+    def _find_ids(self, count: int) -> tuple[int, int]:
+        """The ids above all that are in use or, if those are too few, the widest gap among them."""
+        blocks = self.read().dropna(subset=["posting_id"]).groupBy(F.shiftright("posting_id", 48))
+        ends = [F.min("posting_id").alias("least"), F.max("posting_id").alias("greatest")]
+        used = sorted(blocks.agg(*ends).collect())
+        if not used:
+            return 0, _GREATEST_ID
+        firsts = [-_GREATEST_ID, *(block.greatest + 1 for block in used)]
+        lasts = [*(block.least - 1 for block in used), _GREATEST_ID]
+        gaps = [(first, last) for first, last in zip(firsts, lasts, strict=True) if last - first >= count]
+        if not gaps:
+            raise ValueError(f"{self.path} has no room for {count} more posting ids in a row")
+        return max(gaps, key=lambda gap: (gap[1] == _GREATEST_ID, gap[1] - gap[0]))

@@ -1,9 +1,13 @@
-"""The folder in which the scraper leaves one CSV file per search."""
+"""The scraper's CSV files, one per search, and the landing files that are made of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wagelens.sources.landing import id_from_path
+from wagelens.sources.arrivals import id_from_path
+from wagelens.sources.batches import BatchTable
+
+REJECTS = "scrape_id long, record_no int, problem string, rejected_text string"
 
 
 def read_scrapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,5 +17,21 @@ def read_scrapes(spark: SparkSession, folder: str) -> DataFrame:
     Its id is the number in a ``scrape_id=<n>`` part of its path, or else a hash of the path.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    scrape_id = id_from_path(F.col("_metadata.file_path"), "scrape_id")
-    return files.select(scrape_id.alias("scrape_id"), F.col("value").alias("csv_text"))
+    return files.select(id_from_path("scrape_id"), F.col("value").alias("csv_text"))
+
+
+class ConvertedScrapes(BatchTable):
+    """The part of a landing folder that conversion fills. It is read as any landing folder is.
+
+    A batch of landing files appears at once, together with the ids of its ``scrapes`` and their
+    ``rejects``, so no scrape is converted twice and no file is ever rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str) -> None:
+        lines = StructType.fromDDL("file_id long, line_no int, line_text string")
+        super().__init__(spark, f"{landing_dir.rstrip('/')}/converted", lines)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Each scrape is already whole in one task.
+        in_order = rows.sortWithinPartitions("file_id", "line_no").drop("line_no")
+        in_order.write.partitionBy("file_id").text(folder)

@@ -1,8 +1,11 @@
 """Plain Parquet tables."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.operators.curation import conform
+from wagelens.operators.curation import typed_fields
 from wagelens.schema import INPUT_TABLES
 from wagelens.sources.filesystem import StoragePath
 
@@ -29,11 +32,23 @@ def stream_table(
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read raw postings from any Parquet table that has ``posting_id`` and ``loaded_at``."""
-    return conform(spark.read.parquet(path), keep=["posting_id", "loaded_at"])
+    return typed_fields(spark.read.parquet(path), keep=["posting_id", "loaded_at"])
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return them as read back."""
-    StoragePath(rows.sparkSession, path).expect_only(r"part-.*\.parquet")
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at ``path`` with ``rows`` and return them as read back.
+
+    The new edition is written in full before it takes the name, so a failure leaves the old one in
+    place. The old one is then kept in ``_<name>.editions`` beside the table.
+    """
+    spark = rows.sparkSession
+    table = StoragePath(spark, path)
+    if table.expect_only(r"part-.*\.parquet"):
+        parent, name = posixpath.split(path.rstrip("/"))
+        edition = posixpath.join(parent, f"_{name}.editions", uuid.uuid4().hex)
+        rows.write.parquet(f"{edition}.new")
+        table.rename_to(StoragePath(spark, f"{edition}.old"))
+        StoragePath(spark, f"{edition}.new").rename_to(table)
+    else:
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

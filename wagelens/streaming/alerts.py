@@ -2,10 +2,11 @@
 
 A stream-stream join would need a watermark to forget anything, would emit every single alert, and
 would keep the most popular search's state in one task. Instead each micro-batch stores the few
-columns that it adds to either side, and counts only the alerts that those additions bring about.
+columns that it adds to either side by day, and counts only the alerts that those additions bring
+about, against the days within a week of them.
 """
 
-import datetime as dt
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,36 +15,37 @@ from pyspark.sql.types import StructType
 
 from wagelens.operators.search import ALERT_HOURS, board_searches, count_alerts, searchable
 from wagelens.sources.batches import KeyedTable
+from wagelens.sources.days import DayStore, day_number
 from wagelens.streaming.live_table import LiveTable, StreamTarget, write_batches
 from wagelens.workspace import checkpoint
 
 _ALERTS = "request_id long, alerts long, first_alert_at timestamp, last_alert_at timestamp"
+_ALERT_DAYS = range(math.ceil(ALERT_HOURS / 24) + 1)
 
 
-def _within_reach(stored: DataFrame, stored_time: str, new: DataFrame, new_time: str) -> DataFrame:
-    """The stored rows near enough in time to meet a new one. Parquet skips all other files."""
-    first, last = new.agg(*(F.unix_micros(end(new_time)) for end in (F.min, F.max))).first()
-    reach = F.lit(dt.timedelta(hours=ALERT_HOURS))
-    earliest, latest = (F.timestamp_micros(F.lit(time).cast("long")) for time in (first, last))
-    return stored.where(F.col(stored_time).between(earliest - reach, latest + reach))
+def _days(rows: DataFrame, time: str) -> list[int]:
+    return rows.agg(F.collect_set(day_number(time))).first()[0]
 
 
-def _add_batch(table: KeyedTable, arrivals: DataFrame, batch_no: int) -> None:
+def _add_batch(table: KeyedTable, folder: str, arrivals: DataFrame, batch_no: int) -> None:
     """Count new searches against all postings and older searches against new postings."""
     arrivals = checkpoint(arrivals)
     postings = arrivals.where(F.col("posting").isNotNull()).select("posting.*")
     searches = board_searches(arrivals.where(F.col("request").isNotNull()).select("request.*"))
-    if not table.batches():
-        first_totals = count_alerts(searches, postings)
-        table.replace(first_totals, batch_no, searches=searches, postings=postings)
-        return
+    search_store = DayStore(table.spark, f"{folder}/searches", searches.schema, "requested_at")
+    posting_store = DayStore(table.spark, f"{folder}/postings", postings.schema, "loaded_at")
+    search_days, posting_days = _days(searches, "requested_at"), _days(postings, "loaded_at")
 
-    old_searches = table.read_side_table("searches", searches.schema)
-    old_postings = table.read_side_table("postings", postings.schema)
-    repeats = _within_reach(old_searches, "requested_at", searches, "requested_at")
+    repeats = search_store.read(search_days, batch_no)
     searches = checkpoint(searches.join(repeats, "request_id", "left_anti"))
-    near_postings = _within_reach(old_postings, "loaded_at", searches, "requested_at")
-    near_searches = _within_reach(old_searches, "requested_at", postings, "loaded_at")
+    search_store.add(searches, batch_no)
+    posting_store.add(postings, batch_no)
+    if batch_no == 0:
+        table.replace(count_alerts(searches, postings), batch_no)
+        return
+
+    near_postings = posting_store.read((d + n for d in search_days for n in _ALERT_DAYS), batch_no)
+    near_searches = search_store.read((d - n for d in posting_days for n in _ALERT_DAYS), batch_no)
     added = checkpoint(
         count_alerts(searches, postings.union(near_postings)).union(
             count_alerts(near_searches, postings)
@@ -58,7 +60,7 @@ def _add_batch(table: KeyedTable, arrivals: DataFrame, batch_no: int) -> None:
             F.max("last_alert_at").alias("last_alert_at"),
         )
     )
-    table.upsert(totals, batch_no, searches=searches, postings=postings)
+    table.upsert(totals, batch_no)
 
 
 def search_alerts(requests: DataFrame, raw: DataFrame, target: StreamTarget) -> LiveTable:
@@ -69,4 +71,5 @@ def search_alerts(requests: DataFrame, raw: DataFrame, target: StreamTarget) ->
     )
     schema = StructType.fromDDL(_ALERTS)
     table = KeyedTable(raw.sparkSession, target.table_path, schema, ["request_id"])
-    return write_batches(arrivals, table, partial(_add_batch, table), target, "append")
+    add_batch = partial(_add_batch, table, target.folder)
+    return write_batches(arrivals, table, add_batch, target, "append")

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.plans.loading import load_lines
+from wagelens.sources.arrivals import FILES_PER_BATCH
 from wagelens.sources.landing import number_lines, stream_landing
 from wagelens.sources.raw_table import RawTable
 from wagelens.streaming.live_table import LiveTable, StreamTarget, write_batches
 
 
 def load_continuously(
-    spark: SparkSession, landing_dir: str, target: StreamTarget, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    target: StreamTarget,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> LiveTable:
     """Append the good lines of each new file to the raw table at ``target.table_path``.
 
