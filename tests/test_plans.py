@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide how the jobs behave on very large tables."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from tests.support import sample_dir
 from wagelens.operators import reports
+from wagelens.operators.curation import curate
+from wagelens.operators.search import search_postings
 from wagelens.queries import companies, ingest, listings, market, salaries, search
 from wagelens.queries.inputs import curated_postings, raw_postings
+from wagelens.sources.tables import read_raw
 
 
 @pytest.fixture
@@ -39,6 +43,13 @@ def test_a_raw_report_reads_only_its_columns_once(spark, plan_of, report, column
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [columns]
 
 
+def test_dates_and_amounts_are_filtered_in_the_scan_of_a_stored_table(spark, plan_of):
+    raw = read_raw(spark, f"{sample_dir('sf0.001')}/raw_postings.parquet")
+    searched = plan_of(search_postings(raw, dt.date(2024, 3, 10)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_posted,2024-03-01\)", searched)
+    assert re.search(r"PushedFilters: .*LessThan\(min_amount", plan_of(curate(raw)))
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, plan_of):
     data_dir = sample_dir("sf0.001")
     overall = reports.top_companies(curated_postings(spark, data_dir))

@@ -96,6 +96,14 @@ def test_substring_join_finds_every_containment_once(spark):
     assert tuples(pairs, "text", "part") == expected
 
 
+def test_an_empty_fragment_in_a_hot_place_is_joined_in_several_tasks(spark):
+    texts = spark.range(2000).selectExpr("'Reno' AS place", "string(id) AS text")
+    parts = spark.createDataFrame([("Reno", "")], "place string, part string")
+    pairs = join_contained(texts, "text", parts, "part", within=["place"])
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(200), 200)
     hub = [(1500, spoke) for spoke in range(1000, 1100)]

@@ -75,11 +75,13 @@ def join_summary(
     return GroupFacts(checkpoint(summary), keys, count).join_to(rows, spread_by)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Inner-join rows, very many of which may share a ``key``, to a table with one row per key."""
+def join_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, spread_by: Column | str
+) -> DataFrame:
+    """Inner-join rows, very many of which may share their ``keys``, to a table with few per key."""
     rows = checkpoint(rows)
-    demand = rows.groupBy(key).agg(F.count("*").alias("_demand"))
-    return join_summary(rows, demand.join(table, key), [key], "_demand", spread_by).drop("_demand")
+    demand = rows.groupBy(*keys).agg(F.count("*").alias("_demand")).join(table, list(keys))
+    return join_summary(rows, demand, keys, "_demand", spread_by).drop("_demand")
 
 
 def task_count(scan: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import list_items, terms
-from wagelens.operators.distribution import is_small, spread
+from wagelens.operators.distribution import is_small, join_lookup, spread
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
@@ -108,7 +108,7 @@ def skill_mentions(postings: DataFrame, skill_terms: DataFrame, *keep: str) -> D
     if is_small(phrases):
         candidates = offered.join(F.broadcast(phrases), "word")
     else:
-        met = offered.select("posting_id", "word").join(phrases, "word")
+        met = join_lookup(offered["posting_id", "word"], phrases, "word", spread_by="posting_id")
         candidates = met.join(texts, "posting_id")
     stands_alone = F.contains("text", "phrase") & F.regexp_like("text", "pattern")
     mentions = candidates.where((F.col("phrase") == F.col("word")) | stands_alone)

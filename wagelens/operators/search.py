@@ -39,13 +39,15 @@ def search_postings(raw: DataFrame, day: dt.date, search: Search = STANDARD_SEAR
 
     Boards date postings by the day, so ``hours_old`` counts in whole days, any part day included.
     """
-    age = F.datediff(F.lit(day), posted_on())
+    days = min(math.ceil(search.hours_old / 24), (day - dt.date.min).days)
+    # ISO dates sort as text, and Parquet can skip files on a range of the text.
+    is_recent = F.col("date_posted").between(str(day - dt.timedelta(days)), str(day))
     newest_first = Window.partitionBy("site").orderBy(F.desc("date_posted"), "posting_id")
     site_rank = F.row_number().over(newest_first).alias("site_rank")
     return (
         raw.where(F.col("site").isin(*search.sites) & (F.col("location") == search.location))
         .where(F.lower("title").contains(search.term.lower()))
-        .where(age.between(0, math.ceil(search.hours_old / 24)))
+        .where(is_recent & posted_on().isNotNull())
         .select("posting_id", site_rank, *posting_fields())
         .where(F.col("site_rank") <= search.results_wanted)
     )
@@ -73,12 +75,22 @@ def searchable(raw: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _under_search_terms(postings: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each posting once for every distinct term that is sought in its location and fits it."""
-    titles = postings.groupBy("location", "title").agg(F.count("*").alias("postings"))
-    terms = searches.select("location", "term").distinct()
-    fits = join_contained(titles, "title", terms, "term", within=["location"])
-    return join_summary(postings, fits, ["location", "title"], "postings", "posting_id")
+def _under_search_terms(postings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each posting once for every distinct term that fits it and is sought on its board and place.
+
+    A posting's ``point`` must also lie between the term's first ``start`` and last ``stop``.
+    """
+    market, point = ["site", "location"], F.col("point")
+    titles = postings.groupBy(*market, "title").agg(F.count("*").alias("postings"))
+    terms = windows.groupBy(*_SEARCH_KEY).agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop")
+    )
+    fits = join_contained(titles, "title", terms, "term", within=market)
+    return (
+        join_summary(postings, fits, [*market, "title"], "postings", "posting_id")
+        .where((point >= F.col("start")) & (point < F.col("stop")))
+        .select(*_SEARCH_KEY, point, "posting_id")
+    )
 
 
 def _hits_in(runs: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -114,13 +126,12 @@ def answer_requests(
     dated = searchable(raw, "date_posted").where(posted_on().isNotNull())
 
     # Days are negated so that ascending order is newest first.
-    postings = _under_search_terms(dated, searches).select(
-        *_SEARCH_KEY, (-F.unix_date(posted_on())).cast("long").alias("point"), "posting_id"
-    )
+    dated = dated.withColumn("point", (-F.unix_date(posted_on())).cast("long"))
     search_day = -F.unix_date(utc_date("requested_at")).cast("long")
     windows = searches.withColumns(
         {"start": search_day, "stop": search_day + F.ceil(F.col("hours_old") / 24) + 1}
     )
+    postings = _under_search_terms(dated, windows)
     ranked, runs = locate_ranges(
         postings, "posting_id", windows, ["request_id", "results_wanted"], _SEARCH_KEY
     )
@@ -136,11 +147,9 @@ def count_alerts(searches: DataFrame, postings: DataFrame, hours: int = ALERT_HO
     the length of a run in load order, so the work grows with requests plus postings, not with the
     number of alerts.
     """
-    arrivals = _under_search_terms(postings, searches).select(
-        *_SEARCH_KEY, F.col("loaded_at").alias("point"), "posting_id"
-    )
     expiry = F.timestamp_micros(F.unix_micros("requested_at") + hours * 3600 * 1_000_000)
     windows = searches.withColumns({"start": F.col("requested_at"), "stop": expiry})
+    arrivals = _under_search_terms(postings.withColumnRenamed("loaded_at", "point"), windows)
     ranked, runs = locate_ranges(arrivals, "posting_id", windows, ["request_id"], _SEARCH_KEY)
 
     length = F.col("last_position") - F.col("first_position") + 1

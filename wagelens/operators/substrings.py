@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.operators.distribution import broadcast_if_small
+from wagelens.operators.distribution import is_small, join_lookup
 from wagelens.workspace import checkpoint
 
 # A fragment is filed under the longest of these lengths that it has. Few lengths mean few lookups
@@ -37,9 +37,10 @@ def join_contained(
     filed = checkpoint(fragments.where(F.col(fragment).isNotNull()).withColumn("anchor", anchor))
     lengths = sorted(filed.agg(F.collect_set(F.length("anchor"))).first()[0]) or [0]
     lookups = F.array_distinct(F.concat(*(_substrings(text, length) for length in lengths)))
-    return (
-        texts.withColumn("anchor", F.explode(lookups))
-        .join(broadcast_if_small(filed), [*within, "anchor"])
-        .where(F.contains(text, fragment))
-        .drop("anchor")
-    )
+    offered, keys = texts.withColumn("anchor", F.explode(lookups)), [*within, "anchor"]
+    if is_small(filed):
+        met = offered.join(F.broadcast(filed), keys)
+    else:
+        # Every text offers the empty anchor and most offer common letters, so these keys are hot.
+        met = join_lookup(offered, filed, *keys, spread_by=text)
+    return met.where(F.contains(text, fragment)).drop("anchor")
