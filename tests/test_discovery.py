@@ -4,18 +4,22 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, raw_frame, sample_dir, tuples
+from wagelens.functions.titles import title_category
 from wagelens.ml.matching import match_by_embedding
 from wagelens.ml.nearest import nearest
 from wagelens.ml.segments import segment_market
+from wagelens.ml.splits import is_held_out
 from wagelens.ml.titles import canonical_titles
 from wagelens.operators.curation import curate
 from wagelens.queries import discovery
 from wagelens.queries.catalog import queries_in
 from wagelens.queries.inputs import curated_postings
 from wagelens.schema import SALARY
+from wagelens.sources.tables import read_table
 
 TRADES = {
     "baker": ["dough", "oven", "flour", "bread", "knead", "yeast"],
@@ -79,6 +83,43 @@ def test_titles_are_standardized_by_wording_or_else_by_description(spark):
     assert {row[1:] for row in placed[-20:]} == {("pilot", "description")}
 
 
+def test_any_number_of_trades_keep_their_own_titles(spark, at_scale):
+    trades = [f"trade{number:03}" for number in range(600)]
+    rows = [
+        {"title": title, "company": company, "description": f"we do {trade}-work"}
+        for trade in trades
+        for title, company in [(trade, "A"), (trade, "B"), (trade, "C"), (None, "D")]
+    ]
+    placed = canonical_titles(curate(raw_frame(spark, rows)))
+    assert tuples(placed, "posting_id", "canonical_title", "title_postings") == [
+        (number, trades[number // 4], 4) for number in range(len(rows))
+    ]
+
+
+def test_hidden_titles_of_the_sample_are_recovered_from_descriptions(spark):
+    data_dir, is_hidden = sample_dir("sf0.01"), is_held_out("description")
+    curated = curated_postings(spark, data_dir)
+    stated = discovery.canonical_job_titles(spark, data_dir).where("matched_by = 'title'")
+    guessed = canonical_titles(curated.withColumn("title", F.when(~is_hidden, F.col("title"))))
+    guesses = guessed.where("title IS NULL").selectExpr("posting_id", "canonical_title AS guess")
+    pairs = tuples(stated.join(guesses, "posting_id"), "canonical_title", "guess")
+    assert np.mean([title == guess for title, guess in pairs]) > 0.6
+
+
+def test_embeddings_find_the_stated_role_at_least_as_often_as_wording(spark):
+    data_dir = sample_dir("sf0.01")
+    role = title_category(F.substring_index("resume_text", " with ", 1)).alias("role")
+    roles = read_table(spark, data_dir, "resumes").select("resume_id", role)
+
+    def own_role_share(query) -> float:
+        matches = query(spark, data_dir).join(roles, "resume_id")
+        both = matches.join(curated_postings(spark, data_dir), "posting_id")
+        return both.selectExpr("avg(int(role = title_category))").first()[0]
+
+    by_embedding = own_role_share(discovery.resume_matches_by_embedding)
+    assert by_embedding >= own_role_share(discovery.resume_matches)
+
+
 def test_remote_work_is_recognized_in_held_out_postings(spark):
     scored = discovery.infer_remote_flag(spark, sample_dir("sf0.01")).toArrow().to_pandas()
     assert scored["remote_probability"].between(0, 1).all()

@@ -13,12 +13,13 @@ from tests.support import assert_same_rows, paying, raw_frame, sample_dir, tuple
 from wagelens.functions.text import tokens
 from wagelens.ml.evaluation import cross_validate_penalty, errors_by_role, evaluate, training_salary
 from wagelens.ml.linear import LeastSquares, Mean
+from wagelens.ml.neural import NeuralNetwork
 from wagelens.ml.splits import fold_of, with_test_flag
 from wagelens.ml.term_weights import term_weights
 from wagelens.ml.training import TrainingSet
 from wagelens.ml.trees import BoostedTrees, RandomForest, term_importance
 from wagelens.operators.curation import curate
-from wagelens.plans.modeling import LEARNERS
+from wagelens.plans.modeling import GENERALIZING_LEARNER, LEARNERS
 from wagelens.queries import features, models
 from wagelens.queries.inputs import curated_postings, raw_postings
 from wagelens.schema import SALARY
@@ -82,10 +83,47 @@ def test_a_strict_vocabulary_sees_no_held_out_term_or_attribute(spark):
     rows = [{"description": "old", "location": "Reno"}, {"description": "new", "location": "Oslo"}]
     split = curate(raw_frame(spark, rows)).withColumn("is_test", F.col("posting_id") == 1)
     training = TrainingSet.of(split, training_salary(), ["location"], labelled_terms_only=True)
-    assert tuples(training.terms, "term") == [("location Reno",), ("old",)]
+    seen = tuples(TrainingSet.of(split.where("NOT is_test"), attributes=["location"]).terms, "term")
+    assert tuples(training.terms, "term") == seen and len(seen) == 2 and ("old",) in seen
     assert evaluate(training, LeastSquares(), split).predictions.count() == 2
 
 
+def test_a_rare_location_counts_although_the_vocabulary_is_full(spark):
+    rows = [paying(5e4)] * 20 + [paying(9e4, location="Nome, AK")]
+    curated = curate(raw_frame(spark, rows))
+    model = TrainingSet.of(curated, attributes=["location"], max_terms=1).model(LeastSquares())
+    assert predictions(model, curated) == pytest.approx([5e4] * 20 + [9e4])
+
+
+def test_the_network_is_the_same_in_one_shard_or_many_and_with_any_held_out_text(
+    curated, monkeypatch
+):
+    split, network = with_test_flag(curated), NeuralNetwork(passes=10)
+    whole = TrainingSet.of(split, training_salary())
+    monkeypatch.setattr("wagelens.ml.training._MOST_TEXTS_PER_SHARD", 10)
+    other_text = F.when(F.col("is_test"), "quite new words").otherwise(F.col("description"))
+    divided = TrainingSet.of(split.withColumn("description", other_text), training_salary())
+    assert whole.blocks.count() == 1 and divided.blocks.count() >= 16
+    expected = predictions(whole.model(network), split)
+    assert predictions(divided.model(network), split) == pytest.approx(expected, rel=1e-6)
+
+
+def test_the_estimator_of_missing_salaries_converges(spark):
+    fitted = TrainingSet.of(curated_postings(spark, sample_dir("sf0.001"))).fit(GENERALIZING_LEARNER)
+    assert fitted.summary.totalIterations < GENERALIZING_LEARNER.max_iterations
+
+
+def test_the_model_diagnostics_on_the_sample(spark):
+    data_dir = sample_dir("sf0.001")
+    terms = models.forest_term_importance(spark, data_dir).toPandas()
+    assert terms["term"].is_unique and terms["importance"].sum() == pytest.approx(1)
+    errors = models.salary_errors_by_role(spark, data_dir).toPandas()
+    held_out = with_test_flag(curated_postings(spark, data_dir)).where("is_test")
+    assert errors["test_postings"].sum() == held_out.count()
+    assert (errors["bias"].abs() <= errors["mae"]).all()
+    assert (errors["mae"] <= errors["rmse"] * (1 + 1e-9)).all()
+
+
 @pytest.mark.parametrize("penalty", [0.0, 0.01, 1.0])
 def test_least_squares_reaches_the_closed_form(curated, penalty):
     presence = brute_force.presence_matrix(TEXTS)

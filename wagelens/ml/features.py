@@ -1,6 +1,7 @@
 """From descriptions to term-presence vectors."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from wagelens.workspace import checkpoint
 
 # The vocabulary's size limit. It also bounds every model, and so everything that a fit broadcasts.
 MAX_TERMS = 262_144
-# Every task sends its best terms to the one that makes the final choice, so they must be few.
-_SHORTLISTS = 32
+# Attribute values are hashed into this many inputs of their own, beside any number of terms.
+_ATTRIBUTE_BUCKETS = 2**20
 
 
 def tokenizer(attributes: Sequence[str] = ()) -> SQLTransformer:
@@ -24,7 +25,8 @@ def tokenizer(attributes: Sequence[str] = ()) -> SQLTransformer:
     """
     words = tokens_sql("description")
     if attributes:
-        extra = ", ".join(f"concat_ws(' ', '{name}', `{name}`)" for name in attributes)
+        buckets = (f"pmod(xxhash64('{name}', `{name}`), {_ATTRIBUTE_BUCKETS})" for name in attributes)
+        extra = ", ".join(f"concat('attribute ', {bucket})" for bucket in buckets)
         words = f"concat({words}, array({extra}))"
     return SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__")
 
@@ -55,10 +57,23 @@ def count_terms(texts: DataFrame, copies: str | None = None) -> DataFrame:
     )
 
 
+def _least_kept_count(term_counts: DataFrame, max_terms: int) -> int:
+    """The occurrences of the last term that fits. Distinct counts are few, however many terms."""
+    histogram = sorted(term_counts.groupBy("occurrences").count().collect(), reverse=True)
+    filled = zip(histogram, accumulate(size for _, size in histogram), strict=True)
+    return next((occurrences for (occurrences, _), size in filled if size >= max_terms), 0)
+
+
 def vocabulary(term_counts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """The most frequent terms with their ``term_index``. Ties go by term, so indexes are stable."""
-    order = [F.desc("occurrences"), "term"]
-    kept = top(term_counts.coalesce(_SHORTLISTS), order, max_terms, "place")
+    """The most frequent terms, and all attribute words, with their ``term_index``.
+
+    Ties go by term, so indexes are stable. Only terms that can be among them are ranked.
+    """
+    order, is_attribute = [F.desc("occurrences"), "term"], F.col("term").contains(" ")
+    plain = term_counts.where(~is_attribute)
+    frequent = plain.where(F.col("occurrences") >= _least_kept_count(plain, max_terms))
+    chosen = frequent.orderBy(*order).limit(max_terms).union(term_counts.where(is_attribute))
+    kept = top(chosen, order, max_terms + _ATTRIBUTE_BUCKETS, "place")
     return kept.select("term", (F.col("place") - 1).alias("term_index"), "occurrences", "postings")
 
 

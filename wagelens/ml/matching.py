@@ -1,26 +1,14 @@
 """Recommending postings for resumes, by shared wording or by learned meaning."""
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, StopWordsRemover, Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import terms
-from wagelens.ml import features
+from wagelens.ml.embeddings import embed, fit_word_vectors
 from wagelens.ml.nearest import nearest
 from wagelens.operators.distribution import GroupFacts, task_count
 from wagelens.workspace import checkpoint
 
-# A term that this share of all descriptions uses says next to nothing about any one job.
-_BOILERPLATE_SHARE = 0.4
-_MOST_BOILERPLATE_TERMS = 1_000
-# Each task trains vectors of its own before they are averaged, and needs this many words to do so.
-_WORDS_PER_TASK = 100_000
-_MOST_EPOCHS = 20
-
 
 def _candidates(curated: DataFrame) -> DataFrame:
     """Each distinct description once, under its smallest id, so that repeats do not fill a list."""
@@ -62,61 +50,20 @@ def match_by_wording(curated: DataFrame, resumes: DataFrame, count: int = 10) ->
     return _as_matches(nearest(seekers, _tf_idf(candidates, rarities), count))
 
 
-def _fit_word_vectors(texts: DataFrame, dimensions: int, seed: int) -> PipelineModel | None:
-    """The stages that turn ``words`` into the ``mean`` of their vectors, if any can be learned."""
-    counts = features.count_terms(texts)
-    is_boilerplate = F.col("postings") > _BOILERPLATE_SHARE * texts.count()
-    boilerplate = features.vocabulary(counts.where(is_boilerplate), _MOST_BOILERPLATE_TERMS)
-    stop_words = [row.term for row in boilerplate.collect()]
-
-    # Word2Vec has no limit on its vocabulary, so find the least count that keeps it within ours.
-    telling = features.vocabulary(counts.where(~F.col("term").isin(stop_words)))
-    figures = (measure("occurrences") for measure in (F.count, F.sum, F.min, F.max))
-    size, words, rarest, commonest = telling.agg(*figures).first()
-    min_count = rarest + 1 if size == features.MAX_TERMS else 2
-    if size == 0 or commonest < min_count:
-        return None
-
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="telling", stopWords=stop_words, caseSensitive=True
-    )
-    word_vectors = Word2Vec(
-        inputCol="telling",
-        outputCol="mean",
-        vectorSize=dimensions,
-        minCount=min_count,
-        numPartitions=min(task_count(texts), math.ceil(words / _WORDS_PER_TASK)),
-        maxIter=min(_MOST_EPOCHS, math.ceil(_WORDS_PER_TASK / words)),
-        seed=seed,
-    )
-    return PipelineModel([remover, word_vectors.fit(remover.transform(texts))])
-
-
 def match_by_embedding(
-    curated: DataFrame, resumes: DataFrame, count: int = 10, dimensions: int = 32, seed: int = 0
+    curated: DataFrame,
+    resumes: DataFrame,
+    count: int = 10,
+    dimensions: int = 32,
+    passes: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
-    """The descriptions nearest to each resume in a Word2Vec space learned from the descriptions.
+    """The descriptions nearest to each resume in a space that is learned from the descriptions.
 
-    Words that are used alike lie close together, so a match needs no shared wording. A text is the
-    mean of its words' vectors, standardized over all descriptions so that only what sets it apart
-    remains. A text with no known word matches nothing. If there is too little text to learn from,
-    the matches go by wording.
+    A match needs no shared wording. A text with no known word matches nothing.
     """
-    candidates = _candidates(curated).withColumn("words", terms("text"))
-    embedding = _fit_word_vectors(candidates, dimensions, seed)
-    if embedding is None:
-        return match_by_wording(curated, resumes, count)
-
-    def means(texts: DataFrame) -> DataFrame:
-        is_known = F.exists(vector_to_array(F.col("mean")), lambda value: value != 0)
-        return checkpoint(embedding.transform(texts).select("id", "mean")).where(is_known)
-
-    described = means(candidates)
-    scaler = StandardScaler(withMean=True, inputCol="mean", outputCol="point").fit(described)
-
-    def vectors(texts: DataFrame) -> DataFrame:
-        axes, values = F.sequence(F.lit(1), F.lit(dimensions)), vector_to_array(F.col("point"))
-        return scaler.transform(texts).select("id", axes.alias("axes"), values.alias("values"))
-
-    seekers = means(_seekers(resumes).withColumn("words", terms("text")))
-    return _as_matches(nearest(vectors(seekers), vectors(described), count))
+    candidates = _candidates(curated)
+    values = embed("text", fit_word_vectors(candidates, dimensions, passes, seed)).alias("values")
+    axes = F.sequence(F.lit(1), F.lit(dimensions)).alias("axes")
+    seekers, described = (texts.select("id", axes, values) for texts in (_seekers(resumes), candidates))
+    return _as_matches(nearest(seekers, described, count))

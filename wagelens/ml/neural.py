@@ -1,100 +1,55 @@
-"""A neural salary regressor, trained by local gradient descent with periodic averaging.
+"""A neural salary regressor, trained on the exact gradient over all training postings.
 
-In each pass every task starts from the same weights and trains on its own partition. Spark then
-averages the changes, row by row of the weight matrix. Few passes are needed, and the only thing
-broadcast is that matrix, which the vocabulary bounds. See McMahan et al., "Communication-Efficient
-Learning of Deep Networks from Decentralized Data" (AISTATS 2017).
+In each pass the tasks compute the gradient of their own examples, Spark adds those up, and Adam takes
+one step (Kingma and Ba, ICLR 2015). The model therefore does not depend on how the examples are
+divided. The only thing broadcast is the weight matrix, which the vocabulary bounds.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagelens.ml.features import term_indexes
-from wagelens.ml.sparse import TermBatch, unpack
+from wagelens.ml.sparse import TermBatch, sum_over_blocks
 from wagelens.ml.training import TrainingSet
 
 # The weight matrix has a column per hidden unit and a row per term, followed by these two rows.
 _BIAS, _OUTPUT = -2, -1
-_MINIBATCH = 64
-_LOCAL_EPOCHS = 2
 # A unit passes on this share of a negative input, so that it can never fall silent for good.
 _LEAK = 0.1
 _LARGEST_ERROR = 3
+_MOMENTUM, _SQUARE_MOMENTUM = 0.8, 0.99
+# Terms whose gradient is smaller than this move more slowly, so rare ones do not just memorize.
+_DAMPING = 1e-4
 
 
-def _activation(drive: np.ndarray) -> np.ndarray:
-    return np.maximum(drive, _LEAK * drive)
+def _hidden_layer(batch: TermBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's input, which scales its row to length one, and each row's activations."""
+    inputs = (1 / np.sqrt(batch.lengths.clip(min=1)))[batch.rows]
+    drive = batch.times(weights, inputs) + weights[_BIAS]
+    return inputs, np.maximum(drive, _LEAK * drive)
 
 
-def _inputs(batch: TermBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that a minibatch uses, and its rows over those terms, scaled to length one."""
-    used = np.unique(batch.terms)
-    lengths = np.sqrt(batch.lengths.clip(min=1), dtype=np.float32)
-    return used, batch.presence(used) / lengths[:, None]
-
-
-def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``weights`` that a minibatch affects, and the gradient of its loss in them.
+def _gradient(labels: Row, weights: np.ndarray, examples: pa.RecordBatch) -> np.ndarray:
+    """Some examples' part of the gradient of the mean loss.
 
     The loss is Huber's: an error counts as a few deviations at most, so absurd salaries do not
     drown out the ordinary ones.
     """
-    used, inputs = _inputs(TermBatch(examples["terms"]))
-    hidden = _activation(inputs @ weights[used] + weights[_BIAS])
-    errors = hidden @ weights[_OUTPUT] - examples["target"].to_numpy()
-    copies = examples["weight"].to_numpy()
-    pull = errors.clip(-_LARGEST_ERROR, _LARGEST_ERROR) * copies / copies.sum()
-    slopes = np.where(hidden > 0, 1, _LEAK)
-    pull_on_hidden = (np.outer(pull, weights[_OUTPUT]) * slopes).astype(np.float32)
-    gradient = np.vstack([inputs.T @ pull_on_hidden, pull_on_hidden.sum(0), pull @ hidden])
-    return np.append(used, [_BIAS, _OUTPUT]), gradient
-
-
-def _evenly_weighted(block: pa.RecordBatch, labels: Row) -> pa.RecordBatch:
-    """A block with standardized targets, its much-copied texts split into lighter examples.
-
-    A text would otherwise reach one minibatch however many postings it stands for. Splitting at
-    twice the mean weight adds at most half as many examples again.
-    """
-    copies = block["weight"].to_numpy()
-    pieces = np.ceil(copies / (2 * copies.mean())).astype(int)
-    target = (block["label"].to_numpy() - labels.mean) / labels.deviation
-    columns = {"terms": block["terms"], "target": target, "weight": copies / pieces}
-    return pa.record_batch(columns).take(np.repeat(np.arange(len(block)), pieces))
-
-
-def _train_partition(
-    start: Broadcast,
-    labels: Row,
-    step_size: float,
-    seeds: list[int],
-    blocks: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Run AdaGrad over a partition. Yields each changed row and how many postings it has seen."""
-    random = np.random.default_rng(seeds)
-    weights = start.value.copy()
-    squares, seen = np.full_like(weights, 1e-4), np.zeros(len(weights))
-    for block in unpack(blocks):
-        examples = _evenly_weighted(block, labels)
-        for _ in range(_LOCAL_EPOCHS):
-            order = random.permutation(len(examples))
-            for first in range(0, len(order), _MINIBATCH):
-                minibatch = examples.take(order[first : first + _MINIBATCH])
-                rows, gradient = _gradient(weights, minibatch)
-                squares[rows] += gradient**2
-                weights[rows] -= step_size * gradient / np.sqrt(squares[rows])
-                seen[rows] += minibatch["weight"].to_numpy().sum()
-    rows = np.flatnonzero(seen)
-    changes = {f"unit_{n}": change for n, change in enumerate((weights - start.value)[rows].T)}
-    yield pa.record_batch({"row": rows, "seen": seen[rows], **changes})
+    batch = TermBatch(examples["terms"])
+    inputs, hidden = _hidden_layer(batch, weights)
+    target = (examples["label"].to_numpy() - labels.mean) / labels.deviation
+    errors = (hidden @ weights[_OUTPUT] - target).clip(-_LARGEST_ERROR, _LARGEST_ERROR)
+    pull = errors * examples["weight"].to_numpy() / labels.weight
+    pull_on_hidden = np.outer(pull, weights[_OUTPUT]) * np.where(hidden > 0, 1, _LEAK)
+    gradient = batch.transposed_times(pull_on_hidden, inputs, len(weights))
+    gradient[_BIAS], gradient[_OUTPUT] = pull_on_hidden.sum(0), pull @ hidden
+    return gradient
 
 
 class NeuralModel(Transformer):
@@ -105,17 +60,13 @@ class NeuralModel(Transformer):
         self.weights, self.mean, self.deviation = weights, mean, deviation
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        units, mean, deviation = self.weights.T.copy(), self.mean, self.deviation
+        weights, mean, deviation = self.weights, self.mean, self.deviation
 
         @F.arrow_udf("double")
         def predict(terms: pa.Array) -> pa.Array:
-            # Summed row by row, so that a prediction does not depend on the rest of its batch.
-            batch = TermBatch(terms)
-            output, lengths = np.zeros(batch.size), np.sqrt(batch.lengths.clip(min=1))
-            for unit in units:
-                drive = np.bincount(batch.rows, unit[batch.terms], batch.size) / lengths
-                output += unit[_OUTPUT] * _activation(drive + unit[_BIAS])
-            return pa.array(mean + deviation * output)
+            # Summed unit by unit, so that a prediction does not depend on the rest of its batch.
+            _, hidden = _hidden_layer(TermBatch(terms), weights)
+            return pa.array(mean + deviation * sum((hidden * weights[_OUTPUT]).T))
 
         return dataset.withColumn("prediction", predict(term_indexes()))
 
@@ -124,30 +75,27 @@ class NeuralModel(Transformer):
 class NeuralNetwork:
     """One hidden layer of leaky rectified linear units over term presence."""
 
-    hidden_units: int = 16
-    passes: int = 8
-    step_size: float = 0.05
+    hidden_units: int = 8
+    passes: int = 40
+    step_size: float = 0.1
     seed: int = 0
 
     def fit(self, training: TrainingSet) -> NeuralModel:
-        labels, blocks = training.labels, training.blocks
-        weights = self._initial_weights(training.width)
-
-        units = [f"unit_{n}" for n in range(self.hidden_units)]
-        schema = ", ".join(["row long", "seen double", *(f"{unit} float" for unit in units)])
-        averages = [F.expr(f"sum({unit} * seen) / sum(seen) AS {unit}") for unit in units]
-        for pass_no in range(self.passes):
-            start = blocks.sparkSession.sparkContext.broadcast(weights)
-            train = partial(_train_partition, start, labels, self.step_size, [self.seed, pass_no])
-            changes = blocks.mapInArrow(train, schema).groupBy("row").agg(*averages).toArrow()
-            start.destroy()
-            weights[changes["row"].to_numpy()] += np.column_stack([changes[unit] for unit in units])
+        labels, weights = training.labels, self._initial_weights(training.width)
+        mean, square = np.zeros_like(weights), np.zeros_like(weights)
+        for step in range(1, self.passes + 1):
+            gradient = sum_over_blocks(training.blocks, partial(_gradient, labels), weights)
+            mean += (gradient - mean) * (1 - _MOMENTUM) / (1 - _MOMENTUM**step)
+            square += (gradient**2 - square) * (1 - _SQUARE_MOMENTUM) / (1 - _SQUARE_MOMENTUM**step)
+            weights = weights - self.step_size * mean / (np.sqrt(square) + _DAMPING)
         return NeuralModel(weights, labels.mean, labels.deviation)
 
     def _initial_weights(self, width: int) -> np.ndarray:
-        """Small random weights. Units push up and down in turn, so training starts at the mean."""
-        random = np.random.default_rng(self.seed)
-        weights = random.normal(0, 0.02, (width + 2, self.hidden_units)).astype(np.float32)
-        weights[_BIAS] = 0.1
+        """Units start apart by their biases, and push up and down in turn.
+
+        Terms start at zero, so one that only held-out postings use never affects anything.
+        """
+        weights = np.zeros((width + 2, self.hidden_units))
+        weights[_BIAS] = np.random.default_rng(self.seed).normal(0, 0.3, self.hidden_units)
         weights[_OUTPUT] = (-1.0) ** np.arange(self.hidden_units) / np.sqrt(self.hidden_units)
         return weights

@@ -1,19 +1,33 @@
 """Sparse examples as flat NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sums are passed on once per block, so blocks are as large as a task can comfortably work on.
+_BLOCK_BYTES = 2**24
 
 
 def pack(rows: DataFrame) -> DataFrame:
-    """One row per Arrow batch, so that repeated passes need not convert every row again."""
+    """One row per block of many rows, so that repeated passes need not convert every row again."""
+
+    def as_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = pa.concat_batches(batches)
+        stream = whole.schema.serialize().to_pybytes() + whole.serialize().to_pybytes()
+        return pa.record_batch({"block": [stream]})
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for batch in batches:
-            stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
-            yield pa.record_batch({"block": [stream]})
+            pending.append(batch)
+            if sum(part.nbytes for part in pending) >= _BLOCK_BYTES:
+                yield as_block(pending)
+                pending = []
+        if pending:
+            yield as_block(pending)
 
     return rows.mapInArrow(serialize, "block binary")
 
@@ -25,6 +39,28 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(block.as_buffer())
 
 
+def sum_over_blocks(
+    blocks: DataFrame, compute: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], model: np.ndarray
+) -> np.ndarray:
+    """The sum of ``compute(model, block)``, a matrix of the model's shape, over all packed blocks."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    names = [f"column_{number}" for number in range(model.shape[1])]
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shared.value.shape)
+        for block in unpack(batches):
+            total += compute(shared.value, block)
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([rows, *total[rows].T], names=["row", *names])
+
+    sums = blocks.mapInArrow(sum_task, ", ".join(["row long", *(f"{n} double" for n in names)]))
+    rows, *columns = sums.groupBy("row").agg(*map(F.sum, names)).toArrow().columns
+    shared.destroy()
+    total = np.zeros(model.shape)
+    total[rows] = np.column_stack(columns)
+    return total
+
+
 class TermBatch:
     """Lists of term indexes. Entry ``i`` says that row ``rows[i]`` contains term ``terms[i]``."""
 
@@ -34,6 +70,16 @@ class TermBatch:
         self.terms = lists.flatten().to_numpy()
         self.rows = np.repeat(np.arange(self.size), self.lengths)
 
+    def times(self, matrix: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+        """These rows, with ``values`` as their entries, times a matrix that has a row per term."""
+        sums = [np.bincount(self.rows, values * column[self.terms], self.size) for column in matrix.T]
+        return np.column_stack(sums).astype(float, copy=False)
+
+    def transposed_times(self, matrix: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+        """For each of ``width`` terms, the sum of ``values`` times the matrix rows that have it."""
+        sums = [np.bincount(self.terms, values * column[self.rows], width) for column in matrix.T]
+        return np.array(sums, float).T
+
     def columns(self, wanted: np.ndarray) -> np.ndarray:
         """Each entry's place among the distinct terms ``wanted``, or -1."""
         place = np.full(max(self.terms.max(initial=0), wanted.max(initial=0)) + 1, -1, np.int32)

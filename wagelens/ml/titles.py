@@ -1,14 +1,10 @@
 """Standard job titles, learned from the titles and descriptions that employers write."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.ml import features
-from wagelens.ml.training import constant
-from wagelens.operators.distribution import join_summary
-from wagelens.operators.ordering import top
+from wagelens.functions.text import terms
+from wagelens.operators.distribution import join_lookup, join_summary
 from wagelens.operators.substrings import join_contained
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
@@ -19,8 +15,9 @@ _LEVEL_WORD = rf"(?U)\b(?:{_LEVELS})\b\.?"
 # What sets a team, place or remark off from the job itself.
 _ASIDE = r"[,;:|()\[\]]|(?:\A|\s)\p{Pd}(?:\s|\z)"
 
-# The classifier holds one number per standard title and term.
-_CLASSIFIER_TERMS = 20_000
+_TITLE = "canonical_title"
+# A term speaks for a title that has this share of its postings, and so never for very many titles.
+_TELLING_SHARE = 0.05
 
 
 def core_title(title: Column | str) -> Column:
@@ -30,47 +27,53 @@ def core_title(title: Column | str) -> Column:
     return F.coalesce(F.get(F.array_remove(tidy, ""), 0), F.lit(""))
 
 
-def _catalogue(cores: DataFrame, min_companies: int, max_titles: int) -> DataFrame:
-    """The core titles that most companies use. One prolific poster cannot set a standard."""
-    common = cores.where((F.col("core") != "") & (F.col("companies") >= min_companies))
-    best = top(common, [F.desc("companies"), "core"], max_titles, "place")
-    return checkpoint(best.selectExpr("core AS canonical_title", "double(place - 1) AS label"))
+def _name_by_wording(cores: DataFrame, min_companies: int) -> DataFrame:
+    """Each core with the longest standard title among its words, or null.
 
+    A standard title is a core that enough companies use. One prolific poster cannot set a standard.
+    """
+    padded = F.concat(F.lit(" "), "core", F.lit(" "))
+    standard = cores.where((F.col("core") != "") & (F.col("companies") >= min_companies))
+    phrases = standard.select(F.col("core").alias(_TITLE), "companies", padded.alias("phrase"))
+    longest = F.min(F.struct(-F.length("phrase"), -F.col("companies"), _TITLE))[_TITLE]
+    found = join_contained(cores.select("core", padded.alias("text")), "text", phrases, "phrase")
+    return cores.join(found.groupBy("core").agg(longest.alias(_TITLE)), "core", "left")
 
-def _label_by_wording(cores: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each core with the ``label`` of the longest standard title among its words, or null."""
-
-    def padded(name: str) -> Column:
-        return F.concat(F.lit(" "), name, F.lit(" "))
-
-    texts = cores.select("core", padded("core").alias("text"))
-    phrases = catalogue.select("label", padded("canonical_title").alias("phrase"))
-    longest = F.min_by("label", F.struct(-F.length("phrase"), "label")).alias("label")
-    labels = join_contained(texts, "text", phrases, "phrase").groupBy("core").agg(longest)
-    return cores.join(labels, "core", "left")
 
+def _name_by_description(recognized: DataFrame, others: DataFrame) -> DataFrame:
+    """The standard title that the terms of each other posting speak for most, if they do for any.
 
-def _fit_classifier(labelled: DataFrame) -> PipelineModel:
-    """Learn from postings with a recognized title what each standard title's work sounds like."""
-    copies = F.count("*").alias("copies")
-    examples = checkpoint(labelled.groupBy("description", "label").agg(copies))
-    texts = features.tokenizer().transform(examples)
-    terms = features.vocabulary(features.count_terms(texts, "copies"), _CLASSIFIER_TERMS)
-    vectorizer, width = features.vectorizer(terms)
-    if width == 0:
-        return PipelineModel([constant(0.0)])
-    classifier = NaiveBayes(weightCol="copies").fit(vectorizer.transform(texts))
-    return PipelineModel([features.tokenizer(), vectorizer, classifier])
+    A term's vote is the title's share of the recognized postings that use it, times the logarithm
+    of how much that exceeds the title's share of them all.
+    """
+    term = F.explode(F.array_distinct(terms())).alias("term")
+    uses = checkpoint(recognized.select(_TITLE, term).groupBy("term", _TITLE).count())
+    per_term = uses.groupBy("term").agg(F.sum("count").alias("uses"), F.count("*").alias("titles"))
+    share = F.col("count") / (F.col("uses") + 1)
+    telling = join_summary(uses, per_term, ["term"], "titles", _TITLE).where(share >= _TELLING_SHARE)
+    usual = recognized.groupBy(_TITLE).agg((F.count("*") / recognized.count()).alias("usual"))
+    vote = (share * F.log(share / F.col("usual"))).alias("vote")
+    votes = (
+        join_lookup(telling, usual, _TITLE, spread_by="term")
+        .where(share > F.col("usual"))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct(_TITLE, vote)).alias("votes"))
+    )
+    return (
+        join_lookup(others.select("posting_id", term), votes, "term", spread_by="posting_id")
+        .select("posting_id", F.inline("votes"))
+        .groupBy("posting_id", _TITLE)
+        .agg(F.round(F.sum("vote"), 9).alias("votes"))
+        .groupBy("posting_id")
+        .agg(F.max(F.struct("votes", _TITLE))[_TITLE].alias("guess"))
+    )
 
 
-def canonical_titles(
-    curated: DataFrame, min_companies: int = 3, max_titles: int = 500
-) -> DataFrame:
+def canonical_titles(curated: DataFrame, min_companies: int = 3) -> DataFrame:
     """Give each posting a standard title, with that title's postings and mean salary.
 
     ``matched_by`` is ``title`` where the posting's own title contains a standard one. All others
-    are placed by their ``description``. Only if no title is common enough to be a standard do
-    postings get ``other``.
+    are placed by their ``description``, and get ``other`` if that speaks for no title.
     """
     postings = curated.withColumn("core", core_title("title"))
     cores = checkpoint(
@@ -78,18 +81,19 @@ def canonical_titles(
             F.count("*").alias("postings"), F.count_distinct("company").alias("companies")
         )
     )
-    catalogue = _catalogue(cores, min_companies, max_titles)
-    labels = _label_by_wording(cores, catalogue)
-    postings = join_summary(postings, labels, ["core"], "postings", spread_by="posting_id")
+    named = _name_by_wording(cores, min_companies)
+    postings = join_summary(postings, named, ["core"], "postings", spread_by="posting_id")
 
-    kept = ["posting_id", "title", SALARY]
-    recognized = postings.where(F.col("label").isNotNull())
-    guessed = _fit_classifier(recognized).transform(postings.where(F.col("label").isNull()))
+    is_recognized = F.col(_TITLE).isNotNull()
+    guesses = _name_by_description(postings.where(is_recognized), postings.where(~is_recognized))
     placed = checkpoint(
-        recognized.select(*kept, "label", F.lit("title").alias("matched_by"))
-        .union(guessed.select(*kept, "prediction", F.lit("description")))
-        .join(F.broadcast(catalogue), "label", "left")
-        .fillna({"canonical_title": "other"})
+        postings.join(guesses, "posting_id", "left").select(
+            "posting_id",
+            "title",
+            SALARY,
+            F.coalesce(_TITLE, "guess", F.lit("other")).alias(_TITLE),
+            F.when(is_recognized, "title").otherwise("description").alias("matched_by"),
+        )
     )
     totals = placed.groupBy("canonical_title").agg(
         F.count("*").alias("title_postings"), F.avg(SALARY).alias("title_salary")

@@ -16,9 +16,9 @@ from wagelens.operators.distribution import join_summary
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
-_LEAST_TEXTS_PER_SHARD = 4_000
+# Shards grow in number and in size together, in this ratio, until they reach their greatest size.
+_SHARD_SIZE_PER_SHARD = 1_000
 _MOST_TEXTS_PER_SHARD = 250_000
-_SHARDS_FOR_SMALL_INPUT = 16
 
 
 class Learner(Protocol):
@@ -38,16 +38,14 @@ def _digest(attributes: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(F.to_json(F.struct(*attributes)), "description"), 256))
 
 
-def _in_fixed_shards(texts: DataFrame) -> DataFrame:
+def _in_fixed_shards(texts: DataFrame, count: int) -> DataFrame:
     """Lay texts out in a way that follows from the texts alone, not from files or cluster size.
 
-    Seeded starts, local training and long floating-point sums all depend on how rows are divided
+    Seeded starts, bootstrap draws and long floating-point sums all depend on how rows are divided
     and ordered. With this layout the same postings give the same model.
     """
-    count = texts.count()
-    for_small_input = min(math.ceil(count / _LEAST_TEXTS_PER_SHARD), _SHARDS_FOR_SMALL_INPUT)
-    shards = max(math.ceil(count / _MOST_TEXTS_PER_SHARD), for_small_input, 1)
-    return texts.repartition(shards, "digest").sortWithinPartitions("digest")
+    shards = max(math.sqrt(count / _SHARD_SIZE_PER_SHARD), count / _MOST_TEXTS_PER_SHARD, 1)
+    return texts.repartition(math.ceil(shards), "digest").sortWithinPartitions("digest")
 
 
 def distinct_texts(
@@ -105,9 +103,9 @@ class TrainingSet:
         vectorizer, self.width = features.vectorizer(terms)
         self._encoder = [features.tokenizer(attributes), vectorizer]
         self._digest = _digest(attributes)
-        shards = _in_fixed_shards(texts.withColumn("digest", self._digest))
-        encoded = PipelineModel(self._encoder).transform(shards)
-        self._encoded = checkpoint(encoded.drop("description", "words", *attributes))
+        encoded = PipelineModel(self._encoder).transform(texts.withColumn("digest", self._digest))
+        vectors = encoded.drop("description", "words", *attributes)
+        self._encoded = checkpoint(_in_fixed_shards(vectors, texts.count()))
         self.examples = self._encoded.where(F.col("weight") > 0)
         self.labels = _describe_labels(self.examples)
         self._blocks: DataFrame | None = None
