@@ -163,7 +163,7 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = (
         texts.join(suspects, _DOCUMENT)
         .select(*_DOCUMENT, fetched)
-        .select(F.struct(*_DOCUMENT, "line_no").alias("place"), "text", "halves")
+        .select(F.struct(*_DOCUMENT, "line_no").cast(_PLACE).alias("place"), "text", "halves")
     )
     variants = lines.mapInArrow(_delete_each_word, f"key long, member {_PLACE}")
     pairs = successive_members(variants).distinct()
@@ -190,9 +190,10 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame
     its result. Different texts with one id are ordered by a hash. Rows without an id have no place
     in the order and are returned unchanged. The texts are shuffled once.
     """
-    doc_id = F.col("doc_id").cast("long")
+    doc_id = F.col("doc_id")
+    # Both joins to these share one shuffle only while their plans are equal. An alias would part them.
     texts = documents.where(doc_id.isNotNull()).select(doc_id, F.hash("text").alias("version"), "text")
-    described = texts.mapInArrow(
+    described = texts.withColumn("doc_id", doc_id.cast("long")).mapInArrow(
         partial(_describe_lines, min_words=max(min_words, 2)),
         f"digest binary, place {_PLACE}, keys array<long>",
     )
