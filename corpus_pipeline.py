@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``. The shards outlast the application if ``output_dir`` is given."""
+    """Run all stages on ``documents``. The shards are kept if ``output_dir`` is given."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, finish) = STAGES
     for _, stage in filters:

@@ -48,7 +48,8 @@ def test_long_codes_with_hot_buckets_ties_and_nulls(spark, at_scale):
     queries = [items[99], items[98], items[150], items[150], (-1, centre ^ (2**80 - 1) // 255)]
     unusable = [(None, centre), (999, None)]
     frames = (coded(spark, rows + unusable, 80) for rows in (items, queries))
-    assert tuples(nearest_codes(*frames, 80, k=7, segment_bits=20)) == brute_force(items, queries, 7)
+    found = nearest_codes(*frames, 80, k=7, segment_bits=20)
+    assert tuples(found) == brute_force(items, queries, 7)
 
 
 @pytest.mark.parametrize(
@@ -60,5 +61,5 @@ def test_fewer_items_than_wanted(spark, items, queries):
 
 
 def test_missing_components_are_not_positive(spark):
-    vectors = table(spark, "v array<float>", [([1.0, None, float("nan"), 0.0, 2.0],), ([],), (None,)])
+    vectors = table(spark, "v array<float>", zip([[1.0, None, float("nan"), 0.0, 2.0], [], None]))
     assert tuples(vectors.select(sign_code(F.col("v"), 8))) == [(None,), ([0],), ([0b10001],)]

@@ -39,7 +39,8 @@ def test_a_small_sample_follows_the_weights(spark):
 
 def test_odd_rows_and_junk(spark, at_scale):
     # Made-up junk: one word over and over, and words between bars.
-    junk = [(n, f"{prose(n, 1)} " * 60 if n % 2 else prose(n).replace(" ", " | ")) for n in range(60)]
+    junk = [(n, f"{prose(n, 1)} " * 60) for n in range(1, 60, 2)]
+    junk += [(n, prose(n).replace(" ", " | ")) for n in range(0, 60, 2)]
     rows = [*junk, *((n, prose(n, 300)) for n in range(60, 600)), *ODD_ROWS]
     labels = [(n, int(n >= 60)) for n in range(30, 500)] + [(None, 1), (9001, None), (31, 0)]
     corpus = documents(spark, rows)

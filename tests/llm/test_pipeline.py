@@ -30,7 +30,9 @@ def test_every_stage_takes_effect_also_with_odd_rows(spark):
     clean = [row for row in after["near_copies"] if not any(i in (row.text or "") for i in items)]
     assert Counter(after["decontamination"]) == Counter(clean)
 
-    before, mixed = (sum(len(words_of(row.text)) for row in rows) for rows in (clean, after["mixing"]))
+    before, mixed = (
+        sum(len(words_of(row.text)) for row in rows) for rows in (clean, after["mixing"])
+    )
     assert 1.4 < mixed / before < 1.6
     assert ids["mixing"].keys() < ids["decontamination"].keys() and max(ids["mixing"].values()) == 2
     assert ids["tokens"] == ids["mixing"]

@@ -51,7 +51,9 @@ def test_checksums_of_the_sample(spark):
     assert tuples(token_checksums(spark, sample_dir("sf0.01"))) == expected
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_round_trip_through_many_shards(spark, at_scale, tmp_path, name, by_word):
     special = "it's a.'s <|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> 12,5. ΑΣ. end.,"
     rows = [*ODD_ROWS, (7, special), *((n, prose(n)) for n in range(100, 400))]
@@ -63,7 +65,8 @@ def test_odd_rows_round_trip_through_many_shards(spark, at_scale, tmp_path, name
     shards = TokenShards(spark, path)
     stored = shards.documents().orderBy("start").collect()
     assert in_order((row.doc_id, row.ids) for row in stored) == in_order(encoded(rows, name))
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*named, None, None]
     assert [row.start for row in stored[1:]] == list(np.cumsum([r.n_tokens for r in stored[:-1]]))
 
     sequence = [(token, row.doc_id) for row in stored for token in row.ids]

@@ -30,7 +30,9 @@ def test_forward_backward_equals_summing_over_all_taggings(length, coupling):
 
 def test_labelled_spans_teach_the_tagger_to_use_context(spark):
     # Made up for the test: two words that offend only when they stand together.
-    rows = [(f"é {prose(n, 9)} rotten {prose(-n, 9)} turnip {prose(n, 5)}", None) for n in range(80)]
+    rows = [
+        (f"é {prose(n, 9)} rotten {prose(-n, 9)} turnip {prose(n, 5)}", None) for n in range(80)
+    ]
     for n in range(80, 160):
         start = len(prose(n, 9)) + 1
         rows.append((f"{prose(n, 9)} rotten turnip {prose(-n, 9)}", [(start, start + 13)]))

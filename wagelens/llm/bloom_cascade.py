@@ -65,7 +65,9 @@ class BloomCascade:
         return answer
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, error_rate: float = 1 / 64) -> BloomCascade:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, error_rate: float = 1 / 64
+) -> BloomCascade:
     """Build the cascade that tells the ``listed`` keys from all other keys of ``universe``.
 
     Both frames have a never-null column ``key``, which may repeat. The universe is scanned twice

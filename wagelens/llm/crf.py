@@ -71,8 +71,9 @@ def _tags_of(words: Words, spans: pa.ListArray) -> np.ndarray:
 def _features(words: Words, translate: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """A row per template with each word's translated feature key, or zero where it has none."""
     folded = pc.utf8_lower(words.vocabulary)
-    spelled, stems = hash_strings(folded), hash_strings(pc.utf8_slice_codeunits(folded, 0, _STEM_LENGTH))
-    keys = np.stack([spelled, stems, spelled, spelled]).view(np.int64) ^ np.arange(_TEMPLATES)[:, None]
+    spelled = hash_strings(folded).view(np.int64)
+    stems = hash_strings(pc.utf8_slice_codeunits(folded, 0, _STEM_LENGTH)).view(np.int64)
+    keys = np.stack([spelled, stems, spelled, spelled]) ^ np.arange(_TEMPLATES)[:, None]
     features, breaks = translate(keys).take(words.codes, axis=1), words.breaks()
     features[_BEFORE] = np.roll(features[_BEFORE], 1) * ~breaks[:-1]
     features[_AFTER] = np.roll(features[_AFTER], -1) * ~breaks[1:]
@@ -85,7 +86,7 @@ def _weight_places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _chain(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """x[t] = (a[t] x[t-1] + b[t]) / (c[t] x[t-1] + 1) from x[-1] = 0, in logarithmically many steps.
+    """x[t] = (a[t] x[t-1] + b[t]) / (c[t] x[t-1] + 1) from x[-1] = 0, in log(n) array steps.
 
     Two such maps compose into one of the same form, which halves the sequence.
     """
@@ -154,7 +155,8 @@ def _encode(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa
     for chunk in chunks(batches):
         words = read_words(chunk["text"])
         places = _features(words, partial(_weight_places, known=known)).astype(np.int32)
-        arrays = {"places": places, "tags": _tags_of(words, chunk["spans"]), "breaks": words.breaks()}
+        tags = _tags_of(words, chunk["spans"])
+        arrays = {"places": places, "tags": tags, "breaks": words.breaks()}
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
@@ -213,11 +215,13 @@ def _minimise(
 def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-3) -> SpanTagger:
     """Learn from a stored, bounded sample of ``text`` with its labelled ``spans``.
 
-    The features are those seen at least twice on a tagged word, and ``penalty`` weighs their squared
-    weights. Training ends when a step promises to lower the loss by less than ``tolerance`` of it.
+    The features are those seen at least twice on a tagged word, and ``penalty`` weighs their
+    squared weights. Training ends when a step promises to lower the loss by less than ``tolerance``
+    of it.
     """
     size = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    examples = examples.select("text", F.col("spans").cast(SPANS)).repartition(size // CHUNK_BYTES + 1)
+    examples = examples.select("text", F.col("spans").cast(SPANS))
+    examples = examples.repartition(size // CHUNK_BYTES + 1)
     seen = examples.mapInArrow(_tagged_features, "key long").groupBy("key").count()
     seen = seen.where("count >= 2").toArrow().sort_by("key")
     keys, counts = seen["key"].to_numpy(), seen["count"].to_numpy()
@@ -230,7 +234,8 @@ def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-
     prior[_BIAS] = _PRIOR_BIAS
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        sums = blocks.mapInArrow(partial(_sum_losses, weights=weights), "loss double, gradient binary")
+        sum_losses = partial(_sum_losses, weights=weights)
+        sums = blocks.mapInArrow(sum_losses, "loss double, gradient binary")
         moved = weights - prior
         loss, gradient = penalty * moved @ moved / 2, penalty * moved
         for task in sums.collect():

@@ -37,7 +37,7 @@ def _slots(reading: Reading, starts: np.ndarray, size: int) -> pa.ListArray:
 
 
 def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> DataFrame:
-    """The windows of each ``owner``'s ``text``, or only those that the filter ``wanted`` may hold."""
+    """The windows of each ``owner``'s ``text``, or only those that pass ``wanted``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -90,14 +90,16 @@ class BenchmarkLeaks:
 
     A leak covers ``min_tokens`` tokens of an item with windows of ``window`` tokens, or all of a
     shorter item. An item with fewer tokens than one window cannot be told from chance and matches
-    nothing, like a null or empty one. Null and empty documents are clean. Every row is judged by its
-    own text, also if its id is null or repeated; a null ``item_id`` leaks but is not listed.
+    nothing, like a null or empty one. Null and empty documents are clean. Every row is judged by
+    its own text, also if its id is null or repeated; a null ``item_id`` leaks but is not listed.
     """
 
     def __init__(
         self, documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
     ) -> None:
-        self._documents = documents.select(F.struct("*").alias("document"), identity().alias("owner"))
+        self._documents = documents.select(
+            F.struct("*").alias("document"), identity().alias("owner")
+        )
         item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("owner")
         known = _windows(benchmark.select(item, "text").distinct(), window)
         texts = self._documents.select("owner", "document.text")

@@ -1,4 +1,4 @@
-"""Telling documents apart, drawing repeatable random numbers for them, and sampling their labels."""
+"""Keys, repeatable random numbers and label samples for documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

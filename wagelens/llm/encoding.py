@@ -17,7 +17,7 @@ _MEMO_BYTES = 80 * 2**20
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space between a-z and a full stop or comma, so that the word need not be learned thrice."""
+    """Put a space between a-z and a full stop or comma, so that fewer words are distinct."""
     data, bounds = utf8_bytes(texts)
     is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
     stops = np.flatnonzero(is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))) + 1
@@ -49,7 +49,8 @@ class Encoder:
         self._by_word = by_word
         tokens, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[n for token, n in tokens.items() if suffix and token.endswith(suffix)]] = True
+        if suffix:
+            self._ends_word[[n for token, n in tokens.items() if token.endswith(suffix)]] = True
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         # Spark already runs a task per core.
@@ -81,7 +82,8 @@ class Encoder:
         _, memo = self._tokenizer_and_memo.value
         remembered = pa.Table.from_batches(memo, pa.schema({"word": vocabulary.type, "ids": _IDS}))
         places = pc.index_in(remembered["word"], vocabulary)
-        known, known_ids = places.drop_null().to_numpy(), remembered["ids"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        known_ids = remembered["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(vocabulary)), known)
         new_words = vocabulary.take(new)
         new_ids = self._encode_new(new_words)

@@ -1,9 +1,9 @@
 """Fuzzy keys for 23-bit words from the binary Golay code.
 
-The code is perfect: every word is within three bits of exactly one of its 4,096 codewords. Two words
-at most two bits apart are both within one bit of some third word, and so within four bits of the
-codeword that it decodes to. Giving a word the indices of all codewords within four bits, of which
-there are one or six, therefore gives any two such words a key in common.
+The code is perfect: every word is within three bits of exactly one of its 4,096 codewords. Two
+words at most two bits apart are both within one bit of some third word, and so within four bits of
+the codeword that it decodes to. Giving a word the indices of all codewords within four bits, of
+which there are one or six, therefore gives any two such words a key in common.
 """
 
 from itertools import combinations

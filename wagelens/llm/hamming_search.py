@@ -3,7 +3,8 @@
 See Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR 2012).
 Codes are cut into m segments and indexed under each. Step r joins the index to the segment values
 that are exactly r bits from a query's. Any code that is still unseen differs by more than r bits in
-every segment, so all distances below m(r + 1) are covered. A query stops once its k-th is among them.
+every segment, so all distances below m(r + 1) are covered. A query stops once its k-th is among
+them.
 
 Equal codes are indexed and searched once, and crowded buckets are salted.
 """
@@ -105,9 +106,10 @@ class _MultiIndex:
         return rows.join(self._crowded, "bucket", "left").fillna({"pieces": 1})
 
     def first_seen_at(self, radius: int, searches: DataFrame) -> DataFrame:
-        """Each ``query``'s hits, no further than its ``bound``, that no smaller radius has found."""
+        """Each ``query``'s hits within its ``bound`` that no smaller radius has found."""
         flipped, last = F.col("flipped"), F.col("width") - 1
-        probes = searches.select("query", "bound", self._buckets("query"), F.lit(-1).alias("flipped"))
+        probes = searches.select("query", "bound", self._buckets("query"))
+        probes = probes.withColumn("flipped", F.lit(-1))
         for _ in range(radius):
             probes = (
                 probes.where(flipped < last)
@@ -169,7 +171,7 @@ def nearest_codes(
     finally:
         index.entries.unpersist()
 
-    answers = reduce(lambda a, b: a.union(b), finished).join(queries.groupBy("query").count(), "query")
+    answers = reduce(DataFrame.union, finished).join(queries.groupBy("query").count(), "query")
     return (
         join_summary(queries, answers, ["query"], "count", spread_by="query_id")
         .select("query_id", F.posexplode("hit").alias("place", "hit"))

@@ -50,7 +50,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
         for found in ngrams:
             raw += np.bincount(found, minlength=buckets)
             target += np.bincount(found[in_target], minlength=buckets)
-    yield pa.record_batch({"bucket": np.arange(buckets), "raw": raw, "target": target}).filter(raw > 0)
+    used = np.flatnonzero(raw)
+    yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
 
 def fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
@@ -91,10 +92,11 @@ class ImportanceSample:
     ``labels`` has ``doc_id`` and a ``label`` that is true or 1 for good documents. At most
     ``max_labels`` of them are used; the raw model and the ranking cover every document. The good
     documents in one half of the labels are the target. Unless ``size`` gives k, the other half sets
-    it, at the rank that best parts its good documents from its bad ones. With no bad ones, all stay.
+    it, at the rank that best parts its good documents from its bad ones. With no bad ones, all
+    stay.
 
-    Null and blank texts have log weight zero. A row without an id is ranked like any other. Repeated
-    rows tie, and a tie at rank k is selected whole. Texts are scanned but never shuffled.
+    Null and blank texts have log weight zero. A row without an id is ranked like any other.
+    Repeated rows tie, and a tie at rank k is selected whole. Texts are scanned but never shuffled.
     """
 
     def __init__(
@@ -122,9 +124,9 @@ class ImportanceSample:
         self._keys = scratch_table(self._with_texts.select("doc_id", "log_weight", "key"))
 
         if size is None:
-            examples = self._keys.join(labelled, "doc_id").where(sets_size).groupBy("doc_id", "label")
-            cut = _best_cut(examples.agg(F.max("key").alias("key")).toArrow())
-            size = self._keys.where(F.col("key") > cut).count()
+            examples = self._keys.join(labelled, "doc_id").where(sets_size)
+            examples = examples.groupBy("doc_id", "label").agg(F.max("key").alias("key"))
+            size = self._keys.where(F.col("key") > _best_cut(examples.toArrow())).count()
         self.size = size
         descending = self._keys.withColumn("order", -F.col("key"))
         ranked = total_before(descending, ["order", "doc_id"], F.lit(1), "ahead")
@@ -133,7 +135,7 @@ class ImportanceSample:
         self._is_selected = F.lit(False) if lowest is None else F.col("key") >= lowest
 
     def ranking(self) -> DataFrame:
-        """Per input row: ``log_weight``, the noisy ``key``, its ``rank`` and whether ``selected``."""
+        """Per input row: ``log_weight``, the noisy ``key``, its ``rank`` and ``selected``."""
         return self._ranked.withColumn("selected", self._is_selected)
 
     def documents(self) -> DataFrame:

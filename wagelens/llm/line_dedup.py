@@ -1,13 +1,14 @@
 """Removing lines that repeat an earlier line, exactly or but for one edit.
 
-See Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries" (2007). Two lines are one
-edit apart just if deleting the word at some place from the longer one, or from both, makes them
+See Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries" (2007). Two lines are
+one edit apart just if deleting the word at some place from the longer one, or from both, makes them
 equal. Each line emits a hashed key per variant and place, equal keys are joined, the edit distance
 is verified on the texts, and the later line goes.
 
-Most lines have no neighbour, so the same join is first made with a whole half deleted instead of one
-word. That takes four keys per line and misses nothing, and only the halves that match are expanded.
-All lines under one key are within an edit of each other, so each is paired only with the one before.
+Most lines have no neighbour, so the same join is first made with a whole half deleted instead of
+one word. That takes four keys per line and misses nothing, and only the halves that match are
+expanded. All lines under one key are within an edit of each other, so each is paired only with the
+one before.
 """
 
 from collections.abc import Iterator, Sequence
@@ -41,7 +42,7 @@ class _Variants:
         self._hash = RollingHash(hash_strings(words.vocabulary)[words.codes])
 
     def half(self, line: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The ``size`` of the longer line of a pair, and the ``start`` and ``stop`` of a half of it."""
+        """The size of the longer line of a pair, and the start and stop of a half of it."""
         size, second = self.sizes[line] + number // 2, number % 2
         return size, size * second // 2, size * (second + 1) // 2
 
@@ -89,7 +90,7 @@ def _delete_each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each sorted row with the one before, leaving half a pair open at either end of the task."""
+    """Pair each sorted row with the one before, leaving a pair open at either end of the task."""
 
     def pairs(rows: pa.RecordBatch, earlier: Sequence, later: Sequence) -> pa.RecordBatch:
         earlier, later = pa.array(earlier, pa.int64()), pa.array(later, pa.int64())
@@ -125,9 +126,10 @@ def successive_members(rows: DataFrame) -> DataFrame:
     member = dict(rows.dtypes)["member"]
     pairs = in_order.mapInArrow(_pair_up, f"key long, earlier {member}, later {member}")
     earlier, later = F.col("earlier"), F.col("later")
-    unless_open = F.when(earlier.isNotNull(), later)
-    ends = Window.partitionBy("key", unless_open).orderBy(F.coalesce(earlier, later), later.isNull())
-    return pairs.select(F.coalesce(earlier, F.lag(earlier).over(ends)).alias("earlier"), later).dropna()
+    # The open ends of a key share a window, and each whole pair has one to itself.
+    ends = Window.partitionBy("key", F.when(earlier.isNotNull(), later))
+    end_before = F.lag(earlier).over(ends.orderBy(F.coalesce(earlier, later), later.isNull()))
+    return pairs.select(F.coalesce(earlier, end_before).alias("earlier"), later).dropna()
 
 
 def within_one_edit(left: Sequence, right: Sequence) -> bool:
@@ -190,9 +192,9 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame
     its result. Different texts with one id are ordered by a hash. Rows without an id have no place
     in the order and are returned unchanged. The texts are shuffled once.
     """
-    doc_id = F.col("doc_id")
-    # Both joins to these share one shuffle only while their plans are equal. An alias would part them.
-    texts = documents.where(doc_id.isNotNull()).select(doc_id, F.hash("text").alias("version"), "text")
+    doc_id, version = F.col("doc_id"), F.hash("text").alias("version")
+    # All joins to the texts share one shuffle, as long as no alias of the id sets them apart.
+    texts = documents.where(doc_id.isNotNull()).select(doc_id, version, "text")
     described = texts.withColumn("doc_id", doc_id.cast("long")).mapInArrow(
         partial(_describe_lines, min_words=max(min_words, 2)),
         f"digest binary, place {_PLACE}, keys array<long>",

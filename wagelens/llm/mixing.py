@@ -156,8 +156,8 @@ class Mixture:
     words, and none supplies more than ``max_copies`` times its own.
 
     The null source is a source like any other. Null and blank texts have size zero and get only the
-    whole copies. Draws depend on id, text and ``seed`` alone, so reruns agree, and repeated rows tie
-    and are taken equally often.
+    whole copies. Draws depend on id, text and ``seed`` alone, so reruns agree, and repeated rows
+    tie and are taken equally often.
     """
 
     def __init__(
@@ -196,7 +196,7 @@ class Mixture:
         return planned.withColumn("copies", (F.col("whole") + is_drawn.cast("int")).cast("int"))
 
     def allotment(self) -> DataFrame:
-        """Per input row: its size, its source's size and target, and the words ``taken`` from it."""
+        """Per input row: its size, its source's size and target, and the words ``taken``."""
         return self._with_copies(self._measured).select(
             "doc_id",
             "size",

@@ -57,7 +57,7 @@ def encode_documents(
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding, the ten of all whose signs differ from it in the fewest places."""
+    """For every hundredth embedding, the ten whose signs differ from its own in fewest places."""
     embeddings = read_table(spark, data_dir, "embeddings")
     bits = embeddings.agg(F.max(F.array_size("embedding"))).first()[0] or 1
     code = sign_code(F.col("embedding"), bits)
@@ -66,7 +66,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a weighted mix, half as large again as the corpus, takes from each document."""
+    """The words that a weighted mix of 1.5 times the corpus takes from each document."""
     return mix_sources(read_table(spark, data_dir, "documents")).allotment()
 
 
@@ -87,17 +87,19 @@ def token_checksums(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans. A fifth of the labels is held out of training."""
+    """Each document's toxicity and offending spans. A fifth of the labels is held out."""
     documents = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scores = fit_toxicity(documents, labels.where(~held_out)).score(documents)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_words", "spans")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "toxic_words", "spans"
+    )
 
 
 def _listed(spans: Column) -> Column:
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(texts, ",")
 
 
@@ -106,7 +108,7 @@ def _of_kind(*kinds: str) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern matches."""
+    """Each document's secrets as ``kind:start:end``, with a summary of the pattern matches."""
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
@@ -128,5 +130,5 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, word for word or with its slots refilled."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return BenchmarkLeaks(documents, benchmark).report()
+    documents = read_table(spark, data_dir, "documents")
+    return BenchmarkLeaks(documents, read_table(spark, data_dir, "benchmark")).report()

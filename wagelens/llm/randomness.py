@@ -67,5 +67,6 @@ def battery(value: str) -> tuple[str, float]:
     encoding = infer_encoding(value)
     alphabet = ALPHABETS[encoding]
     symbols = list(map(alphabet.index, value))
-    found = sorted(test(symbols, len(alphabet)) for test in (uniformity_test, runs_test, serial_test))
+    tests = (uniformity_test, runs_test, serial_test)
+    found = sorted(test(symbols, len(alphabet)) for test in tests)
     return encoding, min(len(found) * p / rank for rank, p in enumerate(found, 1))

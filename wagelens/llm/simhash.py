@@ -173,17 +173,16 @@ def link_fingerprints(
 class NearCopies:
     """The groups of documents that chains of close fingerprints connect.
 
-    A group is named after its least ``doc_id``. Rows without an id join groups like any other, and a
-    group of only such rows has a null name. Texts without words have equal fingerprints.
+    A group is named after its least ``doc_id``. Rows without an id join groups like any other, and
+    a group of only such rows has a null name. Texts without words have equal fingerprints.
     """
 
     def __init__(
         self, documents: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE
     ) -> None:
         self._documents = documents
-        self._prints = scratch_table(
-            documents.select(identity().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
-        )
+        prints = documents.select(identity(), fingerprint(shingle_words))
+        self._prints = scratch_table(prints.toDF("key", "fingerprint"))
         first = F.min("key").alias("first")
         distinct = scratch_table(
             self._prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))

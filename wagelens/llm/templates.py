@@ -39,7 +39,7 @@ class Reading:
     values: np.ndarray
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window of ``size`` tokens starts, and a hash in which slots show only their kind.
+        """Each window's start, and a hash of its ``size`` tokens that has only kinds for slots.
 
         A window that is mostly slots fits any table of figures or list of names, and is left out.
         """

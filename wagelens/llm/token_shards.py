@@ -2,8 +2,8 @@
 
 A shard is one Zstandard-compressed Parquet file with a single row: a wavelet matrix of its tokens,
 and the ids and lengths of its documents. Spark's writer commits the files, so they may be on any
-file system and a retried task leaves no duplicate. ``part`` numbers the task that wrote a shard, and
-``offset`` counts the tokens that the task wrote before it.
+file system and a retried task leaves no duplicate. ``part`` numbers the task that wrote a shard,
+and ``offset`` counts the tokens that the task wrote before it.
 """
 
 import zlib

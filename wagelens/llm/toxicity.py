@@ -25,7 +25,7 @@ from wagelens.workspace import scratch_table
 _MIN_HASHES, _SHINGLE_WORDS = 4, 5
 # A cue is this many times as common in toxic documents, with at least this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 10.0, 7.0
-# Smaller marginals are background, which would add up to a toxic word in any text that is long enough.
+# Smaller marginals are background, which would add up to a toxic word in any very long text.
 _LEAST_MARGINAL = 0.005
 
 
@@ -50,7 +50,8 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, per_class: int) ->
     chosen = toxic.union(clean).groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = scratch_table(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-    hashed = examples.select("doc_id", F.explode(map_texts(_min_hashes, "array<long>")).alias("hash"))
+    min_hashes = map_texts(_min_hashes, "array<long>")
+    hashed = examples.select("doc_id", F.explode(min_hashes).alias("hash"))
     first = F.min("doc_id").over(Window.partitionBy("hash"))
     copies = hashed.withColumn("first", first).where("doc_id > first").select("doc_id")
     return scratch_table(examples.join(F.broadcast(copies), "doc_id", "left_anti"))
@@ -76,7 +77,7 @@ def _cue_spans(texts: pa.Array, cues: pa.Array) -> pa.Array:
 
 
 def derive_spans(examples: DataFrame) -> DataFrame:
-    """Add ``spans`` to a bounded sample of ``text`` whose boolean ``label`` is all that is known."""
+    """Add ``spans`` to a bounded sample of ``text`` that has only a boolean ``label``."""
     sizes = dict(examples.groupBy("label").count().collect())
     toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
     counts = examples.mapInArrow(_count_documents, "word string, toxic long, clean long")
@@ -146,14 +147,15 @@ class ToxicityModel:
         terms = zip(self.coefficients, _score_inputs(), strict=True)
         chance = 1 / (1 + F.exp(-sum(coefficient * value for coefficient, value in terms)))
         score = F.when(F.col("words") > 0, chance).otherwise(0.0).alias("score")
-        return _assessed(documents, self.tagger, "doc_id").select("doc_id", score, "toxic_words", "spans")
+        assessed = _assessed(documents, self.tagger, "doc_id")
+        return assessed.select("doc_id", score, "toxic_words", "spans")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), using at most ``per_class`` documents of each.
 
-    Null labels are ignored, an id that is labelled both ways is toxic, and one with several texts is
-    represented by one of them. Without toxic examples, no word is tagged.
+    Null labels are ignored, an id that is labelled both ways is toxic, and one with several texts
+    is represented by one of them. Without toxic examples, no word is tagged.
     """
     labels = labels.select("doc_id", F.col("label").cast("boolean")).dropna()
     examples = _sample_examples(documents, labels, per_class)

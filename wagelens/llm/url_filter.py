@@ -1,8 +1,9 @@
 """Allowing and blocking pages by rules on their host and path, without joining pages to rules.
 
-A URL is spelled out as every ``host suffix + path prefix`` that a rule could equal. Those keys, over
-all pages, are the universe of a Bloom filter cascade that holds the rules, so the verdict is an
-exact per-row expression. Pages are never shuffled, and a host with very many pages costs no more.
+A URL is spelled out as every ``host suffix + path prefix`` that a rule could equal. Those keys,
+over all pages, are the universe of a Bloom filter cascade that holds the rules, so the verdict is
+an exact per-row expression. Pages are never shuffled, and a host with very many pages costs no
+more.
 """
 
 import math
@@ -70,7 +71,7 @@ def judge_urls(
     unlisted: str = "allow",
     rules_per_pass: int = 1_000_000,
 ) -> DataFrame:
-    """Return the columns ``keep`` of each page with its ``host``, ``path``, ``rule`` and ``verdict``.
+    """The columns ``keep`` of each page with its ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path
     goes on up to ``?`` or ``#``. Both are empty if ``url`` is null or has no ``://``.
@@ -80,7 +81,8 @@ def judge_urls(
     ones a block. Rules without a host or a verdict of allow or block are ignored. A page that no
     rule fits has a null rule and the verdict ``unlisted``. Repeated pages are each judged.
 
-    A cascade is part of the plan, so a list of over ``rules_per_pass`` is applied in several passes.
+    A cascade is part of the plan, so a list of over ``rules_per_pass`` is applied in several
+    passes.
     """
     url = F.coalesce("url", F.lit(""))
     urls = pages.select(

@@ -1,8 +1,9 @@
 """The wavelet matrix: a sequence stored as bit planes that answer access, rank and select.
 
 See Claude, Navarro and Ordóñez, "The wavelet matrix" (Information Systems, 2015). Plane 0 holds the
-top bit of every symbol. The symbols are then stably reordered, zeros before ones, and the next plane
-holds their next bit. After the last plane, equal symbols lie side by side in their original order.
+top bit of every symbol. The symbols are then stably reordered, zeros before ones, and the next
+plane holds their next bit. After the last plane, equal symbols lie side by side in their original
+order.
 """
 
 import numpy as np
@@ -97,7 +98,7 @@ class WaveletMatrix:
         return self.alphabet[symbols]
 
     def _run(self, token: int, start: int, stop: int) -> range:
-        """Where the occurrences of ``token`` from ``start`` to ``stop`` lie after the last plane."""
+        """Where a token's occurrences from ``start`` to ``stop`` lie after the last plane."""
         found = np.flatnonzero(self.alphabet == token)
         if len(found) == 0:
             return range(0)
