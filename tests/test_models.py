@@ -109,7 +109,8 @@ def test_the_network_is_the_same_in_one_shard_or_many_and_with_any_held_out_text
 
 
 def test_the_estimator_of_missing_salaries_converges(spark):
-    fitted = TrainingSet.of(curated_postings(spark, sample_dir("sf0.001"))).fit(GENERALIZING_LEARNER)
+    training = TrainingSet.of(curated_postings(spark, sample_dir("sf0.001")))
+    fitted = training.fit(GENERALIZING_LEARNER)
     assert fitted.summary.totalIterations < GENERALIZING_LEARNER.max_iterations
 
 

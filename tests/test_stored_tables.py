@@ -48,7 +48,7 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_table(spark.range(2), path)
     with pytest.raises(Exception, match="executor lost"):
-        replace_table(spark.range(1).select(F.raise_error(F.lit("executor lost")).cast("long")), path)
+        replace_table(spark.sql("SELECT bigint(raise_error('executor lost')) AS id"), path)
     assert tuples(spark.read.parquet(path)) == [(0,), (1,)]
 
 

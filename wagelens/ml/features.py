@@ -25,8 +25,10 @@ def tokenizer(attributes: Sequence[str] = ()) -> SQLTransformer:
     """
     words = tokens_sql("description")
     if attributes:
-        buckets = (f"pmod(xxhash64('{name}', `{name}`), {_ATTRIBUTE_BUCKETS})" for name in attributes)
-        extra = ", ".join(f"concat('attribute ', {bucket})" for bucket in buckets)
+        extra = ", ".join(
+            f"concat('attribute ', pmod(xxhash64('{name}', `{name}`), {_ATTRIBUTE_BUCKETS}))"
+            for name in attributes
+        )
         words = f"concat({words}, array({extra}))"
     return SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__")
 

@@ -54,7 +54,7 @@ def match_by_embedding(
     curated: DataFrame,
     resumes: DataFrame,
     count: int = 10,
-    dimensions: int = 32,
+    dimensions: int = 48,
     passes: int = 5,
     seed: int = 0,
 ) -> DataFrame:
@@ -65,5 +65,5 @@ def match_by_embedding(
     candidates = _candidates(curated)
     values = embed("text", fit_word_vectors(candidates, dimensions, passes, seed)).alias("values")
     axes = F.sequence(F.lit(1), F.lit(dimensions)).alias("axes")
-    seekers, described = (texts.select("id", axes, values) for texts in (_seekers(resumes), candidates))
-    return _as_matches(nearest(seekers, described, count))
+    seekers = _seekers(resumes).select("id", axes, values)
+    return _as_matches(nearest(seekers, candidates.select("id", axes, values), count))

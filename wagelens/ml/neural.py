@@ -1,8 +1,8 @@
 """A neural salary regressor, trained on the exact gradient over all training postings.
 
-In each pass the tasks compute the gradient of their own examples, Spark adds those up, and Adam takes
-one step (Kingma and Ba, ICLR 2015). The model therefore does not depend on how the examples are
-divided. The only thing broadcast is the weight matrix, which the vocabulary bounds.
+In each pass the tasks compute the gradient of their own examples, Spark adds those up, and Adam
+takes one step (Kingma and Ba, ICLR 2015). The model therefore does not depend on how the examples
+are divided. The only thing broadcast is the weight matrix, which the vocabulary bounds.
 """
 
 from dataclasses import dataclass

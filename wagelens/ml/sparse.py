@@ -40,9 +40,11 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_over_blocks(
-    blocks: DataFrame, compute: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], model: np.ndarray
+    blocks: DataFrame,
+    compute: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
+    model: np.ndarray,
 ) -> np.ndarray:
-    """The sum of ``compute(model, block)``, a matrix of the model's shape, over all packed blocks."""
+    """The sum of ``compute(model, block)``, a matrix of the model's shape, over all blocks."""
     shared = blocks.sparkSession.sparkContext.broadcast(model)
     names = [f"column_{number}" for number in range(model.shape[1])]
 
@@ -72,12 +74,12 @@ class TermBatch:
 
     def times(self, matrix: np.ndarray, values: np.ndarray | float) -> np.ndarray:
         """These rows, with ``values`` as their entries, times a matrix that has a row per term."""
-        sums = [np.bincount(self.rows, values * column[self.terms], self.size) for column in matrix.T]
+        sums = [np.bincount(self.rows, values * part[self.terms], self.size) for part in matrix.T]
         return np.column_stack(sums).astype(float, copy=False)
 
     def transposed_times(self, matrix: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
         """For each of ``width`` terms, the sum of ``values`` times the matrix rows that have it."""
-        sums = [np.bincount(self.terms, values * column[self.rows], width) for column in matrix.T]
+        sums = [np.bincount(self.terms, values * part[self.rows], width) for part in matrix.T]
         return np.array(sums, float).T
 
     def columns(self, wanted: np.ndarray) -> np.ndarray:

@@ -50,7 +50,8 @@ def _name_by_description(recognized: DataFrame, others: DataFrame) -> DataFrame:
     uses = checkpoint(recognized.select(_TITLE, term).groupBy("term", _TITLE).count())
     per_term = uses.groupBy("term").agg(F.sum("count").alias("uses"), F.count("*").alias("titles"))
     share = F.col("count") / (F.col("uses") + 1)
-    telling = join_summary(uses, per_term, ["term"], "titles", _TITLE).where(share >= _TELLING_SHARE)
+    shares = join_summary(uses, per_term, ["term"], "titles", spread_by=_TITLE)
+    telling = shares.where(share >= _TELLING_SHARE)
     usual = recognized.groupBy(_TITLE).agg((F.count("*") / recognized.count()).alias("usual"))
     vote = (share * F.log(share / F.col("usual"))).alias("vote")
     votes = (

@@ -212,12 +212,12 @@ class RandomForest:
 class BoostedTrees:
     """Trees that each fit the squared-error residuals of those before them.
 
-    A fit takes ``trees * depth`` passes, so the defaults take few but long steps.
+    A fit takes ``trees * depth`` passes.
     """
 
-    trees: int = 6
+    trees: int = 20
     depth: int = 4
-    step_size: float = 0.7
+    step_size: float = 0.5
     term_share: float = 1.0
     seed: int = 0
 

@@ -19,7 +19,7 @@ def id_from_path(label: str) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Per id in a folder: the ``file_bytes`` of its files and when they were last ``modified_at``."""
+    """Per id in a folder: the ``file_bytes`` of its files and their last ``modified_at``."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return files.groupBy(id_from_path(label)).agg(
         F.sum("length").alias("file_bytes"),

@@ -39,5 +39,6 @@ class DayStore:
         folders = [f"{self._path}/{name}" for name in stored & {f"day={day}" for day in days}]
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        rows = reader.parquet(*folders)
         return rows.where(F.col("batch_no") < before_batch).select(*self._schema.names)

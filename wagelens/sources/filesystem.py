@@ -52,7 +52,7 @@ class StoragePath:
         self._files.deleteOnExit(self._path)
 
     def remove_folder(self) -> None:
-        """Remove a folder with all that it holds. Only for folders that the caller has just made."""
+        """Remove a folder with all that it holds. Only for folders that the caller has made."""
         self._files.delete(self._path, True)
 
     def rename_to(self, target: "StoragePath") -> None:

@@ -81,7 +81,7 @@ def section_start(lines_per_section: int = LINES_PER_SECTION) -> Column:
 def write_landing(
     lines: DataFrame, folder: str, lines_per_section: int = LINES_PER_SECTION
 ) -> None:
-    """Add ``line_text`` to a landing folder, in order of ``line_no``, under new ``file_id`` values."""
+    """Add ``line_text`` to a landing folder, by ``line_no``. Each ``file_id`` must be new."""
     start = section_start(lines_per_section)
     section = F.concat_ws("-from-", "file_id", F.when(start != 1, start))
     # The cost is per file, not per byte, so adaptive execution must not merge these partitions.

@@ -43,7 +43,7 @@ class RawTable(BatchTable):
         return self.handled_files().join(stored, "file_id", "left").fillna(0, ["raw_rows"])
 
     def reserve_ids(self, count: int) -> tuple[int, DataFrame]:
-        """The first of ``count`` unused ids in a row, and what is left of the range that holds them.
+        """The first of ``count`` unused ids in a row, and the rest of their free range.
 
         Publishing the rest as the side table ``free_ids`` saves the next load from searching.
         """
@@ -62,7 +62,7 @@ class RawTable(BatchTable):
             return 0, _GREATEST_ID
         firsts = [-_GREATEST_ID, *(block.greatest + 1 for block in used)]
         lasts = [*(block.least - 1 for block in used), _GREATEST_ID]
-        gaps = [(first, last) for first, last in zip(firsts, lasts, strict=True) if last - first >= count]
+        gaps = [gap for gap in zip(firsts, lasts, strict=True) if gap[1] - gap[0] >= count]
         if not gaps:
             raise ValueError(f"{self.path} has no room for {count} more posting ids in a row")
         return max(gaps, key=lambda gap: (gap[1] == _GREATEST_ID, gap[1] - gap[0]))
