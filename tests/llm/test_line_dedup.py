@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, sample_rows, table, words_of
 from tests.support import sample_dir, tuples
-from wagelens.llm.line_dedup import remove_repeated_lines, successive_members, within_one_edit
+from wagelens.llm.line_dedup import (
+    ONE_EDIT,
+    EditBound,
+    remove_repeated_lines,
+    successive_members,
+    within_one_edit,
+)
 from wagelens.llm.queries import deduplicated_lines
 
 
@@ -22,18 +28,25 @@ def edit_distance(left, right):
     return row[-1]
 
 
-def brute_force(rows, min_words=8):
+def is_within(bound, left, right):
+    if len(left[1]) >= bound.min_words and len(right[1]) >= bound.min_words:
+        left, right = left[1], right[1]
+    elif all(len(w) < bound.min_words and len(c) >= bound.min_characters for c, w in (left, right)):
+        left, right = left[0], right[0]
+    else:
+        return False
+    could_be = abs(len(left) - len(right)) <= 1 and len(set(left) ^ set(right)) <= 2
+    return could_be and edit_distance(left, right) <= 1
+
+
+def brute_force(rows, bound=ONE_EDIT):
     seen = {}
     for doc_id, text in sorted(rows):
         kept, removed, near = [], [], 0
         for number, line in enumerate(text.split("\n")):
             content, words = line.strip(" \t\r\x0b\x0c"), words_of(line)
             is_near = content not in seen and any(
-                min(len(words), len(other)) >= min_words
-                and abs(len(words) - len(other)) <= 1
-                and len(set(words) ^ set(other)) <= 2
-                and edit_distance(words, other) <= 1
-                for other in seen.values()
+                is_within(bound, (content, words), other) for other in seen.items()
             )
             if content and (content in seen or is_near):
                 removed.append(number)
@@ -66,8 +79,10 @@ def test_dense_neighbourhoods_and_a_hot_template(spark, at_scale):
         return draw.choice([" ", "  "]).join(draw.choices("abcé", k=draw.randint(0, 8))) + "\r"
 
     rows = [(n, "\n".join(line() for _ in range(draw.randint(1, 9)))) for n in range(200)]
-    cleaned = remove_repeated_lines(documents(spark, rows), min_words=4)
-    assert tuples(cleaned) == list(brute_force(rows, min_words=4))
+    rows += [(200, "版权所有保留一切权利\n版权所有，保留一切权利\n版权所有保留全部权利")]
+    bound = EditBound(min_words=4, min_characters=5)
+    cleaned = remove_repeated_lines(documents(spark, rows), bound)
+    assert tuples(cleaned) == list(brute_force(rows, bound))
 
 
 def test_odd_rows(spark):

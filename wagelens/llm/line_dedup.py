@@ -11,7 +11,9 @@ expanded. All lines under one key are within an edit of each other, so each is p
 one before.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
@@ -33,6 +35,43 @@ _HALVES = 4
 _SPACES = " \t\x0b\x0c\r"
 
 
+@dataclass(frozen=True)
+class EditBound:
+    """What one edit is: a replaced, added or missing word, or in a short line a character.
+
+    One word is too much of the meaning of a line with fewer than ``min_words``. Such lines, which
+    include those in scripts without spaces, are compared with each other by character. If they also
+    have fewer than ``min_characters``, they allow no edit at all.
+    """
+
+    min_words: int = 8
+    min_characters: int = 16
+
+    def as_words(self, lines: pa.Array) -> pa.Array:
+        """The lines with a word for each unit of editing. A spelled-out character gets a mark."""
+        lines = pc.ascii_trim_whitespace(lines)
+        enough_words = f"^([^{_SPACES}]+[{_SPACES}]+){{{self.min_words - 1}}}"
+        is_short = pc.invert(pc.match_substring_regex(lines, enough_words))
+        short = lines.filter(is_short)
+        short = pc.if_else(pc.less(pc.utf8_length(short), self.min_characters), "", short)
+        spelled_out = pc.replace_substring_regex(short, ".", "\x01\\0 ")
+        return pc.replace_with_mask(lines, is_short, spelled_out)
+
+    def holds(self, left: pa.Array, right: pa.Array) -> pa.Array:
+        left, right = (self.as_words(side).cast(pa.binary()).to_pylist() for side in (left, right))
+        verdicts = map(within_one_edit, map(bytes.split, left), map(bytes.split, right))
+        return pa.array(verdicts, pa.bool_())
+
+
+ONE_EDIT = EditBound()
+
+
+def within_one_edit(left: Sequence, right: Sequence) -> bool:
+    shorter, longer = sorted((left, right), key=len)
+    alike = sum(takewhile(bool, map(operator.eq, shorter, longer)))
+    return longer[alike + 1 :] == shorter[alike + (len(shorter) == len(longer)) :]
+
+
 class _Variants:
     """Hashes of lines with a stretch of words deleted."""
 
@@ -56,15 +95,17 @@ class _Variants:
         return (scramble(head + size.astype(np.uint64)) + tail).view(np.int64)
 
 
-def _describe_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _describe_lines(
+    bound: EditBound, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         split = pc.split_pattern(chunk["text"].fill_null(""), "\n")
         row, line_no = unfold(pc.list_value_length(split).to_numpy())
         lines = pc.ascii_trim_whitespace(split.flatten())
         filled = np.flatnonzero(pc.binary_length(lines))
         lines, owners = lines.take(filled), chunk.select(_DOCUMENT).take(row[filled])
-        variants = _Variants(lines)
-        halves = np.where(variants.sizes >= min_words, _HALVES, 0)
+        variants = _Variants(bound.as_words(lines))
+        halves = np.where(variants.sizes > 0, _HALVES, 0)
         line, number = unfold(halves)
         keys = variants.keys(line, *variants.half(line, number))
         contents = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -78,9 +119,11 @@ def _describe_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
         )
 
 
-def _delete_each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delete_each_word(
+    bound: EditBound, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        variants = _Variants(chunk["text"])
+        variants = _Variants(bound.as_words(chunk["text"]))
         line, _ = unfold(pc.list_value_length(chunk["halves"]).to_numpy())
         size, start, stop = variants.half(line, chunk["halves"].flatten().to_numpy())
         half, step = unfold(stop - start)
@@ -132,18 +175,7 @@ def successive_members(rows: DataFrame) -> DataFrame:
     return pairs.select(F.coalesce(earlier, end_before).alias("earlier"), later).dropna()
 
 
-def within_one_edit(left: Sequence, right: Sequence) -> bool:
-    shorter, longer = sorted((left, right), key=len)
-    alike = sum(takewhile(bool, (a == b for a, b in zip(shorter, longer, strict=False))))
-    return longer[alike + 1 :] == shorter[alike + (len(shorter) == len(longer)) :]
-
-
-def _are_close(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-    return pa.array([within_one_edit(a.encode().split(), b.encode().split()) for a, b in pairs])
-
-
-def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_repeats(texts: DataFrame, distinct: DataFrame, bound: EditBound) -> DataFrame:
     """The ``place`` of every distinct line that is within an edit of an earlier one."""
     halves = distinct.select("place", F.posexplode("keys").alias("half", "key"))
     matched = successive_members(halves.select("key", F.struct("place.*", "half").alias("member")))
@@ -167,26 +199,29 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(*_DOCUMENT, fetched)
         .select(F.struct(*_DOCUMENT, "line_no").cast(_PLACE).alias("place"), "text", "halves")
     )
-    variants = lines.mapInArrow(_delete_each_word, f"key long, member {_PLACE}")
+    variants = lines.mapInArrow(partial(_delete_each_word, bound), f"key long, member {_PLACE}")
     pairs = successive_members(variants).distinct()
     for end in ("earlier", "later"):
         pairs = pairs.join(lines.select("place", "text").toDF(end, f"{end}_text"), end)
-    is_verified = F.arrow_udf(_are_close, "boolean")("earlier_text", "later_text")
-    return pairs.where(is_verified).select(F.col("later").alias("place"))
+
+    @F.arrow_udf("boolean")
+    def is_close(left: pa.Array, right: pa.Array) -> pa.Array:
+        return bound.holds(left, right)
+
+    return pairs.where(is_close("earlier_text", "later_text")).select(F.col("later").alias("place"))
 
 
 def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
     return lines.select("place.*").groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias(name))
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, bound: EditBound = ONE_EDIT) -> DataFrame:
     """Per input row: ``doc_id``, the remaining ``text``, and which lines were removed.
 
     Lines end at line feeds and are ordered by ``doc_id`` and line number. A line goes if an earlier
-    one, kept or not, is the same apart from white space at its ends. It also goes if both have at
-    least ``min_words`` words and differ by one replaced, added or missing word; in a shorter line
-    one word is too much of the meaning. ``removed_lines`` lists all their numbers, from zero, and
-    ``n_near`` counts the second kind.
+    one, kept or not, is the same apart from white space at its ends. It also goes if an earlier
+    one is within ``bound``. ``removed_lines`` lists all their numbers, from zero, and ``n_near``
+    counts the second kind.
 
     Blank lines stay, and a null text stays null. Repeated rows count as one document, and each gets
     its result. Different texts with one id are ordered by a hash. Rows without an id have no place
@@ -196,12 +231,11 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame
     # All joins to the texts share one shuffle, as long as no alias of the id sets them apart.
     texts = documents.where(doc_id.isNotNull()).select(doc_id, version, "text")
     described = texts.withColumn("doc_id", doc_id.cast("long")).mapInArrow(
-        partial(_describe_lines, min_words=max(min_words, 2)),
-        f"digest binary, place {_PLACE}, keys array<long>",
+        partial(_describe_lines, bound), f"digest binary, place {_PLACE}, keys array<long>"
     )
     earliest = F.min(F.struct("place", "keys")).alias("earliest")
     distinct = scratch_table(described.groupBy("digest").agg(earliest).select("earliest.*"))
-    near_repeats = _near_repeats(texts, distinct)
+    near_repeats = _near_repeats(texts, distinct, bound)
 
     nothing = F.array().cast("array<int>")
     firsts, near = F.coalesce("firsts", nothing), F.coalesce("near", nothing)
