@@ -23,8 +23,9 @@ from wagelens.llm.words import RollingHash, chunks, hash_strings, map_texts, scr
 from wagelens.workspace import scratch_table
 
 _MIN_HASHES, _SHINGLE_WORDS = 4, 5
-# A cue is this many times as common in toxic documents, with at least this log-likelihood ratio.
-_MIN_LIFT, _MIN_EVIDENCE = 10.0, 7.0
+# A cue is this many times as common in toxic documents. Of all words that are used as often as it,
+# only this many are expected to look as toxic by chance.
+_MIN_LIFT, _MAX_FLUKES = 10.0, 0.2
 # Smaller marginals are background, which would add up to a toxic word in any very long text.
 _LEAST_MARGINAL = 0.005
 
@@ -81,14 +82,19 @@ def derive_spans(examples: DataFrame) -> DataFrame:
     sizes = dict(examples.groupBy("label").count().collect())
     toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
     counts = examples.mapInArrow(_count_documents, "word string, toxic long, clean long")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+    toxic, clean, uses = F.col("toxic"), F.col("clean"), F.col("uses")
+    counts = counts.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    counts = scratch_table(counts.withColumn("uses", toxic + clean))
+    # At most one row per example.
+    rivals = F.broadcast(counts.groupBy(uses).agg(F.count("*").alias("rivals")))
 
     def surprise(found: Column, share: float) -> Column:
-        return found * F.zeroifnull(F.log(found / (share * (toxic + clean))))
+        return found * F.zeroifnull(F.log(found / (share * uses)))
 
     is_lifted = toxic / toxic_share >= _MIN_LIFT * clean / (1 - toxic_share)
-    is_proven = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _MIN_EVIDENCE
-    cues = counts.groupBy("word").agg((is_lifted & is_proven).alias("is_cue")).where("is_cue")
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    is_proven = evidence >= F.log(F.col("rivals") / _MAX_FLUKES)
+    cues = counts.where(is_lifted).join(rivals, "uses").where(is_proven)
     spans = map_texts(partial(_cue_spans, cues=cues.toArrow()["word"].combine_chunks()), SPANS)
     return examples.withColumn("spans", F.when(F.col("label"), spans))
 
