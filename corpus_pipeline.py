@@ -4,11 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Its result is written as Parquet before the next one starts, so no stage is computed twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.llm.decontamination import BenchmarkLeaks
 from wagelens.llm.queries import encode_documents, mix_sources, read_table, sample_by_quality
 from wagelens.llm.simhash import NearCopies
+from wagelens.session import build_session
 from wagelens.workspace import scratch_table
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for _, stage in filters:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return scratch_table(finish(spark, docs, sf_dir, output_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds the tables, each as <name>.parquet")
+    parser.add_argument("output", help="folder in which to create tokens/")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output).show()
