@@ -6,7 +6,6 @@ L-BFGS; each task sums the gradient over its own texts.
 """
 
 import math
-from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.llm.lbfgs import minimise
 from wagelens.llm.words import (
     CHUNK_BYTES,
     Words,
@@ -179,39 +179,6 @@ def _sum_losses(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
     yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    start: np.ndarray,
-    curvature: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """L-BFGS with a backtracking line search, scaled by a guess at each weight's ``curvature``."""
-    point, (loss, gradient), history = start, objective(start), deque(maxlen=20)
-    while True:
-        direction, shares = -gradient, []
-        for step, change in reversed(history):
-            shares.append(step @ direction / (step @ change))
-            direction = direction - shares[-1] * change
-        direction = direction / curvature
-        if history:
-            step, change = history[-1]
-            direction *= step @ change / (change @ (change / curvature))
-        for (step, change), share in zip(history, reversed(shares), strict=True):
-            direction = direction + (share - change @ direction / (step @ change)) * step
-
-        while True:
-            promised = -gradient @ direction
-            if not promised > tolerance * max(loss, 1):
-                return point
-            new_loss, new_gradient = objective(point + direction)
-            if new_loss <= loss - 1e-4 * promised:
-                break
-            direction = direction / 2
-        if direction @ (new_gradient - gradient) > 0:
-            history.append((direction, new_gradient - gradient))
-        point, loss, gradient = point + direction, new_loss, new_gradient
-
-
 def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-3) -> SpanTagger:
     """Learn from a stored, bounded sample of ``text`` with its labelled ``spans``.
 
@@ -242,4 +209,4 @@ def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-
             loss, gradient = loss + task.loss, gradient + np.frombuffer(task.gradient)
         return loss, gradient
 
-    return SpanTagger(keys, _minimise(objective, prior, curvature, tolerance))
+    return SpanTagger(keys, minimise(objective, prior, curvature, tolerance))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wagelens.llm.crf import SPANS, SpanTagger, fit_tagger, read_words, spans_of
 from wagelens.llm.documents import sample_labels
+from wagelens.llm.lbfgs import minimise
 from wagelens.llm.words import RollingHash, chunks, hash_strings, map_texts, scramble
 from wagelens.workspace import scratch_table
 
@@ -119,7 +120,7 @@ def _score_inputs() -> list[Column]:
 
 
 def _calibrate(examples: DataFrame, label_counts: dict[bool, int]) -> list[float]:
-    """Ridge logistic regression by Newton steps, with each label weighed up to its true share."""
+    """Ridge logistic regression, with each label weighed up to its true share."""
     table = examples.select("label", *_score_inputs()).toArrow()
     label, inputs = np.asarray(table[0], bool), np.column_stack(table.columns[1:])
     weight = np.zeros(len(label))
@@ -128,14 +129,14 @@ def _calibrate(examples: DataFrame, label_counts: dict[bool, int]) -> list[float
     weight *= len(label) / max(weight.sum(), 1)
     # Without evidence to the contrary, one expected toxic word makes a document toxic.
     prior = np.array([1.0, 2.0, 0.0])
-    # The curvature of the logistic loss is at most a quarter, so these steps never overshoot.
-    inverse = np.linalg.inv(inputs.T * weight @ inputs / 4 + np.eye(len(prior)))
-    coefficients, step = prior, np.ones(1)
-    while np.abs(step).max() > 1e-6:
-        chance = (1 + np.tanh(inputs @ coefficients / 2)) / 2
-        step = inverse @ (inputs.T @ (weight * (chance - label)) + coefficients - prior)
-        coefficients = coefficients - step
-    return coefficients.tolist()
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, moved = inputs @ coefficients, coefficients - prior
+        log_total = np.logaddexp(0, log_odds)
+        loss = weight @ (log_total - label * log_odds) + moved @ moved / 2
+        return loss, inputs.T @ (weight * (np.exp(log_odds - log_total) - label)) + moved
+
+    return minimise(objective, prior, weight @ inputs**2 + 1, tolerance=1e-9).tolist()
 
 
 @dataclass(frozen=True)
