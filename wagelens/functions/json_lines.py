@@ -52,9 +52,11 @@ def line_status(line: Column) -> Column:
     """``blank``, ``malformed``, ``not_object`` or ``loaded``, for a :func:`nan_as_null` line.
 
     Nothing can continue both an array and an object, so a line that parses inside both holds
-    exactly one value with nothing after it. Both parses only skip over the line's content.
+    exactly one value with nothing after it. Both parses only skip over the line's content. The
+    usual line, an object whose only closing brace is its last character, needs just the first.
     """
-    one_value = _parses_between('{"v":', line, "}") & _parses_between('{"v":[', line, "]}")
+    ends_there = line.rlike(r"\A\{[^}]*+\}\z") | _parses_between('{"v":[', line, "]}")
+    one_value = _parses_between('{"v":', line, "}") & ends_there
     return (
         F.when(is_blank(line), "blank")
         .when(~one_value, "malformed")
