@@ -197,6 +197,20 @@ def test_term_weights_minimize_the_ridge_objective(curated, terms_per_fit):
     assert objective(np.array(weights), intercepts[0]) == pytest.approx(least, rel=1e-4)
 
 
+def test_term_weights_of_the_sample_reach_the_closed_form(spark):
+    data_dir = sample_dir("sf0.001")
+    found = models.salary_term_weights(spark, data_dir).toPandas()
+    postings = curated_postings(spark, data_dir).toPandas()
+    presence = brute_force.presence_matrix(postings["description"], list(found["term"]))
+    salaries = postings[SALARY].to_numpy()
+
+    def objective(weights: np.ndarray, intercept: float) -> float:
+        return np.mean((presence @ weights + intercept - salaries) ** 2) + 0.01 * weights @ weights
+
+    least = objective(*brute_force.ridge(presence, salaries, 0.01))
+    assert objective(found["term_weight"].to_numpy(), found["intercept"][0]) < 1.01 * least
+
+
 def test_cross_validation_equals_closed_form_fits(curated):
     folds = np.array(tuples(curated.select("posting_id", fold_of("description", 3))))[:, 1]
     presence, rows = brute_force.presence_matrix(TEXTS), tuples(cross_validate_penalty(curated))
