@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-Its result is written as Parquet before the next one starts, so no stage is computed twice.
+Its result is written as Parquet before the next one starts, so no stage is computed twice. Extra
+columns pass through all stages but the last, and an empty table stays empty.
 """
 
 import argparse
@@ -16,29 +17,41 @@ from wagelens.workspace import scratch_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that do not resemble those labelled as good."""
+    """Drop the documents that do not resemble those labelled as good.
+
+    Null and blank texts count as neutral, and repeated rows stay or go together.
+    """
     return sample_by_quality(docs, read_table(spark, sf_dir, "labels")).documents()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of near copies."""
+    """Keep the document with the least id from each group of near copies.
+
+    Repeated rows are one group, as are all null and blank texts. A missing id sorts last.
+    """
     return NearCopies(docs, shingle_words=4, max_distance=4).first_of_each()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
     return BenchmarkLeaks(docs, read_table(spark, sf_dir, "benchmark")).clean_documents()
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its weight. A repeat keeps its id."""
+    """Leave out and repeat documents until each source has its weight.
+
+    A repeat keeps its id, and documents without a source form a source of their own.
+    """
     return mix_sources(docs).documents()
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the token shards, and list each document's place and checksum as read back."""
+    """Write the token shards, and list each document's place and checksum as read back.
+
+    Every row is written, repeats included. A null or empty text is just the end token.
+    """
     return encode_documents(docs, output_dir).checksums()
 
 
