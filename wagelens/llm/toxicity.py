@@ -14,14 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.llm.crf import SPANS, SpanTagger, fit_tagger, read_words, spans_of
 from wagelens.llm.documents import sample_labels
 from wagelens.llm.lbfgs import minimise
 from wagelens.llm.words import RollingHash, chunks, hash_strings, map_texts, scramble
-from wagelens.workspace import scratch_table
+from wagelens.workspace import checkpoint, scratch_table
 
 _MIN_HASHES, _SHINGLE_WORDS = 4, 5
 # A cue is this many times as common in toxic documents. Of all words that are used as often as it,
@@ -53,9 +53,9 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, per_class: int) ->
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = scratch_table(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     min_hashes = map_texts(_min_hashes, "array<long>")
-    hashed = examples.select("doc_id", F.explode(min_hashes).alias("hash"))
-    first = F.min("doc_id").over(Window.partitionBy("hash"))
-    copies = hashed.withColumn("first", first).where("doc_id > first").select("doc_id")
+    hashed = checkpoint(examples.select("doc_id", F.explode(min_hashes).alias("hash")))
+    firsts = hashed.groupBy("hash").agg(F.min("doc_id").alias("first"))
+    copies = hashed.join(F.broadcast(firsts), "hash").where("doc_id > first").select("doc_id")
     return scratch_table(examples.join(F.broadcast(copies), "doc_id", "left_anti"))
 
 
