@@ -87,6 +87,8 @@ def test_odd_rows_and_large_groups_leave_one_document_each(spark, at_scale):
     names = {groups[int(value, 16)]: (name,) for _, value, name in expected}
     assert tuples(kept, "doc_id") == in_order(names.values())
     assert kept.columns == corpus.columns
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_and_an_uncovered_distance(spark):

@@ -210,8 +210,10 @@ class NearCopies:
         """Exactly one input row per group, with all its columns: one that has the least id."""
         firsts = self._groups.where(F.col("key") == F.col("first")).select("key")
         repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("document").cast("string")))
+        # With keys of exactly one type, the window and the join share one shuffle of the documents.
+        key = identity().cast(firsts.schema["key"].dataType).alias("key")
         return (
-            self._documents.select(F.struct("*").alias("document"), identity().alias("key"))
+            self._documents.select(F.struct("*").alias("document"), key)
             .withColumn("repeat", F.row_number().over(repeats))
             .where("repeat = 1")
             .join(firsts, "key", "left_semi")
