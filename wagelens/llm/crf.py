@@ -17,15 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.llm.lbfgs import minimise
-from wagelens.llm.words import (
-    CHUNK_BYTES,
-    Words,
-    blank_symbols,
-    byte_kinds,
-    chunks,
-    hash_strings,
-    unfold,
-)
+from wagelens.llm.words import Words, blank_symbols, byte_kinds, chunks, hash_strings, unfold
 from wagelens.workspace import checkpoint
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -39,6 +31,7 @@ _UNKNOWN, _BIAS, _COUPLING, _FIRST_FEATURE = range(4)
 _MAX_SCORE = 40.0
 # The log odds of a tag before any example is seen.
 _PRIOR_BIAS = -8.0
+_TEXT_BYTES_PER_TASK = 2**21
 
 
 def read_words(texts: pa.Array) -> Words:
@@ -188,7 +181,7 @@ def fit_tagger(examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-
     """
     size = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     examples = examples.select("text", F.col("spans").cast(SPANS))
-    examples = examples.repartition(size // CHUNK_BYTES + 1)
+    examples = examples.repartition(size // _TEXT_BYTES_PER_TASK + 1)
     seen = examples.mapInArrow(_tagged_features, "key long").groupBy("key").count()
     seen = seen.where("count >= 2").toArrow().sort_by("key")
     keys, counts = seen["key"].to_numpy(), seen["count"].to_numpy()

@@ -12,6 +12,11 @@ import pyarrow as pa
 from wagelens.llm.words import bounds_of
 
 
+def _pieces(values: np.ndarray) -> list[np.ndarray]:
+    """Short slices, for NumPy calls that take eight bytes of scratch memory per value."""
+    return np.array_split(values, len(values) // 2**17 + 1)
+
+
 class BitPlane:
     """Bits in little-endian 64-bit words, with a running count of ones at every word."""
 
@@ -67,16 +72,18 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> "WaveletMatrix":
-        counts = np.bincount(tokens)
+        size = tokens.max() + 1
+        counts = sum(np.bincount(piece, minlength=size) for piece in _pieces(tokens))
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         symbol_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols, planes = symbol_of[tokens], []
+        symbols, planes = np.concatenate([symbol_of[piece] for piece in _pieces(tokens)]), []
         for shift in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
             bits = symbols & (1 << shift) != 0
             packed = np.packbits(bits, bitorder="little").tobytes()
             planes.append(packed.ljust(8 * (len(tokens) // 64 + 1), b"\0"))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+            zeros = map(np.compress, _pieces(~bits), _pieces(symbols))
+            symbols = np.concatenate([*zeros, *map(np.compress, _pieces(bits), _pieces(symbols))])
         return cls(len(tokens), alphabet.astype(np.int32), b"".join(planes))
 
     def decode(self) -> np.ndarray:

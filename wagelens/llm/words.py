@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on this much text at a time, or on one text if that is longer.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -30,7 +30,9 @@ NOT_SPACE = byte_kinds(rb"[^\x20\x09-\x0D]")
 
 def _chunk_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    return pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)])
+    yield from pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)])
+    # Workers outlive their tasks, and an idle one should not hold on to its scratch memory.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
