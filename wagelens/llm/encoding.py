@@ -33,7 +33,7 @@ def _in_order(ids: list[pa.ListArray], places: list[np.ndarray]) -> pa.ListArray
 
 
 class Encoder:
-    """Encodes whole texts without added special tokens. Only the driver needs the file.
+    """Encodes whole texts without added special tokens. Executors do not need the file.
 
     With ``by_word``, every distinct word is encoded once per worker, which is several times faster.
     Set it only for a tokenizer that drops white space, and whose tokens never span white space or
