@@ -31,7 +31,7 @@ def list_files(spark: SparkSession, folder: str, label: str) -> DataFrame:
 def in_groups(scanned: DataFrame, files: DataFrame, label: str, size: int) -> Iterator[DataFrame]:
     """The part of a scan that belongs to ``files``, about ``size`` files at a time.
 
-    Spark skips a file only on a literal condition, so the ids of one group pass through the driver.
+    Spark skips a file only on a literal condition, so each group's ids are spelled out in its plan.
     """
     ids = checkpoint(files.select(label))
     groups = math.ceil(ids.count() / size)
