@@ -7,7 +7,7 @@ are first reduced to distinct texts with their counts, and each text is read onl
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import list_items, terms
@@ -130,6 +130,38 @@ def skill_demand(curated: DataFrame, skill_terms: DataFrame) -> DataFrame:
     )
 
 
+def skill_gaps(
+    matches: DataFrame, curated: DataFrame, resumes: DataFrame, skill_terms: DataFrame
+) -> DataFrame:
+    """The skills that a resume's matches ask for and that it lacks, with their market and pay.
+
+    ``matches`` pairs a ``resume_id`` with the least ``posting_id`` of a description, as both ways
+    of matching do. ``gap_rank`` puts first what most matches ask for, then what most postings do.
+    """
+    texts = _distinct(curated, "description")
+    asked = checkpoint(skill_mentions(texts, skill_terms, "copies", "mean"))
+    market = _pay_by_item(asked, F.col("skills"), "skill").withColumnsRenamed(
+        {"postings": "market_postings", "average_salary": "market_salary"}
+    )
+    skill = F.explode("skills").alias("skill")
+    as_postings = resumes["resume_id", "resume_text"].toDF("posting_id", "description")
+    known = skill_mentions(as_postings, skill_terms).withColumnRenamed("posting_id", "resume_id")
+
+    pairs = matches["resume_id", "posting_id"]
+    wanted = join_lookup(pairs, asked["posting_id", "skills"], "posting_id", spread_by="resume_id")
+    gaps = (
+        wanted.select("resume_id", skill)
+        .groupBy("resume_id", "skill")
+        .agg(F.count("*").alias("matches"))
+        .join(known.select("resume_id", skill), ["resume_id", "skill"], "left_anti")
+    )
+    most_wanted = [F.desc("matches"), F.desc("market_postings"), "skill"]
+    rank = F.row_number().over(Window.partitionBy("resume_id").orderBy(*most_wanted))
+    return join_lookup(gaps, market, "skill", spread_by="resume_id").select(
+        "resume_id", "skill", "matches", "market_postings", "market_salary", rank.alias("gap_rank")
+    )
+
+
 def _one_basket_per_posting(mentions: DataFrame) -> DataFrame:
     """Undo the counting of copies, as FPGrowth takes no weights. Big counts go to many tasks."""
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_PIECE))

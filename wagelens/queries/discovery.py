@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.ml import matching, remote, segments, titles
+from wagelens.operators.mentions import skill_gaps
 from wagelens.queries.inputs import curated_postings, raw_postings
 from wagelens.sources.tables import read_table
 
@@ -19,6 +20,16 @@ def resume_matches_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.match_by_embedding(curated_postings(spark, data_dir), resumes)
 
 
+def resume_skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills that each resume's ten best matches ask for and it lacks, and what they pay."""
+    return skill_gaps(
+        resume_matches(spark, data_dir),
+        curated_postings(spark, data_dir),
+        read_table(spark, data_dir, "resumes"),
+        read_table(spark, data_dir, "skill_terms"),
+    )
+
+
 def infer_remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each posting is remote, instead of taking every missing flag for false."""
     return remote.remote_probabilities(raw_postings(spark, data_dir))
