@@ -15,3 +15,8 @@ def posted_on(text: str = "date_posted") -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(instant: Column | str) -> Column:
+    """The UTC month of a timestamp, as the number yyyymm."""
+    return F.year(utc_date(instant)) * 100 + F.month(utc_date(instant))

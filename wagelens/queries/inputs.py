@@ -5,10 +5,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wagelens.operators.curation import curate
 from wagelens.operators.distribution import spread
 from wagelens.plans.curating import rebuild_curated
+from wagelens.schema import RAW_POSTINGS
+from wagelens.sources.raw_table import RawTable
 from wagelens.sources.tables import read_table
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = RawTable(spark, f"{data_dir}/raw_postings.parquet")
+    if table.is_compacted():
+        return table.read().select(*RAW_POSTINGS.names)
     return read_table(spark, data_dir, "raw_postings")
 
 

@@ -6,14 +6,15 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.sources.filesystem import StoragePath
 from wagelens.workspace import checkpoint
 
 FILES_PER_BATCH = 10_000
 
 
-def id_from_path(label: str) -> Column:
+def id_from_path(label: str, uri: str = "_metadata.file_path") -> Column:
     """The number in a scanned path's last ``<label>=<n>`` part, or else a hash of the path."""
-    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]++:/*+", "")
+    path = F.regexp_replace(uri, r"\A[^:/]++:/*+", "")
     stated = F.regexp_extract(path, rf"\A.*/{label}=(-?\d+)", 1).try_cast("long")
     return F.coalesce(stated, F.xxhash64(path)).alias(label)
 
@@ -28,6 +29,17 @@ def list_files(spark: SparkSession, folder: str, label: str) -> DataFrame:
     )
 
 
+def describe_file(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """The :func:`list_files` row of one file, even an empty one, which no scan would show."""
+    uri, size, modified = StoragePath(spark, path).describe()
+    file = spark.range(0, 1, 1, 1).select(
+        F.lit(size).cast("long").alias("file_bytes"),
+        F.timestamp_millis(F.lit(modified)).alias("modified_at"),
+        F.lit(uri).alias("path"),
+    )
+    return file.select(id_from_path(label, "path"), "*")
+
+
 def in_groups(scanned: DataFrame, files: DataFrame, label: str, size: int) -> Iterator[DataFrame]:
     """The part of a scan that belongs to ``files``, about ``size`` files at a time.
 

@@ -25,6 +25,8 @@ class BatchTable:
     by the same rename and are hidden from readers of the main rows.
     """
 
+    _LABEL = r"\d+"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -32,8 +34,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The published batch numbers, ascending."""
-        names = StoragePath(self.spark, self.path).expect_only(rf"{_BATCH_PREFIX}\d+")
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        return sorted(int(label) for label in self._labels() if label.isdigit())
 
     def has_batch(self, batch_no: int) -> bool:
         return StoragePath(self.spark, self._folder(batch_no)).exists()
@@ -60,6 +61,10 @@ class BatchTable:
         pattern = f"{self._folder(batch_no)}/_side/{name}"
         return self._scan([pattern] if StoragePath(self.spark, pattern).has_match() else [], schema)
 
+    def _labels(self) -> list[str]:
+        names = StoragePath(self.spark, self.path).expect_only(f"{_BATCH_PREFIX}({self._LABEL})")
+        return [name.removeprefix(_BATCH_PREFIX) for name in names]
+
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch_no}"
 
@@ -78,7 +83,7 @@ class BatchTable:
             side_rows.write.parquet(f"{staged}/_side/{name}")
         return staged
 
-    def _commit(self, staged: str, batch_no: int) -> None:
+    def _commit(self, staged: str, batch_no: int | str) -> None:
         StoragePath(self.spark, staged).rename_to(StoragePath(self.spark, self._folder(batch_no)))
 
 

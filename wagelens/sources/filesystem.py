@@ -23,6 +23,13 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
+    def describe(self) -> tuple[str, int, int]:
+        """A file's URI as a scan reports it, its size, and its modification time in epoch ms."""
+        if not self.exists():
+            raise FileNotFoundError(self.uri)
+        status = self._files.getFileStatus(self._path)
+        return status.getPath().toUri().toString(), status.getLen(), status.getModificationTime()
+
     def expect_only(self, pattern: str) -> list[str]:
         """Fail unless all visible names in this folder fit ``pattern``, and return them.
 
@@ -44,11 +51,14 @@ class StoragePath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Make a folder that does not exist yet and have it removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
     def remove_folder(self) -> None:
@@ -56,7 +66,7 @@ class StoragePath:
         self._files.delete(self._path, True)
 
     def rename_to(self, target: "StoragePath") -> None:
-        """Give this folder a name that is not taken yet."""
+        """Give this file or folder a name that is not taken yet."""
         if target.exists():
             raise FileExistsError(target.uri)
         if not self._files.rename(self._path, target._path):

@@ -1,15 +1,21 @@
 """The append-only store of raw postings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from wagelens.functions.dates import utc_month
 from wagelens.schema import RAW_POSTINGS
 from wagelens.sources.batches import BatchTable
+from wagelens.sources.filesystem import StoragePath
+from wagelens.workspace import checkpoint
 
 _ROWS = StructType(
     [*RAW_POSTINGS, StructField("file_id", LongType()), StructField("line_no", LongType())]
 )
+_LABELLED_ROWS = StructType([*_ROWS, StructField("batch_no", StringType())])
 _FILES = (
     "file_id long, batch_no long, status string, line_count long, first_bad_line long, "
     "path string, file_bytes long, modified_at timestamp"
@@ -19,15 +25,96 @@ _ID_RANGE = "first long, last long"
 _GREATEST_ID = 2**63 - 1
 
 
+class _Merge(NamedTuple):
+    """A folder with all rows of one month, from the loads up to and including ``last_load``."""
+
+    last_load: int
+    month: int
+    edition: int
+
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, self))
+
+
+def _newest_merges(labels: list[str]) -> dict[int, _Merge]:
+    merges = (_Merge(*map(int, label.split("_"))) for label in labels if not label.isdigit())
+    return {merge.month: merge for merge in sorted(merges)}
+
+
 class RawTable(BatchTable):
     """One row each time a posting was loaded, with the file and line that it came from.
 
     Each load is one batch. Its postings, its record of handled files and its quarantined lines are
     published together, so the three can never disagree.
+
+    Compaction adds folders called ``batch_no=<last load>_<yyyymm>_<edition>``. The name says which
+    rows the folder stands in for, so the rename that publishes it also takes them out of use, and
+    it uses up no batch number that a load or a stream counts on.
     """
 
+    _LABEL = r"\d+(_-?\d+_\d+)?"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _ROWS)
+        self.superseded_path = f"{self.path}/_superseded"
+
+    def is_compacted(self) -> bool:
+        """Whether any month has been rewritten."""
+        return StoragePath(self.spark, self._folder("*_*")).has_match()
+
+    def read(self) -> DataFrame:
+        """Every posting once, also while a month's old files lie beside their replacement."""
+        if not self.is_compacted():
+            return super().read()
+        return self.located_rows().where("is_current").select(*self.schema.names)
+
+    def located_rows(self) -> DataFrame:
+        """All stored rows, with their ``month``, ``folder``, ``file_name`` and its ``last_load``.
+
+        ``is_current`` is false for a row that a newer folder holds as well.
+        """
+        labels = self._labels()
+        if labels:
+            reader = self.spark.read.schema(_LABELLED_ROWS).option("basePath", self.path)
+            rows = reader.parquet(*map(self._folder, labels)).select("*", "_metadata.file_name")
+        else:
+            rows = self._scan([], _LABELLED_ROWS).withColumn("file_name", F.lit(""))
+        folder, month = F.col("batch_no"), utc_month("loaded_at")
+        last_load = F.substring_index(folder, "_", 1).cast("long")
+        merges = _newest_merges(labels).values()
+        newest = F.map_from_arrays(
+            F.lit([merge.month for merge in merges]).cast("array<int>"),
+            F.lit([merge.label for merge in merges]).cast("array<string>"),
+        )[month]
+        is_later = last_load > F.substring_index(newest, "_", 1).cast("long")
+        is_current = newest.isNull() | (folder == newest) | is_later
+        facts = {"month": month, "last_load": last_load, "is_current": is_current}
+        return rows.withColumns(facts).withColumnRenamed("batch_no", "folder")
+
+    def replace_month(self, month: int, rows: DataFrame) -> None:
+        """Make ``rows`` all that the loads so far brought in a month, wholly or not at all."""
+        earlier = _newest_merges(self._labels()).get(month)
+        merge = _Merge(self.next_batch() - 1, month, earlier.edition + 1 if earlier else 0)
+        self._commit(self._stage(rows, {}), merge.label)
+
+    def retire_superseded(self) -> int:
+        """Set aside the files that have no current row, in ``superseded_path``, and count them."""
+        files = self.located_rows().groupBy("folder", "file_name")
+        unused = files.agg(F.bool_or("is_current").alias("in_use")).where(~F.col("in_use"))
+        count = 0
+        for count, file in enumerate(checkpoint(unused).toLocalIterator(), start=1):
+            aside = f"{self.superseded_path}/{file.folder}"
+            StoragePath(self.spark, aside).create_folder()
+            stored = StoragePath(self.spark, f"{self._folder(file.folder)}/{file.file_name}")
+            stored.rename_to(StoragePath(self.spark, f"{aside}/{file.file_name}"))
+        return count
+
+    def record_empty_file(self, file: DataFrame, batch_no: int) -> None:
+        """Publish a batch without postings, which notes a file without lines as failed."""
+        facts = {"batch_no": batch_no, "status": "failed", "line_count": 0}
+        record = file.withColumns({name: F.lit(value) for name, value in facts.items()})
+        self.publish(self.read_batches([]), batch_no, files=record.to(StructType.fromDDL(_FILES)))
 
     def handled_files(self) -> DataFrame:
         """One row each time a load finished a file, whether or not the file was accepted."""

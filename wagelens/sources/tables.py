@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagelens.operators.curation import typed_fields
 from wagelens.schema import INPUT_TABLES
 from wagelens.sources.filesystem import StoragePath
+from wagelens.sources.raw_table import RawTable
 
 # By default a file stream ignores files that are a week older than the newest one.
 ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
@@ -32,7 +33,9 @@ def stream_table(
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read raw postings from any Parquet table that has ``posting_id`` and ``loaded_at``."""
-    return typed_fields(spark.read.parquet(path), keep=["posting_id", "loaded_at"])
+    table = RawTable(spark, path)
+    rows = table.read() if table.is_compacted() else spark.read.parquet(path)
+    return typed_fields(rows, keep=["posting_id", "loaded_at"])
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
