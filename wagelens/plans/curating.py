@@ -68,5 +68,10 @@ def read_curated_by_day(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Read an existing curated table, whether it is stored whole or by day."""
+    """Read an existing curated table, whether it is stored whole or by day.
+
+    A folder in which no curation has finished is an error, and not a table without rows.
+    """
+    if not StoragePath(spark, f"{path}/{{[^_.]*,_progress}}").has_match():
+        raise FileNotFoundError(f"there is no curated table in {path}")
     return spark.read.schema(CURATED_POSTINGS).parquet(path).select(*CURATED_POSTINGS.names)

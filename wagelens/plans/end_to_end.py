@@ -1,14 +1,15 @@
-"""The whole way from landing files to reports and model evaluations, as one restartable job."""
+"""From landing files to reports and model evaluations, as one restartable job or step by step."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.plans.curating import rebuild_curated
+from wagelens.plans.curating import read_curated, rebuild_curated
 from wagelens.plans.loading import Reload, load_folder
 from wagelens.plans.modeling import SalaryExperiment
-from wagelens.plans.reporting import publish_all_reports
+from wagelens.plans.reporting import CURATED_REPORTS, publish_all_reports, publish_report
 from wagelens.session import run_together
 from wagelens.sources.raw_table import RawTable
 
@@ -39,21 +40,43 @@ def _section(
     )
 
 
-def _report(raw: DataFrame, curated: DataFrame, output_dir: str) -> list[DataFrame]:
-    reports = publish_all_reports(raw, curated, output_dir)
-    return [
+def _summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
+    sections = [
         _section(reports[report], name, F.col(label), amount=F.col(amount))
         for report, (name, label, amount) in _SECTIONS.items()
+        if report in reports
     ]
+    return reduce(DataFrame.union, sections)
 
 
-def _train(curated: DataFrame, output_dir: str) -> list[DataFrame]:
+def _train(curated: DataFrame, output_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
     experiment = SalaryExperiment(curated, output_dir)
-    run_together(curated.sparkSession, [partial(experiment.run, name) for name in MODELS])
-    return [
-        _section(experiment.recorded_error(name), "model", name, rmse=F.col("rmse"))
-        for name in MODELS
+    run_together(curated.sparkSession, [partial(experiment.run, name) for name in models])
+    sections = [
+        _section(experiment.recorded_error(name), "model", name, F.col("postings"), F.col("rmse"))
+        for name in models
     ]
+    return reduce(DataFrame.union, sections)
+
+
+def report_salaries(spark: SparkSession, curated_path: str, output_dir: str) -> DataFrame:
+    """Replace the two salary reports from a stored curated table, and summarize them.
+
+    The table, stored whole or by day, is only read. If it is missing, the last reports stay.
+    """
+    curated = read_curated(spark, curated_path)
+    return _summarize({name: publish_report(name, curated, output_dir) for name in CURATED_REPORTS})
+
+
+def train_models(
+    spark: SparkSession, curated_path: str, output_dir: str, models: Sequence[str] = MODELS
+) -> DataFrame:
+    """Replace each model's evaluation from a stored curated table, and summarize them.
+
+    ``amount`` is the number of training and held-out postings. The table, stored whole or by day,
+    is only read. If it is missing, the last evaluations stay.
+    """
+    return _train(read_curated(spark, curated_path), output_dir, list(dict.fromkeys(models)))
 
 
 def run_all(
@@ -69,11 +92,11 @@ def run_all(
     load_folder(landing_dir, raw_table, reload=reload)
     raw = raw_table.read()
     curated = rebuild_curated(raw, f"{output_dir}/curated")
-    reports, models = run_together(
-        spark, [partial(_report, raw, curated, output_dir), partial(_train, curated, output_dir)]
-    )
+    reporting = partial(publish_all_reports, raw, curated, output_dir)
+    reports, models = run_together(spark, [reporting, partial(_train, curated, output_dir)])
     sizes = [
         _section(raw, "rows", "raw", amount=F.count("*")),
         _section(curated, "rows", "curated", amount=F.count("*")),
     ]
-    return reduce(DataFrame.union, [*sizes, *reports, *models])
+    errors = _section(models, "model", F.col("label"), rmse=F.col("rmse"))
+    return reduce(DataFrame.union, [*sizes, _summarize(reports), errors])
