@@ -114,6 +114,25 @@ def test_reports_and_models_leave_the_curated_table_as_it_is(spark, paths, capsy
     assert {(path, path.stat().st_mtime_ns) for path in curated.rglob("*")} == before
 
 
+def test_the_steps_need_only_a_curated_table_and_keep_their_outputs_without_one(spark, paths):
+    landing, raw, output = paths
+    curated, empty = Path(raw).with_name("curated"), Path(raw).with_name("empty")
+    empty.mkdir()
+    main(["load", "--landing", landing, "--raw", raw])
+    main(["curate", "--raw", raw, "--curated", str(curated)])
+    main(["report", "--curated", str(curated), "--output", output])
+    trained = end_to_end.train_models(spark, str(curated), output, ["linear"])
+    assert tuples(trained, "label", "amount") == [("linear", 40.0)]
+    assert spark.read.parquet(f"{output}/reports/category_salaries").count() == 2
+
+    before = {(path, path.stat().st_mtime_ns) for path in Path(output).rglob("*")}
+    for step in (end_to_end.report_salaries, end_to_end.train_models):
+        for missing in (empty, empty / "nothing"):
+            with pytest.raises(FileNotFoundError):
+                step(spark, str(missing), output)
+    assert {(path, path.stat().st_mtime_ns) for path in Path(output).rglob("*")} == before
+
+
 def test_a_replaced_file_is_reported_and_loaded_on_request(spark, paths, caplog):
     landing, raw, output = paths
     where = ["--landing", landing, "--raw", raw]

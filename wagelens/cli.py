@@ -10,11 +10,13 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from wagelens.operators.search import STANDARD_SEARCH, Search
+from wagelens.plans.compacting import ROWS_PER_FILE, compact
 from wagelens.plans.curating import curate_changed_days, read_curated, rebuild_curated
-from wagelens.plans.end_to_end import MODELS, run_all
+from wagelens.plans.deliveries import DELIVERY_NAME, receive_delivery, stored_totals
+from wagelens.plans.end_to_end import MODELS, report_salaries, run_all, train_models
 from wagelens.plans.exporting import export_search
 from wagelens.plans.loading import Reload, convert_scrapes, load_folder
-from wagelens.plans.modeling import LEARNERS, SalaryExperiment
+from wagelens.plans.modeling import LEARNERS
 from wagelens.plans.reporting import publish_all_reports
 from wagelens.queries import catalog
 from wagelens.session import build_session
@@ -45,6 +47,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_folder(args.landing, raw, quarantine=args.quarantine, reload=args.reload)
 
 
+def _receive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load and curate a landing file that is always delivered under the same name."""
+    raw = RawTable(spark, args.raw)
+    print(f"{args.name}: {receive_delivery(args.landing, raw, args.curated, args.name)}")
+    stored_totals(raw, args.curated).show()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the raw table's small files, month by month."""
+    compact(RawTable(spark, args.raw), args.rows_per_file)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landing files as they arrive, into the raw table <output>/table."""
     load_continuously(spark, args.landing, StreamTarget(args.output, args.every)).result()
@@ -57,7 +71,10 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the five reports from the raw and curated tables as they are."""
+    """Publish the two salary reports, or with --raw all five, from the tables as they are."""
+    if args.raw is None:
+        report_salaries(spark, args.curated, args.output).drop("rmse").show(100, truncate=False)
+        return
     raw, curated = read_raw(spark, args.raw), read_curated(spark, args.curated)
     for report in publish_all_reports(raw, curated, args.output).values():
         report.show(truncate=False)
@@ -65,9 +82,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and evaluate salary models on the curated table as it is."""
-    experiment = SalaryExperiment(read_curated(spark, args.curated), args.output)
-    for name in args.models:
-        print(f"{name}: held-out RMSE {experiment.run(name).test_rmse}")
+    for model in train_models(spark, args.curated, args.output, args.models).collect():
+        print(f"{model.label}: held-out RMSE {model.rmse}")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,13 +137,18 @@ def _parser() -> argparse.ArgumentParser:
         which = "which files to append again although they were loaded before"
         loader.add_argument("--reload", choices=get_args(Reload), default="none", help=which)
 
+    receive = command(_receive, "landing", "raw", "curated")
+    receive.add_argument("--name", default=DELIVERY_NAME, help="default: %(default)s")
+
+    command(_compact, "raw").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     watch = command(_watch, "landing", "output")
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
 
     curate = command(_curate, "raw", "curated")
     curate.add_argument("--by-day", action="store_true", help="replace only days with new postings")
 
-    command(_report, "raw", "curated", "output")
+    command(_report, "curated", "output").add_argument("--raw", metavar="PATH", help=_PATHS["raw"])
 
     train = command(_train, "curated", "output")
     train.add_argument("--models", nargs="+", choices=LEARNERS, default=MODELS)
