@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import at, frame, landing_lines, postings, settings, tuples
 from wagelens.cli import main
@@ -12,7 +13,7 @@ from wagelens.plans.loading import load_lines
 from wagelens.queries.inputs import raw_postings
 from wagelens.sources.filesystem import StoragePath
 from wagelens.sources.raw_table import RawTable
-from wagelens.sources.tables import read_raw
+from wagelens.sources.tables import read_raw, stream_table
 
 # Per load, the hours since 1 March at which its postings were loaded. One spans two months.
 LOADS = [[-30, -30], [-1, 0], [5, 6], [40 * 24]]
@@ -78,5 +79,19 @@ def test_later_loads_and_late_rows_join_a_compacted_table(spark, raw):
     assert tuples(raw.read()) == rows and raw.handled_files().count() == 2
 
 
+def test_a_stream_fails_rather_than_count_compacted_rows_again(spark, raw, tmp_path):
+    def follow(name: str, **options: bool) -> int:
+        rows = stream_table(spark, str(tmp_path), "raw_postings", **options)
+        writer = rows.writeStream.option("checkpointLocation", f"{tmp_path}/{name}-state")
+        writer.trigger(availableNow=True).start(f"{tmp_path}/{name}").awaitTermination()
+        return spark.read.parquet(f"{tmp_path}/{name}").count()
+
+    assert follow("earlier") == 7
+    compact(raw)
+    with pytest.raises(StreamingQueryException, match="was compacted"):
+        follow("earlier")
+    assert follow("later", accept_compacted=True) == 7
+
+
 def test_a_table_without_loads_needs_nothing(spark, tmp_path):
     assert compact(RawTable(spark, str(tmp_path / "raw"))) == []

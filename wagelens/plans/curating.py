@@ -72,6 +72,7 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 
     A folder in which no curation has finished is an error, and not a table without rows.
     """
-    if not StoragePath(spark, f"{path}/{{[^_.]*,_progress}}").has_match():
+    table, content = StoragePath(spark, path), StoragePath(spark, path + "/{[^_.]*,_progress}")
+    if not (table.exists() and (table.is_file() or content.has_match())):
         raise FileNotFoundError(f"there is no curated table in {path}")
     return spark.read.schema(CURATED_POSTINGS).parquet(path).select(*CURATED_POSTINGS.names)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -42,6 +42,11 @@ def _newest_merges(labels: list[str]) -> dict[int, _Merge]:
     return {merge.month: merge for merge in sorted(merges)}
 
 
+def from_merged_file() -> Column:
+    """Whether a scanned row was written by a compaction, and so was in another file before."""
+    return F.col("_metadata.file_path").rlike(r"/batch_no=\d+_[^/]*/[^/]*\z")
+
+
 class RawTable(BatchTable):
     """One row each time a posting was loaded, with the file and line that it came from.
 
@@ -102,13 +107,13 @@ class RawTable(BatchTable):
         """Set aside the files that have no current row, in ``superseded_path``, and count them."""
         files = self.located_rows().groupBy("folder", "file_name")
         unused = files.agg(F.bool_or("is_current").alias("in_use")).where(~F.col("in_use"))
-        count = 0
-        for count, file in enumerate(checkpoint(unused).toLocalIterator(), start=1):
+        unused = checkpoint(unused)
+        for file in unused.toLocalIterator():
             aside = f"{self.superseded_path}/{file.folder}"
             StoragePath(self.spark, aside).create_folder()
             stored = StoragePath(self.spark, f"{self._folder(file.folder)}/{file.file_name}")
             stored.rename_to(StoragePath(self.spark, f"{aside}/{file.file_name}"))
-        return count
+        return unused.count()
 
     def record_empty_file(self, file: DataFrame, batch_no: int) -> None:
         """Publish a batch without postings, which notes a file without lines as failed."""

@@ -4,11 +4,12 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens.operators.curation import typed_fields
 from wagelens.schema import INPUT_TABLES
 from wagelens.sources.filesystem import StoragePath
-from wagelens.sources.raw_table import RawTable
+from wagelens.sources.raw_table import RawTable, from_merged_file
 
 # By default a file stream ignores files that are a week older than the newest one.
 ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
@@ -20,15 +21,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = 10_000,
+    accept_compacted: bool = False,
 ) -> DataFrame:
-    """Follow an input table as a stream: first the files that it has, then those that it gains."""
+    """Follow an input table as a stream: first the files that it has, then those that it gains.
+
+    Compaction's files would pass for new rows, so the stream fails on them instead of counting
+    postings twice. One that first starts after the table's last compaction may accept them.
+    """
     path = f"{data_dir}/{name}.parquet"
     if StoragePath(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ACCEPT_LATE_FILES)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    refusal = F.assert_true(~from_merged_file(), f"{name} was compacted; its rows may not be new")
+    return rows if accept_compacted else rows.where(refusal.isNull())
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
