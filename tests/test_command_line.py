@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, sample_dir, tuples
 from wagelens.cli import main
 from wagelens.plans import end_to_end
 from wagelens.queries.catalog import all_queries
@@ -133,6 +133,14 @@ def test_the_steps_need_only_a_curated_table_and_keep_their_outputs_without_one(
     assert {(path, path.stat().st_mtime_ns) for path in Path(output).rglob("*")} == before
 
 
+def test_the_training_step_fits_the_same_network_as_the_named_query(spark, tmp_path):
+    data, curated = sample_dir("sf0.001"), str(tmp_path / "curated")
+    main(["curate", "--raw", f"{data}/raw_postings.parquet", "--curated", curated])
+    trained = end_to_end.train_models(spark, curated, str(tmp_path / "output"), ["neural"])
+    expected = all_queries()["neural_salary_model"](spark, data).first().test_rmse
+    assert trained.first().rmse == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_replaced_file_is_reported_and_loaded_on_request(spark, paths, caplog):
     landing, raw, output = paths
     where = ["--landing", landing, "--raw", raw]

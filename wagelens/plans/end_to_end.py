@@ -50,12 +50,19 @@ def _summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _train(curated: DataFrame, output_dir: str, models: Sequence[str] = MODELS) -> DataFrame:
-    experiment = SalaryExperiment(curated, output_dir)
-    run_together(curated.sparkSession, [partial(experiment.run, name) for name in models])
-    sections = [
-        _section(experiment.recorded_error(name), "model", name, F.col("postings"), F.col("rmse"))
-        for name in models
-    ]
+    # The network's first weights follow its vocabulary, so held-out texts must stay out of that.
+    is_strict = {name: name == "neural" for name in models}
+    experiments = {
+        strict: SalaryExperiment(curated, output_dir, strict) for strict in set(is_strict.values())
+    }
+
+    def train(name: str) -> DataFrame:
+        experiment = experiments[is_strict[name]]
+        experiment.run(name)
+        recorded = experiment.recorded_error(name)
+        return _section(recorded, "model", name, F.col("postings"), F.col("rmse"))
+
+    sections = run_together(curated.sparkSession, [partial(train, name) for name in is_strict])
     return reduce(DataFrame.union, sections)
 
 
@@ -76,7 +83,7 @@ def train_models(
     ``amount`` is the number of training and held-out postings. The table, stored whole or by day,
     is only read. If it is missing, the last evaluations stay.
     """
-    return _train(read_curated(spark, curated_path), output_dir, list(dict.fromkeys(models)))
+    return _train(read_curated(spark, curated_path), output_dir, models)
 
 
 def run_all(
