@@ -60,6 +60,34 @@ def test_refilled_slots_leak_only_if_they_are_consistent(spark, at_scale):
     assert leaks.clean_documents().columns == corpus.columns
 
 
+def test_number_dense_items_are_found_refilled_but_tables_of_figures_are_not(spark, at_scale):
+    def figures(first):
+        return ", ".join(map(str, range(first, first + 20)))
+
+    # Questions and documents made up for the test.
+    race = "{} runs {} {unit} in {} minutes. {} runs {} {unit} in {} minutes. Who is faster?"
+    median = "Find the median of {} and explain it."
+    items = [
+        (1, race.format("Tom", 5, 20, "Ann", 3, 15, unit="km")),
+        (2, median.format(figures(1))),
+        (3, "Add 3 kg, 40 g, 7 mg, 2 lb, 9 oz and 5 tons."),
+        (4, figures(500)),
+    ]
+    cases = [
+        (race.format("Bob", 8, 50, "Eve", 6, 45, unit="miles"), [1], 1.0),
+        (f"{prose(1)} {median.format(figures(40))} {prose(2)}", [2], 1.0),
+        ("Add 8 km, 11 m, 6 cm, 4 ft, 12 mm and 1 miles.", [3], 1.0),
+        (f"{prose(3)} {figures(500)}", [4], 1.0),
+        (race.format("Bob", 8, 50, "Bob", 6, 45, unit="miles"), [], 0.0),
+        (figures(70), [], 0.0),
+        (f"a table of {figures(70)} and more", [], 0.0),
+    ]
+    corpus = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    report = BenchmarkLeaks(corpus, benchmark_table(spark, items)).report()
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert tuples(report, "doc_id", "item_ids", "coverage") == expected
+
+
 def test_an_item_without_an_id_still_leaks(spark):
     leaks = BenchmarkLeaks(documents(spark, [(1, ITEM)]), benchmark_table(spark, [(None, ITEM)]))
     assert tuples(leaks.report()) == [(1, True, [], 1.0, False)]

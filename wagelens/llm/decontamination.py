@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wagelens.llm.documents import identity
 from wagelens.llm.templates import LITERAL, NAME, Reading, read_both_ways
 from wagelens.llm.words import bounds_of, chunks
-from wagelens.operators.distribution import broadcast_if_small, join_summary
+from wagelens.operators.distribution import broadcast_if_small, join_lookup, join_summary
 from wagelens.workspace import scratch_table
 
 # The filter has 2**27 bits, or 16 MiB. Two slices of a window's hash are its two addresses.
@@ -36,6 +36,12 @@ def _slots(reading: Reading, starts: np.ndarray, size: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(is_slot.sum(axis=1)), filled)
 
 
+def _literals(reading: Reading, starts: np.ndarray, size: int) -> pa.ListArray:
+    """The places of the literal words in each window."""
+    is_literal = reading.kinds[starts[:, None] + np.arange(size)] == LITERAL
+    return pa.ListArray.from_arrays(bounds_of(is_literal.sum(axis=1)), np.nonzero(is_literal)[1])
+
+
 def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> DataFrame:
     """The windows of each ``owner``'s ``text``, or only those that pass ``wanted``."""
 
@@ -50,6 +56,7 @@ def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> Da
                     starts, hashes = starts[passed], hashes[passed]
                 text = reading.text_numbers[starts]
                 bounds = np.searchsorted(reading.text_numbers, np.arange(len(chunk) + 1))
+                wording = np.diff(np.searchsorted(np.flatnonzero(reading.kinds == LITERAL), bounds))
                 yield pa.record_batch(
                     {
                         "owner": chunk["owner"].take(text),
@@ -57,13 +64,15 @@ def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> Da
                         "window": hashes,
                         "position": starts - bounds[text],
                         "tokens": np.diff(bounds)[text],
+                        "wording": wording[text],
+                        "literals": _literals(reading, starts, size),
                         "slots": _slots(reading, starts, size),
                     }
                 )
 
     schema = (
         f"owner {dict(texts.dtypes)['owner']}, as_template boolean, window long, "
-        f"position long, tokens long, slots {_SLOTS}"
+        f"position long, tokens long, wording long, literals array<long>, slots {_SLOTS}"
     )
     return scratch_table(texts.mapInArrow(cut, schema))
 
@@ -78,6 +87,33 @@ def _bloom_filter(windows: DataFrame) -> Broadcast:
     return windows.sparkSession.sparkContext.broadcast(words)
 
 
+def _matches(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The equal windows of items and documents, in every passage that has a literal word.
+
+    A window of slots alone fits each place in any table of figures. So it is not joined by its hash
+    only, but looked up at the ``offset`` where some wording of its item has matched.
+    """
+    keys, passage = ["as_template", "window"], ["owner", "item", "as_template", "offset"]
+    has_words = F.size("literals") > 0
+    known = known.withColumnsRenamed(
+        {"owner": "item"} | {name: f"item_{name}" for name in ("position", "tokens", "slots")}
+    )
+    worded, bare = (
+        found.where(side).select("owner", *keys, "position", "slots")
+        for side in (has_words, ~has_words)
+    )
+    demanded = known.join(worded.groupBy(*keys).count(), keys)
+    anchors = join_summary(worded, demanded, keys, "count", spread_by="owner").drop("count")
+    anchors = anchors.withColumn("offset", F.col("position") - F.col("item_position"))
+    gaps = known.where(~has_words)
+    if gaps.isEmpty():
+        return anchors
+    expected = join_lookup(
+        anchors.select(*passage).distinct(), gaps, "item", "as_template", spread_by="owner"
+    ).withColumn("position", F.col("item_position") + F.col("offset"))
+    return anchors.unionByName(expected.join(bare, ["owner", *keys, "position"]))
+
+
 def _is_consistent(fillings: Column) -> Column:
     """Whether distinct pairs of slots map each item value to one value, and names one to one."""
     names = F.filter(fillings, lambda filling: filling["slots"]["kind"] == NAME)
@@ -92,6 +128,10 @@ class BenchmarkLeaks:
     shorter item. An item with fewer tokens than one window cannot be told from chance and matches
     nothing, like a null or empty one. Null and empty documents are clean. Every row is judged by
     its own text, also if its id is null or repeated; a null ``item_id`` leaks but is not listed.
+
+    A refill is told from a table of figures by the literal words of its whole passage. It has as
+    many as half a window, or all those of an item with fewer. An item without any has no wording to
+    be recognised by, and is found word for word only.
     """
 
     def __init__(
@@ -101,26 +141,26 @@ class BenchmarkLeaks:
             F.struct("*").alias("document"), identity().alias("owner")
         )
         item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("owner")
-        known = _windows(benchmark.select(item, "text").distinct(), window)
+        known = _windows(benchmark.select(item, "text").distinct(), window).where("wording > 0")
         texts = self._documents.select("owner", "document.text")
-        found = _windows(texts, window, _bloom_filter(known)).drop("tokens")
-
-        keys = ["as_template", "window"]
-        known = known.toDF("item", *keys, "item_position", "item_tokens", "item_slots")
-        demanded = known.join(found.groupBy(*keys).count(), keys)
-        matches = join_summary(found, demanded, keys, "count", spread_by="owner")
+        matches = _matches(known, _windows(texts, window, _bloom_filter(known)))
 
         # A passage has at most as many windows as its item.
-        start, offset = F.col("item_position"), F.col("position") - F.col("item_position")
+        start = F.col("item_position")
+        literals = F.flatten(F.collect_set(F.transform("literals", lambda place: start + place)))
         covered = F.flatten(F.collect_set(F.sequence(start, start + window - 1)))
         fillings = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-        passages = matches.groupBy("owner", "item", "item_tokens", "as_template", offset).agg(
+        passage = ["owner", "item", "item_tokens", "wording", "as_template", "offset"]
+        passages = matches.groupBy(*passage).agg(
+            F.size(F.array_distinct(literals)).alias("literals"),
             F.size(F.array_distinct(covered)).alias("covered"),
             F.array_distinct(fillings).alias("fillings"),
         )
         is_long = F.col("covered") >= F.least(F.lit(min_tokens), "item_tokens")
         is_changed = F.exists("fillings", lambda pair: pair["item_slots"] != pair["slots"])
-        leaks = passages.where(is_long & _is_consistent(F.col("fillings"))).groupBy("owner")
+        is_worded = 2 * F.col("literals") >= F.least(F.lit(window), 2 * F.col("wording"))
+        is_leak = is_long & is_worded & _is_consistent(F.col("fillings"))
+        leaks = passages.where(is_leak).groupBy("owner")
         self._leaks = broadcast_if_small(
             scratch_table(
                 leaks.agg(

@@ -39,17 +39,11 @@ class Reading:
     values: np.ndarray
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's start, and a hash of its ``size`` tokens that has only kinds for slots.
-
-        A window that is mostly slots fits any table of figures or list of names, and is left out.
-        """
-        is_literal = self.kinds == LITERAL
-        literals = np.concatenate([[0], np.cumsum(is_literal)])
-        is_wordy = 2 * (literals[size:] - literals[:-size]) >= size
-        in_one_text = self.text_numbers[size - 1 :] == self.text_numbers[: len(is_wordy)]
-        starts = np.flatnonzero(is_wordy & in_one_text)
-        rolling = RollingHash(np.where(is_literal, self.values, self.kinds))
-        return starts, scramble(rolling.between(slice(None, -size), slice(size, None))[starts])
+        """Each window's start, and a hash of its ``size`` tokens that has only kinds for slots."""
+        rolling = RollingHash(np.where(self.kinds == LITERAL, self.values, self.kinds))
+        hashes = rolling.between(slice(None, -size), slice(size, None))
+        starts = np.flatnonzero(self.text_numbers[size - 1 :] == self.text_numbers[: len(hashes)])
+        return starts, scramble(hashes[starts])
 
 
 def read_both_ways(texts: pa.Array) -> tuple[Reading, Reading]:
