@@ -96,6 +96,19 @@ def test_any_number_of_trades_keep_their_own_titles(spark, at_scale):
     ]
 
 
+def test_words_that_many_titles_share_still_place_a_posting(spark, at_scale):
+    jobs = [f"field{field:02} role{role:02}" for field in range(25) for role in range(24)]
+    rows = [
+        {"title": title, "company": company, "description": f"we need {job}"}
+        for job in jobs
+        for title, company in [(job, "A"), (job, "B"), (job, "C"), (None, "D")]
+    ]
+    placed = canonical_titles(curate(raw_frame(spark, rows)))
+    assert tuples(placed, "posting_id", "canonical_title") == [
+        (number, jobs[number // 4]) for number in range(len(rows))
+    ]
+
+
 def test_hidden_titles_of_the_sample_are_recovered_from_descriptions(spark):
     data_dir, is_hidden = sample_dir("sf0.01"), is_held_out("description")
     curated = curated_postings(spark, data_dir)

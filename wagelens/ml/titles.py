@@ -16,8 +16,6 @@ _LEVEL_WORD = rf"(?U)\b(?:{_LEVELS})\b\.?"
 _ASIDE = r"[,;:|()\[\]]|(?:\A|\s)\p{Pd}(?:\s|\z)"
 
 _TITLE = "canonical_title"
-# A term speaks for a title that has this share of its postings, and so never for very many titles.
-_TELLING_SHARE = 0.05
 
 
 def core_title(title: Column | str) -> Column:
@@ -44,18 +42,18 @@ def _name_by_description(recognized: DataFrame, others: DataFrame) -> DataFrame:
     """The standard title that the terms of each other posting speak for most, if they do for any.
 
     A term's vote is the title's share of the recognized postings that use it, times the logarithm
-    of how much that exceeds the title's share of them all.
+    of how much that exceeds the title's share of them all. It votes for every title whose share it
+    raises, however small that share is.
     """
     term = F.explode(F.array_distinct(terms())).alias("term")
     uses = checkpoint(recognized.select(_TITLE, term).groupBy("term", _TITLE).count())
     per_term = uses.groupBy("term").agg(F.sum("count").alias("uses"), F.count("*").alias("titles"))
     share = F.col("count") / (F.col("uses") + 1)
     shares = join_summary(uses, per_term, ["term"], "titles", spread_by=_TITLE)
-    telling = shares.where(share >= _TELLING_SHARE)
     usual = recognized.groupBy(_TITLE).agg((F.count("*") / recognized.count()).alias("usual"))
     vote = (share * F.log(share / F.col("usual"))).alias("vote")
     votes = (
-        join_lookup(telling, usual, _TITLE, spread_by="term")
+        join_lookup(shares, usual, _TITLE, spread_by="term")
         .where(share > F.col("usual"))
         .groupBy("term")
         .agg(F.collect_list(F.struct(_TITLE, vote)).alias("votes"))
