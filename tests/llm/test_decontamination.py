@@ -22,12 +22,13 @@ LEAKS = {
     2: (ITEM.upper().replace(" ", "\u00a0\n"), [1], False),
     3: (f"{prose(3, 30_000)}. {REFILLED}", [1], True),
     4: (f"“{SHORT_ITEM}” {ITEM[:90]}", [1, 2], False),
+    9: (f"{ITEM[:50]} {prose(4)} too short", [3], False),
 }
 CLEAN = {
     5: WALK.format("Bob", 7, "km", "Eve", 2, "km", "Zed", "Eve"),
     6: WALK.format("Bob", 7, "km", "Bob", 2, "km", "Bob", "Bob"),
     7: WALK.format("Bob", 7, "km", "Eve", 2, "hours", "Bob", "Eve"),
-    8: f"{ITEM[:50]} {prose(4)} too short",
+    8: f"{ITEM[:50]} {prose(4)} too",
 }
 
 
@@ -88,6 +89,28 @@ def test_number_dense_items_are_found_refilled_but_tables_of_figures_are_not(spa
     assert tuples(report, "doc_id", "item_ids", "coverage") == expected
 
 
+def test_items_shorter_than_a_window_are_found_whole(spark, at_scale):
+    # Questions and documents made up for the test.
+    items = [
+        (1, "What is the capital of Australia?"),
+        (2, "Mary Ann Lee paid 1,250.50 dollars for it"),
+        (3, "Who is Tom?"),
+    ]
+    cases = [
+        (f"{prose(1)} what is the capital of australia {prose(2)}", [1], False),
+        ("What is the capital of Peru?", [1], True),
+        (f"{prose(3)} Bob paid 7 dollars for it", [2], True),
+        ("Who is Tom?", [3], False),
+        ("This is Paris.", [], False),
+        ("What is the capital", [], False),
+        ("of Australia?", [], False),
+    ]
+    corpus = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    report = BenchmarkLeaks(corpus, benchmark_table(spark, items)).report()
+    expected = [(n, ids, changed, float(bool(ids))) for n, (_, ids, changed) in enumerate(cases)]
+    assert tuples(report, "doc_id", "item_ids", "reparameterised", "coverage") == expected
+
+
 def test_an_item_without_an_id_still_leaks(spark):
     leaks = BenchmarkLeaks(documents(spark, [(1, ITEM)]), benchmark_table(spark, [(None, ITEM)]))
     assert tuples(leaks.report()) == [(1, True, [], 1.0, False)]

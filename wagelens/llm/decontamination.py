@@ -8,7 +8,7 @@ stay different. Word-for-word copies are found by the same join, in any case and
 A Bloom filter of the benchmark's windows, of fixed size, keeps nearly all others out of the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,33 +42,50 @@ def _literals(reading: Reading, starts: np.ndarray, size: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(is_literal.sum(axis=1)), np.nonzero(is_literal)[1])
 
 
-def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> DataFrame:
-    """The windows of each ``owner``'s ``text``, or only those that pass ``wanted``."""
+def _windows(
+    texts: DataFrame, sizes: Mapping[bool, Sequence[int]], wanted: Broadcast | None = None
+) -> DataFrame:
+    """The windows of each ``owner``'s ``text``, with the lengths in ``sizes[as_template]``.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            for as_template, reading in enumerate(read_both_ways(chunk["text"])):
-                starts, hashes = reading.windows(size)
-                hashes = hashes.view(np.int64)
-                for shift in _FILTER_SHIFTS if wanted else ():
+    With ``wanted``, these are all that pass it. Without, a text is cut into windows of the greatest
+    length, or is one window if it is shorter. ``wording`` counts the literal words of a whole text.
+    """
+
+    def cut_reading(
+        owners: pa.Array, as_template: bool, reading: Reading
+    ) -> Iterator[pa.RecordBatch]:
+        bounds = np.searchsorted(reading.text_numbers, np.arange(len(owners) + 1))
+        tokens = np.diff(bounds)
+        wording = np.diff(np.searchsorted(np.flatnonzero(reading.kinds == LITERAL), bounds))
+        for size in sizes.get(as_template, ()):
+            starts, hashes = reading.windows(size)
+            hashes = hashes.view(np.int64)
+            if wanted:
+                for shift in _FILTER_SHIFTS:
                     bit = (hashes >> shift) & (2**_FILTER_BITS - 1)
                     passed = np.flatnonzero((wanted.value[bit >> 6] >> (bit & 63)) & 1)
                     starts, hashes = starts[passed], hashes[passed]
-                text = reading.text_numbers[starts]
-                bounds = np.searchsorted(reading.text_numbers, np.arange(len(chunk) + 1))
-                wording = np.diff(np.searchsorted(np.flatnonzero(reading.kinds == LITERAL), bounds))
-                yield pa.record_batch(
-                    {
-                        "owner": chunk["owner"].take(text),
-                        "as_template": np.full(len(starts), bool(as_template)),
-                        "window": hashes,
-                        "position": starts - bounds[text],
-                        "tokens": np.diff(bounds)[text],
-                        "wording": wording[text],
-                        "literals": _literals(reading, starts, size),
-                        "slots": _slots(reading, starts, size),
-                    }
-                )
+            elif size < max(sizes[as_template]):
+                is_whole = tokens[reading.text_numbers[starts]] == size
+                starts, hashes = starts[is_whole], hashes[is_whole]
+            text = reading.text_numbers[starts]
+            yield pa.record_batch(
+                {
+                    "owner": owners.take(text),
+                    "as_template": np.full(len(starts), as_template),
+                    "window": hashes,
+                    "position": starts - bounds[text],
+                    "tokens": tokens[text],
+                    "wording": wording[text],
+                    "literals": _literals(reading, starts, size),
+                    "slots": _slots(reading, starts, size),
+                }
+            )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for as_template, reading in enumerate(read_both_ways(chunk["text"])):
+                yield from cut_reading(chunk["owner"], bool(as_template), reading)
 
     schema = (
         f"owner {dict(texts.dtypes)['owner']}, as_template boolean, window long, "
@@ -125,13 +142,14 @@ class BenchmarkLeaks:
     """The passages of ``benchmark`` (``item_id``, ``text``) that occur in ``documents``.
 
     A leak covers ``min_tokens`` tokens of an item with windows of ``window`` tokens, or all of a
-    shorter item. An item with fewer tokens than one window cannot be told from chance and matches
-    nothing, like a null or empty one. Null and empty documents are clean. Every row is judged by
-    its own text, also if its id is null or repeated; a null ``item_id`` leaks but is not listed.
+    shorter item, however short. Null and empty items match nothing, and such documents are clean.
+    Every row is judged by its own text, also if its id is null or repeated; a null ``item_id``
+    leaks but is not listed.
 
     A refill is told from a table of figures by the literal words of its whole passage. It has as
     many as half a window, or all those of an item with fewer. An item without any has no wording to
-    be recognised by, and is found word for word only.
+    be recognised by, and is found word for word only. A template shorter than a window, like that
+    of "Who is Tom?", may fit everyday prose, so its refill must leave half a window unchanged.
     """
 
     def __init__(
@@ -141,14 +159,18 @@ class BenchmarkLeaks:
             F.struct("*").alias("document"), identity().alias("owner")
         )
         item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("owner")
-        known = _windows(benchmark.select(item, "text").distinct(), window).where("wording > 0")
+        items = benchmark.select(item, "text").distinct()
+        every_size = dict.fromkeys((False, True), range(1, window + 1))
+        known = _windows(items, every_size).where("wording > 0")
+        size = F.least(F.lit(window), "tokens")
+        sizes = dict(known.groupBy("as_template").agg(F.collect_set(size)).collect())
         texts = self._documents.select("owner", "document.text")
-        matches = _matches(known, _windows(texts, window, _bloom_filter(known)))
+        matches = _matches(known, _windows(texts, sizes, _bloom_filter(known)))
 
         # A passage has at most as many windows as its item.
-        start = F.col("item_position")
+        start, length = F.col("item_position"), F.size("literals") + F.size("slots")
         literals = F.flatten(F.collect_set(F.transform("literals", lambda place: start + place)))
-        covered = F.flatten(F.collect_set(F.sequence(start, start + window - 1)))
+        covered = F.flatten(F.collect_set(F.sequence(start, start + length - 1)))
         fillings = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
         passage = ["owner", "item", "item_tokens", "wording", "as_template", "offset"]
         passages = matches.groupBy(*passage).agg(
@@ -159,7 +181,10 @@ class BenchmarkLeaks:
         is_long = F.col("covered") >= F.least(F.lit(min_tokens), "item_tokens")
         is_changed = F.exists("fillings", lambda pair: pair["item_slots"] != pair["slots"])
         is_worded = 2 * F.col("literals") >= F.least(F.lit(window), 2 * F.col("wording"))
-        is_leak = is_long & is_worded & _is_consistent(F.col("fillings"))
+        unchanged = F.filter("fillings", lambda pair: pair["item_slots"] == pair["slots"])
+        is_alike = 2 * (F.col("literals") + F.size(unchanged)) >= window
+        is_chance = is_changed & (F.col("item_tokens") < window) & ~is_alike
+        is_leak = is_long & is_worded & ~is_chance & _is_consistent(F.col("fillings"))
         leaks = passages.where(is_leak).groupBy("owner")
         self._leaks = broadcast_if_small(
             scratch_table(
