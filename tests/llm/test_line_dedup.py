@@ -29,12 +29,14 @@ def edit_distance(left, right):
 
 
 def is_within(bound, left, right):
-    if len(left[1]) >= bound.min_words and len(right[1]) >= bound.min_words:
-        left, right = left[1], right[1]
-    elif all(len(w) < bound.min_words and len(c) >= bound.min_characters for c, w in (left, right)):
-        left, right = left[0], right[0]
-    else:
-        return False
+    fewer, more = sorted((len(left[1]), len(right[1])))
+    if more >= bound.min_words and is_one_edit(left[1], right[1]):
+        return True
+    by_letter = fewer < bound.min_words and min(len(left[0]), len(right[0])) >= bound.min_characters
+    return by_letter and is_one_edit(left[0], right[0])
+
+
+def is_one_edit(left, right):
     could_be = abs(len(left) - len(right)) <= 1 and len(set(left) ^ set(right)) <= 2
     return could_be and edit_distance(left, right) <= 1
 
@@ -85,6 +87,23 @@ def test_dense_neighbourhoods_and_a_hot_template(spark, at_scale):
     assert tuples(cleaned) == list(brute_force(rows, bound))
 
 
+def test_lines_on_either_side_of_the_word_limit_are_compared(spark):
+    # Made up for the test: lines with a word or a space taken out, or with spaces added.
+    cases = [
+        (["the old mill stands by the quiet river", "the old mill stands by the river"], [1]),
+        (["we sell fresh bread on every weekday", "we sell fresh rye bread on every weekday"], [1]),
+        (["please do not feed the ducks at all", "please donot feed the ducks at all"], [1]),
+        (["a bus leaves thetown twice an hour", "a bus leaves the town twice an hour"], [1]),
+        (["a b c d e f g h", "a b c d e f g", "a   b c d e f   g"], [1, 2]),
+        (["s t u v w x y", "s   t u v w x   y"], []),
+        (["our shop is open on most days", "our shop is closed on most days"], []),
+    ]
+    rows = [(n, "\n".join(lines)) for n, (lines, _) in enumerate(cases)]
+    cleaned = tuples(remove_repeated_lines(documents(spark, rows)))
+    assert [row[2] for row in cleaned] == [removed for _, removed in cases]
+    assert cleaned == list(brute_force(rows))
+
+
 def test_odd_rows(spark):
     long_near_copy = (9100, prose(9006, 40_000).replace(" ", " changed", 1))
     rows = [*ODD_ROWS, long_near_copy, (None, prose(9012))]

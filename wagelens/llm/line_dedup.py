@@ -6,9 +6,9 @@ equal. Each line emits a hashed key per variant and place, equal keys are joined
 is verified on the texts, and the later line goes.
 
 Most lines have no neighbour, so the same join is first made with a whole half deleted instead of
-one word. That takes four keys per line and misses nothing, and only the halves that match are
-expanded. All lines under one key are within an edit of each other, so each is paired only with the
-one before.
+one word. That takes four keys for most lines and misses nothing, and only the halves that match are
+expanded. Spacing aside, all lines under one key are within an edit of each other, so each is paired
+with the one before.
 """
 
 import operator
@@ -41,26 +41,35 @@ class EditBound:
 
     One word is too much of the meaning of a line with fewer than ``min_words``. Such lines, which
     include those in scripts without spaces, are compared with each other by character. If they also
-    have fewer than ``min_characters``, they allow no edit at all.
+    have fewer than ``min_characters``, they allow no edit among themselves. A line of ``min_words``
+    and a shorter one are compared both ways, so either a word or a space may be missing.
     """
 
     min_words: int = 8
     min_characters: int = 16
 
-    def as_words(self, lines: pa.Array) -> pa.Array:
-        """The lines with a word for each unit of editing. A spelled-out character gets a mark."""
+    def spelled_out(self, lines: pa.Array) -> pa.Array:
+        """The lines with a marked word for each character; empty if not compared by character."""
         lines = pc.ascii_trim_whitespace(lines)
-        enough_words = f"^([^{_SPACES}]+[{_SPACES}]+){{{self.min_words - 1}}}"
-        is_short = pc.invert(pc.match_substring_regex(lines, enough_words))
-        short = lines.filter(is_short)
-        short = pc.if_else(pc.less(pc.utf8_length(short), self.min_characters), "", short)
-        spelled_out = pc.replace_substring_regex(short, ".", "\x01\\0 ")
-        return pc.replace_with_mask(lines, is_short, spelled_out)
+        more_words = f"^([^{_SPACES}]+[{_SPACES}]+){{{self.min_words}}}"
+        is_long = pc.match_substring_regex(lines, more_words)
+        is_tiny = pc.less(pc.utf8_length(lines), self.min_characters)
+        short = pc.if_else(pc.or_(is_long, is_tiny), "", lines)
+        return pc.replace_substring_regex(short, ".", "\x01\\0 ")
 
     def holds(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        left, right = (self.as_words(side).cast(pa.binary()).to_pylist() for side in (left, right))
-        verdicts = map(within_one_edit, map(bytes.split, left), map(bytes.split, right))
-        return pa.array(verdicts, pa.bool_())
+        def split(lines: pa.Array) -> Iterator[list[bytes]]:
+            return map(bytes.split, lines.cast(pa.binary()).to_pylist())
+
+        def by_word(one: list[bytes], other: list[bytes]) -> bool:
+            return max(len(one), len(other)) >= self.min_words and within_one_edit(one, other)
+
+        def by_character(one: list[bytes], other: list[bytes]) -> bool:
+            return bool(one and other) and within_one_edit(one, other)
+
+        words = map(by_word, split(left), split(right))
+        characters = map(by_character, *(split(self.spelled_out(side)) for side in (left, right)))
+        return pa.array(map(operator.or_, words, characters), pa.bool_())
 
 
 ONE_EDIT = EditBound()
@@ -73,17 +82,28 @@ def within_one_edit(left: Sequence, right: Sequence) -> bool:
 
 
 class _Variants:
-    """Hashes of lines with a stretch of words deleted."""
+    """Hashes of lines with a stretch of words deleted.
+
+    All lines are held as they are and then once more spelled out. ``halves`` says how many halves
+    of each line can have the edit, in both forms together.
+    """
 
-    def __init__(self, lines: pa.Array) -> None:
-        words = Words(lines)
+    def __init__(self, bound: EditBound, lines: pa.Array) -> None:
+        words = Words(pa.concat_arrays([lines, bound.spelled_out(lines)]))
         self._bounds, self.sizes = words.bounds, np.diff(words.bounds)
         self._hash = RollingHash(hash_strings(words.vocabulary)[words.codes])
+        own_sizes = self.sizes.reshape(2, len(lines)).T[:, :, None]
+        sizes = own_sizes + np.arange(_HALVES) // 2
+        is_used = (own_sizes > 0) & (sizes >= [[bound.min_words], [1]])
+        line, is_spelled_out, number = np.nonzero(is_used)
+        self.halves = is_used.sum(axis=(1, 2))
+        self._halves = line + len(lines) * is_spelled_out, sizes[is_used], number % 2
 
     def half(self, line: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The size of the longer line of a pair, and the start and stop of a half of it."""
-        size, second = self.sizes[line] + number // 2, number % 2
-        return size, size * second // 2, size * (second + 1) // 2
+        """The form of the line, the size of the longer line of a pair, and the bounds of a half."""
+        index = bounds_of(self.halves)[line] + number
+        form, size, second = (column[index] for column in self._halves)
+        return form, size, size * second // 2, size * (second + 1) // 2
 
     def keys(
         self, line: np.ndarray, size: np.ndarray, start: np.ndarray, stop: np.ndarray
@@ -104,17 +124,15 @@ def _describe_lines(
         lines = pc.ascii_trim_whitespace(split.flatten())
         filled = np.flatnonzero(pc.binary_length(lines))
         lines, owners = lines.take(filled), chunk.select(_DOCUMENT).take(row[filled])
-        variants = _Variants(bound.as_words(lines))
-        halves = np.where(variants.sizes > 0, _HALVES, 0)
-        line, number = unfold(halves)
-        keys = variants.keys(line, *variants.half(line, number))
+        variants = _Variants(bound, lines)
+        keys = variants.keys(*variants.half(*unfold(variants.halves)))
         contents = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
         places = owners.append_column("line_no", pa.array(line_no[filled], pa.int32()))
         yield pa.record_batch(
             {
                 "digest": pa.array(list(map(xxhash.xxh3_128_digest, contents)), pa.binary()),
                 "place": places.to_struct_array(),
-                "keys": pa.ListArray.from_arrays(bounds_of(halves), keys),
+                "keys": pa.ListArray.from_arrays(bounds_of(variants.halves), keys),
             }
         )
 
@@ -123,13 +141,20 @@ def _delete_each_word(
     bound: EditBound, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        variants = _Variants(bound.as_words(chunk["text"]))
+        variants = _Variants(bound, chunk["text"])
         line, _ = unfold(pc.list_value_length(chunk["halves"]).to_numpy())
-        size, start, stop = variants.half(line, chunk["halves"].flatten().to_numpy())
+        form, size, start, stop = variants.half(line, chunk["halves"].flatten().to_numpy())
         half, step = unfold(stop - start)
         deleted = start[half] + step
-        keys = variants.keys(line[half], size[half], deleted, deleted + 1)
-        yield pa.record_batch({"key": keys, "member": chunk["place"].take(line[half])})
+        is_border = (form < len(chunk)) & (size == bound.min_words)
+        is_shorter = pa.array(variants.sizes[form] < size, mask=~is_border)
+        yield pa.record_batch(
+            {
+                "key": variants.keys(form[half], size[half], deleted, deleted + 1),
+                "member": chunk["place"].take(line[half]),
+                "below_border": is_shorter.take(half),
+            }
+        )
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +200,25 @@ def successive_members(rows: DataFrame) -> DataFrame:
     return pairs.select(F.coalesce(earlier, end_before).alias("earlier"), later).dropna()
 
 
+def _border_pairs(variants: DataFrame) -> DataFrame:
+    """Pair each line that is a word short of ``min_words`` with the first full line of its key.
+
+    Short lines under one key have the same words, but their spacing may put them several characters
+    apart. So the one just before cannot stand in for the full line.
+    """
+    is_short, member = F.col("below_border"), F.col("member")
+    return (
+        variants.where(is_short.isNotNull())
+        .groupBy("key")
+        .agg(
+            F.min(F.when(~is_short, member)).alias("earlier"),
+            F.collect_list(F.when(is_short, member)).alias("short"),
+        )
+        .select("earlier", F.explode("short").alias("later"))
+        .where(F.col("earlier") < F.col("later"))
+    )
+
+
 def _near_repeats(texts: DataFrame, distinct: DataFrame, bound: EditBound) -> DataFrame:
     """The ``place`` of every distinct line that is within an edit of an earlier one."""
     halves = distinct.select("place", F.posexplode("keys").alias("half", "key"))
@@ -199,8 +243,11 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, bound: EditBound) -> Da
         .select(*_DOCUMENT, fetched)
         .select(F.struct(*_DOCUMENT, "line_no").cast(_PLACE).alias("place"), "text", "halves")
     )
-    variants = lines.mapInArrow(partial(_delete_each_word, bound), f"key long, member {_PLACE}")
-    pairs = successive_members(variants).distinct()
+    variants = lines.mapInArrow(
+        partial(_delete_each_word, bound), f"key long, member {_PLACE}, below_border boolean"
+    )
+    pairs = successive_members(variants.select("key", "member"))
+    pairs = pairs.union(_border_pairs(variants)).distinct()
     for end in ("earlier", "later"):
         pairs = pairs.join(lines.select("place", "text").toDF(end, f"{end}_text"), end)
 
