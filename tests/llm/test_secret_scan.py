@@ -25,7 +25,7 @@ MADE_UP = [
 def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     ]
@@ -41,6 +41,13 @@ def test_pattern_matches_equal_a_plain_scan(spark, tmp_path):
     assert tuples(secret_spans(spark, str(tmp_path))) == expected
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark):
+    # Made up for the test: none of these is a real credential.
+    rows = [(0, 'é Token = "' + "0f" * 12 + '"'), (1, "password=short")]
+    found = {row.doc_id: row.spans for row in find_secrets(documents(spark, rows)).collect()}
+    assert found == {0: [("assign", 2, 35), ("hex", 11, 35)], 1: []}
+
+
 def test_random_strings_are_added_and_ordinary_ones_are_not(spark):
     draw = random.Random(0)
     # Random strings stand in for keys.
