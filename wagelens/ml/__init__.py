@@ -1,8 +1,9 @@
 """Models learned from posting descriptions.
 
 MLlib does the fitting wherever it can. The exceptions are regression trees, where it would make the
-wide sparse features dense, and the neural regressor, which it lacks. Those run small NumPy steps on
-each partition and leave the summing to Spark.
+wide sparse features dense, the neural regressor, which it lacks, and least squares and k-means over
+very many terms, where it would collect the whole model in every pass. Those run small NumPy steps
+on each partition and leave the shuffling to Spark.
 """
 
 import sys
