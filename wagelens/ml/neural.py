@@ -2,7 +2,7 @@
 
 In each pass the tasks compute the gradient of their own examples, Spark adds those up, and Adam
 takes one step (Kingma and Ba, ICLR 2015). The model therefore does not depend on how the examples
-are divided. The only thing broadcast is the weight matrix, which the vocabulary bounds.
+are divided. Weights, gradients and Adam's averages stay on the executors, in slices of terms.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagelens.ml.features import term_indexes
-from wagelens.ml.sparse import TermBatch, sum_over_blocks
+from wagelens.ml.sliced import Slice, SlicedModel
+from wagelens.ml.sparse import TermBatch
 from wagelens.ml.training import TrainingSet
 
 # The weight matrix has a column per hidden unit and a row per term, followed by these two rows.
@@ -35,8 +36,10 @@ def _hidden_layer(batch: TermBatch, weights: np.ndarray) -> tuple[np.ndarray, np
     return inputs, np.maximum(drive, _LEAK * drive)
 
 
-def _gradient(labels: Row, weights: np.ndarray, examples: pa.RecordBatch) -> np.ndarray:
-    """Some examples' part of the gradient of the mean loss.
+def _add_gradient(
+    labels: Row, gradient: np.ndarray, weights: np.ndarray, examples: pa.RecordBatch
+) -> None:
+    """Add some examples' part of the gradient of the mean loss.
 
     The loss is Huber's: an error counts as a few deviations at most, so absurd salaries do not
     drown out the ordinary ones.
@@ -47,9 +50,27 @@ def _gradient(labels: Row, weights: np.ndarray, examples: pa.RecordBatch) -> np.
     errors = (hidden @ weights[_OUTPUT] - target).clip(-_LARGEST_ERROR, _LARGEST_ERROR)
     pull = errors * examples["weight"].to_numpy() / labels.weight
     pull_on_hidden = np.outer(pull, weights[_OUTPUT]) * np.where(hidden > 0, 1, _LEAK)
-    gradient = batch.transposed_times(pull_on_hidden, inputs, len(weights))
-    gradient[_BIAS], gradient[_OUTPUT] = pull_on_hidden.sum(0), pull @ hidden
-    return gradient
+    batch.add_transposed_times(gradient, pull_on_hidden, inputs)
+    gradient[_BIAS] += pull_on_hidden.sum(0)
+    gradient[_OUTPUT] += pull @ hidden
+
+
+def _start(width: int, hidden_units: int, seed: int, part: Slice) -> None:
+    """Units start apart by their biases, and push up and down in turn.
+
+    Terms start at zero, so one that only held-out postings use never affects anything.
+    """
+    part.model, part.mean, part.square = np.zeros((3, len(part.rows), hidden_units))
+    from_end = part.rows - (width + 2)
+    part.model[from_end == _BIAS] = np.random.default_rng(seed).normal(0, 0.3, hidden_units)
+    part.model[from_end == _OUTPUT] = (-1.0) ** np.arange(hidden_units) / np.sqrt(hidden_units)
+
+
+def _adam_step(step_size: float, step: int, part: Slice) -> None:
+    gradient, mean, square = part.sums, part.mean, part.square
+    mean += (gradient - mean) * (1 - _MOMENTUM) / (1 - _MOMENTUM**step)
+    square += (gradient**2 - square) * (1 - _SQUARE_MOMENTUM) / (1 - _SQUARE_MOMENTUM**step)
+    part.model -= step_size * mean / (np.sqrt(square) + _DAMPING)
 
 
 class NeuralModel(Transformer):
@@ -81,21 +102,10 @@ class NeuralNetwork:
     seed: int = 0
 
     def fit(self, training: TrainingSet) -> NeuralModel:
-        labels, weights = training.labels, self._initial_weights(training.width)
-        mean, square = np.zeros_like(weights), np.zeros_like(weights)
+        labels, width = training.labels, training.width
+        model = SlicedModel(training.placed_blocks, width, self.hidden_units, shared_rows=2)
+        model.step(partial(_start, width, self.hidden_units, self.seed))
         for step in range(1, self.passes + 1):
-            gradient = sum_over_blocks(training.blocks, partial(_gradient, labels), weights)
-            mean += (gradient - mean) * (1 - _MOMENTUM) / (1 - _MOMENTUM**step)
-            square += (gradient**2 - square) * (1 - _SQUARE_MOMENTUM) / (1 - _SQUARE_MOMENTUM**step)
-            weights = weights - self.step_size * mean / (np.sqrt(square) + _DAMPING)
-        return NeuralModel(weights, labels.mean, labels.deviation)
-
-    def _initial_weights(self, width: int) -> np.ndarray:
-        """Units start apart by their biases, and push up and down in turn.
-
-        Terms start at zero, so one that only held-out postings use never affects anything.
-        """
-        weights = np.zeros((width + 2, self.hidden_units))
-        weights[_BIAS] = np.random.default_rng(self.seed).normal(0, 0.3, self.hidden_units)
-        weights[_OUTPUT] = (-1.0) ** np.arange(self.hidden_units) / np.sqrt(self.hidden_units)
-        return weights
+            model.sum_over_examples(partial(_add_gradient, labels))
+            model.step(partial(_adam_step, self.step_size, step))
+        return NeuralModel(model.fetch("model"), labels.mean, labels.deviation)
