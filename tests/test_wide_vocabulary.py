@@ -52,6 +52,11 @@ def assert_close_to_pay(scored, share=0.02):
     assert len(paid) == len(TRADES) and predicted == pytest.approx(paid, rel=share)
 
 
+def test_the_comparison(spark, wide_dir):
+    ranks = dict(tuples(models.compare_salary_models(spark, wide_dir), "model_name", "error_rank"))
+    assert len(ranks) == ranks["mean"] == 5
+
+
 def test_the_network(spark, wide_dir):
     scored = models.neural_salary_model(spark, wide_dir).where("NOT is_test")
     predicted, paid = np.array(tuples(scored, "prediction", SALARY)).T
