@@ -61,3 +61,9 @@ def test_the_network(spark, wide_dir):
     scored = models.neural_salary_model(spark, wide_dir).where("NOT is_test")
     predicted, paid = np.array(tuples(scored, "prediction", SALARY)).T
     assert np.sqrt(np.mean((predicted - paid) ** 2)) < 0.8 * paid.std()
+
+
+def test_segments(spark, wide_dir):
+    placed = tuples(discovery.market_segments(spark, wide_dir), "posting_id", "segment")
+    kinds = {(segment, TRADES[number]) for number, segment in placed}
+    assert len(placed) == len(TRADES) and len(kinds) == len(dict(kinds)) == 12

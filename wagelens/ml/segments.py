@@ -1,6 +1,10 @@
 """Market segments discovered from the wording of descriptions."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
@@ -9,12 +13,93 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelens.ml.features import term_indexes
+from wagelens.ml.sliced import Slice, SlicedModel
+from wagelens.ml.sparse import TermBatch
 from wagelens.ml.training import TrainingSet, constant
 from wagelens.operators.distribution import join_summary
 from wagelens.schema import SALARY
 from wagelens.workspace import checkpoint
 
 
+def _directions(batch: TermBatch, rarity: np.ndarray) -> np.ndarray:
+    """Each entry's value in its row's vector of length one."""
+    values = rarity[batch.terms]
+    lengths = np.sqrt(np.bincount(batch.rows, values**2, batch.size))
+    return values / np.where(lengths > 0, lengths, 1)[batch.rows]
+
+
+def _nearest_center(
+    batch: TermBatch, values: np.ndarray, centers: np.ndarray, squares: np.ndarray
+) -> np.ndarray:
+    return (squares - 2 * batch.times(centers, values)).argmin(1)
+
+
+def _add_members(
+    rarity: Broadcast,
+    squares: np.ndarray,
+    total: np.ndarray,
+    centers: np.ndarray,
+    examples: pa.RecordBatch,
+) -> None:
+    """Add each example to the column of its nearest center. The last row counts the postings."""
+    batch, weight = TermBatch(examples["terms"]), examples["weight"].to_numpy()
+    values = _directions(batch, rarity.value)
+    nearest = _nearest_center(batch, values, centers, squares)
+    np.add.at(total, (batch.terms, nearest[batch.rows]), values * weight[batch.rows])
+    total[-1] += np.bincount(nearest, weight, len(squares))
+
+
+def _place_centers(entries: list[tuple[np.ndarray, np.ndarray]], part: Slice) -> None:
+    part.model = np.zeros((len(part.rows), len(entries)))
+    for center, (terms, values) in zip(part.model.T, entries, strict=True):
+        _, here, there = np.intersect1d(part.rows, terms, assume_unique=True, return_indices=True)
+        center[here] = values[there]
+
+
+def _move_centers(sizes: np.ndarray, part: Slice) -> None:
+    """Each center goes to the mean of its members, or stays if it has none."""
+    means = np.divide(part.sums, sizes, out=part.model.copy(), where=sizes > 0)
+    part.model, part.moves = means, ((means - part.model) ** 2).sum(0)
+
+
+class _Centers(Transformer):
+    """Adds the number of the nearest center as ``prediction``."""
+
+    def __init__(self, centers: np.ndarray, rarity: np.ndarray) -> None:
+        super().__init__()
+        self.centers, self.rarity = centers, rarity
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        centers, rarity, squares = self.centers, self.rarity, (self.centers**2).sum(0)
+
+        @F.arrow_udf("long")
+        def predict(terms: pa.Array) -> pa.Array:
+            batch = TermBatch(terms)
+            return pa.array(_nearest_center(batch, _directions(batch, rarity), centers, squares))
+
+        return dataset.withColumn("prediction", predict(term_indexes()))
+
+
+def _fit_in_slices(
+    k_means: KMeans, points: DataFrame, training: TrainingSet, rarity: np.ndarray
+) -> _Centers:
+    """Take the steps of ``k_means`` from its own start, with the centers kept on the executors."""
+    start, width = k_means.fit(points, {k_means.maxIter: 0}).clusterCenters(), training.width
+    shared_rarity = points.sparkSession.sparkContext.broadcast(rarity)
+    model = SlicedModel(training.placed_blocks, width, len(start), shared_rows=1)
+    model.step(partial(_place_centers, [(np.flatnonzero(one), one[one != 0]) for one in start]))
+    squares = np.array([center @ center for center in start])
+    for _ in range(k_means.getMaxIter()):
+        model.sum_over_examples(partial(_add_members, shared_rarity, squares))
+        sizes = model.total(lambda part: part.sums[part.rows == width].sum(0))
+        model.step(partial(_move_centers, sizes))
+        squares, moves = model.total(lambda part: [(part.model**2).sum(0), part.moves])
+        if moves.max() <= k_means.getTol() ** 2:
+            break
+    return _Centers(model.fetch("model"), rarity)
+
+
 def _fit_segments(training: TrainingSet, segments: int, seed: int) -> Transformer:
     """Cluster descriptions by k-means on unit-length vectors of terms weighted by their rarity."""
     if training.width == 0:
@@ -37,8 +122,10 @@ def _fit_segments(training: TrainingSet, segments: int, seed: int) -> Transforme
         maxIter=30,
         seed=seed,
     )
-    clusters = k_means.fit(checkpoint(points.select("direction", "weight")))
-    return PipelineModel([*weighting, clusters])
+    points = checkpoint(points.select("direction", "weight"))
+    if training.is_wide:
+        return _fit_in_slices(k_means, points, training, rarity)
+    return PipelineModel([*weighting, k_means.fit(points)])
 
 
 def segment_market(curated: DataFrame, segments: int = 12, seed: int = 0) -> DataFrame:
