@@ -67,3 +67,7 @@ def test_segments(spark, wide_dir):
     placed = tuples(discovery.market_segments(spark, wide_dir), "posting_id", "segment")
     kinds = {(segment, TRADES[number]) for number, segment in placed}
     assert len(placed) == len(TRADES) and len(kinds) == len(dict(kinds)) == 12
+
+
+def test_the_backtest(spark, wide_dir):
+    assert_close_to_pay(models.salary_model_backtest(spark, wide_dir))
