@@ -71,3 +71,8 @@ def test_segments(spark, wide_dir):
 
 def test_the_backtest(spark, wide_dir):
     assert_close_to_pay(models.salary_model_backtest(spark, wide_dir))
+
+
+def test_errors_by_role(spark, wide_dir):
+    [(error,)] = tuples(models.salary_errors_by_role(spark, wide_dir), "rmse")
+    assert error < 1_000
