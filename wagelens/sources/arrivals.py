@@ -13,9 +13,9 @@ FILES_PER_BATCH = 10_000
 
 
 def id_from_path(label: str, uri: str = "_metadata.file_path") -> Column:
-    """The number in a scanned path's last ``<label>=<n>`` part, or else a hash of the path."""
+    """The number in a path's last ``[part-]<label>=<n>`` name, or else a hash of the path."""
     path = F.regexp_replace(uri, r"\A[^:/]++:/*+", "")
-    stated = F.regexp_extract(path, rf"\A.*/{label}=(-?\d+)", 1).try_cast("long")
+    stated = F.regexp_extract(path, rf"\A.*/(?:part-)?{label}=(-?\d+)", 1).try_cast("long")
     return F.coalesce(stated, F.xxhash64(path)).alias(label)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wagelens.sources.arrivals import id_from_path
 from wagelens.sources.batches import BatchTable
+from wagelens.sources.small_files import write_text_files
 
 REJECTS = "scrape_id long, record_no int, problem string, rejected_text string"
 
@@ -33,5 +34,5 @@ class ConvertedScrapes(BatchTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Each scrape is already whole in one task.
-        in_order = rows.sortWithinPartitions("file_id", "line_no").drop("line_no")
-        in_order.write.partitionBy("file_id").text(folder)
+        in_order = rows.sortWithinPartitions("file_id", "line_no")
+        write_text_files(in_order, folder, "file_id", "line_text")
