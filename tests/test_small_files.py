@@ -15,3 +15,21 @@ def test_converted_scrapes_get_a_file_each_but_no_folder_each(spark, tmp_path):
     assert len(files) == 40 and len({file.parent for file in files}) == 1
     lines = landing.scan_landing(spark, str(tmp_path / "landing"))
     assert tuples(lines, "file_id") == [(number,) for number in range(40)]
+
+
+def test_landing_files_are_listed_without_a_job_and_read_alike_in_any_store(
+    spark, tmp_path, monkeypatch
+):
+    rows = [(file, line, f"é {file}" * (line % 3)) for file in range(-5, 35) for line in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line_text string")
+    landing.write_landing(lines, str(tmp_path / "mounted"), lines_per_section=2)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    landing.scan_landing(spark, str(tmp_path / "mounted"))
+    assert max(jobs()) == last_job
+
+    monkeypatch.setattr(StoragePath, "mounted_path", lambda path: None)
+    landing.write_landing(lines, str(tmp_path / "other"), lines_per_section=2)
+    for name in ("mounted", "other"):
+        read = landing.read_landing(spark, str(tmp_path / name))
+        assert tuples(read, "file_id", "line_no", "line_text") == rows

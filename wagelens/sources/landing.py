@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.distribution import join_summary, shuffle_partitions
 from wagelens.sources.arrivals import FILES_PER_BATCH, id_from_path
+from wagelens.sources.small_files import write_text_files
 from wagelens.sources.tables import ACCEPT_LATE_FILES
 from wagelens.workspace import checkpoint
 
@@ -20,7 +21,7 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def _with_origin(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    stated_start = F.regexp_extract(path, r"\A.*/file_id=-?\d+(?:-from-(-?\d+))?", 1)
+    stated_start = F.regexp_extract(path, r"\A.*/(?:part-)?file_id=-?\d+(?:-from-(-?\d+))?", 1)
     return text.select(
         id_from_path("file_id"),
         F.coalesce(stated_start.try_cast("long"), F.lit(1)).alias("section_start"),
@@ -85,12 +86,9 @@ def write_landing(
     start = section_start(lines_per_section)
     section = F.concat_ws("-from-", "file_id", F.when(start != 1, start))
     # The cost is per file, not per byte, so adaptive execution must not merge these partitions.
-    (
+    in_order = (
         lines.withColumn("file_id", section)
         .repartition(shuffle_partitions(lines.sparkSession), "file_id")
         .sortWithinPartitions("file_id", "line_no")
-        .select("file_id", "line_text")
-        .write.mode("append")
-        .partitionBy("file_id")
-        .text(folder)
     )
+    write_text_files(in_order, folder, "file_id", "line_text")
