@@ -1,14 +1,24 @@
 """Recommending postings for resumes, by shared wording or by learned meaning."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import terms
 from wagelens.ml.embeddings import embed, fit_word_vectors
 from wagelens.ml.nearest import nearest
-from wagelens.operators.distribution import GroupFacts, task_count
+from wagelens.operators.distribution import GroupFacts
 from wagelens.workspace import checkpoint
 
+# Every task knows the rarity of this many frequent terms, of at most this many bytes each.
+_COMMON_TERMS, _COMMON_TERM_BYTES = 2**15, 100
+
 
 def _candidates(curated: DataFrame) -> DataFrame:
     """Each distinct description once, under its smallest id, so that repeats do not fill a list."""
@@ -25,29 +35,62 @@ def _as_matches(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"query_id": "resume_id", "candidate_id": "posting_id"})
 
 
-def _tf_idf(texts: DataFrame, rarities: GroupFacts) -> DataFrame:
-    """Sparse vectors of terms. One shuffle of the texts by id serves both aggregations."""
-    by_id = texts.repartition(task_count(texts), "id")
-    uses = by_id.select("id", F.explode(terms("text")).alias("term")).groupBy("id", "term").count()
-    return (
-        rarities.join_to(uses, spread_by="id")
-        .groupBy("id")
-        .agg(
-            F.collect_list("term").alias("axes"),
-            F.collect_list(F.col("count") * F.col("rarity")).alias("values"),
-        )
-    )
+def _weigh(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each text's ``terms``, and weigh those that are common or in its list of ``rare``."""
+    for batch in batches:
+        rare = pa.RecordBatch.from_struct_array(batch["rare"].flatten())
+        known = pa.concat_tables([common.value, pa.table(rare).cast(common.value.schema)])
+        names = known["term"].combine_chunks()
+        places = pc.index_in(batch["terms"].flatten(), names).fill_null(-1).to_numpy()
+        rows = pc.list_parent_indices(batch["terms"]).to_numpy()
+        cells, counts = np.unique((rows * len(names) + places)[places >= 0], return_counts=True)
+        rows, places = np.divmod(cells, len(names))
+        bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+        axes = pa.ListArray.from_arrays(bounds, names.take(places))
+        values = pa.ListArray.from_arrays(bounds, counts * known["rarity"].to_numpy()[places])
+        yield pa.record_batch({"id": batch["id"], "axes": axes, "values": values})
+
+
+class _TfIdf:
+    """Weighs terms by their rarity among the candidates.
+
+    A few terms make up nearly all of any text, and are weighed where the text is. Only the uses of
+    the other terms, of which there may be any number, are shuffled to meet their rarity.
+    """
+
+    def __init__(self, candidates: DataFrame) -> None:
+        rarity = F.log((candidates.count() + 1) / (F.col("texts") + 1))
+        counts = self._uses(candidates).groupBy("term").agg(F.count("*").alias("texts"))
+        counts = checkpoint(counts.withColumn("rarity", rarity))
+        short = counts.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+        common = checkpoint(short.orderBy(F.desc("texts"), "term").limit(_COMMON_TERMS))
+        self._common_terms = F.broadcast(common.select("term"))
+        self._common = common.sparkSession.sparkContext.broadcast(common.drop("texts").toArrow())
+        self._rare = GroupFacts(checkpoint(self._without_common(counts)), ["term"], "texts")
+
+    def vectors(self, texts: DataFrame) -> DataFrame:
+        """Sparse vectors of terms. Those that no candidate has are left out."""
+        rare_uses = self._rare.join_to(self._without_common(self._uses(texts)), spread_by="id")
+        rare = rare_uses.groupBy("id").agg(F.collect_set(F.struct("term", "rarity")).alias("rare"))
+        listed = texts.join(rare.hint("merge"), "id", "left").withColumn("terms", terms("text"))
+        schema = "id long, axes array<string>, values array<double>"
+        wanted = listed.select(F.col("id").cast("long"), "terms", "rare")
+        return wanted.mapInArrow(partial(_weigh, self._common), schema)
+
+    @staticmethod
+    def _uses(texts: DataFrame) -> DataFrame:
+        return texts.select("id", F.explode(F.array_distinct(terms("text"))).alias("term"))
+
+    def _without_common(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._common_terms, "term", "left_anti")
 
 
 def match_by_wording(curated: DataFrame, resumes: DataFrame, count: int = 10) -> DataFrame:
     """The descriptions most like each resume, by the cosine of their TF-IDF vectors."""
     candidates = _candidates(curated)
-    rarity = F.log((candidates.count() + 1) / (F.col("texts") + 1))
-    term_use = candidates.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
-    counts = term_use.groupBy("term").agg(F.count("*").alias("texts"))
-    rarities = GroupFacts(checkpoint(counts.withColumn("rarity", rarity)), ["term"], "texts")
-    seekers = _tf_idf(_seekers(resumes), rarities)
-    return _as_matches(nearest(seekers, _tf_idf(candidates, rarities), count))
+    tf_idf = _TfIdf(candidates)
+    seekers = tf_idf.vectors(_seekers(resumes))
+    return _as_matches(nearest(seekers, tf_idf.vectors(candidates), count))
 
 
 def match_by_embedding(
