@@ -31,3 +31,9 @@ def test_matches_weigh_common_and_rare_terms_alike(
     monkeypatch.setattr("wagelens.ml.matching._COMMON_TERMS", common_terms)
     matches = discovery.resume_matches(spark, data_dir)
     assert_matches_sql(matches, statement("resume_matches"), data_dir)
+
+
+def test_skill_gaps_follow_matches_on_rare_terms(spark, data_dir, at_scale, monkeypatch):
+    monkeypatch.setattr("wagelens.ml.matching._COMMON_TERMS", 10)
+    gaps = discovery.resume_skill_gaps(spark, data_dir)
+    assert_matches_sql(gaps, statement("resume_skill_gaps"), data_dir)
