@@ -3,7 +3,8 @@
 MLlib's trees keep four bytes per row and feature, a megabyte per posting at the full vocabulary.
 With 0/1 features a split is fully described by the weight and label sum of the rows that have the
 term, so a tree level is one aggregation over the terms that are actually present: tasks sum their
-own rows, and Spark adds the sums up and picks each node's best term. Every term is considered.
+own rows, Spark groups the sums by slices of terms, and each slice offers its best term for every
+node. Every term is considered.
 """
 
 import math
@@ -18,40 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.ml.features import term_indexes
-from wagelens.ml.sparse import TermBatch, unpack
+from wagelens.ml.sparse import TermBatch, pieces, unpack
 from wagelens.ml.training import TrainingSet
 
 _NO_TERM = -1
-_SUMS = "tree long, node long, term long, weight double, total double"
-
-# Each open node's mean, and the term that lowers its variance most, if any does. The vocabulary
-# bounds the rows of one node.
-_BEST_SPLITS = f"""
-    WITH terms AS (
-        SELECT tree, node, term, sum(weight) AS weight, sum(total) AS total
-        FROM {{sums}}
-        GROUP BY tree, node, term
-    ), nodes AS (
-        SELECT *, max_by(struct(weight, total), term = {_NO_TERM}) OVER in_node AS whole
-        FROM terms
-        WINDOW in_node AS (PARTITION BY tree, node)
-    ), splits AS (
-        SELECT
-            *,
-            total / weight AS with_term,
-            try_divide(whole.total - total, whole.weight - weight) AS without_term,
-            weight * (whole.weight - weight) / whole.weight * pow(with_term - without_term, 2)
-                AS gain
-        FROM nodes
-    )
-    SELECT
-        tree,
-        node,
-        first(whole.total / whole.weight) AS mean,
-        max(struct(gain, term, with_term, without_term)) FILTER (WHERE gain > 0) AS split
-    FROM splits
-    GROUP BY tree, node
-"""
+# Sums travel packed, as there is one for every block, open node and term in every pass.
+_CELL = np.dtype([("node", "i4"), ("term", "i4"), ("weight", "f8"), ("total", "f8")])
+_SUMS = "tree long, slice long, nodes binary, terms binary"
+_OFFERS = (
+    "tree long, node long, gain double, term long, mean double, with_term double, without double"
+)
 
 
 class Trees:
@@ -63,15 +40,18 @@ class Trees:
         self.values = np.zeros(self.terms.shape)
         self.gains = np.zeros(self.terms.shape)
 
-    def leaves(self, batch: TermBatch) -> np.ndarray:
-        """The node at which each row ends, per tree."""
-        used = np.unique(self.terms.clip(min=0))
-        presence, columns = batch.presence(used), np.searchsorted(used, self.terms)
-        nodes = np.ones((len(self.terms), batch.size), np.int64)
+    def leaves(self, batch: TermBatch, count: int | None = None) -> np.ndarray:
+        """The node at which each row ends, in every tree or in the first ``count``."""
+        terms = self.terms[:count]
+        used = np.unique(terms.clip(min=0))
+        presence, columns = batch.presence(used), np.searchsorted(used, terms)
+        tree_starts = np.arange(len(terms))[:, None] * terms.shape[1]
+        row_starts = np.arange(batch.size) * len(used)
+        nodes = np.ones((len(terms), batch.size), np.int32)
         for _ in range(self.depth):
-            is_split = np.take_along_axis(self.terms, nodes, 1) != _NO_TERM
-            has_term = presence[np.arange(batch.size), np.take_along_axis(columns, nodes, 1)]
-            nodes = np.where(is_split, 2 * nodes + has_term, nodes)
+            places = tree_starts + nodes
+            has_term = presence.take(row_starts + columns.take(places))
+            nodes = np.where(terms.take(places) != _NO_TERM, 2 * nodes + has_term, nodes)
         return nodes
 
     def predict(self, leaves: np.ndarray) -> np.ndarray:
@@ -104,64 +84,125 @@ class _Growth:
     bootstrap: bool
 
 
-def _add_up(cells: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-    """The cells that have any weight, and the sums of ``weights`` and ``totals`` in each."""
-    weight, total = (np.bincount(cells, values).astype(float) for values in (weights, totals))
-    filled = np.flatnonzero(weight)
-    return [filled, weight[filled], total[filled]]
-
-
-def _as_batch(tree: int, *sums: np.ndarray) -> pa.RecordBatch:
-    names = ["tree", "node", "term", "weight", "total"]
-    return pa.record_batch([np.full(len(sums[0]), tree), *sums], names=names)
+def _as_cells(growth: _Growth, tree: int, sums: np.ndarray, terms: np.ndarray) -> bytes:
+    """Out of weights and totals by term and open node, the filled cells that a node is offered."""
+    places, nodes = np.nonzero(sums[0])
+    keys = ((sums.shape[2] + nodes) << 32) + terms[places]
+    offered = _uniform(keys, growth.seed, tree) < growth.term_share
+    places, nodes = places[offered], nodes[offered]
+    cells = np.empty(len(nodes), _CELL)
+    cells["node"], cells["term"] = nodes, terms[places]
+    cells["weight"], cells["total"] = sums[:, places, nodes]
+    return cells.tobytes()
 
 
 def _sum_level(
-    trees: Trees, growth: _Growth, level: int, blocks: Iterator[pa.RecordBatch]
+    trees: Trees,
+    growth: _Growth,
+    level: int,
+    width: int,
+    slices: int,
+    blocks: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Weight and residual sums per open node and term. ``_NO_TERM`` stands for the whole node."""
+    """Weight and residual sums of the open ``nodes``, and of each slice's ``terms`` in them."""
+    open_nodes = 2**level
     for examples in unpack(blocks):
-        batch = TermBatch(examples["terms"])
-        leaves = trees.leaves(batch)
-        residuals = examples["label"].to_numpy() - trees.predict(leaves[: growth.growing[0]])
-        present = np.flatnonzero(np.bincount(batch.terms))
-        columns = batch.columns(present)
-        for tree in growth.growing:
+        lists = [piece["terms"] for piece in pieces(examples)]
+        is_present, leaves, predictions = np.zeros(width, bool), [], []
+        for batch in map(TermBatch, lists):
+            is_present[batch.terms] = True
+            ends = trees.leaves(batch, growth.growing[-1] + 1)
+            leaves.append(ends[growth.growing])
+            predictions.append(trees.predict(ends[: growth.growing[0]]))
+        residuals = examples["label"].to_numpy() - np.concatenate(predictions)
+        present, first_cells = np.flatnonzero(is_present), (np.cumsum(is_present) - 1) * open_nodes
+        members = [np.flatnonzero(present % slices == number) for number in range(slices)]
+
+        for tree, ends in zip(growth.growing, np.hstack(leaves), strict=True):
             weights = examples["weight"].to_numpy()
             if growth.bootstrap:
                 # Seeded by the block, so that every level and every retry sees the same sample.
                 seeds = [growth.seed, tree, abs(examples["key"][0].as_py())]
                 weights = np.random.default_rng(seeds).poisson(weights)
-            weights = weights * (leaves[tree] >= 2**level)
-            totals = weights * np.rint(residuals / growth.unit)
-
-            node, weight, total = _add_up(leaves[tree], weights, totals)
-            yield _as_batch(tree, node, np.full(len(node), _NO_TERM), weight, total)
-
-            # A cell is one open node and one term. Rows that ended higher up have no weight.
-            first_cells = (leaves[tree] % 2**level) * len(present)
-            cell, weight, total = _add_up(
-                np.repeat(first_cells, batch.lengths) + columns,
-                np.repeat(weights, batch.lengths),
-                np.repeat(totals, batch.lengths),
+            # Rows that ended higher up have no weight.
+            weights, nodes = weights * (ends >= open_nodes), ends % open_nodes
+            figures = np.array([weights, weights * np.rint(residuals / growth.unit)])
+            whole = np.array([np.bincount(nodes, values, open_nodes) for values in figures])
+
+            sums, stop = np.zeros((2, len(present), open_nodes)), 0
+            for terms in lists:
+                start, stop, lengths = stop, stop + len(terms), terms.value_lengths().to_numpy()
+                cells = first_cells.take(terms.flatten()) + np.repeat(nodes[start:stop], lengths)
+                for into, values in zip(sums.reshape(2, -1), figures, strict=True):
+                    np.add.at(into, cells, np.repeat(values[start:stop], lengths))
+            packed = [_as_cells(growth, tree, sums.take(own, 1), present[own]) for own in members]
+            yield pa.record_batch(
+                {
+                    "tree": [tree] * slices,
+                    "slice": range(slices),
+                    "nodes": [whole.tobytes()] * slices,
+                    "terms": packed,
+                }
             )
-            node, term = 2**level + cell // len(present), present[cell % len(present)]
-            offered = _uniform((node << 32) + term, growth.seed, tree) < growth.term_share
-            yield _as_batch(tree, node[offered], term[offered], weight[offered], total[offered])
 
 
-def _grow(trees: Trees, growth: _Growth, blocks: DataFrame) -> None:
+def _best_splits(sums: DataFrame, level: int, width: int, slices: int) -> DataFrame:
+    """Per slice: each open node's mean, and the term that lowers its variance most."""
+    open_nodes = 2**level
+
+    def offer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, number = (value.as_py() for value in key)
+        whole = np.zeros((2, open_nodes))
+        weights, totals = np.zeros((2, open_nodes, math.ceil(width / slices)))
+        for batch in batches:
+            for nodes, terms in zip(batch["nodes"], batch["terms"], strict=True):
+                whole += np.frombuffer(nodes.as_py()).reshape(whole.shape)
+                cells = np.frombuffer(terms.as_py(), _CELL)
+                places = cells["node"] * np.intp(weights.shape[1]) + cells["term"] // slices
+                np.add.at(weights.ravel(), places, cells["weight"].astype(float))
+                np.add.at(totals.ravel(), places, cells["total"].astype(float))
+
+        offers = []
+        for node in np.flatnonzero(whole[0]):
+            (node_weight, node_total), weight, total = whole[:, node], weights[node], totals[node]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                with_term, without = total / weight, (node_total - total) / (node_weight - weight)
+                gain = weight * (node_weight - weight) / node_weight * (with_term - without) ** 2
+            gain[(weight == 0) | (weight == node_weight)] = 0
+            best = len(gain) - 1 - gain[::-1].argmax()
+            offers.append(
+                {
+                    "tree": tree,
+                    "node": open_nodes + node,
+                    "gain": gain[best],
+                    "term": best * slices + number,
+                    "mean": node_total / node_weight,
+                    "with_term": with_term[best],
+                    "without": without[best],
+                }
+            )
+        if offers:
+            yield pa.RecordBatch.from_pylist(offers)
+
+    return sums.groupBy("tree", "slice").applyInArrow(offer, _OFFERS)
+
+
+def _grow(trees: Trees, growth: _Growth, training: TrainingSet) -> None:
     """Grow some of the trees to their full depth, with one pass over the examples per level."""
+    blocks = training.blocks
+    slices = min(blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism)
     for level in range(trees.depth):
-        sums = blocks.mapInArrow(partial(_sum_level, trees, growth, level), _SUMS)
-        nodes = blocks.sparkSession.sql(_BEST_SPLITS, sums=sums).collect()
-        for tree, node, mean, split in nodes:
+        layout = level, training.width, slices
+        sums = blocks.mapInArrow(partial(_sum_level, trees, growth, *layout), _SUMS)
+        # A node's last offer stands: the greatest gain, and among equal gains the last term.
+        offers = sorted(_best_splits(sums, *layout).collect())
+        for tree, node, gain, term, mean, with_term, without in offers:
             trees.values[tree, node] = mean * growth.unit
-            if split:
-                trees.terms[tree, node], trees.gains[tree, node] = split.term, split.gain
-                trees.values[tree, 2 * node] = split.without_term * growth.unit
-                trees.values[tree, 2 * node + 1] = split.with_term * growth.unit
-        if not any(split for *_, split in nodes):
+            if gain > 0:
+                trees.terms[tree, node], trees.gains[tree, node] = term, gain
+                trees.values[tree, 2 * node] = without * growth.unit
+                trees.values[tree, 2 * node + 1] = with_term * growth.unit
+        if not any(offer.gain > 0 for offer in offers):
             return
 
 
@@ -204,7 +245,7 @@ class RandomForest:
         labels, unit = training.labels, _residual_unit(training)
         trees = Trees(self.trees, self.depth, labels.mean, 1 / self.trees)
         growth = _Growth(range(self.trees), unit, self.seed, self.term_share, bootstrap=True)
-        _grow(trees, growth, training.blocks)
+        _grow(trees, growth, training)
         return TreeModel(trees, labels.least, labels.greatest)
 
 
@@ -226,7 +267,7 @@ class BoostedTrees:
         trees = Trees(self.trees, self.depth, labels.mean, self.step_size)
         for tree in range(self.trees):
             growth = _Growth([tree], unit, self.seed, self.term_share, bootstrap=False)
-            _grow(trees, growth, training.blocks)
+            _grow(trees, growth, training)
         return TreeModel(trees, labels.least, labels.greatest)
 
 
