@@ -33,3 +33,13 @@ def root_sums(packed):
 
 def test_a_block_passes_on_one_row_per_tree_and_slice(packed):
     assert sum(map(len, root_sums(packed))) == 2 * 4
+
+
+def test_growing_trees_takes_less_memory_than_the_block_itself(packed):
+    tracemalloc.start()
+    try:
+        root_sums(packed)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < packed.nbytes
