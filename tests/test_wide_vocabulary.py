@@ -76,3 +76,7 @@ def test_the_backtest(spark, wide_dir):
 def test_errors_by_role(spark, wide_dir):
     [(error,)] = tuples(models.salary_errors_by_role(spark, wide_dir), "rmse")
     assert error < 1_000
+
+
+def test_the_model_with_attributes(spark, wide_dir):
+    assert_close_to_pay(models.attribute_salary_model(spark, wide_dir))
