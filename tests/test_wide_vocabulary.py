@@ -73,6 +73,15 @@ def test_the_backtest(spark, wide_dir):
     assert_close_to_pay(models.salary_model_backtest(spark, wide_dir))
 
 
+def test_training_on_a_stored_table(spark, wide_dir, tmp_path):
+    rebuild_curated(raw_postings(spark, wide_dir), str(tmp_path / "curated"))
+    summary = train_models(spark, str(tmp_path / "curated"), str(tmp_path / "output"))
+    assert tuples(summary, "label", "amount") == [("forest", len(TRADES)), ("linear", len(TRADES))]
+    # Without a penalty, a posting's own words take a third of its difference from the mean.
+    errors = dict(tuples(summary, "label", "rmse"))
+    assert errors["forest"] < 1_000 and errors["linear"] == pytest.approx(20_000 / 3, rel=0.05)
+
+
 def test_errors_by_role(spark, wide_dir):
     [(error,)] = tuples(models.salary_errors_by_role(spark, wide_dir), "rmse")
     assert error < 1_000
