@@ -89,3 +89,9 @@ def test_errors_by_role(spark, wide_dir):
 
 def test_the_model_with_attributes(spark, wide_dir):
     assert_close_to_pay(models.attribute_salary_model(spark, wide_dir))
+
+
+def test_scoring_a_stream(spark, wide_dir):
+    scored = tuples(streams.stream_score_postings(spark, wide_dir), "posting_id", "prediction")
+    expected = [PAY[trade] for trade in [*TRADES, "pilot"]]
+    assert [pay for _, pay in scored] == pytest.approx(expected, rel=0.02)
