@@ -95,3 +95,8 @@ def test_scoring_a_stream(spark, wide_dir):
     scored = tuples(streams.stream_score_postings(spark, wide_dir), "posting_id", "prediction")
     expected = [PAY[trade] for trade in [*TRADES, "pilot"]]
     assert [pay for _, pay in scored] == pytest.approx(expected, rel=0.02)
+
+
+def test_estimating_a_missing_salary(spark, wide_dir):
+    [(_, estimate)] = tuples(models.estimate_missing_salaries(spark, wide_dir))
+    assert estimate == pytest.approx(PAY["pilot"], rel=0.02)
