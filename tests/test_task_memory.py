@@ -43,3 +43,15 @@ def test_growing_trees_takes_less_memory_than_the_block_itself(packed):
     finally:
         tracemalloc.stop()
     assert peak < packed.nbytes
+
+
+def test_a_block_is_summed_whole_but_in_small_pieces(spark, packed):
+    def count_entries(total, model, piece):
+        terms = piece["terms"].flatten().to_numpy()
+        if len(terms) > 200_000:
+            raise MemoryError(len(terms))
+        np.add.at(total[:, 0], terms, 1.0)
+
+    blocks = spark.createDataFrame(pa.table(packed))
+    counts = sparse.sum_over_blocks(blocks, count_entries, np.zeros((WIDTH, 1)))
+    assert (counts == ROWS * LENGTH / WIDTH).all()

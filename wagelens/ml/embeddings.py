@@ -24,16 +24,18 @@ def _buckets(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS))))
 
 
-def _count_texts(zeros: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
-    return np.bincount(TermBatch(block["terms"]).terms, minlength=len(zeros))[:, None]
+def _count_texts(total: np.ndarray, zeros: np.ndarray, block: pa.RecordBatch) -> None:
+    np.add.at(total[:, 0], TermBatch(block["terms"]).terms, 1.0)
 
 
-def _stretch(rarities: np.ndarray, basis: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
-    """A'A times ``basis``, where A holds a block's TF-IDF vectors at length one."""
+def _stretch(
+    rarities: np.ndarray, total: np.ndarray, basis: np.ndarray, block: pa.RecordBatch
+) -> None:
+    """Add A'A times ``basis``, where A holds a block's TF-IDF vectors at length one."""
     batch = TermBatch(block["terms"])
     values = rarities[batch.terms]
     values = values / np.sqrt(np.bincount(batch.rows, values**2))[batch.rows]
-    return batch.transposed_times(batch.times(basis, values), values, len(basis))
+    batch.add_transposed_times(total, batch.times(basis, values), values)
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:

@@ -109,4 +109,6 @@ def match_by_embedding(
     values = embed("text", fit_word_vectors(candidates, dimensions, passes, seed)).alias("values")
     axes = F.sequence(F.lit(1), F.lit(dimensions)).alias("axes")
     seekers = _seekers(resumes).select("id", axes, values)
-    return _as_matches(nearest(seekers, candidates.select("id", axes, values), count))
+    # Stored first, so that a task does not hold one Python worker to embed and another to search.
+    embedded = checkpoint(candidates.select("id", values))
+    return _as_matches(nearest(seekers, embedded.select("id", axes, "values"), count))

@@ -58,21 +58,19 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield open_block(block.as_buffer())
 
 
-def sum_over_blocks(
-    blocks: DataFrame,
-    compute: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-    model: np.ndarray,
-) -> np.ndarray:
-    """The sum of ``compute(model, block)``, a matrix of the model's shape, over all blocks."""
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+def sum_over_blocks(blocks: DataFrame, add: AddSums, model: np.ndarray) -> np.ndarray:
+    """What ``add`` sums up over all blocks, as a matrix of the model's shape."""
+    shared = blocks.sparkSession.sparkContext.broadcast(np.asfortranarray(model))
     names = [f"column_{number}" for number in range(model.shape[1])]
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.shape)
+        total = np.zeros(shared.value.shape, order="F")
         for block in unpack(batches):
-            total += compute(shared.value, block)
-        rows = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([rows, *total[rows].T], names=["row", *names])
+            for piece in pieces(block):
+                add(total, shared.value, piece)
+        filled = np.flatnonzero(total.any(axis=1))
+        for rows in np.array_split(filled, len(filled) * len(names) // _PIECE_ENTRIES + 1):
+            yield pa.record_batch([rows, *(part[rows] for part in total.T)], names=["row", *names])
 
     sums = blocks.mapInArrow(sum_task, ", ".join(["row long", *(f"{n} double" for n in names)]))
     rows, *columns = sums.groupBy("row").agg(*map(F.sum, names)).toArrow().columns
@@ -96,11 +94,6 @@ class TermBatch:
         sums = [np.bincount(self.rows, values * part[self.terms], self.size) for part in matrix.T]
         return np.column_stack(sums).astype(float, copy=False)
 
-    def transposed_times(self, matrix: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-        """For each of ``width`` terms, the sum of ``values`` times the matrix rows that have it."""
-        sums = [np.bincount(self.terms, values * part[self.rows], width) for part in matrix.T]
-        return np.array(sums, float).T
-
     def add_transposed_times(
         self, total: np.ndarray, matrix: np.ndarray, values: np.ndarray | float
     ) -> None:
